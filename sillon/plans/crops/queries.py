@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sillon.plans.crops import production, yields
 from sillon.plans.crops.region_effects import region_effects
 from sillon.plans.crops.scenario import project_yields
-from sillon.plans.lakehouse.queries import snapshot_climate, snapshot_facts, snapshot_gold
+from sillon.plans.lakehouse.direct import snapshot_climate, snapshot_facts, snapshot_gold
 from sillon.schemas import FARM_TABLE
 from sillon.sources.snapshot import read_table
 

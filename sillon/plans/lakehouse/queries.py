@@ -4,36 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sillon.plans.lakehouse import build, climate, crop_sheets, layers
+from sillon.plans.lakehouse import build, crop_sheets
 from sillon.plans.lakehouse.dimensions import REGIONAL_TABLES, audit_constraints
+from sillon.plans.lakehouse.direct import snapshot_climate, snapshot_facts, snapshot_regional_tables, snapshot_silver
 from sillon.sources.folders import work_folder
 from sillon.sources.snapshot import read_table, snapshot_table
 from sillon.sources.text_files import TextFolder, unpack
 
 
-def snapshot_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crop facts of a snapshot, parsed straight from its packed sheets."""
-    return crop_sheets.crop_facts(read_table(spark, data_dir, "crop_files"))
-
-
-def snapshot_climate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current climate of a snapshot."""
-    return climate.current_climate(read_table(spark, data_dir, "climate_responses"))
-
-
-def snapshot_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Gold detail rows of a snapshot, without storing any layer."""
-    return layers.add_climate(_silver(spark, data_dir), snapshot_climate(spark, data_dir))
-
-
-def _regional(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in REGIONAL_TABLES}
-
-
-def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layers.enrich_facts(snapshot_facts(spark, data_dir), *_regional(spark, data_dir).values())
-
-
 def _sheet_folder(spark: SparkSession, data_dir: str) -> TextFolder:
     return unpack(read_table(spark, data_dir, "crop_files"), work_folder(spark, "sheets"))
 
@@ -56,7 +34,8 @@ def crop_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the three regional tables to Bronze and audit the copies' keys, links and years."""
-    return audit_constraints(build.load_regional_tables(_regional(spark, data_dir), work_folder(spark, "lake")))
+    copies = build.load_regional_tables(snapshot_regional_tables(spark, data_dir), work_folder(spark, "lake"))
+    return audit_constraints(copies)
 
 
 def climate_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,13 +45,14 @@ def climate_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_crop_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver: crop facts with their region, infrastructure, subsidies and two ratios."""
-    return build.load_silver(snapshot_facts(spark, data_dir), _regional(spark, data_dir), work_folder(spark, "lake"))
+    regional = snapshot_regional_tables(spark, data_dir)
+    return build.load_silver(snapshot_facts(spark, data_dir), regional, work_folder(spark, "lake"))
 
 
 def gold_climate_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Gold detail; return climate risk, adjusted yield and vulnerability beside their inputs."""
-    lake_root = work_folder(spark, "lake")
-    return build.load_gold_detail(_silver(spark, data_dir), snapshot_climate(spark, data_dir), lake_root).select(
+    silver, climate = snapshot_silver(spark, data_dir), snapshot_climate(spark, data_dir)
+    return build.load_gold_detail(silver, climate, work_folder(spark, "lake")).select(
         "region",
         "culture",
         "annee",

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sillon.plans.kpi.indicators import scored_pairs
-from sillon.plans.lakehouse.dimensions import REGIONAL_TABLES
-from sillon.plans.lakehouse.queries import snapshot_climate, snapshot_facts
+from sillon.plans.lakehouse.direct import snapshot_climate, snapshot_facts, snapshot_regional_tables
 from sillon.plans.regions import overview
 from sillon.schemas import FARM_TABLE, MARKET_TABLE
 from sillon.sources.snapshot import read_daily, read_table
@@ -14,7 +13,7 @@ from sillon.sources.snapshot import read_daily, read_table
 
 def region_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out every region and year, to show where crop, infrastructure or subsidy data is missing or repeated."""
-    regional = (read_table(spark, data_dir, name) for name in REGIONAL_TABLES)
+    regional = snapshot_regional_tables(spark, data_dir).values()
     return overview.yearly_coverage(*regional, snapshot_facts(spark, data_dir))
 
 
