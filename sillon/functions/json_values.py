@@ -1,8 +1,14 @@
-"""Strict, typed access to schemaless JSON, built on Spark's VARIANT type.
+"""Strict, typed access to schemaless JSON.
 
-``from_json`` is too forgiving for messages from the field: it ignores whatever follows the first
-object and turns numbers and lists into text. Here a text is an object only if it is exactly one, and
-a member has a value only if it has the expected JSON type.
+Spark's parsers are too forgiving for messages from the field: they ignore whatever follows the first
+value, and turn numbers and lists into text. Here a text is an object only if it is exactly one, and a
+member has a value only if it has the expected JSON type.
+
+To see where a value ends, the text is parsed as the first item of a list whose second item is a seal.
+The seal comes out second only if the text is one whole value. It is the text's own hash, which the text
+cannot contain.
+
+Functions take column names, and build SQL text because a wide schema is then a single call to the JVM.
 """
 
 from __future__ import annotations
@@ -11,96 +17,90 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sillon.functions.numbers import any_of
+from sillon.operators.layout import computed_once
 
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 
-def _parse_sealed(text: Column) -> Column:
-    # The parser stops at the end of the first value, so the text is parsed as ``[text,seal]``: the
-    # seal comes out second only if the text is one whole value. It is the text's own hash, which
-    # the text cannot contain.
-    sealed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
-    return F.when(text.rlike(r"^\s*\{"), F.try_parse_json(sealed))
+# The types that the parser would coerce to, and the VARIANT schemas that truly are of that type.
+_TEXT_TYPES = {"string": "'STRING'", "array<string>": "'ARRAY<STRING>', 'ARRAY<VOID>'"}
 
 
-def _seal_holds(parsed: Column, text: Column) -> Column:
-    return F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+def _if_opens_object(text: str, value: str) -> str:
+    return rf"if({text} RLIKE r'^\s*\{{', {value}, NULL)"
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    # A plain column would be copied into every filter that uses it. Filters stop at a generator.
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+def _parse(text: str, fields: list[str]) -> str:
+    sealed = f"""concat('{{"items":[', {text}, ',{{"_seal":"', xxhash64({text}), '"}}]}}')"""
+    schema = f"items array<struct<{', '.join([*fields, '_seal: string'])}>>, flaw string"
+    return _if_opens_object(text, f"from_json({sealed}, '{schema}', {_STRICT})")
 
 
-def is_json_object(text: Column) -> Column:
-    """True if ``text`` is exactly one JSON object with nothing after it. Never null."""
-    return _seal_holds(_parse_sealed(text), text)
+def _is_sealed(parsed: str, text: str) -> str:
+    return f"get({parsed}.items, 1)._seal <=> string(xxhash64({text}))"
 
 
-def with_json_object(rows: DataFrame, text: str, name: str = "json") -> DataFrame:
-    """Parse column ``text`` once into the VARIANT column ``name``, null unless it is exactly one object."""
-    parsed = F.col("_sealed")
-    rows = _computed_once(rows, "_sealed", _parse_sealed(F.col(text)))
-    value = F.when(_seal_holds(parsed, F.col(text)), F.variant_get(parsed, "$[0]", "variant"))
-    return _computed_once(rows, name, value).drop("_sealed")
+def _fields_to_parse(schema: T.StructType) -> list[str]:
+    def parsed_as(data_type: T.DataType) -> str:
+        if isinstance(data_type, T.StructType):
+            return f"struct<{', '.join(_fields_to_parse(data_type))}>"
+        return "variant" if data_type.simpleString() in _TEXT_TYPES else data_type.simpleString()
 
+    return [f"`{field.name}`: {parsed_as(field.dataType)}" for field in schema]
 
-def members_of(json: Column) -> Column:
-    """The top-level members of a parsed object, as a map from name to VARIANT."""
-    return json.cast("map<string,variant>")
 
+def _typed(value: str, data_type: T.DataType) -> tuple[str, list[str]]:
+    """A parsed value as ``data_type``, and the conditions under which some text in it is not text."""
+    if isinstance(data_type, T.StructType):
+        members = {field.name: _typed(f"{value}.`{field.name}`", field.dataType) for field in data_type}
+        struct = ", ".join(f"{typed} AS `{name}`" for name, (typed, _) in members.items())
+        return f"if({value} IS NULL, NULL, struct({struct}))", [c for _, wrong in members.values() for c in wrong]
+    name = data_type.simpleString()
+    if name not in _TEXT_TYPES:
+        return value, []
+    found, wanted = f"schema_of_variant({value})", _TEXT_TYPES[name]
+    return f"if({found} IN ({wanted}), CAST({value} AS {name}), NULL)", [f"{found} NOT IN ({wanted}, 'VOID')"]
 
-def json_type(value: Column) -> Column:
-    """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``; null for an absent value."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(spark_type.startswith("DECIMAL") | spark_type.isin("BIGINT", "DOUBLE"), "number")
-        .when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "object")
-    )
-
-
-def raw_member(json: Column, name: str) -> Column:
-    """A top-level member as VARIANT; null when absent."""
-    return F.variant_get(json, f'$["{name}"]', "variant")
-
-
-def _has_type(value: Column, data_type: T.DataType) -> Column:
-    spark_type = F.schema_of_variant(value)
-    match data_type:
-        case T.DoubleType():
-            return F.substring_index(spark_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-        case T.LongType() | T.IntegerType():
-            return spark_type == "BIGINT"
-        case T.BooleanType():
-            return spark_type == "BOOLEAN"
-        case T.StringType():
-            return spark_type == "STRING"
-        case T.ArrayType(elementType=T.StringType()):
-            return spark_type.isin("ARRAY<STRING>", "ARRAY<VOID>")
-        case T.VariantType():
-            return spark_type.startswith("OBJECT")
-    raise TypeError(f"no JSON type corresponds to {data_type.simpleString()}")
-
-
-def member(json: Column, name: str, data_type: T.DataType) -> Column:
-    """A top-level member; null when it is absent, null or of another JSON type.
-
-    Doubles take any number, integers only whole literals, and VARIANT takes a nested object.
+
+def is_json_object(text: str) -> Column:
+    """True if the column is exactly one JSON object with nothing after it. Never null."""
+    return F.expr(_is_sealed(_parse(text, []), text))
+
+
+def with_message(rows: DataFrame, text: str, schema: T.StructType) -> DataFrame:
+    """Parse column ``text`` once, adding the struct ``message`` and the flag ``mistyped``.
+
+    ``message`` is null unless the text is exactly one object. A member is null when it is absent, null
+    or of another JSON type, and only the last case sets ``mistyped``. Doubles take any number, integers
+    only whole literals. Members that ``schema`` does not name are skipped.
+    """
+    typed, wrong_texts = _typed("get(_parsed.items, 0)", schema)
+    # A flaw is a mistyped member or broken syntax. Only then is the text parsed again, to tell which.
+    is_object = f"if(_parsed.flaw IS NULL, {_is_sealed('_parsed', text)}, {_is_sealed(_parse(text, []), text)})"
+    mistyped = " OR ".join(["_parsed.flaw IS NOT NULL", *wrong_texts])
+    rows = computed_once(rows, "_parsed", _parse(text, _fields_to_parse(schema)))
+    rows = computed_once(rows, "message", f"if({is_object}, {typed}, NULL)")
+    return rows.selectExpr("* EXCEPT (_parsed)", f"message IS NOT NULL AND ({mistyped}) IS TRUE AS mistyped")
+
+
+def with_members(rows: DataFrame, text: str) -> DataFrame:
+    """For objects whose names are not known: add ``members``, a map from each top-level name to a VARIANT.
+
+    It is null unless the text is exactly one object. Of two equal names the last counts.
     """
-    value = raw_member(json, name)
-    return F.when(_has_type(value, data_type), value.try_cast(data_type))
+    parsed = _if_opens_object(text, f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+    is_sealed = f"try_variant_get(_parsed, '$[1]', 'bigint') = xxhash64({text})"
+    members = f"if({is_sealed}, variant_get(_parsed, '$[0]', 'map<string,variant>'), NULL)"
+    return computed_once(computed_once(rows, "_parsed", parsed), "members", members).drop("_parsed")
 
 
-def decode(json: Column, schema: T.StructType) -> list[Column]:
-    """One column per field of ``schema``. A mistyped member leaves only its own column null."""
-    return [member(json, field.name, field.dataType).alias(field.name) for field in schema]
+def json_type(variant: str) -> Column:
+    """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``; null for an absent value."""
+    names = "'VOI', 'null', 'BOO', 'boolean', 'STR', 'string', 'ARR', 'array', 'OBJ', 'object'"
+    numbers = "'BIG', 'number', 'DEC', 'number', 'DOU', 'number'"
+    return F.expr(f"map({names}, {numbers})[substring(schema_of_variant({variant}), 1, 3)]")
 
 
-def has_mistyped_member(json: Column, schema: T.StructType) -> Column:
-    """True if a member named in ``schema`` holds a non-null value of another JSON type. Never null."""
-    values = [(raw_member(json, field.name), field.dataType) for field in schema]
-    mistyped = any_of(~_has_type(value, data_type) & ~F.is_variant_null(value) for value, data_type in values)
-    return F.coalesce(mistyped, F.lit(False))
+def number_member(variant: str, name: str) -> Column:
+    """A member of a VARIANT object as a double; null unless it is a JSON number."""
+    # Written out as JSON, a string keeps its quotes and so fails the cast.
+    return F.expr(f"""try_cast(to_json(variant_get({variant}, '$["{name}"]')) AS double) AS `{name}`""")

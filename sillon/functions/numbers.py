@@ -10,15 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_finite(value: Column | str) -> Column:
-    """True for an ordinary number, false for NaN and infinities, null for null."""
-    # Spark orders NaN above infinity, so one comparison excludes both.
-    return F.abs(value) < float("inf")
-
-
 def finite(name: str) -> Column:
     """The column with NaN and infinities as null; Spark would otherwise find ``NaN > 38`` true."""
-    return F.when(is_finite(name), F.col(name))
+    # Spark orders NaN above infinity, so one comparison excludes both.
+    return F.expr(f"if(abs({name}) < double('inf'), {name}, NULL)")
 
 
 def at_least(value: Column, floor: float) -> Column:
@@ -39,13 +34,12 @@ def share_of(condition: Column) -> Column:
     return F.try_divide(F.count_if(condition), F.count("*"))
 
 
-def exact_mean(value: Column, *, known_places: int, places: int = 2) -> Column:
+def exact_mean(name: str, *, known_places: int, places: int = 2) -> Column:
     """Aggregate: the mean of doubles that stand for decimals, rounded half away from zero.
 
     Each value is snapped to ``known_places`` decimals and summed as an integer. A sum of doubles
     would depend on row order, and a mean that falls on a tie could then flip between runs.
     """
-    total = F.sum(F.rint(value * 10**known_places).cast("long").cast("decimal(20,0)"))
-    divisor = F.count(value) * 10 ** (known_places - places)
-    units = F.call_function("div", 2 * F.abs(total) + divisor, F.nullifzero(2 * divisor))
-    return F.when(total < 0, -units).otherwise(units) / 10**places
+    total = f"sum(bigint(rint({name} * 1e{known_places})))"
+    divisor = f"nullifzero(count({name}) * {10 ** (known_places - places)})"
+    return F.expr(f"bigint(sign({total})) * ((abs({total}) + {divisor} div 2) div {divisor}) / 1e{places}")

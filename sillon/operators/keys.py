@@ -7,13 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sillon.functions.numbers import all_of
-
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str = "id") -> DataFrame:
     """The row with the highest ``version`` of each key. Versions must differ within a key."""
     others = [name for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*(F.max_by(name, version).alias(name) for name in others))
+    return rows.groupBy(*keys).agg(*(F.expr(f"max_by(`{name}`, `{version}`) AS `{name}`") for name in others))
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,7 +27,7 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     condition gives the join a shuffle of its own, which adaptive execution can split.
     """
     renamed = {key: f"_key_{key}" for key in keys}
-    matches = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(per_key.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 

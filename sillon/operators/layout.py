@@ -1,4 +1,4 @@
-"""Stacking tables, spreading narrow scans and laying out calendars."""
+"""Stacking tables, placing costly work, and laying out calendars."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,14 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def computed_once(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
+    """Add a costly column, given as an expression or as SQL.
+
+    Spark copies a plain column's expression into every filter that uses it. Filters stop at a generator.
+    """
+    return rows.select("*", F.explode(F.array(F.expr(value) if isinstance(value, str) else value)).alias(name))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share rows among all cores before costly parsing, if they come from only a handful of files.
 

@@ -48,11 +48,9 @@ class RiskModel:
     critical_from: float = 3.5
 
 
-def after_mark(farm: DataFrame, market: DataFrame, mark: date | None) -> tuple[DataFrame, DataFrame]:
+def after_mark(rows: DataFrame, mark: date | None, day: str = "date_obs") -> DataFrame:
     """The rows dated strictly after ``mark``, or all rows without one. The filter reaches the source."""
-    if mark is None:
-        return farm, market
-    return farm.where(F.col("date_obs") > mark), market.where(F.col("date_prix") > mark)
+    return rows if mark is None else rows.where(F.col(day) > mark)
 
 
 def farm_side(farm: DataFrame) -> DataFrame:

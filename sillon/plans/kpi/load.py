@@ -1,5 +1,7 @@
 """The nightly KPI load: the days after the mark go to the lake, the KPI table and a CSV report.
 
+The sources are joined once, into the lake, and the other outputs are made from what it stores.
+
 Every write can be repeated. Lake days are replaced whole, the report and the rows set aside belong to
 their run, and the table only receives keys that it lacks. A run may therefore stop anywhere and be
 started again.
@@ -8,8 +10,6 @@ started again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import NamedTuple
@@ -25,7 +25,7 @@ from sillon.plans.kpi.summary import priority_summary, run_stamp, write_summary
 from sillon.schemas import FARM_TABLE, MARKET_TABLE
 from sillon.session import cached, run_together
 from sillon.sources.folders import Location
-from sillon.sources.tables import ParquetTable, Source, Table, require_sources
+from sillon.sources.tables import ParquetTable, Source, Table, require_sources, store
 
 log = logging.getLogger(__name__)
 
@@ -91,46 +91,30 @@ class LoadReport:
         return "warning" if growth == 0 and min(self.farm_candidates, self.market_candidates) > 0 else "ok"
 
 
-@dataclass(frozen=True)
-class Increment:
-    """The KPI rows of the days after a mark, and the writes that store them."""
-
-    rows: DataFrame
-    mark: date | None
-    rows_per_day: dict[date, int]
-
-    def write_lake(self, lake: ParquetTable) -> None:
-        """Replace every day after the mark, including days for which no row is formed any more."""
-        reloaded = {day for day in lake.days() if self.mark is None or day > self.mark}
-        lake.replace_days(self.rows, now_empty=reloaded - self.rows_per_day.keys())
-
-    def _by_repetition(self, how: str) -> DataFrame:
-        return lookup(self.rows, repeated_keys(self.rows, KPI_KEY), KPI_KEY, how)
+def _replace_lake_days(rows: DataFrame, lake: ParquetTable, mark: date | None) -> DataFrame:
+    """Make ``rows`` all that the lake holds after ``mark``, and return them as stored."""
+    reloaded = [day for day in lake.days() if mark is None or day > mark]
+    lake.replace_days(rows, also_replace=reloaded)
+    return after_mark(lake.read(), mark)
 
-    def write_set_aside(self, folder: Location) -> None:
-        """Keep the rows that share their key with another: the table takes a key only once."""
-        self._by_repetition("left_semi").hint("rebalance").write.mode("overwrite").parquet(folder.path)
 
-    def append_to(self, table: Table, *, skip_loaded: bool) -> None:
-        """Append the rows whose key is unique. The table's decimal columns take them to two places."""
-        unique = self._by_repetition("left_anti")
-        if skip_loaded:
-            loaded = table.read().where(F.col("date_obs") >= min(self.rows_per_day))
-            unique = lookup(unique, loaded.select(*KPI_KEY), KPI_KEY, "left_anti")
-        table.append(unique)
+def _publish(rows: DataFrame, row_count: int, held: DataFrame | None, targets: KpiTargets, run_ts: datetime) -> None:
+    """Write a run's report, and its rows to the KPI table, less the keys ``held`` there already.
 
-
-@contextmanager
-def open_increment(
-    farm: DataFrame, market: DataFrame, mark: date | None, run_ts: datetime, model: RiskModel = RiskModel()
-) -> Iterator[Increment]:
-    """Join the new rows once, and keep the result cached while the writes share it."""
-    with cached(kpi_rows(*after_mark(farm, market, mark), run_ts, model)) as rows:
-        yield Increment(rows, mark, dict(rows.groupBy("date_obs").count().collect()))
-
-
-def _count_candidates(farm: DataFrame, market: DataFrame, mark: date | None) -> list[int]:
-    return [rows.count() for rows in after_mark(farm, market, mark)]
+    The table takes a key only once, so rows that share theirs are all set aside. Its decimal columns
+    take the others to two places.
+    """
+    set_aside = (targets.set_aside / f"run_stamp={run_stamp(run_ts)}").path
+    with cached(repeated_keys(rows, KPI_KEY)) as repeated:
+        shared, unique = (lookup(rows, repeated, KPI_KEY, how) for how in ("left_semi", "left_anti"))
+        if held is not None:
+            unique = lookup(unique, held.select(*KPI_KEY), KPI_KEY, "left_anti")
+        run_together(
+            rows.sparkSession,
+            lambda: write_summary(priority_summary(rows), targets.reports.path, run_ts, at_most_lines=row_count),
+            lambda: store(shared.hint("rebalance"), set_aside),
+            lambda: targets.table.append(unique),
+        )
 
 
 def run_daily_load(
@@ -142,34 +126,27 @@ def run_daily_load(
     pick those up. Nothing is written when no rows pair.
     """
     require_sources({FARM_TABLE: farm, MARKET_TABLE: market})
-    farm_rows, market_rows = farm.read(), market.read()
-    spark, run_ts, stamp = farm_rows.sparkSession, as_utc(run_ts), run_stamp(run_ts)
-
+    run_ts, stamp = as_utc(run_ts), run_stamp(run_ts)
     targets.table.create_if_absent()
-    before = table_state(targets.table, run_ts.date())
+    state = table_state(targets.table, run_ts.date())
     resumed = targets.journal.start_to_resume(stamp)
-    start = resumed or RunStart(before.newest_day, before.rows)
-
-    def write_increment() -> int:
-        with open_increment(farm_rows, market_rows, start.mark, run_ts, model) as increment:
-            if increment.rows_per_day:
-                targets.journal.record_start(stamp, start)
-                run_together(
-                    spark,
-                    lambda: increment.write_lake(targets.lake),
-                    lambda: increment.write_set_aside(targets.set_aside / f"run_stamp={stamp}"),
-                    lambda: write_summary(priority_summary(increment.rows), targets.reports.path, run_ts),
-                )
-                # The table holds the mark, so it is written last.
-                increment.append_to(targets.table, skip_loaded=resumed is not None)
-                targets.journal.record_finish(stamp)
-            return sum(increment.rows_per_day.values())
-
-    candidates, formed = run_together(
-        spark, lambda: _count_candidates(farm_rows, market_rows, start.mark), write_increment
+    start = resumed or RunStart(state.newest_day, state.rows)
+
+    new_farm, new_market = after_mark(farm.read(), start.mark), after_mark(market.read(), start.mark, "date_prix")
+    rows, *candidates = run_together(
+        new_farm.sparkSession,
+        lambda: _replace_lake_days(kpi_rows(new_farm, new_market, run_ts, model), targets.lake, start.mark),
+        new_farm.count,
+        new_market.count,
     )
-    after = table_state(targets.table, run_ts.date()) if formed else before
-    report = LoadReport(run_ts, start.mark, *candidates, formed, start.rows_before, after.rows, after.loaded_today)
+    if row_count := rows.count():
+        targets.journal.record_start(stamp, start)
+        held = after_mark(targets.table.read(), start.mark) if resumed else None
+        _publish(rows, row_count, held, targets, run_ts)
+        targets.journal.record_finish(stamp)
+        state = table_state(targets.table, run_ts.date())
+
+    report = LoadReport(run_ts, start.mark, *candidates, row_count, start.rows_before, state.rows, state.loaded_today)
     log.log(logging.INFO if report.status == "ok" else logging.WARNING, "%s: %s", report.status, report)
     if report.status == "error":
         raise LoadValidationError(f"the KPI table shrank from {report.rows_before} to {report.rows_after} rows")
@@ -183,12 +160,11 @@ def backfill_lake(
     run_ts: datetime,
     mark: date | None,
     model: RiskModel = RiskModel(),
-) -> int:
-    """Rebuild the lake's days after ``mark`` from the sources as they are now; return the rows written.
+) -> None:
+    """Rebuild the lake's days after ``mark`` from the sources as they are now.
 
     Late farm rows and prices thus reach the lake. Days up to the mark are not touched.
     """
     require_sources({FARM_TABLE: farm, MARKET_TABLE: market})
-    with open_increment(farm.read(), market.read(), mark, run_ts, model) as increment:
-        increment.write_lake(lake)
-        return sum(increment.rows_per_day.values())
+    rows = kpi_rows(after_mark(farm.read(), mark), after_mark(market.read(), mark, "date_prix"), run_ts, model)
+    _replace_lake_days(rows, lake, mark)

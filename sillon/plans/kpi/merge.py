@@ -94,13 +94,9 @@ def merge_kpis(
             changed.alias("changed"),
         )
     )
-    days = merged.groupBy("date_obs").agg(F.count("farm_id").alias("rows"), F.bool_or("changed").alias("changed"))
-    rows_left = dict(days.where("changed").drop("changed").collect())
-    if rows_left:
-        table.replace_days(
-            merged.where(F.col("farm_id").isNotNull() & F.col("date_obs").isin(list(rows_left))),
-            now_empty=[day for day, rows in rows_left.items() if rows == 0],
-        )
+    if changed_days := [day for (day,) in merged.where("changed").select("date_obs").distinct().collect()]:
+        kept = merged.where(F.col("farm_id").isNotNull() & F.col("date_obs").isin(changed_days))
+        table.replace_days(kept, also_replace=changed_days)
 
 
 def merge_action(run_ts: datetime) -> Column:

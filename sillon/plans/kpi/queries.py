@@ -16,16 +16,14 @@ from sillon.plans.kpi.indicators import INDICATORS, KPI_KEY, after_mark, kpi_row
 from sillon.plans.kpi.load import KpiTargets, LoadReport, backfill_lake, run_daily_load
 from sillon.plans.kpi.summary import priority_summary, report_order, write_summary
 from sillon.schemas import LONG, TEXT, TIMESTAMP, schema_of
-from sillon.session import cached
+from sillon.session import cached, run_together
 from sillon.sources.folders import work_folder
 from sillon.sources.snapshot import daily_tables, read_daily
 from sillon.sources.tables import KnownAt, report_rows
 
 
 def _new_targets(spark: SparkSession) -> KpiTargets:
-    targets = KpiTargets.under(spark, work_folder(spark, "kpi"))
-    targets.lake.create_if_absent()
-    return targets
+    return KpiTargets.under(spark, work_folder(spark, "kpi"))
 
 
 def _mid_season_tables(spark: SparkSession, data_dir: str) -> list[KnownAt]:
@@ -96,15 +94,18 @@ def kpi_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _new_targets(spark).table
     early = kpi_rows(*(source.read() for source in _mid_season_tables(spark, data_dir)), season.MID_SEASON_LOAD)
     table.append(top_k(early, 1, order=early.columns, by=KPI_KEY))
-    batch = kpi_rows(*after_mark(*read_daily(spark, data_dir), season.OVERLAPPING_MARK), season.LATEST_LOAD)
+    batch = after_mark(kpi_rows(*read_daily(spark, data_dir), season.LATEST_LOAD), season.OVERLAPPING_MARK)
     return merge.append_unless_conflicting(batch, table)
 
 
 def daily_priority_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ordered CSV report of plots, margin and risk by day, region, crop and priority."""
     with cached(priority_summary(scored_pairs(*read_daily(spark, data_dir)))) as summary:
-        lines = with_row_number(summary, report_order(), "line_no")
-    write_summary(lines, work_folder(spark, "reports"), season.LATEST_LOAD)
+        lines, _ = run_together(
+            spark,
+            lambda: with_row_number(summary, report_order(), "line_no"),
+            lambda: write_summary(summary, work_folder(spark, "reports"), season.LATEST_LOAD),
+        )
     return lines
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from sillon.functions.numbers import exact_mean
 from sillon.functions.times import as_utc
 from sillon.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
-from sillon.sources.folders import materialize
 
 SUMMARY_SCHEMA = schema_of(
     date_obs=DATE,
@@ -41,21 +40,28 @@ def priority_summary(kpi: DataFrame) -> DataFrame:
     """Summarise KPI rows. The count is of rows, not of distinct plots; the means are exact to the cent."""
     return kpi.groupBy("date_obs", "region", "culture", "priorite_intervention").agg(
         F.count("*").alias("nb_parcelles"),
-        exact_mean(F.col("marge_estimee_fcfa"), known_places=2).alias("marge_moyenne_fcfa"),
-        exact_mean(F.col("risque_global_score"), known_places=6).alias("risque_moyen"),
+        exact_mean("marge_estimee_fcfa", known_places=2).alias("marge_moyenne_fcfa"),
+        exact_mean("risque_global_score", known_places=6).alias("risque_moyen"),
     )
 
 
-def write_summary(summary: DataFrame, folder: str, run_ts: datetime, lines_per_file: int = 20_000_000) -> str:
+def write_summary(
+    summary: DataFrame,
+    folder: str,
+    run_ts: datetime,
+    *,
+    at_most_lines: float = math.inf,
+    lines_per_file: int = 20_000_000,
+) -> str:
     """Write the ordered report to ``<folder>/daily_summary_<stamp>`` and return that path.
 
     The report is one CSV file with a header. Only beyond ``lines_per_file`` lines, more than a
-    gigabyte, is it shared among several tasks, whose files follow each other in name order.
+    gigabyte, is it shared among several tasks, whose files follow each other in name order. Its lines
+    are counted first, unless ``at_most_lines`` already settles the matter.
     """
     path = f"{folder}/daily_summary_{run_stamp(run_ts)}"
-    lines = materialize(summary.select(SUMMARY_SCHEMA.names))
-    files = max(1, math.ceil(lines.count() / lines_per_file))
-    ordered = lines.repartitionByRange(files, *report_order()).sortWithinPartitions(*report_order())
+    files = 1 if at_most_lines <= lines_per_file else max(1, math.ceil(summary.count() / lines_per_file))
+    ordered = summary.repartitionByRange(files, *report_order()).sortWithinPartitions(*report_order())
     ordered.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     return path
 

@@ -9,11 +9,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
+from sillon.operators.layout import spread
 from sillon.plans.lakehouse import climate, crop_sheets, layers
 from sillon.plans.lakehouse.dimensions import REGIONAL_TABLES
 from sillon.schemas import HISTORY_YEARS
 from sillon.session import cached, run_together
-from sillon.sources.tables import Source, require_sources, store
+from sillon.sources.tables import ParquetTable, Source, require_sources, store
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +59,7 @@ def load_crop_facts(files: DataFrame, lake_root: str, years: range = HISTORY_YEA
 
 def load_climate(responses: DataFrame, lake_root: str) -> DataFrame:
     """Replace the Bronze climate rows, and the list of unusable responses."""
-    with cached(climate.parse_responses(responses)) as parsed:
+    with cached(climate.parse_responses(spread(responses))) as parsed:
         history, _ = run_together(
             responses.sparkSession,
             lambda: store(climate.climate_history(parsed), f"{lake_root}/{CLIMATE}"),
@@ -82,6 +83,16 @@ def load_gold_detail(silver: DataFrame, current_climate: DataFrame, lake_root: s
     return store(layers.add_climate(silver, current_climate), f"{lake_root}/{GOLD_DETAIL}")
 
 
+def load_gold_regional(gold: DataFrame, lake_root: str) -> DataFrame:
+    """Replace the regional dataset, one folder per region."""
+    spark, path = gold.sparkSession, f"{lake_root}/{GOLD_REGIONAL}"
+    regional = layers.regional_performance(gold)
+    # Every row opens a file of its own, so the few rows are worth sharing among all cores.
+    shared = regional.repartition(spark.sparkContext.defaultParallelism, "region")
+    shared.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy="region")
+    return ParquetTable(spark, path, regional.schema, ("region",)).read()
+
+
 def build_lakehouse(
     crop_files: Source,
     regional_tables: Mapping[str, Source],
@@ -102,7 +113,7 @@ def build_lakehouse(
 
     def refine() -> DataFrame:
         gold = load_gold_detail(load_silver(facts, regional, lake_root), climate_rows.where("is_current"), lake_root)
-        return store(layers.regional_performance(gold), f"{lake_root}/{GOLD_REGIONAL}", partition_by=("region",))
+        return load_gold_regional(gold, lake_root)
 
     report = BuildReport(*run_together(spark, refine, facts.count, crop_sheets.largest_gaps(facts).collect))
     log.info("%d crop facts; largest production gaps: %s", report.fact_count, report.largest_gaps)

@@ -7,13 +7,18 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillon.functions.json_values import decode, json_type, members_of, with_json_object
+from sillon.functions.json_values import number_member, with_members
 from sillon.functions.regions import restore_accents
-from sillon.operators.layout import spread
-from sillon.schemas import CLIMATE_MEASURES, DOUBLE, schema_of
+from sillon.schemas import CLIMATE_MEASURES
 from sillon.sources.folders import Location
 
-_MEASURES = schema_of(**dict.fromkeys(CLIMATE_MEASURES, DOUBLE))
+_PROBLEM = """
+    CASE WHEN members IS NULL THEN 'not one JSON object'
+         WHEN size(members) = 0 THEN 'no regions'
+         WHEN exists(map_values(members), value -> try_cast(value AS struct<any: variant>) IS NULL)
+             THEN 'not keyed by region'
+    END
+"""
 
 
 @dataclass(frozen=True)
@@ -36,42 +41,41 @@ class ResponseFolder:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by the map ``by_region``, and by ``problem``, which is null for a usable response."""
-    by_region = F.col("by_region")
-    problem = (
-        F.when(by_region.isNull(), "not one JSON object")
-        .when(F.size(by_region) == 0, "no regions")
-        .when(F.exists(F.map_values(by_region), lambda value: json_type(value) != "object"), "not keyed by region")
-    )
-    parsed = with_json_object(spread(responses), "body")
-    return parsed.withColumn("by_region", members_of(F.col("json"))).select(
-        "response_id", "fetched_at", "by_region", problem.alias("problem")
-    )
+    parsed = with_members(responses, "body")
+    return parsed.selectExpr("response_id", "fetched_at", "members AS by_region", f"{_PROBLEM} AS problem")
 
 
 def unusable_responses(parsed: DataFrame) -> DataFrame:
     """The responses that give no rows, such as error pages and bodies cut short, and why."""
-    return parsed.where(F.col("problem").isNotNull()).drop("by_region")
+    return parsed.where("problem IS NOT NULL").drop("by_region")
 
 
-def _newest_usable(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("problem").isNull()).orderBy(F.desc("fetched_at"), F.desc("response_id")).limit(1)
+def _newest(responses: DataFrame, count: int = 1) -> DataFrame:
+    return responses.orderBy(F.desc("fetched_at"), F.desc("response_id")).limit(count)
 
 
-def _region_rows(parsed: DataFrame) -> DataFrame:
-    return (
-        parsed.where(F.col("problem").isNull())
-        .select("response_id", "fetched_at", F.explode("by_region").alias("region", "measures"))
-        .withColumn("region", restore_accents(F.col("region")))
-        .select("response_id", "fetched_at", "region", *decode(F.col("measures"), _MEASURES))
-    )
+def _region_rows(usable: DataFrame) -> DataFrame:
+    measures = (number_member("measures", name) for name in CLIMATE_MEASURES)
+    entries = usable.selectExpr("response_id", "fetched_at", "explode(by_region) AS (region, measures)")
+    return entries.select("response_id", "fetched_at", restore_accents(F.col("region")).alias("region"), *measures)
 
 
 def climate_history(parsed: DataFrame) -> DataFrame:
     """One row per usable response and region. ``is_current`` marks those of the newest usable response."""
-    newest = _newest_usable(parsed).select("response_id").scalar()
-    return _region_rows(parsed).withColumn("is_current", F.col("response_id") == newest)
+    usable = parsed.where("problem IS NULL")
+    current_id = _newest(usable).select("response_id").scalar()
+    return _region_rows(usable).withColumn("is_current", F.col("response_id") == current_id)
 
 
-def current_climate(responses: DataFrame) -> DataFrame:
-    """``region`` and its measures from the newest usable response, without unpacking the others."""
-    return _region_rows(_newest_usable(parse_responses(responses))).select("region", *CLIMATE_MEASURES)
+def current_climate(responses: DataFrame, look_first_at: int = 8) -> DataFrame:
+    """``region`` and its measures from the newest usable response.
+
+    If one of the ``look_first_at`` newest responses is usable, no older one is parsed; otherwise all are.
+    """
+
+    def usable(candidates: DataFrame) -> DataFrame:
+        return parse_responses(candidates).where("problem IS NULL")
+
+    found_at = usable(_newest(responses, look_first_at)).agg(F.max("fetched_at")).scalar()
+    candidates = responses.where(F.coalesce(F.col("fetched_at") >= found_at, F.lit(True)))
+    return _region_rows(_newest(usable(candidates))).select("region", *CLIMATE_MEASURES)

@@ -7,67 +7,60 @@ any number of layouts is read in one scan.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sillon.functions.regions import repair_encoding
-from sillon.operators.layout import spread
+from sillon.operators.layout import computed_once, spread
 from sillon.operators.ordering import top_k
 from sillon.schemas import HISTORY_YEARS
 
 SEPARATOR = ";"
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Each measure of a crop fact, and the prefix of its yearly columns in a sheet.
 MEASURE_PREFIXES = {"superficie_ha": "superf_ha", "rendement_kg_ha": "rdt_kg_ha", "production_tonnes": "prod_tonn"}
 
 FACT_COLUMNS = ("region", "culture", "annee", *MEASURE_PREFIXES)
 
+# A byte order mark, then blank lines.
+_BEFORE_HEADER = r"\A\x{FEFF}?([ \r\n]*\n)?"
 # A cast alone would also take "NaN", "Infinity" and "12d" for numbers.
 _PLAIN_NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d\d?)? *$"
 
 
-def required_columns(years: Sequence[int]) -> list[str]:
-    """``region``, then the three measures of each year."""
-    return ["region", *(f"{prefix}_{year}" for year in years for prefix in MEASURE_PREFIXES.values())]
+def _required_columns(years: range) -> Column:
+    """An array of names: ``region``, then the three measures of each year."""
+    names = ["region", *(f"{prefix}_{year}" for year in years for prefix in MEASURE_PREFIXES.values())]
+    return F.split(F.lit(SEPARATOR.join(names)), SEPARATOR)
 
 
 def _sheets(files: DataFrame) -> DataFrame:
-    """Per CSV file: the ``header`` cells and the non-blank data ``lines``."""
-    lines = F.split(F.ltrim("file_text", F.lit(_BYTE_ORDER_MARK)), "\n")
-    filled = F.filter(F.transform(lines, lambda line: F.rtrim(line, F.lit("\r"))), lambda line: F.trim(line) != "")
-    return (
-        files.where(F.col("file_name").endswith(".csv"))
-        .select("file_name", F.explode(F.array(filled)).alias("lines"))
-        .select(
-            "file_name",
-            F.split(F.coalesce(F.get("lines", 0), F.lit("")), SEPARATOR).alias("header"),
-            F.slice("lines", 2, F.size("lines")).alias("lines"),
-        )
-    )
+    """Per CSV file: its ``text`` from the header on, and the cells of that ``header``."""
+    text = F.regexp_replace("file_text", _BEFORE_HEADER, "")
+    header = F.split(F.rtrim(F.substring_index("text", "\n", 1), F.lit("\r")), SEPARATOR)
+    return computed_once(files.where(F.col("file_name").endswith(".csv")).withColumn("text", text), "header", header)
 
 
-def incomplete_sheets(files: DataFrame, years: Sequence[int] = HISTORY_YEARS) -> DataFrame:
+def incomplete_sheets(files: DataFrame, years: range = HISTORY_YEARS) -> DataFrame:
     """The CSV files that give no facts because their header lacks some ``missing_columns``."""
-    missing = F.array_except(F.lit(required_columns(years)), "header")
+    missing = F.array_except(_required_columns(years), "header")
     return _sheets(files).select("file_name", missing.alias("missing_columns")).where("size(missing_columns) > 0")
 
 
-def crop_facts(files: DataFrame, years: Sequence[int] = HISTORY_YEARS) -> DataFrame:
+def crop_facts(files: DataFrame, years: range = HISTORY_YEARS) -> DataFrame:
     """One fact per data line and year, from ``file_name, file_text`` rows.
 
     The crop is the file name up to its first dash. Empty cells and measures that are not plain numbers
     are null; years without any measure, and repeated lines, all stay.
     """
-    wanted = F.split(F.lit(SEPARATOR.join(required_columns(years))), SEPARATOR)
-    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int"))
+    places = F.transform(_required_columns(years), lambda name: F.array_position("header", name).cast("int"))
     lines = (
         _sheets(files)
-        .select("file_name", "lines", F.explode(F.array(places)).alias("places"))
-        .where(~F.array_contains("places", 0))
-        .select(F.substring_index("file_name", "-", 1).alias("culture"), "places", F.explode("lines").alias("line"))
+        .transform(computed_once, "places", places)
+        .where("NOT array_contains(places, 0)")
+        .selectExpr("substring_index(file_name, '-', 1) AS culture", "places", r"posexplode(split(text, '\n'))")
+        .where(r"pos > 0 AND btrim(col, ' \r') <> ''")
+        .selectExpr("culture", "places", r"trim(TRAILING '\r' FROM col) AS line")
     )
 
     def cell(index: Column | int) -> Column:
@@ -81,7 +74,7 @@ def crop_facts(files: DataFrame, years: Sequence[int] = HISTORY_YEARS) -> DataFr
         spread(lines)
         .withColumn("cells", F.split("line", SEPARATOR))
         .withColumn("region", repair_encoding(F.nullif(cell(0), F.lit(""))))
-        .select("*", F.posexplode(F.lit(list(years))).alias("year_no", "annee"))
+        .select("*", F.posexplode(F.sequence(F.lit(years[0]), F.lit(years[-1]))).alias("year_no", "annee"))
         .withColumns({name: measure(offset) for offset, name in enumerate(MEASURE_PREFIXES, start=1)})
         .select(*FACT_COLUMNS)
     )

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from sillon.operators.keys import flag_repeated, repeated_keys
 from sillon.operators.layout import union_all
+from sillon.schemas import TEXT, schema_of
 
 ERROR = "error"
 WARNING = "warning"
@@ -97,27 +100,21 @@ def count_failures(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     if not checks:
         raise ValueError("there are no checks to run")
 
-    def result(number: int, check: Check, failed_rows: Column) -> Column:
-        return F.struct(
-            F.lit(number).alias("check_no"),
-            F.lit(check.table).alias("table_name"),
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.severity).alias("severity"),
-            F.lit(check.details).alias("details"),
-            failed_rows.cast("long").alias("failed_rows"),
-        )
-
     parts = []
-    row_checks: dict[str, list[Column]] = {}
-    for number, check in enumerate(checks, start=1):
+    row_counts: dict[str, list[Column]] = {}
+    for number, check in enumerate(checks):
         if isinstance(check, RowCheck):
-            failed_rows = F.count_if(_as_column(check.violation))
-            row_checks.setdefault(check.table, []).append(result(number, check, failed_rows))
+            row_counts.setdefault(check.table, []).extend([F.lit(number), F.count_if(_as_column(check.violation))])
         else:
-            counted = check.count(tables).toDF("count")
-            parts.append(counted.select(F.array(result(number, check, F.col("count"))).alias("results")))
-    parts += [tables[name].agg(F.array(*results).alias("results")) for name, results in row_checks.items()]
-    return union_all(parts).select(F.inline("results"))
+            parts.append(check.count(tables).selectExpr(str(number), "*"))
+    parts += [tables[name].agg(F.explode(F.create_map(*counts))) for name, counts in row_counts.items()]
+
+    labels = [{"table_name": c.table, "check_name": c.name, "severity": c.severity, "details": c.details} for c in checks]
+    label_list = F.from_json(F.lit(json.dumps(labels)), ArrayType(schema_of(**dict.fromkeys(labels[0], TEXT))))
+    counts = union_all(part.toDF("check_no", "failed_rows") for part in parts)
+    return counts.withColumn("label", F.get(label_list, "check_no")).selectExpr(
+        "check_no", "label.*", "bigint(failed_rows) AS failed_rows"
+    )
 
 
 def judge_rows(rows: DataFrame, checks: Sequence[RowCheck | UniqueKey]) -> DataFrame:

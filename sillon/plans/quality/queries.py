@@ -47,10 +47,19 @@ def quality_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
         verdict, load = run_gated_load(farm, market, _new_audit_table(spark), targets, season.LATEST_LOAD)
         return name, verdict.passed, verdict.error_summary, len(verdict.warnings), load.kpi_rows if load else 0
 
-    cleaned = triage.WithoutErrors(farm, FARM_TABLE), triage.WithoutErrors(market, MARKET_TABLE)
-    attempts = run_together(spark, lambda: attempt("raw", farm, market), lambda: attempt("cleaned", *cleaned))
+    def cleaned(source: ParquetTable, name: str) -> ParquetTable:
+        copy = ParquetTable(spark, work_folder(spark, "cleaned"), source.schema)
+        copy.append(triage.without_errors(source.read(), name))
+        return copy
+
+    raw_attempt, *clean_tables = run_together(
+        spark,
+        lambda: attempt("raw", farm, market),
+        lambda: cleaned(farm, FARM_TABLE),
+        lambda: cleaned(market, MARKET_TABLE),
+    )
     columns = schema_of(attempt=TEXT, gate_passed=BOOLEAN, failed_errors=TEXT, failed_warnings=INT, rows_loaded=LONG)
-    return report_rows(spark, attempts, columns)
+    return report_rows(spark, [raw_attempt, attempt("cleaned", *clean_tables)], columns)
 
 
 def quality_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from sillon.operators.keys import lookup, repeated_keys
 from sillon.plans.quality.checks import ERROR, WARNING, judge_rows
 from sillon.plans.quality.rules import PRICE_MATCH, ROW_LEVEL_CHECKS
 from sillon.schemas import FARM_KEY, FARM_TABLE, MARKET_KEY, MARKET_TABLE
-from sillon.sources.tables import Source, store
+from sillon.sources.tables import store
 
 BUSINESS_KEYS = {FARM_TABLE: FARM_KEY, MARKET_TABLE: MARKET_KEY}
 DAY_COLUMNS = {FARM_TABLE: "date_obs", MARKET_TABLE: "date_prix"}
@@ -23,19 +22,9 @@ def judge_daily_rows(rows: DataFrame, table: str) -> DataFrame:
     return judge_rows(rows, [check for check in ROW_LEVEL_CHECKS if check.table == table])
 
 
-@dataclass(frozen=True)
-class WithoutErrors:
+def without_errors(rows: DataFrame, table: str) -> DataFrame:
     """A daily table less the rows that offend an error check, so that it passes the gate."""
-
-    source: Source
-    table: str
-
-    def exists(self) -> bool:
-        return self.source.exists()
-
-    def read(self) -> DataFrame:
-        rows = self.source.read()
-        return judge_daily_rows(rows, self.table).where(~F.col("severity").eqNullSafe(ERROR)).select(rows.columns)
+    return judge_daily_rows(rows, table).where(~F.col("severity").eqNullSafe(ERROR)).select(rows.columns)
 
 
 def quarantine(rows: DataFrame, table: str, path: str) -> tuple[DataFrame, DataFrame]:

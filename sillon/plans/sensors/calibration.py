@@ -8,12 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sillon.functions.json_values import member
+from sillon.functions.json_values import with_message
 from sillon.functions.numbers import finite
 from sillon.functions.regions import region_key
 from sillon.operators.layout import spread
 from sillon.plans.sensors.readings import distinct_readings
-from sillon.schemas import BOOLEAN
+from sillon.schemas import BOOLEAN, schema_of
 from sillon.streaming.rules import SENSOR_DETECTOR, Detector, judge
 
 
@@ -39,8 +39,8 @@ USUAL_RANGE = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 def score_rules(records: DataFrame, detector: Detector = SENSOR_DETECTOR) -> DataFrame:
     """How each rule, and ``any`` of them, agrees with the fault flag that stations put on their messages."""
     judged = judge(spread(records.where(F.col("topic") == detector.source_topic)), detector)
-    flag = F.when(F.col("problem").isNull(), member(F.col("json"), "is_anomaly", BOOLEAN))
-    outcomes = judged.groupBy("reasons", flag.alias("faulty")).count()
+    flagged = with_message(judged.where(F.col("problem").isNull()), "payload", schema_of(is_anomaly=BOOLEAN))
+    outcomes = flagged.groupBy("reasons", F.col("message.is_anomaly").alias("faulty")).count()
     faulty = F.col("faulty")
     firings = {label: F.array_contains("reasons", label) for label in detector.rules} | {"any": F.size("reasons") > 0}
 

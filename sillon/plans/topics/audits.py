@@ -11,13 +11,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sillon.functions.json_values import json_type, member, members_of, with_json_object
+from sillon.functions.json_values import json_type, with_members, with_message
 from sillon.functions.times import micros, parse_iso
 from sillon.operators.keys import lookup
 from sillon.operators.layout import spread
 from sillon.operators.quantiles import exact_percentiles
 from sillon.operators.running import block_of, running
-from sillon.schemas import LONG, TEXT
+from sillon.schemas import LONG, TEXT, schema_of
 from sillon.sources.folders import materialize
 
 _PARTITION = ("topic", "partition_id")
@@ -26,10 +26,10 @@ OFFSETS_PER_BLOCK = 100_000
 
 def sequence_breaks(records: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> DataFrame:
     """The records whose ``sequence`` member does not follow that of the record before in their partition."""
-    sequence_no = member(F.col("json"), "sequence", LONG).alias("sequence_no")
-    parsed = with_json_object(spread(records), "payload").select(*_PARTITION, "record_offset", sequence_no)
+    parsed = with_message(spread(records), "payload", schema_of(sequence=LONG))
+    numbers = materialize(parsed.selectExpr(*_PARTITION, "record_offset", "message.sequence AS sequence_no"))
     scanned = running(
-        materialize(parsed).dropna(subset="sequence_no"),
+        numbers.dropna(subset="sequence_no"),
         {"before": (F.max, F.struct("record_offset", "sequence_no"))},
         by=_PARTITION,
         block=block_of("record_offset", block_size),
@@ -55,10 +55,9 @@ def lateness(
 
     A record is late if its event time is more than ``tolerance`` behind that of an earlier record.
     """
-    event_us = F.unix_micros(parse_iso(member(F.col("json"), "timestamp", TEXT)))
     timed = materialize(
-        with_json_object(spread(records), "payload")
-        .withColumn("event_us", event_us)
+        with_message(spread(records), "payload", schema_of(timestamp=TEXT))
+        .withColumn("event_us", F.unix_micros(parse_iso(F.col("message.timestamp"))))
         .withColumn("delay_us", F.unix_micros("record_ts") - F.col("event_us"))
         .select(*_PARTITION, "record_offset", "event_us", "delay_us")
     )
@@ -84,12 +83,12 @@ def lateness(
 
 def member_profile(records: DataFrame) -> DataFrame:
     """Per topic, each top-level member and JSON type that occurs, how often, and since when."""
-    objects = with_json_object(spread(records), "payload").where(F.col("json").isNotNull())
-    # The null entry, one per record, makes the same aggregate count the records of the topic.
-    entries = F.array_append(F.map_entries(members_of(F.col("json"))), F.lit(None))
+    # The null entry, one per object, makes the same aggregate count the records of the topic.
+    entries = F.array_append(F.map_entries("members"), F.lit(None))
     counts = materialize(
-        objects.select("topic", "record_ts", F.inline(entries))
-        .groupBy("topic", F.col("key").alias("member_name"), json_type(F.col("value")).alias("json_type"))
+        with_members(spread(records), "payload")
+        .select("topic", "record_ts", F.inline(entries))
+        .groupBy("topic", F.col("key").alias("member_name"), json_type("value").alias("json_type"))
         .agg(
             F.count("*").alias("record_count"),
             F.min("record_ts").alias("first_seen"),

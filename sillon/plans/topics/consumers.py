@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sillon.functions.json_values import decode, is_json_object, with_json_object
+from sillon.functions.json_values import is_json_object, with_message
 from sillon.operators.layout import spread
 from sillon.operators.ordering import top_k
 from sillon.sources.topics import Position, TopicSource
@@ -19,9 +19,8 @@ def consume(source: TopicSource, topic: str, schema: StructType, start: Position
 
     ``decoded`` is false, and all members are null, when the payload is not one JSON object.
     """
-    json = F.col("json")
-    records = with_json_object(spread(source.read(topic, start)), "payload")
-    return records.select("topic", *_POSITION, "record_ts", json.isNotNull().alias("decoded"), *decode(json, schema))
+    records = with_message(spread(source.read(topic, start)), "payload", schema)
+    return records.selectExpr("topic", *_POSITION, "record_ts", "message IS NOT NULL AS decoded", "message.*")
 
 
 def flatten_sensor_messages(messages: DataFrame) -> DataFrame:
@@ -33,5 +32,5 @@ def flatten_sensor_messages(messages: DataFrame) -> DataFrame:
 def first_records(records: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` records of each topic, partition by partition. Broken ones use up the limit too."""
     taken = top_k(records, limit, order=_POSITION, by=["topic"], rank="replay_no")
-    decoded = is_json_object(F.col("payload")).alias("decoded")
+    decoded = is_json_object("payload").alias("decoded")
     return taken.select("topic", "replay_no", *_POSITION, "record_ts", "payload", decoded)

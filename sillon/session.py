@@ -10,15 +10,19 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-# Results depend on these: days are UTC days, and the last of two equal JSON names wins.
+# Results depend on these: days are UTC days, a mistyped JSON member does not void the others, and the
+# last of two equal JSON names wins.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.json.enablePartialResults": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # These only change how work is run, so a value chosen by the cluster is left alone.
 PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, which wide projections would otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,7 +44,9 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str = "sillon", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master and resources come from ``spark-submit`` or from ``settings``."""
-    return configure(SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate())
+    # Recording the Python call site of every column expression makes plans several times slower to build.
+    settings = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
+    return configure(SparkSession.builder.appName(app_name).config(map=settings).getOrCreate())
 
 
 @contextmanager

@@ -100,13 +100,16 @@ class ParquetTable:
         """The days that have a folder, for a table partitioned by one date column."""
         return {date.fromisoformat(name.partition("=")[2]) for name in self.location.names()}
 
-    def replace_days(self, rows: DataFrame, *, now_empty: Iterable[date] = ()) -> None:
-        """Replace the days found in ``rows`` and empty those in ``now_empty``; other days are not written."""
+    def replace_days(self, rows: DataFrame, *, also_replace: Iterable[date] = ()) -> None:
+        """Replace the days found in ``rows``, and empty any other day of ``also_replace``. The rest stay."""
         (day_column,) = self.partition_by
+        folders = [self.location / f"{day_column}={day}" for day in also_replace]
+        files_before = [folder.names() for folder in folders]
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for day in now_empty:
-            folder = self.location / f"{day_column}={day}"
-            no_rows(self.spark, self.schema).drop(day_column).write.mode("overwrite").parquet(folder.path)
+        # Spark leaves a day for which it has no rows, and names the files of every write anew.
+        for folder, files in zip(folders, files_before):
+            if folder.names() == files:
+                no_rows(self.spark, self.schema).drop(day_column).write.mode("overwrite").parquet(folder.path)
 
 
 def store(rows: DataFrame, path: str, *, partition_by: tuple[str, ...] = ()) -> DataFrame:

@@ -7,20 +7,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillon import schemas
+from sillon.schemas import BOOLEAN, LONG, TEXT, schema_of
 from sillon.sources.folders import Location
 from sillon.sources.tables import no_rows
 
-# ``block`` and ``position`` order the lines of a file, without being line numbers.
-RAW_LINES = schemas.schema_of(
-    file_name=schemas.TEXT,
-    block=schemas.LONG,
-    position=schemas.LONG,
-    text=schemas.TEXT,
-    is_whole_file=schemas.BOOLEAN,
-)
-
-_PACKED_BLOCK_LINES = 100_000
+# A large file is read in blocks, named by their first byte. One task yields a block's lines, in order.
+RAW_LINES = schema_of(file_name=TEXT, block=LONG, text=TEXT, is_whole_file=BOOLEAN)
 
 
 @dataclass(frozen=True)
@@ -57,27 +49,23 @@ class TextFolder:
         """``RAW_LINES``: the texts cut at line feeds. A missing folder gives no rows."""
         if not self.exists():
             return no_rows(self.spark, RAW_LINES)
-        lines = self.spark.read.text(self.path, lineSep="\n", pathGlobFilter=self.pattern)
-        return with_position(self._located(lines))
+        return self._located(self.spark.read.text(self.path, lineSep="\n", pathGlobFilter=self.pattern))
 
     def stream_lines(self, **options: str) -> DataFrame:
-        """The lines of each file that appears. Apply ``with_position`` to every micro-batch."""
+        """``RAW_LINES`` of each file that appears in the folder."""
         reader = self.spark.readStream.options(**options)
         pattern = Location(self.spark, self.path).as_pattern()
         return self._located(reader.text(pattern, lineSep="\n", pathGlobFilter=self.pattern))
 
 
-def with_position(lines: DataFrame) -> DataFrame:
-    """Record the order of lines straight from a scan. One task reads a block, and reads it in order."""
-    return lines.withColumn("position", F.monotonically_increasing_id())
-
-
 def packed_lines(files: DataFrame) -> DataFrame:
     """``RAW_LINES`` of files packed into a table."""
-    lines = files.select("file_name", F.split("file_text", "\n").alias("lines")).select(
-        "file_name", (F.size("lines") == 1).alias("is_whole_file"), F.posexplode("lines").alias("position", "text")
-    )
-    return lines.withColumn("block", F.floor(F.col("position") / _PACKED_BLOCK_LINES))
+    return files.selectExpr(
+        "file_name",
+        "0L AS block",
+        r"explode(split(file_text, '\n')) AS text",
+        "octet_length(file_text) AS file_size",
+    ).selectExpr("file_name", "block", "text", "octet_length(text) = file_size AS is_whole_file")
 
 
 def unpack(files: DataFrame, path: str) -> TextFolder:

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StructType
 
-from sillon.functions.json_values import decode, member, with_json_object
+from sillon.functions.json_values import with_message
 from sillon.functions.times import iso_text
 from sillon.schemas import LONG, TEXT, TEXT_LIST, TOPIC_RECORDS, schema_of
 from sillon.session import cached, run_together
@@ -23,7 +23,8 @@ from sillon.streaming.field_logs import start_field_log_ingest
 from sillon.streaming.jobs import StreamJob
 from sillon.streaming.rules import FIELD_DETECTOR, SENSOR_DETECTOR, Detector, judge
 
-ENVELOPE = schema_of(source_topic=TEXT, detected_at=TEXT, reasons=TEXT_LIST, payload=VariantType())
+# The members that identify a reading or a field event.
+_IDENTITY = schema_of(region=TEXT, parcelle_id=TEXT, event_id=TEXT, timestamp=TEXT, sequence=LONG)
 
 _REJECTED = schema_of(**{field.name: field.dataType for field in TOPIC_RECORDS}, problem=TEXT)
 _TALLIES = ("messages_read", "rejected", "alerts_published")
@@ -49,27 +50,23 @@ def alert_messages(judged: DataFrame) -> DataFrame:
     return judged.where(_is_alert()).select(envelope.alias("payload"), headers.alias("headers"))
 
 
-def read_alerts(source: TopicSource, topic: str) -> DataFrame:
-    """Unpack an alert topic. ``payload`` is the offending message as VARIANT, ``payload_text`` as text."""
-    envelopes = with_json_object(source.read(topic).withColumnRenamed("payload", "text"), "text")
-    unpacked = envelopes.select(F.col("topic").alias("alert_topic"), "headers", "text", *decode(F.col("json"), ENVELOPE))
+def read_alerts(source: TopicSource, topic: str, payload_schema: StructType = _IDENTITY) -> DataFrame:
+    """Unpack an alert topic. The offending message comes decoded in ``payload``, and whole in ``payload_text``."""
+    envelope = schema_of(source_topic=TEXT, detected_at=TEXT, reasons=TEXT_LIST, payload=payload_schema)
     # Envelopes from another producer may be laid out differently; their payload is written out anew.
-    verbatim = F.regexp_extract("text", r'(?s)^\{"source_topic":.*?"\],"payload":(.*)\}\z', 1)
-    payload_text = F.coalesce(F.nullif(verbatim, F.lit("")), F.to_json("payload"))
-    return unpacked.withColumn("payload_text", payload_text).drop("text")
+    verbatim = F.regexp_extract("payload", r'(?s)^\{"source_topic":.*?"\],"payload":(.*)\}\z', 1)
+    payload_text = F.coalesce(F.nullif(verbatim, F.lit("")), F.get_json_object("payload", "$.payload"))
+    return with_message(source.read(topic), "payload", envelope).select(
+        F.col("topic").alias("alert_topic"), "headers", "message.*", payload_text.alias("payload_text")
+    )
 
 
 def reason_list(alerts: DataFrame) -> DataFrame:
     """For supervision: one row per unpacked alert and reason, with whatever identifies the message."""
-    payload = F.col("payload")
-    return alerts.select("*", F.posexplode("reasons").alias("place", "reason")).select(
-        "alert_topic",
-        "source_topic",
-        "reason",
-        (F.col("place") + 1).alias("reason_no"),
-        *decode(payload, schema_of(region=TEXT, parcelle_id=TEXT, event_id=TEXT)),
-        member(payload, "timestamp", TEXT).alias("event_time"),
-        member(payload, "sequence", LONG).alias("sequence_no"),
+    return (
+        alerts.selectExpr("*", "posexplode(reasons) AS (place, reason)")
+        .selectExpr("alert_topic", "source_topic", "reason", "place + 1 AS reason_no", "payload.*")
+        .withColumnsRenamed({"timestamp": "event_time", "sequence": "sequence_no"})
     )
 
 
@@ -94,7 +91,7 @@ def start_detector(detector: Detector, source: TopicSource, broker: Broker, job:
     def handle(batch: DataFrame, token: str) -> None:
         is_rejected = F.col("problem").isNotNull()
         kept_text = F.when(_is_alert() | is_rejected, F.col("payload"))
-        with cached(judge(batch, detector).drop("json").withColumn("payload", kept_text)) as judged:
+        with cached(judge(batch, detector).withColumn("payload", kept_text)) as judged:
             counts = judged.groupBy("topic", "partition_id").agg(
                 F.count("*").alias("messages_read"),
                 F.count("problem").alias("rejected"),

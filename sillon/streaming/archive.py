@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -68,7 +68,7 @@ class Archive:
         """Archive ``topics``, flushing at the job's interval."""
 
         def handle(batch: DataFrame, token: str) -> None:
-            with cached(batch.select(*TOPIC_RECORDS.names, is_json_object(F.col("payload")).alias("valid"))) as records:
+            with cached(batch.select(*TOPIC_RECORDS.names, is_json_object("payload").alias("valid"))) as records:
                 valid = records.where("valid").drop("valid")
                 run_together(
                     batch.sparkSession,
@@ -91,19 +91,25 @@ class Archive:
         return union_all(map(shelved, dict.fromkeys(shelf.prefix for shelf in self.shelves.values())))
 
 
-def _fingerprint() -> list[Column]:
-    return [F.count("*").alias("records"), F.bit_xor(F.xxhash64(*TOPIC_RECORDS.names)).alias("checksum")]
+def _fingerprint(digests: DataFrame) -> tuple[int, int | None]:
+    return tuple(digests.agg(F.count("*"), F.bit_xor("digest")).first())
 
 
 def compact(archive: Archive, path: str) -> DataFrame:
-    """Rewrite the archive as Parquet by topic and day, each record once, and check that nothing was lost."""
-    records = archive.read().drop("prefix").dropDuplicates(["topic", "partition_id", "record_offset"])
-    seen = Observation()
-    dated = records.observe(seen, *_fingerprint()).withColumn("record_date", F.to_date("record_ts"))
-    compacted = store(dated, path, partition_by=("topic", "record_date"))
-    stored = compacted.agg(*_fingerprint()).first().asDict()
-    if stored != seen.get:
-        raise CompactionError(f"read {seen.get} from the archive, but {path} holds {stored}")
+    """Rewrite the archive as Parquet by topic and day, and check by count and checksum that nothing was lost.
+
+    A record that a replay has archived a second time is kept once.
+    """
+    records = archive.read().drop("prefix")
+    digest = ("partition_id", "record_offset", F.xxhash64(*TOPIC_RECORDS.names).alias("digest"))
+    dated = records.distinct().withColumn("record_date", F.to_date("record_ts"))
+    compacted, archived = run_together(
+        records.sparkSession,
+        lambda: store(dated, path, partition_by=("topic", "record_date")),
+        lambda: _fingerprint(records.select(*digest).distinct()),
+    )
+    if (stored := _fingerprint(compacted.select(*digest))) != archived:
+        raise CompactionError(f"count and checksum are {archived} in the archive, but {stored} in {path}")
     return compacted
 
 

@@ -2,60 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sillon.functions.json_values import is_json_object, member, with_json_object
+from sillon.functions.json_values import is_json_object, with_message
 from sillon.operators.keys import lookup
 from sillon.operators.ordering import top_k
-from sillon.operators.running import running
 from sillon.schemas import LONG, TEXT, schema_of
 from sillon.session import cached, run_together
 from sillon.sources.segments import SegmentLog
-from sillon.sources.text_files import TextFolder, with_position
+from sillon.sources.text_files import TextFolder
 from sillon.sources.topics import FIELD_RAW, Broker, headers_from
 from sillon.streaming.jobs import StreamJob
 
 LINES = schema_of(file_name=TEXT, line_no=LONG, line_text=TEXT)
-
-_FILE_ORDER = ("block", "position", "piece")
+EVENT_ID = schema_of(event_id=TEXT)
 
 
 def _filled_lines(raw_lines: DataFrame) -> DataFrame:
-    """Stripped, non-blank lines. Old logs hold no line feed and end each record with a backslash and ``n``."""
+    """Stripped, non-blank lines, whose ``position`` counts up by one within each block of a file.
+
+    Old logs hold no line feed, and end each record with a backslash and ``n`` instead.
+    """
     pieces = F.when(F.col("is_whole_file"), F.split("text", r"\\n")).otherwise(F.array("text"))
     return (
-        raw_lines.select("file_name", "block", "position", F.posexplode(pieces).alias("piece", "line_text"))
+        raw_lines.select("file_name", "block", F.explode(pieces).alias("line_text"))
         .withColumn("line_text", F.btrim("line_text", F.lit(" \t\r")))
         .where(F.col("line_text") != "")
+        .withColumn("position", F.monotonically_increasing_id())
     )
 
 
-def numbered_lines(raw_lines: DataFrame) -> DataFrame:
-    """The non-blank lines of each log, numbered from 1. A large file is numbered block by block."""
-    count = {"line_no": (F.sum, F.lit(1))}
-    numbered = running(_filled_lines(raw_lines), count, by=["file_name"], block=F.col("block"), order=_FILE_ORDER)
-    return numbered.select(LINES.names)
-
-
-def event_id_of(json: Column) -> Column:
-    return member(json, "event_id", TEXT).alias("event_id")
+def _with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Number each file's lines from 1. Only the sizes of its blocks are brought together, not its text."""
+    blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("size"), F.max("position").alias("last"))
+    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = blocks.select("file_name", "block", (lines_so_far - F.col("last")).alias("shift"))
+    return lookup(lines, shifts, ["file_name", "block"]).withColumn("line_no", F.col("position") + F.col("shift"))
 
 
 def read_end_of_logs(raw_lines: DataFrame, limit: int, *, from_start: bool) -> DataFrame:
     """The events among the first or last ``limit`` lines of each log. Bad lines use up the limit too."""
     lines = _filled_lines(raw_lines)
-    order = [F.asc(name) if from_start else F.desc(name) for name in _FILE_ORDER]
+    order = [F.asc(name) if from_start else F.desc(name) for name in ("block", "position")]
     taken = top_k(lines, limit, order=order, by=["file_name"], rank="place")
     if from_start:
-        taken = taken.withColumn("line_no", F.col("place").cast("long"))
+        taken = taken.selectExpr("*", "'head' AS read_mode", "bigint(place) AS line_no")
     else:
         sized = lookup(taken, lines.groupBy("file_name").count(), ["file_name"])
-        taken = sized.withColumn("line_no", F.col("count") - F.col("place") + 1)
-    events = with_json_object(taken, "line_text").where(F.col("json").isNotNull())
-    read_mode = F.lit("head" if from_start else "tail").alias("read_mode")
-    return events.select("file_name", read_mode, "line_no", event_id_of(F.col("json")), "line_text")
+        taken = sized.selectExpr("*", "'tail' AS read_mode", "count - place + 1 AS line_no")
+    events = with_message(taken, "line_text", EVENT_ID).dropna(subset="message")
+    return events.select("file_name", "read_mode", "line_no", "message.event_id", "line_text")
 
 
 def bad_lines(job: StreamJob) -> SegmentLog:
@@ -70,11 +68,10 @@ def start_field_log_ingest(logs: TextFolder, broker: Broker, job: StreamJob, top
     """
 
     def handle(batch: DataFrame, token: str) -> None:
-        accepted = is_json_object(F.col("line_text"))
-        with cached(numbered_lines(with_position(batch)).withColumn("accepted", accepted)) as lines:
-            events = lines.where("accepted").select(
-                F.col("line_text").alias("payload"), headers_from("file_name", "line_no")
-            )
+        with cached(_filled_lines(batch).withColumn("accepted", is_json_object("line_text"))) as judged:
+            lines = _with_line_numbers(judged)
+            origin = headers_from("file_name", "line_no")
+            events = lines.where("accepted").select(F.col("line_text").alias("payload"), origin)
             run_together(
                 batch.sparkSession,
                 lambda: broker.publish(events, topic, token),

@@ -7,13 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sillon.functions.json_values import with_json_object
+from sillon.functions.json_values import with_message
 from sillon.functions.numbers import share_of
 from sillon.functions.regions import region_key
 from sillon.schemas import LONG, TEXT, TIMESTAMP, schema_of
 from sillon.session import cached, run_together
 from sillon.sources.segments import SegmentLog
-from sillon.streaming.field_logs import event_id_of
+from sillon.streaming.field_logs import EVENT_ID
 from sillon.streaming.jobs import StreamJob
 from sillon.streaming.views import LiveView, event_window, maintain, view_table, without_resends
 
@@ -65,9 +65,7 @@ def unusable_records(job: StreamJob) -> SegmentLog:
 def unique_events(records: DataFrame, job: StreamJob) -> LiveView:
     """The first record of each event id on the raw field topic, and the number of its ``copies``."""
     event_id = F.col("event_id")
-    identified = with_json_object(records, "payload").withColumn(
-        "event_id", F.nullif(event_id_of(F.col("json")), F.lit(""))
-    )
+    identified = with_message(records, "payload", EVENT_ID).selectExpr("*", "nullif(message.event_id, '') AS event_id")
     # A record without an id forms a group of its own, so that one parse serves both outputs.
     own_group = F.when(event_id.isNull(), F.concat_ws(":", "partition_id", "record_offset")).alias("position")
     groups = (

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillon.functions.json_values import with_json_object
+from sillon.functions.json_values import with_message
 from sillon.operators.layout import union_all
 from sillon.plans.topics.consumers import consume, flatten_sensor_messages
 from sillon.schemas import SENSOR_MEASURES, SENSOR_MESSAGE, TOPIC_RECORDS
@@ -97,12 +97,12 @@ def field_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the events of a folder of field logs; return the published lines and those kept apart."""
     broker, job = _new_broker(spark), _new_job(spark)
     field_logs.start_field_log_ingest(_log_folder(spark, data_dir), broker, job).awaitTermination()
-    published = with_json_object(broker.read(FIELD_RAW), "payload").select(
+    published = with_message(broker.read(FIELD_RAW), "payload", field_logs.EVENT_ID).select(
         header("file_name"),
         header("line_no", "long"),
         F.col("payload").alias("line_text"),
         F.lit(True).alias("accepted"),
-        field_logs.event_id_of(F.col("json")),
+        "message.event_id",
     )
     kept_apart = field_logs.bad_lines(job).read().select(*field_logs.LINES.names, F.lit(False).alias("accepted"))
     return published.unionByName(kept_apart, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sillon.functions.json_values import decode, has_mistyped_member, with_json_object
+from sillon.functions.json_values import with_message
 from sillon.schemas import BOOLEAN, DOUBLE, TEXT, schema_of
 from sillon.sources.topics import FIELD_ALERTS, FIELD_RAW, SENSOR_ALERTS, SENSOR_RAW
 
@@ -83,13 +83,8 @@ def reasons(rules: Rules) -> Column:
 
 
 def judge(records: DataFrame, detector: Detector) -> DataFrame:
-    """Add the parsed ``json``, ``problem`` (null unless the record is rejected) and ``reasons``."""
-    json = F.col("json")
-    problem = F.when(json.isNull(), "not one JSON object").when(
-        has_mistyped_member(json, detector.members), "a rule member has the wrong type"
-    )
-    decoded = with_json_object(records, "payload").select(
-        "*", problem.alias("problem"), *decode(json, detector.members)
-    )
+    """Add ``problem``, which is null unless the record is rejected, and the ``reasons`` of an accepted one."""
+    problem = F.when(F.col("message").isNull(), "not one JSON object").when(F.col("mistyped"), "mistyped rule member")
+    decoded = with_message(records, "payload", detector.members).select("*", "message.*", problem.alias("problem"))
     labels = F.when(F.col("problem").isNull(), reasons(detector.rules)).otherwise(F.array())
-    return decoded.select(*records.columns, "json", "problem", labels.alias("reasons"))
+    return decoded.select(*records.columns, "problem", labels.alias("reasons"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sillon.functions.json_values import decode, with_json_object
+from sillon.functions.json_values import with_message
 from sillon.functions.numbers import finite
 from sillon.functions.times import iso_text
 from sillon.schemas import SENSOR_MESSAGE
@@ -20,8 +20,8 @@ MEMBER_NAMES = {"sequence_no": "sequence", "event_ts": "timestamp"}
 
 def saved_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Follow a landing folder of answers from the sensor service, one JSON object per line."""
-    lines = with_json_object(spark.readStream.text(Location(spark, folder).as_pattern()), "value")
-    return lines.where(F.col("json").isNotNull()).select(decode(F.col("json"), SENSOR_MESSAGE)).drop("ingested_at")
+    lines = with_message(spark.readStream.text(Location(spark, folder).as_pattern()), "value", SENSOR_MESSAGE)
+    return lines.dropna(subset="message").select("message.*").drop("ingested_at")
 
 
 def sensor_messages(readings: DataFrame, *, stamp: bool = True) -> DataFrame:
