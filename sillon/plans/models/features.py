@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +21,32 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Scaler:
-        spreads = (F.array(F.avg(c), F.when(F.min(c) < F.max(c), F.stddev_pop(c))) for c in columns)
-        count, *moments = rows.agg(F.count("*"), *spreads).first()
+        spreads = (f"array(avg({c}), if(min({c}) < max({c}), stddev_pop({c}), NULL))" for c in columns)
+        count, *moments = rows.selectExpr("count(*)", *spreads).first()
         return cls(count, dict(zip(columns, map(tuple, moments))))
 
-    def scaled(self) -> list[Column]:
+    @property
+    def has_variation(self) -> bool:
+        return any(spread for _, spread in self.moments.values())
+
+    def _scaled(self) -> list[str]:
         return [
-            F.zeroifnull((F.col(name) - mean) / spread) if spread else F.lit(0.0)
+            f"coalesce(({name} - {_double(mean)}) / {_double(spread)}, 0D)" if spread else "0D"
             for name, (mean, spread) in self.moments.items()
         ]
 
     def with_features(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("features", array_to_vector(F.array(*self.scaled())))
+        return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(self._scaled())})")))
+
+    def linear_score(self, model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+        """A linear model fitted on these features as a plain expression, so that scoring builds no vectors."""
+        terms = (f"{_double(weight)} * {value}" for weight, value in zip(model.coefficients, self._scaled()))
+        return F.expr(" + ".join([_double(model.intercept), *terms]))
+
+    def squared_distance(self, point: Sequence[float]) -> Column:
+        """From a row's scaled features to ``point``."""
+        return F.expr(" + ".join(f"pow({value} - {_double(x)}, 2)" for value, x in zip(self._scaled(), point)))
+
+
+def _double(number: float) -> str:
+    return f"double('{float(number)!r}')"

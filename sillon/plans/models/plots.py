@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sillon.operators.keys import latest_per_key, lookup
@@ -21,14 +21,8 @@ _OBSERVATIONS = (*_QUANTITIES, *FARM_SCALES)
 
 def _with_plausible_observations(farm: DataFrame) -> DataFrame:
     """Observations as doubles, and as missing where the quality rules would flag them."""
-    tops = dict.fromkeys(_QUANTITIES, float("inf")) | FARM_SCALES
-    values = {name: F.col(name).cast("double") for name in tops}
-    return farm.withColumns({name: F.when(value.between(0, tops[name]), value) for name, value in values.items()})
-
-
-def _linear_score(scaler: Scaler, model) -> Column:
-    """A fitted linear model as a plain expression, which keeps scoring inside generated code."""
-    return sum((value * float(w) for value, w in zip(scaler.scaled(), model.coefficients)), F.lit(model.intercept))
+    plausible = dict.fromkeys(_QUANTITIES, ">= 0") | {name: f"BETWEEN 0 AND {top}" for name, top in FARM_SCALES.items()}
+    return farm.withColumns({name: F.expr(f"if({name} {test}, double({name}), NULL)") for name, test in plausible.items()})
 
 
 def predict_yields(farm: DataFrame, start: date, prior_rows: int = 10) -> DataFrame:
@@ -44,7 +38,7 @@ def predict_yields(farm: DataFrame, start: date, prior_rows: int = 10) -> DataFr
     if not scaler.training_rows:
         return later.select("id", "actual_yield", F.lit(0.0).alias("predicted_yield")).limit(0)
 
-    base = _linear_score(scaler, LinearRegression(regParam=1e-4, solver="normal").fit(scaler.with_features(past)))
+    base = scaler.linear_score(LinearRegression(regParam=1e-4, solver="normal").fit(scaler.with_features(past)))
     residuals = past.groupBy("region", "culture").agg(
         F.sum(F.col("label") - base).alias("residual"), F.count("*").alias("rows")
     )
@@ -83,5 +77,5 @@ def warn_of_critical_plots(farm: DataFrame, start: date, days_ahead: int = 3) ->
         return later.select(*FARM_KEY, "outcome", F.lit(0.0).alias("risk_probability")).limit(0)
 
     model = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-3).fit(scaler.with_features(past))
-    probability = 1 / (1 + F.exp(-_linear_score(scaler, model)))
+    probability = 1 / (1 + F.exp(-scaler.linear_score(model)))
     return later.select(*FARM_KEY, "outcome", probability.alias("risk_probability"))

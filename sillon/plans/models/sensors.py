@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sillon.functions.numbers import all_of
@@ -79,13 +79,12 @@ def soil_profiles(readings: DataFrame, profiles: int = 4) -> DataFrame:
     """
     rows = materialize(distinct_readings(readings, SOIL_MEASURES, "region").dropna(subset=list(SOIL_MEASURES)))
     scaler = Scaler.fit(rows, SOIL_MEASURES)
-    if not scaler.training_rows:
+    if not scaler.has_variation:
         return rows.select(*READING_KEY, "region", F.lit(0).alias("soil_profile"))
 
     fine = KMeans(k=4 * profiles, maxIter=5, seed=_SEED).fit(scaler.with_features(rows))
     centres = _merge_closest(fine.clusterCenters(), fine.summary.clusterSizes, profiles)
-    point = scaler.scaled()
-    distances = F.array(*(sum((x - float(c)) ** 2 for x, c in zip(point, centre)) for centre in centres))
+    distances = F.array(*map(scaler.squared_distance, centres))
     placed = rows.withColumn("cluster", F.array_position(distances, F.array_min(distances)))
     by_acidity = sorted(placed.groupBy("cluster").avg("ph_sol").take(profiles), key=lambda row: row[::-1])
     profile = F.array_position(F.lit([row.cluster for row in by_acidity]), F.col("cluster")) - 1
@@ -131,7 +130,7 @@ def multivariate_outliers(
 
     scored = lookup(rows, models, ["region_key"])
     for i in places:
-        explained: Column = sum(F.expr(f"try_divide(c_{i}_{j}, c_{j}_{j}) * surprise_{j}") for j in range(i))
+        explained = sum(F.expr(f"try_divide(c_{i}_{j}, c_{j}_{j}) * surprise_{j}") for j in range(i))
         scored = scored.withColumn(f"surprise_{i}", F.col(measures[i]) - F.col(f"mean_{i}") - explained)
     score = F.when(F.col("usable"), sum(F.expr(f"try_divide(surprise_{i} * surprise_{i}, c_{i}_{i})") for i in places))
     is_outlier = F.coalesce(score > threshold, F.lit(False))

@@ -42,8 +42,12 @@ class SegmentLog:
     def append(self, rows: DataFrame, token: str) -> str:
         """Add ``rows`` unless ``token`` has been seen. Returns the name of the token's segment."""
         existing = self.folder.names()
-        written = (name for name in existing if name.partition("-")[2] == token)
-        return next(written, None) or self._write(rows, token, existing)
+        for name in existing:
+            if name.partition("-")[2] == token:
+                # A stateful query rebuilds the state of a repeated batch only as its rows are consumed.
+                rows.write.format("noop").mode("append").save()
+                return name
+        return self._write(rows, token, existing)
 
     def supersede(self, rows: DataFrame) -> None:
         """Let ``rows`` stand for all segments so far. Those are no longer read, and may be expired."""

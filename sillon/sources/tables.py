@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -119,6 +120,13 @@ def store(rows: DataFrame, path: str, *, partition_by: tuple[str, ...] = ()) ->
     return table.read()
 
 
+def _sql_state(error: PySparkException | Py4JJavaError) -> str:
+    """The SQLSTATE of an error, whether Spark has classified it or passes on the database's own."""
+    cause = getattr(error, "java_exception", error)
+    getters = {"getSqlState", "getSQLState"}.intersection(dir(cause))
+    return next((getattr(cause, getter)() for getter in getters), None) or ""
+
+
 @dataclass(frozen=True)
 class JdbcTable:
     """A database table. ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
@@ -150,8 +158,9 @@ class JdbcTable:
     def exists(self) -> bool:
         try:
             return bool(self._reader(self.name).load().columns)
-        except PySparkException as error:
-            if (error.getSqlState() or "").startswith("42"):
+        except (PySparkException, Py4JJavaError) as error:
+            # Class 42 covers unknown tables. A refused connection or login must not pass for one.
+            if _sql_state(error).startswith("42"):
                 return False
             raise
 
@@ -161,12 +170,14 @@ class JdbcTable:
     def read(self) -> DataFrame:
         reader = self._reader(self.name)
         if self.split_on:
-            column = self.split_on
+            # The database decides the case of the name, and how to quote it.
+            spelled = {name.lower(): name for name in reader.load().columns}[self.split_on.lower()]
+            column = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(spelled)
             bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.name}) bounds"
             lowest, highest = self._reader(bounds).load().first()
             if lowest is not None:
                 reader = reader.options(
-                    partitionColumn=column, lowerBound=lowest, upperBound=highest, numPartitions=self.splits
+                    partitionColumn=spelled, lowerBound=lowest, upperBound=highest, numPartitions=self.splits
                 )
         return conform(reader.load(), self.schema)
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -26,7 +28,7 @@ def run_sql(sql: str, data_dir: str):
         connection.execute("SET TimeZone = 'UTC'")
         for name in SOURCE_TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -62,3 +64,10 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert frame.columns == expected.column_names
     assert_same_rows(frame, [tuple(row.values()) for row in expected.to_pylist()])
+
+
+def plan_text(frame: DataFrame) -> str:
+    """The physical plan; after an action, the one that adaptive execution settled on."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()

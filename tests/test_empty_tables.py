@@ -1,0 +1,30 @@
+"""Every query copes with a snapshot that holds no rows."""
+
+import pytest
+
+from sillon.catalog import named_queries
+from sillon.schemas import SOURCE_TABLES
+from tests.builders import add_file, arrow_table
+
+FIXED_SIZES = {
+    "custom_quality_checks": 6,
+    "daily_load_control": 3,
+    "dimension_bronze_load": 16,
+    "quality_audit_run": 10,
+    "quality_gated_load": 2,
+    "sensor_buffer_stats": 1,
+    "sensor_rule_evaluation": 5,
+}
+
+
+@pytest.fixture(scope="module")
+def empty_snapshot(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in SOURCE_TABLES.items():
+        add_file(folder / f"{name}.parquet", arrow_table(schema, []))
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", named_queries())
+def test_no_input_rows(spark, empty_snapshot, name):
+    assert len(named_queries()[name](spark, empty_snapshot).collect()) == FIXED_SIZES.get(name, 0)

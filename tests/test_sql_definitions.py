@@ -1,0 +1,117 @@
+"""Each query returns what its plain SQL definition says."""
+
+from datetime import UTC, datetime
+
+import pytest
+
+from sillon.catalog import named_queries
+from sillon.sql_definitions import sql_definition
+from tests.comparison import assert_matches_sql, records
+
+DEFINITIONS = {
+    "lakehouse_build": "regional_performance",
+    "crop_bronze_load": "crop_facts",
+    "dimension_bronze_load": "regional_constraint_violations",
+    "climate_bronze_load": "climate_history",
+    "silver_crop_enrichment": "enriched_crop_facts",
+    "gold_climate_indicators": "climate_indicators",
+    "production_gap_check": "production_gaps",
+    "top_production_gaps": "largest_production_gaps",
+    "daily_kpi_first_load": "kpi_lake",
+    "daily_kpi_incremental_load": "kpi_table_after_two_loads",
+    "daily_kpi_restart": "reconciled_outputs",
+    "daily_kpi_backfill": "backfilled_lake",
+    "daily_kpi_upsert": "merged_kpi_table",
+    "daily_priority_summary": "priority_summary",
+    "daily_load_control": "load_profiles",
+    "kpi_key_conflicts": "conflicting_kpi_keys",
+    "late_rows_missed_by_mark": "late_pairs",
+    "kpi_last_known_price": "scores_with_last_price",
+    "plot_priority_history": "priority_periods",
+    "plot_intervention_worklist": "visit_worklist",
+    "weekly_kpi_cube": "weekly_cube",
+    "quality_gated_load": "gated_load_attempts",
+    "quality_row_quarantine": "quarantined_rows",
+    "custom_quality_checks": "stream_check_counts",
+    "duplicate_business_keys": "repeated_business_keys",
+    "unpriced_farm_rows": "unpriced_rows",
+    "daily_quality_score": "quality_scores",
+    "field_log_ingest": "log_lines",
+    "topic_archive_stream": "archived_records",
+    "alert_topics_consume": "alert_reasons",
+    "detector_restart_counts": "detector_counts",
+    "archive_compaction": "archive_volumes",
+    "sensor_hourly_stream": "hourly_conditions",
+    "disease_pressure_stream": "disease_pressure",
+    "field_event_dedup_stream": "unique_field_events",
+    "plot_state_upsert_stream": "plot_states",
+    "heat_episode_stream": "heat_episodes",
+    "dry_plot_confirmation_stream": "confirmed_water_stress",
+    "zone_alert_counts_stream": "zone_alert_counts",
+    "alert_cooldown_stream": "disease_notifications",
+    "sensor_silence_stream": "sensor_silences",
+    "sensor_topic_consume": "decoded_sensor_messages",
+    "topic_bounded_replay": "first_records",
+    "field_log_head_tail": "ends_of_logs",
+    "sensor_sequence_gaps": "sequence_breaks",
+    "topic_lateness_report": "partition_lateness",
+    "payload_schema_drift": "member_profile",
+    "sensor_water_stress": "water_stress",
+    "recent_readings": "recent_history",
+    "recent_readings_by_region": "recent_history_by_region",
+    "sensor_buffer_stats": "buffer_stats",
+    "sensor_rule_evaluation": "rule_scores",
+    "sensor_threshold_backtest": "threshold_backtest",
+    "field_event_weather": "weather_at_events",
+    "crop_production_growth": "production_growth",
+    "production_rollup": "zone_rollup",
+    "top_crops_by_region": "leading_crops",
+    "subsidy_efficiency": "subsidy_returns",
+    "yield_driver_correlation": "yield_correlations",
+    "yield_against_history": "season_against_history",
+    "crop_yield_trends": "yield_trends",
+    "market_calendar_panel": "price_calendar",
+    "market_price_rolling": "rolling_prices",
+    "market_price_spread": "regional_price_spread",
+    "market_comovement_groups": "comovement_groups",
+    "plot_season_economics": "season_economics",
+    "farm_days_with_field_activity": "daily_activity",
+    "disease_treatment_delay": "treatment_delays",
+    "plot_water_deficit": "water_deficit",
+    "disease_outbreak_clusters": "outbreaks",
+    "region_year_panel": "yearly_coverage",
+    "region_name_reconciliation": "region_spellings",
+    "region_risk_scorecard": "risk_scorecard",
+}
+
+
+@pytest.mark.parametrize("query", DEFINITIONS)
+def test_query_matches_its_definition(spark, snapshot, query):
+    assert_matches_sql(named_queries()[query](spark, snapshot), sql_definition(DEFINITIONS[query]), snapshot)
+
+
+@pytest.mark.parametrize(
+    ("query", "definition", "clock_column"),
+    [
+        ("sensor_feed_publish", "published_readings", "ingested_at"),
+        ("sensor_alert_stream", "sensor_alerts", "detected_at"),
+        ("field_alert_stream", "field_log_alerts", "detected_at"),
+    ],
+)
+def test_stamped_query_matches_apart_from_the_clock(spark, snapshot, query, definition, clock_column):
+    started = datetime.now(UTC).replace(microsecond=0)
+    result = named_queries()[query](spark, snapshot)
+    assert_matches_sql(result.drop(clock_column), sql_definition(definition), snapshot)
+    for (stamp,) in result.select(clock_column).distinct().collect():
+        moment = datetime.fromisoformat(stamp)
+        assert started <= moment <= datetime.now(UTC)
+        assert stamp == moment.isoformat(timespec="microseconds")
+
+
+def test_audit_rows_match_the_check_counts(spark, snapshot):
+    audit = named_queries()["quality_audit_run"](spark, snapshot)
+    counts = f"SELECT check_name, severity, failed_rows FROM ({sql_definition('nightly_check_counts')})"
+    assert_matches_sql(audit.select("check_name", "severity", "failed_rows"), counts, snapshot)
+    for row in records(audit):
+        assert row["run_id"] == "20250830T013000Z" and row["details"]
+        assert row["status"] == ("FAIL" if row["failed_rows"] else "PASS")
