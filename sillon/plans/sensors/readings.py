@@ -15,6 +15,7 @@ from sillon.operators.keys import lookup
 from sillon.operators.ordering import top_k
 from sillon.operators.running import as_of_join
 from sillon.schemas import READING_KEY, SENSOR_MEASURES
+from sillon.sources.folders import materialize
 
 # Millimetres of water lost per degree of air temperature and per unit of sunshine.
 LOSS_PER_DEGREE = Decimal("0.1")
@@ -52,14 +53,16 @@ def with_water_stress(readings: DataFrame) -> DataFrame:
 def newest_readings(readings: DataFrame, count: int, by: Sequence[str] = ()) -> DataFrame:
     """The ``count`` newest distinct readings, of each ``by`` group if given; ``age`` is 1 for the newest.
 
-    Removing resends from the whole history would shuffle all of it. Instead, a scan of the times alone
-    finds the ``count`` newest seconds that have a reading, and only those seconds are deduplicated.
+    Removing resends from the whole history would shuffle all of it. Instead the times are dealt into
+    buckets by their hash. The newest times of ``count`` buckets belong to as many different readings,
+    so nothing older matters, and little more than ``count`` readings are left to deduplicate.
     """
-    second = F.unix_seconds("event_ts")
-    seconds = readings.select(*by, second.alias("second")).distinct()
-    cutoffs = top_k(seconds, count, order=[F.desc("second")], by=by).groupBy(*by).agg(F.min("second").alias("cutoff"))
-    bounded = lookup(readings, cutoffs, by, "inner") if by else readings.withColumn("cutoff", cutoffs.scalar())
-    recent = bounded.where(second >= F.col("cutoff")).drop("cutoff").distinct()
+    bucket = F.pmod(F.xxhash64("event_ts"), F.lit(4 * max(count, 1)))
+    tops = top_k(readings.groupBy(*by, bucket).agg(F.max("event_ts").alias("top")), count, order=[F.desc("top")], by=by)
+    cutoffs = tops.where(F.col("rank") == count).select(*by, F.col("top").alias("cutoff"))
+    # Stored, the cutoffs have a known size, and Spark need not shuffle the readings to find it out.
+    bounded = lookup(readings, materialize(cutoffs), by) if by else readings.withColumn("cutoff", cutoffs.scalar())
+    recent = bounded.where("(event_ts < cutoff) IS NOT TRUE").drop("cutoff").distinct()
     return top_k(recent, count, order=[F.desc("event_ts"), F.desc("sequence_no")], by=by, rank="age")
 
 

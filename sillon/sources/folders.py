@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+_passing_root: ContextVar[str | None] = ContextVar("passing_root", default=None)
+
 
 @dataclass(frozen=True)
 class Location:
@@ -91,14 +96,32 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir``. It is removed when the application ends."""
-    folder = Location(spark, _shared_root(spark)) / f"sillon-{label}-{uuid.uuid4().hex}"
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It is removed when the application ends or, inside ``passing_work``, when that block does.
+    """
+    folder = Location(spark, _passing_root.get() or _shared_root(spark)) / f"sillon-{label}-{uuid.uuid4().hex}"
     file_system, path = folder._resolve()
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if not _passing_root.get():
+        file_system.deleteOnExit(path)
     return folder.path
 
 
+@contextmanager
+def passing_work(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders made in this block when it ends, so that an endless stream does not pile them up."""
+    folder = Location(spark, work_folder(spark, "batch"))
+    outer = _passing_root.set(folder.path)
+    try:
+        yield
+    finally:
+        _passing_root.reset(outer)
+        file_system, path = folder._resolve()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there.
 

@@ -17,6 +17,7 @@ from sillon.functions.times import micros
 from sillon.operators.running import trailing_count
 from sillon.operators.throttle import throttle
 from sillon.schemas import LONG, READING_KEY, TEXT, TIMESTAMP, schema_of
+from sillon.sources.folders import passing_work
 from sillon.sources.segments import SegmentLog
 from sillon.streaming.jobs import StreamJob
 from sillon.streaming.rules import DISEASE_RULES, DRY_BELOW, FIELD_RULES
@@ -39,7 +40,9 @@ def disease_notifications(events: DataFrame, job: StreamJob, cooldown: timedelta
         added = history.read([history.append(batch, token)])
         touched = history.read().join(added.select("parcelle_id").distinct(), "parcelle_id", "left_semi")
         distinct = touched.drop("segment").distinct()
-        table.merge(throttle(distinct, key="parcelle_id", time="event_ts", event_id="event_id", wait=cooldown), token)
+        with passing_work(batch.sparkSession):
+            notified = throttle(distinct, key="parcelle_id", time="event_ts", event_id="event_id", wait=cooldown)
+            table.merge(notified, token)
 
     return LiveView(job.start(alerts, handle), table)
 
