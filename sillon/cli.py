@@ -34,7 +34,7 @@ from sillon.sources.topics import SENSOR_RAW, Broker, FolderTopics, KafkaTopics
 from sillon.streaming.alerts import run_field_alerts, run_sensor_alerts
 from sillon.streaming.archive import SHELVES, Archive, compact
 from sillon.streaming.jobs import StreamJob
-from sillon.streaming.sensor_feed import saved_responses, start_sensor_feed
+from sillon.streaming.sensor_feed import landed_messages, start_sensor_feed
 
 
 def _table(spark: SparkSession, args: Namespace, place: str, schema: StructType) -> Table:
@@ -109,7 +109,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 def sensor_feed(spark: SparkSession, args: Namespace) -> None:
     """Publish the sensor answers that land in a folder."""
     job = _job(spark, args)
-    job.run(lambda: start_sensor_feed(saved_responses(spark, args.landing), _broker(spark, args), job))
+    job.run(lambda: start_sensor_feed(landed_messages(spark, args.landing), _broker(spark, args), job))
 
 
 def sensor_alerts(spark: SparkSession, args: Namespace) -> None:

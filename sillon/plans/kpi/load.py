@@ -91,13 +91,6 @@ class LoadReport:
         return "warning" if growth == 0 and min(self.farm_candidates, self.market_candidates) > 0 else "ok"
 
 
-def _replace_lake_days(rows: DataFrame, lake: ParquetTable, mark: date | None) -> DataFrame:
-    """Make ``rows`` all that the lake holds after ``mark``, and return them as stored."""
-    reloaded = [day for day in lake.days() if mark is None or day > mark]
-    lake.replace_days(rows, also_replace=reloaded)
-    return after_mark(lake.read(), mark)
-
-
 def _publish(rows: DataFrame, row_count: int, held: DataFrame | None, targets: KpiTargets, run_ts: datetime) -> None:
     """Write a run's report, and its rows to the KPI table, less the keys ``held`` there already.
 
@@ -133,12 +126,13 @@ def run_daily_load(
     start = resumed or RunStart(state.newest_day, state.rows)
 
     new_farm, new_market = after_mark(farm.read(), start.mark), after_mark(market.read(), start.mark, "date_prix")
-    rows, *candidates = run_together(
+    _, *candidates = run_together(
         new_farm.sparkSession,
-        lambda: _replace_lake_days(kpi_rows(new_farm, new_market, run_ts, model), targets.lake, start.mark),
+        lambda: targets.lake.replace_days(kpi_rows(new_farm, new_market, run_ts, model)),
         new_farm.count,
         new_market.count,
     )
+    rows = after_mark(targets.lake.read(), start.mark).where(F.col("created_at") == run_ts)
     if row_count := rows.count():
         targets.journal.record_start(stamp, start)
         held = after_mark(targets.table.read(), start.mark) if resumed else None
@@ -163,8 +157,9 @@ def backfill_lake(
 ) -> None:
     """Rebuild the lake's days after ``mark`` from the sources as they are now.
 
-    Late farm rows and prices thus reach the lake. Days up to the mark are not touched.
+    Late farm rows and prices thus reach the lake, and a day that no longer has any pair is emptied. Days
+    up to the mark are not touched.
     """
     require_sources({FARM_TABLE: farm, MARKET_TABLE: market})
     rows = kpi_rows(after_mark(farm.read(), mark), after_mark(market.read(), mark, "date_prix"), run_ts, model)
-    _replace_lake_days(rows, lake, mark)
+    lake.replace_days(rows, also_replace=[day for day in lake.days() if mark is None or day > mark])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sillon.functions.regions import repair_encoding
-from sillon.operators.layout import computed_once, spread
+from sillon.operators.layout import computed_once, for_each_period, spread
 from sillon.operators.ordering import top_k
 from sillon.schemas import HISTORY_YEARS
 
@@ -25,7 +25,7 @@ FACT_COLUMNS = ("region", "culture", "annee", *MEASURE_PREFIXES)
 # A byte order mark, then blank lines.
 _BEFORE_HEADER = r"\A\x{FEFF}?([ \r\n]*\n)?"
 # A cast alone would also take "NaN", "Infinity" and "12d" for numbers.
-_PLAIN_NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d\d?)? *$"
+_PLAIN_NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d\d?)? *\z"
 
 
 def _required_columns(years: range) -> Column:
@@ -34,11 +34,15 @@ def _required_columns(years: range) -> Column:
     return F.split(F.lit(SEPARATOR.join(names)), SEPARATOR)
 
 
+def _is_sheet() -> Column:
+    return F.col("file_name").endswith(".csv")
+
+
 def _sheets(files: DataFrame) -> DataFrame:
     """Per CSV file: its ``text`` from the header on, and the cells of that ``header``."""
     text = F.regexp_replace("file_text", _BEFORE_HEADER, "")
     header = F.split(F.rtrim(F.substring_index("text", "\n", 1), F.lit("\r")), SEPARATOR)
-    return computed_once(files.where(F.col("file_name").endswith(".csv")).withColumn("text", text), "header", header)
+    return computed_once(files.where(_is_sheet()).withColumn("text", text), "header", header)
 
 
 def incomplete_sheets(files: DataFrame, years: range = HISTORY_YEARS) -> DataFrame:
@@ -47,36 +51,61 @@ def incomplete_sheets(files: DataFrame, years: range = HISTORY_YEARS) -> DataFra
     return _sheets(files).select("file_name", missing.alias("missing_columns")).where("size(missing_columns) > 0")
 
 
-def crop_facts(files: DataFrame, years: range = HISTORY_YEARS) -> DataFrame:
-    """One fact per data line and year, from ``file_name, file_text`` rows.
-
-    The crop is the file name up to its first dash. Empty cells and measures that are not plain numbers
-    are null; years without any measure, and repeated lines, all stay.
-    """
+def _written_facts(files: DataFrame, years: range) -> DataFrame:
+    """One row per data line of a complete sheet and year, with the measures still as text."""
     places = F.transform(_required_columns(years), lambda name: F.array_position("header", name).cast("int"))
     lines = (
-        _sheets(files)
-        .transform(computed_once, "places", places)
+        computed_once(_sheets(files), "places", places)
         .where("NOT array_contains(places, 0)")
-        .selectExpr("substring_index(file_name, '-', 1) AS culture", "places", r"posexplode(split(text, '\n'))")
-        .where(r"pos > 0 AND btrim(col, ' \r') <> ''")
-        .selectExpr("culture", "places", r"trim(TRAILING '\r' FROM col) AS line")
+        .selectExpr("file_name", "places", r"posexplode(split(text, '\n')) AS (line_no, line)")
+        .where(r"line_no > 0 AND btrim(line, ' \r') <> ''")
+        .drop("line_no")
     )
 
-    def cell(index: Column | int) -> Column:
-        return F.try_element_at("cells", F.get("places", index))
-
-    def measure(offset: int) -> Column:
-        text = cell(F.col("year_no") * len(MEASURE_PREFIXES) + offset)
-        return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))
+    def cell(place: str) -> Column:
+        return F.expr(f"nullif(try_element_at(cells, places[{place}]), '')")
 
+    first_of_year = f"1 + (annee - {years[0]}) * {len(MEASURE_PREFIXES)}"
     return (
         spread(lines)
-        .withColumn("cells", F.split("line", SEPARATOR))
-        .withColumn("region", repair_encoding(F.nullif(cell(0), F.lit(""))))
-        .select("*", F.posexplode(F.sequence(F.lit(years[0]), F.lit(years[-1]))).alias("year_no", "annee"))
-        .withColumns({name: measure(offset) for offset, name in enumerate(MEASURE_PREFIXES, start=1)})
-        .select(*FACT_COLUMNS)
+        .withColumn("cells", F.split(F.rtrim("line", F.lit("\r")), SEPARATOR))
+        .withColumns({"region": repair_encoding(cell("0")), "culture": F.substring_index("file_name", "-", 1)})
+        .transform(for_each_period, "annee", years[0], years[-1])
+        .withColumns({name: cell(f"{first_of_year} + {number}") for number, name in enumerate(MEASURE_PREFIXES)})
+        .select("file_name", *FACT_COLUMNS)
+    )
+
+
+def crop_facts(files: DataFrame, years: range = HISTORY_YEARS) -> DataFrame:
+    """One fact per data line and year, from ``file_name, file_text`` rows.
+
+    The crop is the file name up to its first dash. Empty cells and measures that are not plain numbers
+    are null; years without any measure, and repeated lines, all stay.
+    """
+    numbers = {name: F.expr(f"if({name} RLIKE r'{_PLAIN_NUMBER}', double({name}), NULL)") for name in MEASURE_PREFIXES}
+    return _written_facts(files, years).withColumns(numbers).drop("file_name")
+
+
+def audit_sheets(files: DataFrame, regions: DataFrame, years: range = HISTORY_YEARS) -> DataFrame:
+    """Per file: whether it is loaded, and how many cells and region names it loses on the way to Silver."""
+    unreadable = " + ".join(f"count_if({name} NOT RLIKE r'{_PLAIN_NUMBER}')" for name in MEASURE_PREFIXES)
+    once_per_line = F.col("annee") == years[0]
+    losses = (
+        _written_facts(files, years)
+        .join(regions.select("nom_region").distinct(), F.col("region") == F.col("nom_region"), "left")
+        .groupBy("file_name")
+        .agg(
+            F.count_if(once_per_line).alias("data_lines"),
+            F.count_if(once_per_line & F.col("nom_region").isNull()).alias("unknown_region_lines"),
+            F.expr(unreadable).alias("unreadable_cells"),
+        )
+    )
+    status = F.when(~_is_sheet(), "ignored").when(F.col("missing_columns").isNull(), "loaded").otherwise("incomplete")
+    return (
+        files.join(incomplete_sheets(files, years), "file_name", "left")
+        .select("file_name", status.alias("status"), F.array_join("missing_columns", ",").alias("missing_columns"))
+        .join(losses, "file_name", "left")
+        .fillna(0)
     )
 
 

@@ -32,6 +32,11 @@ def crop_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.load_crop_facts(_sheet_folder(spark, data_dir).read(), work_folder(spark, "lake"))
 
 
+def crop_sheet_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the keepers of the crop sheets which files are skipped, and what in the others cannot be read."""
+    return crop_sheets.audit_sheets(read_table(spark, data_dir, "crop_files"), read_table(spark, data_dir, "regions"))
+
+
 def dimension_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the three regional tables to Bronze and audit the copies' keys, links and years."""
     copies = build.load_regional_tables(snapshot_regional_tables(spark, data_dir), work_folder(spark, "lake"))

@@ -1,4 +1,5 @@
 -- One fact per data line of a complete CSV sheet and year.
+-- uses: repaired_names
 WITH lines AS (
     SELECT file_name, line_no, string_split(rtrim(line, chr(13)), ';') AS cells
     FROM crop_files, unnest(string_split(file_text, chr(10))) WITH ORDINALITY AS l(line, line_no)
@@ -20,12 +21,8 @@ WITH lines AS (
     FROM lines JOIN complete USING (file_name), range(2003, 2013) AS years(annee)
     WHERE line_no > header_no
 )
-SELECT CASE written_region
-           WHEN 'SŽdhiou' THEN 'Sédhiou' WHEN 'Thi' || chr(143) || 's' THEN 'Thiès' WHEN 'KŽdougou' THEN 'Kédougou'
-           ELSE written_region
-       END AS region,
-       culture, annee,
+SELECT coalesce(repaired, written_region) AS region, culture, annee,
        try_cast(area AS DOUBLE) AS superficie_ha,
        try_cast(yield AS DOUBLE) AS rendement_kg_ha,
        try_cast(production AS DOUBLE) AS production_tonnes
-FROM texts
+FROM texts LEFT JOIN repaired_names ON written_region = garbled

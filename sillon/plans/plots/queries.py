@@ -9,6 +9,7 @@ from sillon.plans.plots.economics import season_economics
 from sillon.plans.plots.senders import frequent_plots
 from sillon.schemas import FARM_TABLE
 from sillon.sources.snapshot import read_table
+from sillon.streaming.rules import FIELD_RULES, with_reasons
 
 
 def plot_season_economics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,12 @@ def plot_water_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
     return water.water_deficit(read_table(spark, data_dir, FARM_TABLE), read_table(spark, data_dir, "field_events"))
 
 
+def field_anomaly_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the field rules to stored events, to recover the alerts of a time when no detector ran."""
+    labelled = with_reasons(read_table(spark, data_dir, "field_events"), FIELD_RULES)
+    return labelled.selectExpr("event_id", "event_ts", "parcelle_id", "array_join(reasons, ',') AS reasons")
+
+
 def disease_treatment_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long each disease report waits for a treatment on its plot."""
     return disease.treatment_delays(read_table(spark, data_dir, "field_events"))

@@ -12,8 +12,8 @@ from sillon.functions.json_values import with_message
 from sillon.functions.numbers import finite
 from sillon.functions.regions import region_key
 from sillon.operators.layout import spread
-from sillon.plans.sensors.readings import distinct_readings
-from sillon.schemas import BOOLEAN, schema_of
+from sillon.plans.sensors.readings import distinct_readings, with_water_stress
+from sillon.schemas import BOOLEAN, SENSOR_MESSAGE, schema_of
 from sillon.streaming.rules import SENSOR_DETECTOR, Detector, judge
 
 
@@ -62,6 +62,23 @@ def score_rules(records: DataFrame, detector: Detector = SENSOR_DETECTOR) -> Dat
     )
 
 
+def check_station_estimates(records: DataFrame, tolerance: float = 0.015) -> DataFrame:
+    """Per region, how often a message's own water stress figures disagree with its measures.
+
+    An alert rule trusts the stations' index, so a wrong one hides or invents alerts. The default
+    ``tolerance`` forgives one hundredth, by which two ways of rounding a tie can differ.
+    """
+    estimates = {"evapotranspiration": "wrong_evapotranspiration", "indice_stress_hydrique": "wrong_stress_index"}
+    messages = with_message(spread(records), "payload", SENSOR_MESSAGE).dropna(subset="message").select("message.*")
+    recomputed = with_water_stress(messages.withColumnsRenamed({name: f"sent_{name}" for name in estimates}))
+    gaps = {title: F.abs(F.col(name) - F.col(f"sent_{name}")) for name, title in estimates.items()}
+    return recomputed.groupBy(region_key()).agg(
+        F.count("*").alias("messages"),
+        F.count(F.coalesce(*gaps.values())).alias("comparable"),
+        *(F.count_if(gap > tolerance).alias(title) for title, gap in gaps.items()),
+    )
+
+
 def backtest(readings: DataFrame, thresholds: Sequence[Threshold] = CANDIDATE_THRESHOLDS) -> DataFrame:
     """The alerts that each region would have had under each threshold, all from one pass over history."""
     measures = list(dict.fromkeys(rule.measure for rule in thresholds))

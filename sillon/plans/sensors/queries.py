@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sillon.plans.sensors import calibration, readings
 from sillon.sources.snapshot import read_table
+from sillon.sources.topics import SENSOR_RAW
+from sillon.streaming.rules import SENSOR_RULES, with_reasons
 
 
 def sensor_water_stress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +18,12 @@ def sensor_water_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     return enriched.select("sequence_no", "event_ts", "region", "evapotranspiration", "indice_stress_hydrique")
 
 
+def sensor_anomaly_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the sensor rules to stored readings, to recover the alerts of a time when no detector ran."""
+    labelled = with_reasons(readings.with_water_stress(read_table(spark, data_dir, "sensor_readings")), SENSOR_RULES)
+    return labelled.selectExpr("sequence_no", "event_ts", "region", "array_join(reasons, ',') AS reasons")
+
+
 def recent_readings(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Return the newest readings, oldest first, marking the latest."""
     return readings.recent_history(read_table(spark, data_dir, "sensor_readings"), count)
@@ -44,6 +52,12 @@ def sensor_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.score_rules(read_table(spark, data_dir, "topic_records"))
 
 
+def station_estimate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per region, the messages whose own water stress figures disagree with their measures."""
+    records = read_table(spark, data_dir, "topic_records")
+    return calibration.check_station_estimates(records.where(records.topic == SENSOR_RAW))
+
+
 def sensor_threshold_backtest(
     spark: SparkSession,
     data_dir: str,

@@ -30,6 +30,14 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be chosen when a session starts.
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Room for the generated code of all the queries that a streaming job repeats.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's SQL settings to an existing session and return it."""
@@ -44,9 +52,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str = "sillon", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master and resources come from ``spark-submit`` or from ``settings``."""
-    # Recording the Python call site of every column expression makes plans several times slower to build.
-    settings = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
-    return configure(SparkSession.builder.appName(app_name).config(map=settings).getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return configure(builder.getOrCreate())
 
 
 @contextmanager

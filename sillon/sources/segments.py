@@ -8,7 +8,7 @@ with atomic renames, and one writer per store at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
@@ -27,6 +27,7 @@ class SegmentLog:
 
     folder: Location
     schema: StructType = field(repr=False)
+    max_segments: int = 64
 
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField("segment", LongType())])
@@ -49,9 +50,10 @@ class SegmentLog:
                 return name
         return self._write(rows, token, existing)
 
-    def supersede(self, rows: DataFrame) -> None:
-        """Let ``rows`` stand for all segments so far. Those are no longer read, and may be expired."""
-        self._write(rows, _COMPACTED, self.folder.names())
+    def compact_if_long(self, content: Callable[[], DataFrame]) -> None:
+        """Beyond ``max_segments``, let ``content()`` stand for them all. They are then not read, and may expire."""
+        if len(self.live_segments()) > self.max_segments:
+            self._write(content(), _COMPACTED, self.folder.names())
 
     def live_segments(self) -> list[str]:
         names = self.folder.names()
@@ -79,12 +81,10 @@ class KeyedTable:
 
     log: SegmentLog
     keys: Sequence[str]
-    compact_after: int = 64
 
     def merge(self, rows: DataFrame, token: str) -> None:
         self.log.append(rows, token)
-        if len(self.log.live_segments()) > self.compact_after:
-            self.log.supersede(self.read())
+        self.log.compact_if_long(self.read)
 
     def read(self) -> DataFrame:
         segments = self.log.live_segments()

@@ -6,14 +6,15 @@ batch can affect is then worked out again from that history and merged into the
 
 from __future__ import annotations
 
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sillon.functions.numbers import any_of, finite
 from sillon.functions.regions import region_key
-from sillon.functions.times import micros
+from sillon.operators.keys import lookup
 from sillon.operators.running import trailing_count
 from sillon.operators.throttle import throttle
 from sillon.schemas import LONG, READING_KEY, TEXT, TIMESTAMP, schema_of
@@ -29,22 +30,60 @@ _CONFIRMED = schema_of(
 )
 
 
+@dataclass(frozen=True)
+class _History:
+    """All rows of a stream so far. Reads are bounded in time, so Parquet statistics skip most of them."""
+
+    log: SegmentLog
+
+    def add(self, batch: DataFrame, token: str) -> tuple[DataFrame, datetime | None, datetime | None]:
+        """Store a batch; return it as stored, with its first and last event time."""
+        added = self.log.read([self.log.append(batch, token)])
+        self.log.compact_if_long(lambda: self.log.read().drop("segment").distinct().sort("event_ts"))
+        (span,) = added.agg(F.min("event_ts"), F.max("event_ts")).toArrow().to_pylist()
+        return added, *span.values()
+
+    def distinct_rows(self, condition: Column) -> DataFrame:
+        return self.log.read().where(condition).drop("segment").distinct()
+
+
 def disease_notifications(events: DataFrame, job: StreamJob, cooldown: timedelta = timedelta(hours=24)) -> LiveView:
-    """A plot's disease alerts, at most one per ``cooldown``, each with the number that it holds back."""
-    is_alert = any_of(map(F.expr, DISEASE_RULES.values()))
-    alerts = events.where(is_alert & F.col("parcelle_id").isNotNull()).select("event_id", "parcelle_id", "event_ts")
-    history = SegmentLog(job.folder / "history", alerts.schema)
-    table = view_table(job, _NOTIFIED, ["parcelle_id"])
+    """A plot's disease alerts, at most one per ``cooldown``, each with the number that it holds back.
+
+    A new alert reopens only those of its plot's notifications whose wait had not ended before it. One
+    that is then held back after all stays in the table with a null count, and is hidden from the result.
+    """
+    time, alert_key = F.col("event_ts"), ["event_id", "parcelle_id", "event_ts"]
+    alerts = events.where(any_of(map(F.expr, DISEASE_RULES.values()))).dropna(subset="parcelle_id").select(alert_key)
+    history = _History(SegmentLog(job.folder / "history", alerts.schema))
+    table = view_table(job, _NOTIFIED, alert_key)
+
+    def standing(notifications: DataFrame) -> DataFrame:
+        return notifications.dropna(subset="held_back")
+
+    def with_earliest(rows: DataFrame, of: DataFrame) -> DataFrame:
+        earliest = of.groupBy("parcelle_id").agg(F.min(time).alias("earliest"))
+        return lookup(rows, earliest, ["parcelle_id"], "inner")
 
     def handle(batch: DataFrame, token: str) -> None:
-        added = history.read([history.append(batch, token)])
-        touched = history.read().join(added.select("parcelle_id").distinct(), "parcelle_id", "left_semi")
-        distinct = touched.drop("segment").distinct()
+        added, first, _ = history.add(batch, token)
+        if first is None:
+            return
+        is_recent = time > first - cooldown
+        reopened = with_earliest(standing(table.read().where(is_recent)), added)
+        reopened = reopened.where(time + cooldown > F.col("earliest")).select(alert_key)
+        pending = with_earliest(history.distinct_rows(is_recent), added.select(alert_key).union(reopened))
         with passing_work(batch.sparkSession):
-            notified = throttle(distinct, key="parcelle_id", time="event_ts", event_id="event_id", wait=cooldown)
-            table.merge(notified, token)
+            notified = throttle(
+                pending.where(time >= F.col("earliest")),
+                key="parcelle_id",
+                time="event_ts",
+                event_id="event_id",
+                wait=cooldown,
+            )
+            table.merge(notified.join(reopened, alert_key, "full"), token)
 
-    return LiveView(job.start(alerts, handle), table)
+    return LiveView(job.start(alerts, handle), table, standing)
 
 
 def confirmed_water_stress(
@@ -66,22 +105,16 @@ def confirmed_water_stress(
         .unionByName(dry, allowMissingColumns=True)
         .where(F.col("region").isNotNull())
     )
-    history = SegmentLog(job.folder / "history", both.schema)
+    history = _History(SegmentLog(job.folder / "history", both.schema))
     table = view_table(job, _CONFIRMED, ["event_id"])
 
     def handle(batch: DataFrame, token: str) -> None:
-        time = F.unix_micros("event_ts")
-        first, last = history.read([history.append(batch, token)]).agg(F.min(time), F.max(time)).first()
+        _, first, last = history.add(batch, token)
         if first is None:
             return
-
-        def known_since(start: int) -> DataFrame:
-            bounds = (F.timestamp_micros(F.lit(bound)) for bound in (start, last + micros(look_back)))
-            rows = history.read().where(F.col("event_ts").between(*bounds))
-            return rows.drop("segment").distinct().select("*", region_key())
-
-        reports = known_since(first).where(F.col("event_id").isNotNull())
-        evidence = known_since(first - micros(look_back)).where(F.col("event_id").isNull())
+        time, is_report = F.col("event_ts"), F.col("event_id").isNotNull()
+        nearby = history.distinct_rows(time.between(first - look_back, last + look_back)).select("*", region_key())
+        reports, evidence = nearby.where(is_report & (time >= first)), nearby.where(~is_report)
         counted = trailing_count(reports, evidence, on=["region_key"], time="event_ts", span=look_back)
         confirmed = counted.withColumnsRenamed({"match_count": "dry_readings", "last_match_at": "last_dry_at"})
         table.merge(confirmed.where(F.col("dry_readings") > 0), token)

@@ -21,7 +21,7 @@ from sillon.streaming import alerts, field_logs, field_views, notifications, sen
 from sillon.streaming.archive import SHELVES, Archive, compact, daily_volumes
 from sillon.streaming.jobs import StreamJob
 from sillon.streaming.rules import FIELD_DETECTOR, SENSOR_DETECTOR
-from sillon.streaming.sensor_feed import start_sensor_feed
+from sillon.streaming.sensor_feed import sensor_messages, start_sensor_feed
 
 _DETECTORS = (SENSOR_DETECTOR, FIELD_DETECTOR)
 _BACKLOG_RECORDS_PER_FILE = 500_000
@@ -80,7 +80,7 @@ def _archive_all_topics(spark: SparkSession, data_dir: str) -> Archive:
 def sensor_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every reading as a stamped JSON message, and return the messages decoded again."""
     broker = _new_broker(spark)
-    start_sensor_feed(_readings(spark, data_dir), broker, _new_job(spark)).awaitTermination()
+    start_sensor_feed(sensor_messages(_readings(spark, data_dir)), broker, _new_job(spark)).awaitTermination()
     return flatten_sensor_messages(consume(broker, SENSOR_RAW, SENSOR_MESSAGE)).select(
         "topic", "sequence_no", "event_time", "region", *SENSOR_MEASURES, "is_anomaly", "anomaly_types", "ingested_at"
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sillon.functions.json_values import with_message
+from sillon.functions.numbers import finite
 from sillon.schemas import BOOLEAN, DOUBLE, TEXT, schema_of
 from sillon.sources.topics import FIELD_ALERTS, FIELD_RAW, SENSOR_ALERTS, SENSOR_RAW
 
@@ -74,16 +75,19 @@ FIELD_DETECTOR = Detector(
 
 
 def reasons(rules: Rules) -> Column:
-    """The labels of the rules that fire, possibly none. A null condition does not fire.
-
-    JSON cannot hold NaN, but a table can: replace its measures by ``finite(name)`` first.
-    """
+    """The labels of the rules that fire, possibly none. A null condition does not fire."""
     conditions = {label: F.expr(rule) if isinstance(rule, str) else rule for label, rule in rules.items()}
     return F.array_remove(F.array(*(F.when(fires, label).otherwise("") for label, fires in conditions.items())), "")
 
 
+def with_reasons(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Add ``reasons`` to typed rows. Their NaN and infinities become null first, and so fire nothing."""
+    cleaned = rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
+    return cleaned.withColumn("reasons", reasons(rules))
+
+
 def judge(records: DataFrame, detector: Detector) -> DataFrame:
-    """Add ``problem``, which is null unless the record is rejected, and the ``reasons`` of an accepted one."""
+    """Add to topic records ``problem``, null unless one is rejected, and the ``reasons`` of an accepted one."""
     problem = F.when(F.col("message").isNull(), "not one JSON object").when(F.col("mistyped"), "mistyped rule member")
     decoded = with_message(records, "payload", detector.members).select("*", "message.*", problem.alias("problem"))
     labels = F.when(F.col("problem").isNull(), reasons(detector.rules)).otherwise(F.array())

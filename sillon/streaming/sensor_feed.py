@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sillon.functions.json_values import with_message
+from sillon.functions.json_values import is_json_object
 from sillon.functions.numbers import finite
 from sillon.functions.times import iso_text
-from sillon.schemas import SENSOR_MESSAGE
 from sillon.sources.folders import Location
 from sillon.sources.topics import SENSOR_RAW, Broker, headers_from
 from sillon.streaming.jobs import StreamJob
@@ -18,10 +17,17 @@ from sillon.streaming.jobs import StreamJob
 MEMBER_NAMES = {"sequence_no": "sequence", "event_ts": "timestamp"}
 
 
-def saved_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow a landing folder of answers from the sensor service, one JSON object per line."""
-    lines = with_message(spark.readStream.text(Location(spark, folder).as_pattern()), "value", SENSOR_MESSAGE)
-    return lines.dropna(subset="message").select("message.*").drop("ingested_at")
+def landed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow a landing folder of the sensor service's answers, one per line, and stamp each object.
+
+    Nothing else in the text changes. A broken line goes out as it is, for the consumers to keep apart.
+    """
+    lines = spark.readStream.text(Location(spark, folder).as_pattern()).where(F.trim("value") != "")
+    comma = F.when(F.col("value").rlike(r"^\s*\{\s*\}"), "").otherwise(",")
+    stamp = F.format_string('"ingested_at":"%s"}', iso_text(F.current_timestamp()))
+    stamped = F.concat(F.regexp_replace("value", r"\}\s*\z", ""), comma, stamp)
+    payload = F.when(is_json_object("value"), stamped).otherwise(F.col("value"))
+    return lines.select(payload.alias("payload"), headers_from())
 
 
 def sensor_messages(readings: DataFrame, *, stamp: bool = True) -> DataFrame:
@@ -37,6 +43,6 @@ def sensor_messages(readings: DataFrame, *, stamp: bool = True) -> DataFrame:
     return readings.select(payload.alias("payload"), headers_from())
 
 
-def start_sensor_feed(readings: DataFrame, broker: Broker, job: StreamJob, topic: str = SENSOR_RAW) -> StreamingQuery:
-    """Publish a stream of readings, resent ones included."""
-    return job.start(sensor_messages(readings), lambda batch, token: broker.publish(batch, topic, token))
+def start_sensor_feed(messages: DataFrame, broker: Broker, job: StreamJob, topic: str = SENSOR_RAW) -> StreamingQuery:
+    """Publish a stream from ``sensor_messages`` or ``landed_messages``, resent readings included."""
+    return job.start(messages, lambda batch, token: broker.publish(batch, topic, token))

@@ -13,7 +13,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "sillon tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "4g",
             # Tests are too short for the optimising compiler to pay off.
             "spark.driver.extraJavaOptions": (

@@ -36,7 +36,7 @@ def test_a_token_is_stored_once(spark, tmp_path):
 
 
 def test_a_keyed_table_replaces_whole_keys_across_compaction(spark, tmp_path):
-    table = KeyedTable(SegmentLog(Location(spark, str(tmp_path)), PAIRS), ["k"], compact_after=2)
+    table = KeyedTable(SegmentLog(Location(spark, str(tmp_path)), PAIRS, max_segments=2), ["k"])
     batches = [[("a", 1), ("a", 2), ("b", 3), (None, 4)], [("a", 5)], [(None, 6), (None, 7)], [("c", 8)]]
     for number in (0, 1, 2, 2, 0, 3):
         table.merge(frame(spark, PAIRS, batches[number]), f"job-{number}")

@@ -13,7 +13,7 @@ from sillon.sources.topics import FIELD_ALERTS, FIELD_RAW, SENSOR_ALERTS, SENSOR
 from sillon.streaming import alerts, field_logs
 from sillon.streaming.archive import SHELVES, Archive, compact
 from sillon.streaming.rules import FIELD_DETECTOR, FIELD_RULES, SENSOR_DETECTOR, SENSOR_RULES, judge, reasons
-from sillon.streaming.sensor_feed import start_sensor_feed
+from sillon.streaming.sensor_feed import landed_messages, sensor_messages, start_sensor_feed
 from tests.builders import at, frame, reading, stored, topic_records
 from tests.comparison import assert_same_rows, tuples
 from tests.streaming.helpers import CrashingJob, job_in, staged_crash
@@ -67,10 +67,11 @@ def test_rules_can_be_columns(spark):
 
 def test_the_feed_publishes_every_row_once_as_valid_json(spark, tmp_path):
     row = reading(at(microseconds=5), sequence_no=1, temperature_air=float("nan"), ph_sol=0.1 + 0.2, anomaly_types=[])
-    feed, broker = stored(spark, tmp_path / "feed", READINGS, [row, row]), FolderTopics(spark, f"{tmp_path}/topics")
+    messages = sensor_messages(stored(spark, tmp_path / "feed", READINGS, [row, row]).stream())
+    broker = FolderTopics(spark, f"{tmp_path}/topics")
     with staged_crash():
-        start_sensor_feed(feed.stream(), broker, job_in(spark, tmp_path, CrashingJob)).awaitTermination()
-    start_sensor_feed(feed.stream(), broker, job_in(spark, tmp_path)).awaitTermination()
+        start_sensor_feed(messages, broker, job_in(spark, tmp_path, CrashingJob)).awaitTermination()
+    start_sensor_feed(messages, broker, job_in(spark, tmp_path)).awaitTermination()
 
     first, second = (json.loads(text) for (text,) in tuples(broker.read(SENSOR_RAW).select("payload")))
     assert first == second and len(first) == len(READINGS) + 1
@@ -78,6 +79,16 @@ def test_the_feed_publishes_every_row_once_as_valid_json(spark, tmp_path):
     assert (first["temperature_air"], first["azote"], first["ph_sol"]) == (None, None, 0.1 + 0.2)
 
 
+def test_landed_answers_are_stamped_and_otherwise_untouched(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "answers").write_text('{"ph_sol": "7,0", "appareil": {}} \n\n{ }\n{"cut": \n')
+    broker = FolderTopics(spark, f"{tmp_path}/topics")
+    start_sensor_feed(landed_messages(spark, f"{tmp_path}/landing"), broker, job_in(spark, tmp_path)).awaitTermination()
+    full, empty, broken = (row.payload for row in broker.read(SENSOR_RAW).orderBy("record_offset").collect())
+    assert list(json.loads(empty)) == ["ingested_at"] and broken == '{"cut": '
+    assert json.loads(full) == {"ph_sol": "7,0", "appareil": {}} | json.loads(empty)
+
+
 def test_a_detector_accounts_for_every_message_across_a_crash(spark, tmp_path):
     log = RecordLog(stored(spark, tmp_path / "log", TOPIC_RECORDS, topic_records(SENSOR_RAW, [HOT, "{}", None])))
     broker, job = FolderTopics(spark, f"{tmp_path}/topics"), job_in(spark, tmp_path)

@@ -1,16 +1,27 @@
-"""Each query returns what its plain SQL definition says."""
+"""Every named query, on an ordinary snapshot, on a hostile copy of it and on empty tables.
 
+Where a query has a plain SQL definition, it must return the same rows. The others must run here, and
+their results are judged in the tests of their own package.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
 
 from sillon.catalog import named_queries
+from sillon.schemas import SOURCE_TABLES
 from sillon.sql_definitions import sql_definition
+from tests.builders import add_file, arrow_table
 from tests.comparison import assert_matches_sql, records
+from tests.hostile import write_hostile_copy
+
+QUERIES = named_queries()
 
 DEFINITIONS = {
     "lakehouse_build": "regional_performance",
     "crop_bronze_load": "crop_facts",
+    "crop_sheet_audit": "sheet_audit",
     "dimension_bronze_load": "regional_constraint_violations",
     "climate_bronze_load": "climate_history",
     "silver_crop_enrichment": "enriched_crop_facts",
@@ -57,10 +68,12 @@ DEFINITIONS = {
     "topic_lateness_report": "partition_lateness",
     "payload_schema_drift": "member_profile",
     "sensor_water_stress": "water_stress",
+    "sensor_anomaly_reasons": "labelled_readings",
     "recent_readings": "recent_history",
     "recent_readings_by_region": "recent_history_by_region",
     "sensor_buffer_stats": "buffer_stats",
     "sensor_rule_evaluation": "rule_scores",
+    "station_estimate_check": "station_estimate_errors",
     "sensor_threshold_backtest": "threshold_backtest",
     "field_event_weather": "weather_at_events",
     "crop_production_growth": "production_growth",
@@ -76,42 +89,75 @@ DEFINITIONS = {
     "market_comovement_groups": "comovement_groups",
     "plot_season_economics": "season_economics",
     "farm_days_with_field_activity": "daily_activity",
+    "field_anomaly_reasons": "labelled_field_events",
     "disease_treatment_delay": "treatment_delays",
     "plot_water_deficit": "water_deficit",
     "disease_outbreak_clusters": "outbreaks",
     "region_year_panel": "yearly_coverage",
     "region_name_reconciliation": "region_spellings",
     "region_risk_scorecard": "risk_scorecard",
+    "quality_audit_run": "nightly_audit",
+    "sensor_feed_publish": "published_readings",
+    "sensor_alert_stream": "sensor_alerts",
+    "field_alert_stream": "field_log_alerts",
 }
 
+# No SQL can state the time of processing, and the wording of a check is free.
+CLOCK_COLUMNS = {
+    "sensor_feed_publish": ["ingested_at"],
+    "sensor_alert_stream": ["detected_at"],
+    "field_alert_stream": ["detected_at"],
+}
+FREE_COLUMNS = CLOCK_COLUMNS | {"quality_audit_run": ["details"]}
 
-@pytest.mark.parametrize("query", DEFINITIONS)
-def test_query_matches_its_definition(spark, snapshot, query):
-    assert_matches_sql(named_queries()[query](spark, snapshot), sql_definition(DEFINITIONS[query]), snapshot)
+# The queries that return rows even for empty tables.
+FIXED_SIZES = {
+    "custom_quality_checks": 6,
+    "daily_load_control": 3,
+    "dimension_bronze_load": 16,
+    "quality_audit_run": 10,
+    "quality_gated_load": 2,
+    "sensor_buffer_stats": 1,
+    "sensor_rule_evaluation": 5,
+}
 
 
-@pytest.mark.parametrize(
-    ("query", "definition", "clock_column"),
-    [
-        ("sensor_feed_publish", "published_readings", "ingested_at"),
-        ("sensor_alert_stream", "sensor_alerts", "detected_at"),
-        ("field_alert_stream", "field_log_alerts", "detected_at"),
-    ],
-)
-def test_stamped_query_matches_apart_from_the_clock(spark, snapshot, query, definition, clock_column):
+def check_on_rows(spark, name, data_dir):
     started = datetime.now(UTC).replace(microsecond=0)
-    result = named_queries()[query](spark, snapshot)
-    assert_matches_sql(result.drop(clock_column), sql_definition(definition), snapshot)
-    for (stamp,) in result.select(clock_column).distinct().collect():
-        moment = datetime.fromisoformat(stamp)
-        assert started <= moment <= datetime.now(UTC)
-        assert stamp == moment.isoformat(timespec="microseconds")
-
-
-def test_audit_rows_match_the_check_counts(spark, snapshot):
-    audit = named_queries()["quality_audit_run"](spark, snapshot)
-    counts = f"SELECT check_name, severity, failed_rows FROM ({sql_definition('nightly_check_counts')})"
-    assert_matches_sql(audit.select("check_name", "severity", "failed_rows"), counts, snapshot)
-    for row in records(audit):
-        assert row["run_id"] == "20250830T013000Z" and row["details"]
-        assert row["status"] == ("FAIL" if row["failed_rows"] else "PASS")
+    result = QUERIES[name](spark, data_dir)
+    if name not in DEFINITIONS:
+        assert records(result)
+        return
+    assert_matches_sql(result.drop(*FREE_COLUMNS.get(name, [])), sql_definition(DEFINITIONS[name]), data_dir)
+    for column in CLOCK_COLUMNS.get(name, []):
+        for (stamp,) in result.select(column).distinct().collect():
+            moment = datetime.fromisoformat(stamp)
+            assert started <= moment <= datetime.now(UTC) and stamp == moment.isoformat(timespec="microseconds")
+
+
+def check_on_nothing(spark, name, data_dir):
+    assert len(QUERIES[name](spark, data_dir).collect()) == FIXED_SIZES.get(name, 0)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, snapshot, tmp_path_factory):
+    """Start the selected checks four at a time: on small tables a query mostly waits for planning."""
+    hostile, empty = tmp_path_factory.mktemp("hostile"), tmp_path_factory.mktemp("empty")
+    write_hostile_copy(snapshot, hostile)
+    for table, schema in SOURCE_TABLES.items():
+        add_file(empty / f"{table}.parquet", arrow_table(schema, []))
+
+    def check(name, tables):
+        data_dir = {"ordinary": snapshot, "hostile": hostile, "empty": empty}[tables]
+        (check_on_nothing if tables == "empty" else check_on_rows)(spark, name, str(data_dir))
+
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.nodeid: pool.submit(check, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["ordinary", "hostile", "empty"])
+def test_query(request, outcomes, tables, name):
+    outcomes[request.node.nodeid].result()
