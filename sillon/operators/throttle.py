@@ -7,7 +7,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sillon.functions.times import micros
 from sillon.operators.keys import lookup
 from sillon.operators.running import as_of_join
 from sillon.sources.folders import materialize
@@ -88,6 +87,8 @@ def _follow_pointers(instants: DataFrame, wait: timedelta) -> DataFrame:
         jumps = materialize(doubled.selectExpr("key", "at", "beyond AS target"))
 
     owned = as_of_join(instants, passed, on=["key"], left_time="at", right_time="at", name="owner")
-    return owned.groupBy("key", F.col("owner.at").alias("passed_at")).agg(
-        F.min_by("id", "at").alias("id"), F.sum("events").alias("events")
-    ).withColumnRenamed("passed_at", "at")
+    return (
+        owned.groupBy("key", "owner")
+        .agg(F.min_by("id", "at").alias("id"), F.sum("events").alias("events"))
+        .select("key", "owner.at", "id", "events")
+    )

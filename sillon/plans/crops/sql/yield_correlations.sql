@@ -1,7 +1,8 @@
 -- uses: climate_indicators
 WITH points AS (
     SELECT culture, rendement_kg_ha AS y,
-           unnest(['annual_avg_precip', 'annual_avg_temp', 'nb_forages', 'valeur_subvention_par_beneficiaire']) AS driver,
+           unnest(['annual_avg_precip', 'annual_avg_temp', 'nb_forages', 'valeur_subvention_par_beneficiaire'])
+               AS driver,
            unnest([annual_avg_precip, annual_avg_temp, nb_forages, valeur_subvention_par_beneficiaire]) AS x
     FROM climate_indicators
 )

@@ -7,7 +7,6 @@ mid-season run on the rows that had been entered by then.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sillon import season
 from sillon.operators.ordering import top_k, with_row_number

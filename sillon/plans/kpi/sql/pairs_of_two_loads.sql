@@ -7,6 +7,7 @@ WITH first_load AS (
 )
 SELECT * FROM first_load
 UNION ALL
-SELECT *, 2, TIMESTAMPTZ '2025-08-30 02:00:00+00', count(*) OVER (PARTITION BY date_obs, region, culture, parcelle_id) = 1
+SELECT *, 2, TIMESTAMPTZ '2025-08-30 02:00:00+00',
+       count(*) OVER (PARTITION BY date_obs, region, culture, parcelle_id) = 1
 FROM scored_pairs
 WHERE coalesce(date_obs > (SELECT max(date_obs) FROM first_load WHERE is_unique), true)

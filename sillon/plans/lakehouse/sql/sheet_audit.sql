@@ -5,7 +5,8 @@ WITH required AS (
         AS wanted
 ), sheets AS (
     SELECT file_name, wanted,
-           [string_split(rtrim(l, chr(13)), ';') FOR l IN string_split(file_text, chr(10)) IF trim(l, ' ' || chr(13)) <> '']
+           [string_split(rtrim(l, chr(13)), ';')
+            FOR l IN string_split(file_text, chr(10)) IF trim(l, ' ' || chr(13)) <> '']
                AS lines
     FROM crop_files, required
 ), judged AS (

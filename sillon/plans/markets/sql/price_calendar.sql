@@ -1,6 +1,7 @@
 -- Every market and day of the season, with the latest price so far.
 WITH days AS (
-    SELECT region, culture, date_prix, count(*) AS n, arg_max(prix_kg_fcfa, id) FILTER (prix_kg_fcfa IS NOT NULL) AS price
+    SELECT region, culture, date_prix, count(*) AS n,
+           arg_max(prix_kg_fcfa, id) FILTER (prix_kg_fcfa IS NOT NULL) AS price
     FROM daily_market_prices GROUP BY ALL
 ), calendar AS (
     SELECT DISTINCT region, culture, DATE '2025-07-01' + i::INTEGER AS date_prix FROM days, range(60) AS offsets(i)

@@ -22,7 +22,9 @@ _OBSERVATIONS = (*_QUANTITIES, *FARM_SCALES)
 def _with_plausible_observations(farm: DataFrame) -> DataFrame:
     """Observations as doubles, and as missing where the quality rules would flag them."""
     plausible = dict.fromkeys(_QUANTITIES, ">= 0") | {name: f"BETWEEN 0 AND {top}" for name, top in FARM_SCALES.items()}
-    return farm.withColumns({name: F.expr(f"if({name} {test}, double({name}), NULL)") for name, test in plausible.items()})
+    return farm.withColumns(
+        {name: F.expr(f"if({name} {test}, double({name}), NULL)") for name, test in plausible.items()}
+    )
 
 
 def predict_yields(farm: DataFrame, start: date, prior_rows: int = 10) -> DataFrame:
@@ -49,7 +51,8 @@ def predict_yields(farm: DataFrame, start: date, prior_rows: int = 10) -> DataFr
     log_yield = base + F.zeroifnull("crop_effect") + F.zeroifnull("local_effect")
     # The ceiling keeps a wild input from overflowing; no yield that the table can hold comes near it.
     predicted = F.exp(F.least(log_yield, F.lit(20.0))).alias("predicted_yield")
-    return lookup(lookup(later, crops, ["culture"]), places, ["region", "culture"]).select("id", "actual_yield", predicted)
+    with_effects = lookup(lookup(later, crops, ["culture"]), places, ["region", "culture"])
+    return with_effects.select("id", "actual_yield", predicted)
 
 
 def warn_of_critical_plots(farm: DataFrame, start: date, days_ahead: int = 3) -> DataFrame:

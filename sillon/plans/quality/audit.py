@@ -53,13 +53,12 @@ class Verdict:
 def quality_report(tables: Tables, checks: Sequence[Check], run_ts: datetime) -> DataFrame:
     """The audit rows of one run, with ``check_no`` giving their order."""
     run_ts = as_utc(run_ts)
-    return count_failures(tables, checks).withColumns(
-        {
-            "run_id": F.lit(run_ts.strftime(RUN_ID_FORMAT)),
-            "status": F.when(F.col("failed_rows") == 0, "PASS").otherwise("FAIL"),
-            "created_at": F.lit(run_ts),
-        }
-    ).select("check_no", *AUDIT_SCHEMA.names)
+    stamps = {
+        "run_id": F.lit(run_ts.strftime(RUN_ID_FORMAT)),
+        "status": F.when(F.col("failed_rows") == 0, "PASS").otherwise("FAIL"),
+        "created_at": F.lit(run_ts),
+    }
+    return count_failures(tables, checks).withColumns(stamps).select("check_no", *AUDIT_SCHEMA.names)
 
 
 def audit(tables: Tables, checks: Sequence[Check], audit_table: Table, run_ts: datetime) -> Verdict:

@@ -109,7 +109,7 @@ def count_failures(tables: Tables, checks: Sequence[Check]) -> DataFrame:
             parts.append(check.count(tables).selectExpr(str(number), "*"))
     parts += [tables[name].agg(F.explode(F.create_map(*counts))) for name, counts in row_counts.items()]
 
-    labels = [{"table_name": c.table, "check_name": c.name, "severity": c.severity, "details": c.details} for c in checks]
+    labels = [dict(table_name=c.table, check_name=c.name, severity=c.severity, details=c.details) for c in checks]
     label_list = F.from_json(F.lit(json.dumps(labels)), ArrayType(schema_of(**dict.fromkeys(labels[0], TEXT))))
     counts = union_all(part.toDF("check_no", "failed_rows") for part in parts)
     return counts.withColumn("label", F.get(label_list, "check_no")).selectExpr(

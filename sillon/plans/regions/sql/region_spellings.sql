@@ -1,6 +1,7 @@
 -- Each spelling with its best match: an exact one first, then the lowest id.
 WITH spellings AS (
-    SELECT 'daily_farm_performance' AS source_table, region, count(*) AS row_count FROM daily_farm_performance GROUP BY 2
+    SELECT 'daily_farm_performance' AS source_table, region, count(*) AS row_count
+    FROM daily_farm_performance GROUP BY 2
     UNION ALL SELECT 'daily_market_prices', region, count(*) FROM daily_market_prices GROUP BY 2
     UNION ALL SELECT 'sensor_readings', region, count(*) FROM sensor_readings GROUP BY 2
     UNION ALL SELECT 'field_events', region, count(*) FROM field_events GROUP BY 2

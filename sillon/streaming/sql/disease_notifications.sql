@@ -1,6 +1,7 @@
 -- Walk each plot's disease alerts in order, carrying the one last notified.
 WITH RECURSIVE alerts AS (
-    SELECT event_id, parcelle_id, event_ts, row_number() OVER (PARTITION BY parcelle_id ORDER BY event_ts, event_id) AS n
+    SELECT event_id, parcelle_id, event_ts,
+           row_number() OVER (PARTITION BY parcelle_id ORDER BY event_ts, event_id) AS n
     FROM (SELECT DISTINCT * FROM field_events)
     WHERE parcelle_id IS NOT NULL AND presence_maladie
       AND (niveau_infestation = 'fort' OR coalesce(intervention_humaine, '') IN ('', 'aucune'))

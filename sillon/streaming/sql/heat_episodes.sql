@@ -5,5 +5,8 @@ WITH hot AS (
 )
 SELECT region_key, min(event_ts) AS started_at, max(event_ts) AS ended_at, count(*) AS hot_readings,
        max(temperature_air) AS peak_temperature
-FROM (SELECT *, count(*) FILTER (pause > 3600000000) OVER (PARTITION BY region_key ORDER BY event_ts) AS episode FROM hot)
+FROM (
+    SELECT *, count(*) FILTER (pause > 3600000000) OVER (PARTITION BY region_key ORDER BY event_ts) AS episode
+    FROM hot
+)
 GROUP BY region_key, episode

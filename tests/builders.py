@@ -57,7 +57,8 @@ def farm_row(plot: str = "P1", on: int = 1, **changes) -> dict:
     """A clean, stable farm row. Later rows get higher ids."""
     scores = dict(stress_hydrique_score=1, risque_maladie_score=1, fertilite_sol_score=5, score_sante_culture=5)
     money = dict(cout_journalier_fcfa=100, revenu_estime_fcfa=300)
-    return dict(id=next(_ids), parcelle_id=plot, region="Nord", culture="riz", date_obs=day(on)) | scores | money | changes
+    key = dict(id=next(_ids), parcelle_id=plot, region="Nord", culture="riz", date_obs=day(on))
+    return key | scores | money | changes
 
 
 def market_row(on: int = 1, **changes) -> dict:
@@ -72,7 +73,8 @@ def reading(event_ts: datetime, **values) -> dict:
 
 
 def field_event(event_ts: datetime, **values) -> dict:
-    return dict(event_id=f"e{next(_ids):08d}", region="Nord", parcelle_id="P1", culture="riz", event_ts=event_ts) | values
+    place = dict(region="Nord", parcelle_id="P1", culture="riz")
+    return dict(event_id=f"e{next(_ids):08d}", event_ts=event_ts) | place | values
 
 
 def topic_records(topic: str, payloads: list[str | None], partition: int = 0, first_offset: int = 0) -> list[tuple]:

@@ -21,7 +21,8 @@ def test_finite_hides_nan_and_infinities(spark):
 
 
 def test_exact_mean_takes_ties_away_from_zero(spark):
-    groups = {"tie": [1.0, 1.01], "negative": [-1.0, -1.01], "third": [0.01, 0.0, 0.0], "none": [None], "sum": [0.1 + 0.2]}
+    groups = {"tie": [1.0, 1.01], "negative": [-1.0, -1.01], "third": [0.01, 0.0, 0.0]}
+    groups |= {"none": [None], "sum": [0.1 + 0.2]}
     rows = frame(spark, "name string, v double", [(name, v) for name, values in groups.items() for v in values])
     means = dict(tuples(rows.groupBy("name").agg(exact_mean("v", known_places=2))))
     assert means == {"tie": 1.01, "negative": -1.01, "third": 0.0, "none": None, "sum": 0.3}
@@ -35,7 +36,7 @@ def test_only_whole_known_names_are_replaced(spark):
 
 
 def test_folding_ignores_spaces_case_and_both_forms_of_accent(spark):
-    names = [" THIÈS ", "Thiès", "Việt", "Søre"]
+    names = [" THIÈS ", "Thie\N{COMBINING GRAVE ACCENT}s", "Việt", "Søre"]
     assert evaluate(spark, "string", names, folded_name("v")) == ["thies", "thies", "viet", "søre"]
 
 

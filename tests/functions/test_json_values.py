@@ -60,7 +60,8 @@ def test_a_mistyped_member_leaves_the_others(spark):
 
 def test_null_absent_and_unknown_members_are_not_mistyped(spark):
     bodies = ["{}", ' \n{"x": null, "name": null, "tags": null}\t', '{"X": "a", "device": {"x": "b"}}']
-    assert tuples(with_message(texts(spark, bodies), "text", SCHEMA).select("message", "mistyped")) == [(EMPTY, False)] * 3
+    parsed = with_message(texts(spark, bodies), "text", SCHEMA)
+    assert tuples(parsed.select("message", "mistyped")) == [(EMPTY, False)] * 3
 
 
 def test_nested_objects_follow_the_same_rules(spark):

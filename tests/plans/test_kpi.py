@@ -66,14 +66,16 @@ def test_priority_at_its_thresholds(spark):
     ]
     farm, market = [], []
     for n, (disease, water, volatility, margin, _) in enumerate(cases):
-        farm.append(farm_row(on=n, risque_maladie_score=disease, stress_hydrique_score=water, revenu_estime_fcfa=margin))
+        scores = dict(risque_maladie_score=disease, stress_hydrique_score=water)
+        farm.append(farm_row(on=n, revenu_estime_fcfa=margin, **scores))
         market.append(market_row(on=n, indice_volatilite_prix=volatility, revenu_potentiel_fcfa=150))
     pairs = scored_pairs(frame(spark, FARM, farm), frame(spark, MARKET, market))
     assert tuples(pairs.orderBy("date_obs").select("priorite_intervention")) == [case[-1:] for case in cases]
 
 
 def test_loads_take_only_days_after_the_mark(site):
-    site.add([farm_row(on=2, risque_maladie_score=0, stress_hydrique_score=0.25)], [market_row(on=n) for n in (1, 2, 3)])
+    on_a_tie = farm_row(on=2, risque_maladie_score=0, stress_hydrique_score=0.25)
+    site.add([on_a_tie], [market_row(on=n) for n in (1, 2, 3)])
     first = site.run(at(days=2))
     site.add([farm_row("late", on=1), farm_row("late", on=2), farm_row("new", on=3)], [])
     second = site.run(at(days=3))
@@ -183,5 +185,6 @@ def test_a_merge_inserts_updates_deletes_and_can_be_repeated(site):
 def test_a_price_serves_for_seven_days(spark):
     farm = frame(spark, FARM, [farm_row(on=n) for n in (1, 2, 9, 10)])
     scored = score_with_last_price(farm, frame(spark, MARKET, [market_row(on=2, id=1), market_row(on=2, id=2)]))
-    expected = [(day(1), None, None, None), (day(2), 2, 0, "stable"), (day(9), 2, 7, "stable"), (day(10), None, None, None)]
+    unpriced = (None, None, None)
+    expected = [(day(1), *unpriced), (day(2), 2, 0, "stable"), (day(9), 2, 7, "stable"), (day(10), *unpriced)]
     assert_same_rows(scored.select("date_obs", "market_id", "price_age_days", "priorite_intervention"), expected)

@@ -16,7 +16,11 @@ HEADER = "region;superf_ha_2003;rdt_kg_ha_2003;prod_tonn_2003"
 REGIONAL = {
     "regions": [(1, "Thiès", "TH", "Coast", 400.0, 1_000_000), (2, "Vide", "VI", None, None, 0)],
     "infrastructures": [(1, 1, 2003, 24, 6, 110.0)],
-    "subventions_agricoles": [(1, 1, 2003, 400_000_000, 1120, "Seed"), (2, 2, 2003, 5, 0, None), (3, 2, 2003, 8, 4, None)],
+    "subventions_agricoles": [
+        (1, 1, 2003, 400_000_000, 1120, "Seed"),
+        (2, 2, 2003, 5, 0, None),
+        (3, 2, 2003, 8, 4, None),
+    ],
 }
 WEATHER = {"annual_avg_temp": 30, "annual_avg_precip": 400.0, "projected_precip_change_2050": -10}
 
@@ -32,7 +36,7 @@ def responses_of(spark, *bodies):
 def test_columns_go_by_name_in_each_file(spark):
     files = [
         ("riz-a-b.csv", f"{HEADER}\nA;1;2;3"),
-        ("mil.csv", "﻿\r\nprod_tonn_2003;note;rdt_kg_ha_2003;superf_ha_2003;region\r\n3;x;2;1;SŽdhiou\r\n\r\n"),
+        ("mil.csv", "\ufeff\r\nprod_tonn_2003;note;rdt_kg_ha_2003;superf_ha_2003;region\r\n3;x;2;1;SŽdhiou\r\n\r\n"),
     ]
     expected = [("A", "riz", 2003, 1.0, 2.0, 3.0), ("Sédhiou", "mil.csv", 2003, 1.0, 2.0, 3.0)]
     assert_same_rows(facts_of(spark, files), expected)
@@ -99,7 +103,7 @@ def test_a_build_that_stopped_is_completed_by_the_next(spark, tmp_path, monkeypa
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "riz-x.csv").write_text(f"{HEADER}\nThi\u008fs;100;1500;160\n;1;1;4\n007;1;1;2", "utf-8")
     (tmp_path / "in" / "answer.json").write_text(json.dumps({"Thies": WEATHER}, indent=2))
-    regional = {name: stored(spark, tmp_path / name, schemas.SOURCE_TABLES[name], rows) for name, rows in REGIONAL.items()}
+    regional = {n: stored(spark, tmp_path / n, schemas.SOURCE_TABLES[n], rows) for n, rows in REGIONAL.items()}
     sources = TextFolder(spark, f"{tmp_path}/in"), regional, climate.ResponseFolder(spark, f"{tmp_path}/in")
     lake = str(tmp_path / "lake")
 
@@ -111,5 +115,5 @@ def test_a_build_that_stopped_is_completed_by_the_next(spark, tmp_path, monkeypa
     expected = [("Thiès", 160.0, 290.0, 400_000_000 / 1120), (None, 4.0, None, None), ("007", 2.0, None, None)]
     assert_same_rows(report.regional_performance, expected)
     assert (report.fact_count, report.largest_gaps[0].ecart) == (3, 10.0)
-    sizes = [spark.read.parquet(f"{lake}/{layer}").count() for layer in (build.CLIMATE, build.SILVER, build.GOLD_DETAIL)]
-    assert sizes == [1, 3, 3]
+    for layer, size in {build.CLIMATE: 1, build.SILVER: 3, build.GOLD_DETAIL: 3}.items():
+        assert spark.read.parquet(f"{lake}/{layer}").count() == size

@@ -108,7 +108,7 @@ def test_frequent_plots_on_a_snapshot(spark, snapshot):
 
 
 def test_frequent_plots_are_found_wherever_their_rows_lie(spark):
-    plot = "CASE WHEN id < 510 THEN 'burst' WHEN id % 97 = 0 THEN 'steady' WHEN id % 131 = 0 THEN 'below' ELSE string(id) END"
-    events = spark.range(50_000, numPartitions=7).selectExpr(f"{plot} AS parcelle_id")
+    plot = "CASE WHEN id < 510 THEN 'burst' WHEN id % 97 = 0 THEN 'steady' WHEN id % 131 = 0 THEN 'below' END"
+    events = spark.range(50_000, numPartitions=7).selectExpr(f"coalesce({plot}, string(id)) AS parcelle_id")
     assert len(frequent_by_counting(events)) == 2
     assert_same_rows(frequent_plots(events), frequent_by_counting(events))

@@ -84,7 +84,8 @@ def finite_readings(snapshot, measures):
 
 def test_soil_profiles(spark, snapshot):
     measures = list(sensors.SOIL_MEASURES)
-    soils = finite_readings(snapshot, measures).merge(as_pandas(queries.soil_profile_clusters(spark, snapshot)), "outer")
+    profiles = as_pandas(queries.soil_profile_clusters(spark, snapshot))
+    soils = finite_readings(snapshot, measures).merge(profiles, "outer")
     assert soils[[*measures, "soil_profile"]].notna().all(axis=None)
     acidity = soils.groupby("soil_profile").ph_sol.mean()
     assert list(acidity.index) == [0, 1, 2, 3] and acidity.is_monotonic_increasing

@@ -70,7 +70,8 @@ def test_weather_may_be_exactly_six_hours_old(spark):
 
 
 def test_backtest_with_the_callers_thresholds(spark):
-    rows = [reading(at(days=n // 2), ph_sol=ph, is_anomaly=n == 0) for n, ph in enumerate([8.0, 8.0, 8.0, 7.5, NAN, None])]
+    acidities = [8.0, 8.0, 8.0, 7.5, NAN, None]
+    rows = [reading(at(days=n // 2), ph_sol=ph, is_anomaly=n == 0) for n, ph in enumerate(acidities)]
     rules = [calibration.Threshold("ph_sol", 7.5, above=True), calibration.Threshold("azote", 5.0, above=False)]
     results = calibration.backtest(frame(spark, READINGS, rows * 2), rules)
     assert_same_rows(results, [("nord", "ph_sol", 7.5, 4, 3, 1, 2), ("nord", "azote", 5.0, 0, 0, 0, 0)])
@@ -102,5 +103,6 @@ def test_topic_audits_do_not_depend_on_block_size(spark, snapshot):
 
 def test_a_replay_counts_broken_records(spark):
     log = frame(spark, TOPIC_RECORDS, topic_records("t", ["{}"], partition=1) + topic_records("t", [None, "{}"], 0, 5))
-    assert_same_rows(first_records(log, 2).select("replay_no", "record_offset", "decoded"), [(1, 5, False), (2, 6, True)])
+    replayed = first_records(log, 2).select("replay_no", "record_offset", "decoded")
+    assert_same_rows(replayed, [(1, 5, False), (2, 6, True)])
     assert first_records(log, 0).isEmpty()

@@ -109,7 +109,8 @@ def test_a_detector_accounts_for_every_message_across_a_crash(spark, tmp_path):
 def test_a_running_detector_picks_up_new_messages(spark, tmp_path):
     log = RecordLog(stored(spark, tmp_path / "log", TOPIC_RECORDS, topic_records(SENSOR_RAW, [HOT])))
     broker = FolderTopics(spark, f"{tmp_path}/topics")
-    query = alerts.start_detector(SENSOR_DETECTOR, log, broker, job_in(spark, tmp_path, interval=timedelta(seconds=0.2)))
+    job = job_in(spark, tmp_path, interval=timedelta(seconds=0.2))
+    query = alerts.start_detector(SENSOR_DETECTOR, log, broker, job)
     try:
         query.processAllAvailable()
         log.table.append(frame(spark, TOPIC_RECORDS, topic_records(SENSOR_RAW, [HOT], first_offset=1)))
@@ -128,7 +129,12 @@ def test_field_logs_reach_the_archive_once_across_a_crash(spark, tmp_path):
     assert archive.read().isEmpty()
 
     sick = '{"presence_maladie": true}'
-    files = {"new": f"\r\n {sick}\t\r\n\nbroken\n{{}}", "old": f"{{}}\\n{sick}\\n", "mixed": f"{sick}\\n{sick}\n", "empty": ""}
+    files = {
+        "new": f"\r\n {sick}\t\r\n\nbroken\n{{}}",
+        "old": f"{{}}\\n{sick}\\n",
+        "mixed": f"{sick}\\n{sick}\n",
+        "empty": "",
+    }
     (tmp_path / "logs").mkdir()
     for name, text in files.items():
         (tmp_path / "logs" / name).write_bytes(text.encode())
@@ -136,7 +142,8 @@ def test_field_logs_reach_the_archive_once_across_a_crash(spark, tmp_path):
         alerts.run_field_alerts(logs, broker, archive, job_in(spark, tmp_path, CrashingJob))
     alerts.run_field_alerts(logs, broker, archive, job)
 
-    raised = alerts.read_alerts(broker, FIELD_ALERTS).select(header("file_name"), header("line_no", "int"), "payload_text")
+    origin = header("file_name"), header("line_no", "int")
+    raised = alerts.read_alerts(broker, FIELD_ALERTS).select(*origin, "payload_text")
     assert_same_rows(raised, [("new", 1, sick), ("old", 2, sick)])
     bad_lines = field_logs.bad_lines(job.step("ingest")).read().select("file_name", "line_no")
     assert_same_rows(bad_lines, [("new", 2), ("mixed", 1)])
@@ -152,7 +159,8 @@ def test_a_log_split_among_tasks_is_numbered_in_order(spark, tmp_path, set_conf)
     assert logs.lines().select("block").distinct().count() > 5
 
     field_logs.start_field_log_ingest(logs, broker, job_in(spark, tmp_path)).awaitTermination()
-    assert_same_rows(broker.read(FIELD_RAW).select(header("line_no", "int"), "payload"), list(enumerate(lines, start=1)))
+    published = broker.read(FIELD_RAW).select(header("line_no", "int"), "payload")
+    assert_same_rows(published, list(enumerate(lines, start=1)))
     tail = field_logs.read_end_of_logs(logs.lines(), 70, from_start=False)
     assert_same_rows(tail.select("line_no", "event_id"), [(n, str(n)) for n in range(231, 301)])
 

@@ -87,7 +87,8 @@ def test_a_lateness_limit_ignores_older_rows(spark, tmp_path):
 
 def test_records_without_an_event_id_are_kept_apart(spark, tmp_path):
     payloads = ['{"event_id": "a"}', '{"event_id": ""}', '{"event_id": 1}', None, None, '{"event_id": "a", "x": 1}']
-    unique = after_delivering(spark, tmp_path, TOPIC_RECORDS, topic_records(FIELD_RAW, payloads), field_views.unique_events)
+    log = topic_records(FIELD_RAW, payloads)
+    unique = after_delivering(spark, tmp_path, TOPIC_RECORDS, log, field_views.unique_events)
     assert tuples(unique.select("payload", "copies")) == [(payloads[0], 2)]
     apart = field_views.unusable_records(job_in(spark, tmp_path)).read()
     assert_same_rows(apart.select("record_offset"), [(1,), (2,), (3,), (4,)])
