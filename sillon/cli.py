@@ -1,8 +1,8 @@
 """The command line: one command per job, for a scheduler or for ``spark-submit``.
 
-A table is given as a Parquet path, or as ``jdbc:NAME`` for a table of the database at ``--jdbc-url``.
-Its credentials come from ``SILLON_JDBC_USER`` and ``SILLON_JDBC_PASSWORD``, so that they stay out of
-process listings. Topics are given as ``kafka://HOST:PORT`` or as a folder.
+A table is given as a Parquet path, as ``catalog:NAME``, or as ``jdbc:NAME`` for a table of the database
+at ``--jdbc-url``. Its credentials come from ``SILLON_JDBC_USER`` and ``SILLON_JDBC_PASSWORD``, so that
+they stay out of process listings. Topics are given as ``kafka://HOST:PORT`` or as a folder.
 """
 
 from __future__ import annotations
@@ -28,16 +28,19 @@ from sillon.plans.quality.gate import run_gated_load
 from sillon.plans.topics.consumers import first_records
 from sillon.session import build_session
 from sillon.sources.folders import Location
-from sillon.sources.tables import JdbcTable, ParquetTable, Table
+from sillon.sources.tables import CatalogTable, JdbcTable, ParquetTable, Table
 from sillon.sources.text_files import TextFolder
 from sillon.sources.topics import SENSOR_RAW, Broker, FolderTopics, KafkaTopics
 from sillon.streaming.alerts import run_field_alerts, run_sensor_alerts
 from sillon.streaming.archive import SHELVES, Archive, compact
+from sillon.streaming.field_logs import publish_end_of_logs
 from sillon.streaming.jobs import StreamJob
 from sillon.streaming.sensor_feed import landed_messages, start_sensor_feed
 
 
 def _table(spark: SparkSession, args: Namespace, place: str, schema: StructType) -> Table:
+    if place.startswith("catalog:"):
+        return CatalogTable(spark, place.removeprefix("catalog:"), schema)
     if not place.startswith("jdbc:"):
         return ParquetTable(spark, place, schema)
     if not args.jdbc_url:
@@ -54,8 +57,12 @@ def _daily_sources(spark: SparkSession, args: Namespace) -> tuple[Table, Table]:
 
 def _broker(spark: SparkSession, args: Namespace) -> Broker:
     if args.topics.startswith("kafka://"):
-        return KafkaTopics(spark, args.topics.removeprefix("kafka://"))
-    return FolderTopics(spark, args.topics)
+        return KafkaTopics(spark, args.topics.removeprefix("kafka://"), dict(args.option))
+    return FolderTopics(spark, args.topics, dict(args.option))
+
+
+def _watched(spark: SparkSession, args: Namespace, folder: str) -> TextFolder:
+    return TextFolder(spark, folder, stream_options=dict(args.option))
 
 
 def _job(spark: SparkSession, args: Namespace) -> StreamJob:
@@ -108,8 +115,8 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 def sensor_feed(spark: SparkSession, args: Namespace) -> None:
     """Publish the sensor answers that land in a folder."""
-    job = _job(spark, args)
-    job.run(lambda: start_sensor_feed(landed_messages(spark, args.landing), _broker(spark, args), job))
+    job, messages = _job(spark, args), landed_messages(_watched(spark, args, args.landing))
+    job.run(lambda: start_sensor_feed(messages, _broker(spark, args), job))
 
 
 def sensor_alerts(spark: SparkSession, args: Namespace) -> None:
@@ -120,7 +127,12 @@ def sensor_alerts(spark: SparkSession, args: Namespace) -> None:
 
 def field_alerts(spark: SparkSession, args: Namespace) -> None:
     """Ingest field logs; publish and archive their events and alerts."""
-    run_field_alerts(TextFolder(spark, args.logs), _broker(spark, args), _archive(spark, args), _job(spark, args))
+    run_field_alerts(_watched(spark, args, args.logs), _broker(spark, args), _archive(spark, args), _job(spark, args))
+
+
+def publish_logs(spark: SparkSession, args: Namespace) -> None:
+    """Publish the last or first events of field logs, once."""
+    publish_end_of_logs(TextFolder(spark, args.logs), _broker(spark, args), args.limit, from_start=args.from_start)
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
@@ -155,6 +167,14 @@ def build_parser() -> ArgumentParser:
     daily.add_argument("--market", required=True, metavar="TABLE")
     daily.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="UTC; default now")
     topics.add_argument("--topics", required=True, help="kafka://HOST:PORT, or a folder")
+    topics.add_argument(
+        "--option",
+        action="append",
+        default=[],
+        type=lambda text: text.split("=", 1),
+        metavar="NAME=VALUE",
+        help="an option of Spark's Kafka or file source, such as maxOffsetsPerTrigger",
+    )
     streaming.add_argument("--job-folder", required=True, help="checkpoint and rejects; reuse it to resume")
     streaming.add_argument("--interval", type=float, default=60, help="seconds between batches")
     streaming.add_argument("--once", action="store_true", help="work off the backlog and stop")
@@ -190,6 +210,9 @@ def build_parser() -> ArgumentParser:
     command(sensor_feed, topics, streaming, landing="FOLDER")
     command(sensor_alerts, topics, streaming, archiving)
     command(field_alerts, topics, streaming, archiving, logs="FOLDER")
+    options = command(publish_logs, topics, logs="FOLDER")
+    options.add_argument("--limit", type=int, default=50, help="lines per log")
+    options.add_argument("--from-start", action="store_true")
     options = command(archive, topics, streaming, archiving)
     options.add_argument("--topic", nargs="+", choices=SHELVES, default=[SENSOR_RAW])
     command(compact_archive, archiving, output="FOLDER")

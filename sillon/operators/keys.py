@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sillon.sources.folders import materialize
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str = "id") -> DataFrame:
     """The row with the highest ``version`` of each key. Versions must differ within a key."""
@@ -32,6 +34,9 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
 
 
 def flag_repeated(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add the boolean column ``name``, true on every row whose key occurs more than once."""
-    repeated = repeated_keys(rows, keys).select(*keys, F.lit(True).alias(name))
+    """Add the boolean column ``name``, true on every row whose key occurs more than once.
+
+    The repeated keys are stored first. Spark then knows if they are few, and spares the rows a shuffle.
+    """
+    repeated = materialize(repeated_keys(rows, keys).select(*keys, F.lit(True).alias(name)))
     return lookup(rows, repeated, keys).withColumn(name, F.col(name).isNotNull())

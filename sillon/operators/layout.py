@@ -5,10 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sillon.sources.folders import Location
+
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeated rows."""
@@ -24,13 +29,16 @@ def computed_once(rows: DataFrame, name: str, value: Column | str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share rows among all cores before costly parsing, if they come from only a handful of files.
+    """Share rows among all cores before costly parsing, if they come from a few small files.
 
-    Text compresses so well that one row group can keep a core busy while the others wait. A table of
-    many files is parallel already and is returned as it is, without a shuffle.
+    Text compresses so well that one row group can keep a core busy while the others wait. Many files,
+    or large ones, are read in parallel already and are returned as they are, without a shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores / 2 else rows
+    spark = rows.sparkSession
+    files = [Location(spark, unquote(uri)) for uri in rows.inputFiles()]
+    cores = spark.sparkContext.defaultParallelism
+    is_narrow = 0 < len(files) < cores / 2 and all(file.size() <= _ROW_GROUP_BYTES for file in files)
+    return rows.repartition(cores) if is_narrow else rows
 
 
 def for_each_period(members: DataFrame, name: str, first: int | date, last: int | date) -> DataFrame:

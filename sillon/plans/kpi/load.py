@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sillon.functions.times import as_utc
-from sillon.operators.keys import lookup, repeated_keys
+from sillon.operators.keys import flag_repeated, lookup
 from sillon.plans.kpi.indicators import KPI_KEY, LAKE_SCHEMA, TABLE_SCHEMA, RiskModel, after_mark, kpi_rows
 from sillon.plans.kpi.journal import Journal, RunStart
 from sillon.plans.kpi.summary import priority_summary, run_stamp, write_summary
 from sillon.schemas import FARM_TABLE, MARKET_TABLE
-from sillon.session import cached, run_together
+from sillon.session import run_together
 from sillon.sources.folders import Location
 from sillon.sources.tables import ParquetTable, Source, Table, require_sources, store
 
@@ -97,18 +97,25 @@ def _publish(rows: DataFrame, row_count: int, held: DataFrame | None, targets: K
     The table takes a key only once, so rows that share theirs are all set aside. Its decimal columns
     take the others to two places.
     """
-    set_aside = (targets.set_aside / f"run_stamp={run_stamp(run_ts)}").path
-    with cached(repeated_keys(rows, KPI_KEY)) as repeated:
-        shared, unique = (lookup(rows, repeated, KPI_KEY, how) for how in ("left_semi", "left_anti"))
+    spark = rows.sparkSession
+
+    def split_by_key() -> None:
+        flagged = flag_repeated(rows, KPI_KEY, "shared")
+        shared, unique = flagged.where("shared").drop("shared"), flagged.where("NOT shared")
         if held is not None:
             unique = lookup(unique, held.select(*KPI_KEY), KPI_KEY, "left_anti")
         run_together(
-            rows.sparkSession,
-            lambda: write_summary(priority_summary(rows), targets.reports.path, run_ts, at_most_lines=row_count),
-            lambda: store(shared.hint("rebalance"), set_aside),
+            spark,
+            lambda: store(shared.hint("rebalance"), (targets.set_aside / f"run_stamp={run_stamp(run_ts)}").path),
             lambda: targets.table.append(unique),
         )
 
+    run_together(
+        spark,
+        split_by_key,
+        lambda: write_summary(priority_summary(rows), targets.reports.path, run_ts, at_most_lines=row_count),
+    )
+
 
 def run_daily_load(
     farm: Source, market: Source, targets: KpiTargets, run_ts: datetime, model: RiskModel = RiskModel()

@@ -43,19 +43,23 @@ class RehearsedStop(Exception):
 
 
 @dataclass(frozen=True)
-class _RefusingAppends:
+class _StopsPartWay:
+    """A table that takes only the newest day of an append. The mark then moves past rows that are missing."""
+
     table: Table
 
     def __getattr__(self, name: str):
         return getattr(self.table, name)
 
     def append(self, rows: DataFrame) -> None:
+        (newest_day,) = rows.agg(F.max("date_obs")).first()
+        self.table.append(rows.where(F.col("date_obs") == newest_day))
         raise RehearsedStop
 
 
 def rehearse_restart(farm: Source, market: Source, targets: KpiTargets, run_ts: datetime) -> LoadReport:
-    """Run a load that stops between the lake and the KPI table, then start it again with the same time."""
+    """Run a load that stops with the lake written and the KPI table incomplete, then start it again."""
     try:
-        return run_daily_load(farm, market, replace(targets, table=_RefusingAppends(targets.table)), run_ts)
+        return run_daily_load(farm, market, replace(targets, table=_StopsPartWay(targets.table)), run_ts)
     except RehearsedStop:
         return run_daily_load(farm, market, targets, run_ts)

@@ -76,7 +76,10 @@ def quality_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score data quality per source table, day and region, to see where bad entries come from."""
     farm, market = read_daily(spark, data_dir)
-    return triage.quality_scores(farm, FARM_TABLE).unionByName(triage.quality_scores(market, MARKET_TABLE))
+    scores = run_together(
+        spark, lambda: triage.quality_scores(farm, FARM_TABLE), lambda: triage.quality_scores(market, MARKET_TABLE)
+    )
+    return union_all(scores)
 
 
 def duplicate_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from sillon.functions.regions import region_key
 from sillon.operators.layout import spread
 from sillon.plans.sensors.readings import distinct_readings, with_water_stress
 from sillon.schemas import BOOLEAN, SENSOR_MESSAGE, schema_of
-from sillon.streaming.rules import SENSOR_DETECTOR, Detector, judge
+from sillon.streaming.rules import SENSOR_DETECTOR, STRESSED_ABOVE, Detector, judge
 
 
 class Threshold(NamedTuple):
@@ -62,20 +62,26 @@ def score_rules(records: DataFrame, detector: Detector = SENSOR_DETECTOR) -> Dat
     )
 
 
-def check_station_estimates(records: DataFrame, tolerance: float = 0.015) -> DataFrame:
-    """Per region, how often a message's own water stress figures disagree with its measures.
+def check_station_estimates(records: DataFrame) -> DataFrame:
+    """Per region, how far the stations' own water figures lie from those that their measures imply.
 
-    An alert rule trusts the stations' index, so a wrong one hides or invents alerts. The default
-    ``tolerance`` forgives one hundredth, by which two ways of rounding a tie can differ.
+    An alert rule trusts the stations' stress index. Its alert is unsupported if the implied index stays
+    below the threshold, and missed if only the implied one exceeds it.
     """
-    estimates = {"evapotranspiration": "wrong_evapotranspiration", "indice_stress_hydrique": "wrong_stress_index"}
+    sent = {"evapotranspiration": "sent_loss", "indice_stress_hydrique": "sent_stress"}
     messages = with_message(spread(records), "payload", SENSOR_MESSAGE).dropna(subset="message").select("message.*")
-    recomputed = with_water_stress(messages.withColumnsRenamed({name: f"sent_{name}" for name in estimates}))
-    gaps = {title: F.abs(F.col(name) - F.col(f"sent_{name}")) for name, title in estimates.items()}
-    return recomputed.groupBy(region_key()).agg(
-        F.count("*").alias("messages"),
-        F.count(F.coalesce(*gaps.values())).alias("comparable"),
-        *(F.count_if(gap > tolerance).alias(title) for title, gap in gaps.items()),
+    loss_gap = F.col("sent_loss") - F.col("evapotranspiration")
+    alerts, should_alert = (F.col(name) > STRESSED_ABOVE for name in ("sent_stress", "indice_stress_hydrique"))
+    return (
+        with_water_stress(messages.withColumnsRenamed(sent))
+        .groupBy(region_key())
+        .agg(
+            F.count("*").alias("messages"),
+            F.avg(loss_gap).alias("evapotranspiration_bias"),
+            F.avg(F.abs(loss_gap)).alias("evapotranspiration_error"),
+            F.count_if(alerts & ~should_alert).alias("unsupported_alerts"),
+            F.count_if(should_alert & ~alerts).alias("missed_alerts"),
+        )
     )
 
 

@@ -53,7 +53,7 @@ def sensor_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_estimate_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per region, the messages whose own water stress figures disagree with their measures."""
+    """Compare the stations' own water figures with their measures, and count the alerts that they get wrong."""
     records = read_table(spark, data_dir, "topic_records")
     return calibration.check_station_estimates(records.where(records.topic == SENSOR_RAW))
 

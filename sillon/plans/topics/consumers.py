@@ -14,13 +14,17 @@ from sillon.sources.topics import Position, TopicSource
 _POSITION = ("partition_id", "record_offset")
 
 
-def consume(source: TopicSource, topic: str, schema: StructType, start: Position | None = None) -> DataFrame:
-    """Every record of a topic from ``start`` on, with its place in the broker and the members in ``schema``.
+def consume(
+    source: TopicSource, topic: str, schema: StructType, start: Position | None = None, limit: int | None = None
+) -> DataFrame:
+    """A topic's records from ``start`` on, or the first ``limit`` of them, with the members in ``schema``.
 
     ``decoded`` is false, and all members are null, when the payload is not one JSON object.
     """
-    records = with_message(spread(source.read(topic, start)), "payload", schema)
-    return records.selectExpr("topic", *_POSITION, "record_ts", "message IS NOT NULL AS decoded", "message.*")
+    records = source.read(topic, start)
+    wanted = spread(records) if limit is None else top_k(records, limit, order=_POSITION)
+    decoded = with_message(wanted, "payload", schema)
+    return decoded.selectExpr("topic", *_POSITION, "record_ts", "message IS NOT NULL AS decoded", "message.*")
 
 
 def flatten_sensor_messages(messages: DataFrame) -> DataFrame:

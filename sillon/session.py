@@ -23,19 +23,20 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, which wide projections would otherwise generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# These can only be chosen when a session starts.
+# These apply only to a session that the library starts itself.
 STARTUP_SETTINGS = {
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Room for the generated code of all the queries that a streaming job repeats.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unlike Spark's legacy default, this type has statistics, by which filters on time skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+_BATCH_BYTES_PER_CORE = 128 * 2**20
 
 _passing_root: ContextVar[str | None] = ContextVar("passing_root", default=None)
 
@@ -32,6 +35,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def size(self) -> int:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).getLen()
+
     def uri(self) -> str:
         """The path with its scheme, as a process outside Spark needs it."""
         file_system, path = self._resolve()
@@ -84,6 +91,13 @@ class Location:
             stream.close()
 
 
+def file_stream(spark: SparkSession, options: Mapping[str, str]) -> DataStreamReader:
+    """A reader of files as a stream. Unless ``options`` pace it, a backlog comes in batches sized to the cluster."""
+    if not any(name.lower().endswith("pertrigger") for name in options):
+        options = {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE, **options}
+    return spark.readStream.options(**options)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

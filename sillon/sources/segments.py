@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sillon.sources.folders import Location
+from sillon.sources.folders import Location, file_stream
 from sillon.sources.tables import conform, no_rows
 
 _COMPACTED = "compacted"
@@ -68,7 +68,7 @@ class SegmentLog:
 
     def stream(self, **options: str) -> DataFrame:
         """Follow a log that is only appended to."""
-        reader = self.folder.spark.readStream.schema(self._stored_schema()).options(**options)
+        reader = file_stream(self.folder.spark, options).schema(self._stored_schema())
         return reader.parquet((self.folder / "[0-9]*").path)
 
 

@@ -1,4 +1,4 @@
-"""Tables kept as Parquet or in a database. Jobs accept either through the same few methods."""
+"""Tables kept as Parquet, in a catalog or in a database. Jobs accept any of them through the same few methods."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sillon.functions.times import as_utc
-from sillon.sources.folders import Location
+from sillon.sources.folders import Location, file_stream
 
 
 class Source(Protocol):
@@ -81,7 +81,7 @@ class ParquetTable:
 
     def stream(self, **options: str) -> DataFrame:
         """Follow the table as files are added; ``options`` such as ``maxBytesPerTrigger`` pace it."""
-        return self.spark.readStream.schema(self.schema).options(**options).parquet(self.location.as_pattern())
+        return file_stream(self.spark, options).schema(self.schema).parquet(self.location.as_pattern())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = conform(rows, self.schema)
@@ -120,6 +120,27 @@ def store(rows: DataFrame, path: str, *, partition_by: tuple[str, ...] = ()) ->
     return table.read()
 
 
+@dataclass(frozen=True)
+class CatalogTable:
+    """A table of the session's catalog, in whatever format the catalog gives it."""
+
+    spark: SparkSession = field(repr=False)
+    name: str
+    schema: T.StructType = field(repr=False)
+
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.name)
+
+    def create_if_absent(self) -> None:
+        no_rows(self.spark, self.schema).write.saveAsTable(self.name, mode="ignore")
+
+    def read(self) -> DataFrame:
+        return conform(self.spark.table(self.name), self.schema)
+
+    def append(self, rows: DataFrame) -> None:
+        conform(rows, self.schema).select(self.spark.table(self.name).columns).write.insertInto(self.name)
+
+
 def _sql_state(error: PySparkException | Py4JJavaError) -> str:
     """The SQLSTATE of an error, whether Spark has classified it or passes on the database's own."""
     cause = getattr(error, "java_exception", error)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sillon.schemas import BOOLEAN, LONG, TEXT, schema_of
-from sillon.sources.folders import Location
+from sillon.sources.folders import Location, file_stream
 from sillon.sources.tables import no_rows
 
 # A large file is read in blocks, named by their first byte. One task yields a block's lines, in order.
@@ -23,6 +24,7 @@ class TextFolder:
     path: str
     pattern: str = "*"
     escaped_names: bool = False
+    stream_options: Mapping[str, str] = field(default_factory=dict)
 
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
@@ -51,21 +53,17 @@ class TextFolder:
             return no_rows(self.spark, RAW_LINES)
         return self._located(self.spark.read.text(self.path, lineSep="\n", pathGlobFilter=self.pattern))
 
-    def stream_lines(self, **options: str) -> DataFrame:
+    def stream_lines(self) -> DataFrame:
         """``RAW_LINES`` of each file that appears in the folder."""
-        reader = self.spark.readStream.options(**options)
+        reader = file_stream(self.spark, self.stream_options)
         pattern = Location(self.spark, self.path).as_pattern()
         return self._located(reader.text(pattern, lineSep="\n", pathGlobFilter=self.pattern))
 
 
 def packed_lines(files: DataFrame) -> DataFrame:
     """``RAW_LINES`` of files packed into a table."""
-    return files.selectExpr(
-        "file_name",
-        "0L AS block",
-        r"explode(split(file_text, '\n')) AS text",
-        "octet_length(file_text) AS file_size",
-    ).selectExpr("file_name", "block", "text", "octet_length(text) = file_size AS is_whole_file")
+    marked = files.withColumn("is_whole_file", ~F.col("file_text").contains("\n"))
+    return marked.selectExpr("file_name", "0L AS block", r"explode(split(file_text, '\n')) AS text", "is_whole_file")
 
 
 def unpack(files: DataFrame, path: str) -> TextFolder:

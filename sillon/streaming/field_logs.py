@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,6 +58,18 @@ def read_end_of_logs(raw_lines: DataFrame, limit: int, *, from_start: bool) -> D
     return events.select("file_name", "read_mode", "line_no", "message.event_id", "line_text")
 
 
+def _as_messages(events: DataFrame) -> DataFrame:
+    return events.select(F.col("line_text").alias("payload"), headers_from("file_name", "line_no"))
+
+
+def publish_end_of_logs(
+    logs: TextFolder, broker: Broker, limit: int = 50, *, from_start: bool = False, topic: str = FIELD_RAW
+) -> None:
+    """Publish the last or first events of logs that are still growing. A second call sends them again."""
+    events = read_end_of_logs(logs.lines(), limit, from_start=from_start)
+    broker.publish(_as_messages(events.sortWithinPartitions("file_name", "line_no")), topic, uuid.uuid4().hex)
+
+
 def bad_lines(job: StreamJob) -> SegmentLog:
     """The lines that an ingestion job did not publish."""
     return SegmentLog(job.folder / "bad_lines", LINES)
@@ -70,11 +84,9 @@ def start_field_log_ingest(logs: TextFolder, broker: Broker, job: StreamJob, top
     def handle(batch: DataFrame, token: str) -> None:
         with cached(_filled_lines(batch).withColumn("accepted", is_json_object("line_text"))) as judged:
             lines = _with_line_numbers(judged)
-            origin = headers_from("file_name", "line_no")
-            events = lines.where("accepted").select(F.col("line_text").alias("payload"), origin)
             run_together(
                 batch.sparkSession,
-                lambda: broker.publish(events, topic, token),
+                lambda: broker.publish(_as_messages(lines.where("accepted")), topic, token),
                 lambda: bad_lines(job).append(lines.where("NOT accepted").hint("rebalance"), token),
             )
 

@@ -14,9 +14,10 @@ from sillon.functions.numbers import finite
 from sillon.schemas import BOOLEAN, DOUBLE, TEXT, schema_of
 from sillon.sources.topics import FIELD_ALERTS, FIELD_RAW, SENSOR_ALERTS, SENSOR_RAW
 
-# Air temperature in degrees Celsius, and soil moisture in percent, beyond which crops suffer.
+# Air temperature in degrees Celsius, soil moisture in percent and water stress index beyond which crops suffer.
 HOT_ABOVE = 38
 DRY_BELOW = 20
+STRESSED_ABOVE = 1.8
 
 # Each label and the condition on which it fires, in the order in which alerts list them.
 Rules = Mapping[str, str | Column]
@@ -24,7 +25,7 @@ Rules = Mapping[str, str | Column]
 SENSOR_RULES = {
     "temperature_air_gt_38": f"temperature_air > {HOT_ABOVE}",
     "humidite_sol_lt_20": f"humidite_sol < {DRY_BELOW}",
-    "indice_stress_hydrique_gt_1_8": "indice_stress_hydrique > 1.8",
+    "indice_stress_hydrique_gt_1_8": f"indice_stress_hydrique > {STRESSED_ABOVE}",
     "ph_sol_out_of_range": "ph_sol NOT BETWEEN 5.5 AND 7.8",
 }
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sillon.functions.json_values import is_json_object
 from sillon.functions.numbers import finite
 from sillon.functions.times import iso_text
-from sillon.sources.folders import Location
+from sillon.sources.text_files import TextFolder
 from sillon.sources.topics import SENSOR_RAW, Broker, headers_from
 from sillon.streaming.jobs import StreamJob
 
@@ -17,16 +17,16 @@ from sillon.streaming.jobs import StreamJob
 MEMBER_NAMES = {"sequence_no": "sequence", "event_ts": "timestamp"}
 
 
-def landed_messages(spark: SparkSession, folder: str) -> DataFrame:
+def landed_messages(landing: TextFolder) -> DataFrame:
     """Follow a landing folder of the sensor service's answers, one per line, and stamp each object.
 
     Nothing else in the text changes. A broken line goes out as it is, for the consumers to keep apart.
     """
-    lines = spark.readStream.text(Location(spark, folder).as_pattern()).where(F.trim("value") != "")
-    comma = F.when(F.col("value").rlike(r"^\s*\{\s*\}"), "").otherwise(",")
+    lines = landing.stream_lines().where(F.col("text").rlike(r"\S"))
+    comma = F.when(F.col("text").rlike(r"^\s*\{\s*\}"), "").otherwise(",")
     stamp = F.format_string('"ingested_at":"%s"}', iso_text(F.current_timestamp()))
-    stamped = F.concat(F.regexp_replace("value", r"\}\s*\z", ""), comma, stamp)
-    payload = F.when(is_json_object("value"), stamped).otherwise(F.col("value"))
+    stamped = F.concat(F.regexp_replace("text", r"\}\s*\z", ""), comma, stamp)
+    payload = F.when(is_json_object("text"), stamped).otherwise(F.col("text"))
     return lines.select(payload.alias("payload"), headers_from())
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sillon.operators.keys import flag_repeated, latest_per_key, lookup, repeated_keys
-from sillon.operators.layout import for_each_period
+from sillon.operators.layout import for_each_period, spread
 from sillon.operators.ordering import top_k, with_row_number
 from tests.builders import day, frame
 from tests.comparison import assert_same_rows, plan_text
@@ -56,6 +56,14 @@ def test_row_numbers_are_gap_free_across_ranges(spark, set_conf):
     assert_same_rows(numbered, [(*row, n) for n, row in enumerate(sorted(values), start=1)])
 
 
+def test_only_narrow_scans_are_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for files in (1, cores):
+        path = f"{tmp_path}/{files} files, 100%"
+        spark.range(100, numPartitions=files).write.parquet(path)
+        assert ("Exchange" in plan_text(spread(spark.read.parquet(path)))) == (files == 1)
+
+
 def test_a_period_includes_both_ends(spark):
     members = frame(spark, "k string", [("a",)])
     assert_same_rows(for_each_period(members, "d", day(1), day(2)), [("a", day(1)), ("a", day(2))])

@@ -58,6 +58,7 @@ def test_reading_a_folder_topic_from_a_position(spark, tmp_path):
     assert [n for (n,) in tuples(in_order)] == [0, 1, 10, 11, 2, 3, 12, 13]
     later = consume(broker, "numbers", schema_of(id=LONG), position)
     assert_same_rows(later.select("id"), [(10,), (11,), (12,), (13,)])
+    assert_same_rows(consume(broker, "numbers", schema_of(id=LONG), limit=3).select("id"), [(0,), (1,), (10,)])
     assert consume(broker, "unknown", schema_of(id=LONG)).isEmpty()
 
 

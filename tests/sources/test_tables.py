@@ -1,6 +1,7 @@
 """Parquet and database tables. The database is Derby, embedded in memory: no server and no port."""
 
 import uuid
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -10,8 +11,8 @@ from sillon.plans.kpi.indicators import TABLE_SCHEMA, after_mark
 from sillon.plans.kpi.load import KpiTargets, run_daily_load
 from sillon.plans.kpi.recovery import rehearse_restart
 from sillon.schemas import DATE, LONG, schema_of
-from sillon.sources.folders import Location, work_folder
-from sillon.sources.tables import JdbcTable, MissingSourceError, ParquetTable, require_sources
+from sillon.sources.folders import Location, passing_work, work_folder
+from sillon.sources.tables import CatalogTable, JdbcTable, MissingSourceError, ParquetTable, require_sources
 from tests.builders import at, day, farm_row, frame, market_row
 from tests.comparison import assert_same_rows, plan_text
 
@@ -50,9 +51,13 @@ def test_database_reads_are_split_and_filtered_at_the_source(spark, database):
     assert "numPartitions=3" in plan_text(increment) and "*GreaterThan(d,2025-08-07)" in plan_text(increment)
 
 
-def test_daily_load_from_and_to_a_database(spark, tmp_path, database):
-    farm, market = database("farm", schemas.FARM, split_on="id"), database("market", schemas.MARKET)
-    targets = KpiTargets.under(spark, str(tmp_path), database("kpi", TABLE_SCHEMA))
+@pytest.mark.parametrize("kind", ["database", "catalog"])
+def test_daily_load_between_other_kinds_of_table(spark, tmp_path, database, kind):
+    table = database if kind == "database" else partial(CatalogTable, spark)
+    farm, market = table("farm", schemas.FARM), table("market", schemas.MARKET)
+    targets = KpiTargets.under(spark, str(tmp_path), table("kpi", TABLE_SCHEMA))
+    farm.create_if_absent()
+    market.create_if_absent()
     market.append(frame(spark, schemas.MARKET, [market_row(on=n, niveau_risque_marche="faible") for n in (1, 2)]))
     for number, load in ((1, run_daily_load), (2, rehearse_restart)):
         farm.append(frame(spark, schemas.FARM, [farm_row(on=number, statut_culture="normal")]))
@@ -69,6 +74,14 @@ def test_notes_are_written_once(spark, tmp_path):
     assert (folder.names(), folder.read_note("note")) == (["note"], "é")
 
 
+def test_only_passing_work_is_removed_at_once(spark):
+    lasting = Location(spark, work_folder(spark, "lasting"))
+    with passing_work(spark):
+        passing = Location(spark, work_folder(spark, "passing"))
+        assert passing.exists()
+    assert lasting.exists() and not passing.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,6 +3,7 @@
 import json
 import time
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -83,7 +84,8 @@ def test_landed_answers_are_stamped_and_otherwise_untouched(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "answers").write_text('{"ph_sol": "7,0", "appareil": {}} \n\n{ }\n{"cut": \n')
     broker = FolderTopics(spark, f"{tmp_path}/topics")
-    start_sensor_feed(landed_messages(spark, f"{tmp_path}/landing"), broker, job_in(spark, tmp_path)).awaitTermination()
+    messages = landed_messages(TextFolder(spark, f"{tmp_path}/landing"))
+    start_sensor_feed(messages, broker, job_in(spark, tmp_path)).awaitTermination()
     full, empty, broken = (row.payload for row in broker.read(SENSOR_RAW).orderBy("record_offset").collect())
     assert list(json.loads(empty)) == ["ingested_at"] and broken == '{"cut": '
     assert json.loads(full) == {"ph_sol": "7,0", "appareil": {}} | json.loads(empty)
@@ -122,6 +124,15 @@ def test_a_running_detector_picks_up_new_messages(spark, tmp_path):
     assert broker.read(SENSOR_ALERTS).count() == 2
 
 
+def test_a_failing_stage_stops_the_whole_running_job(spark, tmp_path):
+    log = RecordLog(stored(spark, tmp_path / "log", TOPIC_RECORDS, topic_records(SENSOR_RAW, [HOT])))
+    job = job_in(spark, tmp_path, interval=timedelta(seconds=0.2))
+    failing = job_in(spark, tmp_path / "failing", CrashingJob, interval=job.interval)
+    with staged_crash():
+        job.run(*(partial(stage.start, log.stream(SENSOR_RAW), lambda *_: None) for stage in (job, failing)))
+    assert not spark.streams.active
+
+
 def test_field_logs_reach_the_archive_once_across_a_crash(spark, tmp_path):
     logs, broker = TextFolder(spark, f"{tmp_path}/logs"), FolderTopics(spark, f"{tmp_path}/topics")
     archive, job = Archive(Location(spark, f"{tmp_path}/archive")), job_in(spark, tmp_path)

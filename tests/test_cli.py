@@ -49,10 +49,11 @@ def test_streaming_commands(spark, tmp_path, capsys):
     topics, archive = dict(topics=tmp_path / "topics"), dict(archive=tmp_path / "archive")
     run("sensor-feed", "--once", **topics, landing=tmp_path / "landing", job_folder=tmp_path / "feed")
     run("sensor-alerts", "--once", **topics, **archive, job_folder=tmp_path / "sensor")
+    run("publish-logs", **topics, logs=tmp_path / "logs", limit=1)
     run("field-alerts", "--once", **topics, **archive, logs=tmp_path / "logs", job_folder=tmp_path / "field")
-    run("archive", "--once", **topics, **archive, job_folder=tmp_path / "raw")
+    run("archive", "--once", **topics, **archive, job_folder=tmp_path / "raw", option="maxFilesPerTrigger=1")
     run("compact-archive", **archive, output=tmp_path / "compacted")
     run("peek", **topics, topic="sensor.anomalies")
     archived = sorted(row.topic for row in spark.read.parquet(f"{tmp_path}/compacted").collect())
-    assert archived == ["field.anomalies", "field.raw", "sensor.anomalies", "sensor.raw"]
+    assert archived == ["field.anomalies"] * 2 + ["field.raw"] * 2 + ["sensor.anomalies", "sensor.raw"]
     assert "ph_sol_out_of_range" in capsys.readouterr().out
