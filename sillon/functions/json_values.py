@@ -17,19 +17,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sillon.operators.layout import computed_once
+from sillon.functions.evaluation import computed_once
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 
 # The types that the parser would coerce to, and the VARIANT schemas that truly are of that type.
 _TEXT_TYPES = {"string": "'STRING'", "array<string>": "'ARRAY<STRING>', 'ARRAY<VOID>'"}
 
+# How the schema of a VARIANT begins, and the JSON type that this stands for.
+_JSON_TYPES = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def _if_opens_object(text: str, value: str) -> str:
     return rf"if({text} RLIKE r'^\s*\{{', {value}, NULL)"
 
 
 def _parse(text: str, fields: list[str]) -> str:
+    """Parse ``{"items":[<text>,{"_seal":"<hash>"}]}``. ``flaw`` is set if anything in it does not fit."""
     sealed = f"""concat('{{"items":[', {text}, ',{{"_seal":"', xxhash64({text}), '"}}]}}')"""
     schema = f"items array<struct<{', '.join([*fields, '_seal: string'])}>>, flaw string"
     return _if_opens_object(text, f"from_json({sealed}, '{schema}', {_STRICT})")
@@ -95,9 +108,8 @@ def with_members(rows: DataFrame, text: str) -> DataFrame:
 
 def json_type(variant: str) -> Column:
     """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``; null for an absent value."""
-    names = "'VOI', 'null', 'BOO', 'boolean', 'STR', 'string', 'ARR', 'array', 'OBJ', 'object'"
-    numbers = "'BIG', 'number', 'DEC', 'number', 'DOU', 'number'"
-    return F.expr(f"map({names}, {numbers})[substring(schema_of_variant({variant}), 1, 3)]")
+    names = ", ".join(f"'{spark_name}', '{name}'" for spark_name, name in _JSON_TYPES.items())
+    return F.expr(f"map({names})[regexp_substr(schema_of_variant({variant}), '[A-Z]+')]")
 
 
 def number_member(variant: str, name: str) -> Column:

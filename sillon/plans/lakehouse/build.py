@@ -14,7 +14,7 @@ from sillon.plans.lakehouse import climate, crop_sheets, layers
 from sillon.plans.lakehouse.dimensions import REGIONAL_TABLES
 from sillon.schemas import HISTORY_YEARS
 from sillon.session import cached, run_together
-from sillon.sources.tables import ParquetTable, Source, require_sources, store
+from sillon.sources.tables import Source, require_sources, store
 
 log = logging.getLogger(__name__)
 
@@ -85,12 +85,9 @@ def load_gold_detail(silver: DataFrame, current_climate: DataFrame, lake_root: s
 
 def load_gold_regional(gold: DataFrame, lake_root: str) -> DataFrame:
     """Replace the regional dataset, one folder per region."""
-    spark, path = gold.sparkSession, f"{lake_root}/{GOLD_REGIONAL}"
-    regional = layers.regional_performance(gold)
     # Every row opens a file of its own, so the few rows are worth sharing among all cores.
-    shared = regional.repartition(spark.sparkContext.defaultParallelism, "region")
-    shared.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy="region")
-    return ParquetTable(spark, path, regional.schema, ("region",)).read()
+    regional = layers.regional_performance(gold).repartition(gold.sparkSession.sparkContext.defaultParallelism)
+    return store(regional, f"{lake_root}/{GOLD_REGIONAL}", partition_by=("region",), gather=False)
 
 
 def build_lakehouse(

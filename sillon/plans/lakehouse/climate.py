@@ -67,7 +67,7 @@ def climate_history(parsed: DataFrame) -> DataFrame:
     return _region_rows(usable).withColumn("is_current", F.col("response_id") == current_id)
 
 
-def current_climate(responses: DataFrame, look_first_at: int = 8) -> DataFrame:
+def current_climate(responses: DataFrame, look_first_at: int = 32) -> DataFrame:
     """``region`` and its measures from the newest usable response.
 
     If one of the ``look_first_at`` newest responses is usable, no older one is parsed; otherwise all are.

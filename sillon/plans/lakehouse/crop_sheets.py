@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sillon.functions.evaluation import computed_once
 from sillon.functions.regions import repair_encoding
-from sillon.operators.layout import computed_once, for_each_period, spread
+from sillon.operators.layout import for_each_period, spread
 from sillon.operators.ordering import top_k
 from sillon.schemas import HISTORY_YEARS
 

@@ -34,20 +34,19 @@ _SEED = 7
 def classify_faults(readings: DataFrame, start: datetime, max_labels: int = 100) -> DataFrame:
     """Label each reading from ``start`` on as ``normal`` or as a kind of fault, from its measures alone.
 
-    Faults are rare, so every label gets the same total weight in the decision tree.
+    Faults are rare, so every label gets the same total weight in the decision tree. The tree can
+    answer with the ``max_labels`` most common labels; every later reading is classified.
     """
     label = F.when(~F.col("is_anomaly"), "normal").when(F.col("is_anomaly"), F.get("anomaly_types", 0))
     rows = materialize(distinct_readings(readings, SENSOR_MEASURES, label.alias("actual_label")))
     is_past = F.col("event_ts") < as_utc(start)
     past, later = rows.where(is_past).dropna(subset="actual_label"), rows.where(~is_past)
-    counts = dict(sorted(past.groupBy("actual_label").count().take(max_labels + 1)))
-    if len(counts) > max_labels:
-        raise ValueError(f"the readings carry more than {max_labels} different labels")
+    counts = dict(past.groupBy("actual_label").count().orderBy(F.desc("count"), "actual_label").take(max_labels))
     if not counts:
         return later.select(*READING_KEY, "actual_label", F.lit("").alias("predicted_label")).limit(0)
 
     scaler = Scaler.fit(past, SENSOR_MEASURES)
-    indexed = StringIndexerModel.from_labels(list(counts), "actual_label", "label").transform(past)
+    indexed = StringIndexerModel.from_labels(list(counts), "actual_label", "label", handleInvalid="skip").transform(past)
     weights = F.lit([scaler.training_rows / count for count in counts.values()])
     weighted = indexed.withColumn("weight", F.get(weights, F.col("label").cast("int")))
     tree = DecisionTreeClassifier(maxDepth=6, maxBins=128, minInstancesPerNode=3, weightCol="weight", seed=_SEED)

@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sillon.plans.plots import disease, water
 from sillon.plans.plots.economics import season_economics
+from sillon.plans.plots.identifiers import surrogate_plot_ids
 from sillon.plans.plots.senders import frequent_plots
 from sillon.schemas import FARM_TABLE
 from sillon.sources.snapshot import read_table
 from sillon.streaming.rules import FIELD_RULES, with_reasons
 
 
+def assign_plot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every farm row a gap-free surrogate plot key, in the order of region, crop, day and id."""
+    return surrogate_plot_ids(read_table(spark, data_dir, FARM_TABLE))
+
+
 def plot_season_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum each plot's costs and revenue, and rank it among the plots with its crop in its region."""
     return season_economics(read_table(spark, data_dir, FARM_TABLE))

@@ -30,7 +30,8 @@ def without_errors(rows: DataFrame, table: str) -> DataFrame:
 def quarantine(rows: DataFrame, table: str, path: str) -> tuple[DataFrame, DataFrame]:
     """Write every row under ``verdict=clean`` or ``verdict=quarantine``, in one pass, and return both parts."""
     verdict = F.when(F.col("severity").isNull(), "clean").otherwise("quarantine")
-    stored = store(judge_daily_rows(rows, table).withColumn("verdict", verdict), path, partition_by=("verdict",))
+    judged = judge_daily_rows(rows, table).withColumn("verdict", verdict)
+    stored = store(judged, path, partition_by=("verdict",), gather=False)
     clean = stored.where(F.col("verdict") == "clean").select(rows.columns)
     return clean, stored.where(F.col("verdict") == "quarantine").drop("verdict")
 

@@ -40,11 +40,18 @@ STARTUP_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's SQL settings to an existing session and return it."""
+    cores = spark.sparkContext.defaultParallelism
     # Without a limit Spark lists every folder in a task of its own.
-    listing_tasks = max(16, 2 * spark.sparkContext.defaultParallelism)
-    preferred = PREFERRED_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    preferred = PREFERRED_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": max(16, 2 * cores)}
+    if is_local(spark):
+        # A stream opens one state store per shuffle partition; Spark's 200 are too many for one machine.
+        preferred["spark.sql.shuffle.partitions"] = cores
     unset = {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
     for key, value in (unset | REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)
@@ -59,9 +66,12 @@ def build_session(app_name: str = "sillon", settings: Mapping[str, str] | None =
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several actions. They spill to disk, and are recomputed if an executor is lost."""
-    rows.persist()
+    """Keep ``rows`` for several actions. They spill to disk, and are recomputed if an executor is lost.
+
+    The cache is filled at once. Actions that started on it together would each compute the rows.
+    """
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

@@ -12,6 +12,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from sillon.session import is_local
+
 _BATCH_BYTES_PER_CORE = 128 * 2**20
 
 _passing_root: ContextVar[str | None] = ContextVar("passing_root", default=None)
@@ -103,7 +105,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="sillon-"))
     return context.getCheckpointDir()

@@ -58,12 +58,17 @@ def report_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructT
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A Parquet file or folder with a declared schema, optionally split into folders by column."""
+    """A Parquet file or folder with a declared schema, optionally split into folders by column.
+
+    With ``gather``, rows are shuffled so that each folder gets few, well-sized files, a large one still
+    being shared among tasks. Without it, every task writes to the folders of the rows that it has.
+    """
 
     spark: SparkSession = field(repr=False)
     path: str
     schema: T.StructType = field(repr=False)
     partition_by: tuple[str, ...] = ()
+    gather: bool = True
 
     @property
     def location(self) -> Location:
@@ -87,8 +92,9 @@ class ParquetTable:
         rows = conform(rows, self.schema)
         if not self.partition_by:
             return rows.write
-        # Rebalancing gives each folder few, well-sized files, and shares a large one among tasks.
-        return rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        if self.gather:
+            rows = rows.hint("rebalance", *self.partition_by)
+        return rows.write.partitionBy(*self.partition_by)
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
@@ -113,9 +119,9 @@ class ParquetTable:
                 no_rows(self.spark, self.schema).drop(day_column).write.mode("overwrite").parquet(folder.path)
 
 
-def store(rows: DataFrame, path: str, *, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def store(rows: DataFrame, path: str, *, partition_by: tuple[str, ...] = (), gather: bool = True) -> DataFrame:
     """Replace the Parquet dataset at ``path`` with ``rows`` and return what it then holds."""
-    table = ParquetTable(rows.sparkSession, path, rows.schema, partition_by)
+    table = ParquetTable(rows.sparkSession, path, rows.schema, partition_by, gather)
     table.replace(rows)
     return table.read()
 

@@ -21,6 +21,8 @@ from sillon.streaming.jobs import StreamJob
 LINES = schema_of(file_name=TEXT, line_no=LONG, line_text=TEXT)
 EVENT_ID = schema_of(event_id=TEXT)
 
+_BLOCK = ("file_name", "block")
+
 
 def _filled_lines(raw_lines: DataFrame) -> DataFrame:
     """Stripped, non-blank lines, whose ``position`` counts up by one within each block of a file.
@@ -36,12 +38,11 @@ def _filled_lines(raw_lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Number each file's lines from 1. Only the sizes of its blocks are brought together, not its text."""
-    blocks = lines.groupBy("file_name", "block").agg(F.count("*").alias("size"), F.max("position").alias("last"))
+def _block_shifts(lines: DataFrame) -> DataFrame:
+    """Per block of a file, the ``shift`` that turns positions into line numbers from 1. No text is shuffled."""
+    blocks = lines.groupBy(*_BLOCK).agg(F.count("*").alias("size"), F.max("position").alias("last"))
     lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (lines_so_far - F.col("last")).alias("shift"))
-    return lookup(lines, shifts, ["file_name", "block"]).withColumn("line_no", F.col("position") + F.col("shift"))
+    return blocks.select(*_BLOCK, (lines_so_far - F.col("last")).alias("shift"))
 
 
 def read_end_of_logs(raw_lines: DataFrame, limit: int, *, from_start: bool) -> DataFrame:
@@ -82,8 +83,9 @@ def start_field_log_ingest(logs: TextFolder, broker: Broker, job: StreamJob, top
     """
 
     def handle(batch: DataFrame, token: str) -> None:
-        with cached(_filled_lines(batch).withColumn("accepted", is_json_object("line_text"))) as judged:
-            lines = _with_line_numbers(judged)
+        judged = _filled_lines(batch).withColumn("accepted", is_json_object("line_text"))
+        with cached(judged), cached(_block_shifts(judged)) as shifts:
+            lines = lookup(judged, shifts, _BLOCK).withColumn("line_no", F.col("position") + F.col("shift"))
             run_together(
                 batch.sparkSession,
                 lambda: broker.publish(_as_messages(lines.where("accepted")), topic, token),

@@ -2,12 +2,15 @@
 
 import json
 import time
+from contextlib import nullcontext
 from datetime import timedelta
 from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from sillon.schemas import READINGS, TEXT_FILES, TOPIC_RECORDS
+from sillon.session import cached
 from sillon.sources.folders import Location
 from sillon.sources.text_files import TextFolder, packed_lines
 from sillon.sources.topics import FIELD_ALERTS, FIELD_RAW, SENSOR_ALERTS, SENSOR_RAW, FolderTopics, RecordLog, header
@@ -161,7 +164,9 @@ def test_field_logs_reach_the_archive_once_across_a_crash(spark, tmp_path):
     assert_same_rows(archive.read().groupBy("prefix").count(), [("field/raw", 4), ("field/anomalies", 2)])
 
 
-def test_a_log_split_among_tasks_is_numbered_in_order(spark, tmp_path, set_conf):
+@pytest.mark.parametrize("cache", [cached, nullcontext], ids=["cache kept", "cache lost"])
+def test_a_log_split_among_tasks_is_numbered_in_order(spark, tmp_path, set_conf, monkeypatch, cache):
+    monkeypatch.setattr(field_logs, "cached", cache)
     set_conf("spark.sql.files.maxPartitionBytes", "1000")
     lines = [json.dumps({"event_id": str(n)}) for n in range(1, 301)]
     (tmp_path / "logs").mkdir()

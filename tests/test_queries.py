@@ -87,6 +87,7 @@ DEFINITIONS = {
     "market_price_rolling": "rolling_prices",
     "market_price_spread": "regional_price_spread",
     "market_comovement_groups": "comovement_groups",
+    "assign_plot_ids": "surrogate_plot_ids",
     "plot_season_economics": "season_economics",
     "farm_days_with_field_activity": "daily_activity",
     "field_anomaly_reasons": "labelled_field_events",
