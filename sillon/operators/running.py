@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sillon.functions.times import micros
+from sillon.operators.keys import lookup
 
 Fold = tuple[Callable[[str], Column], Column]
 
@@ -56,6 +57,18 @@ def running(
     return scanned.where("_is_data").drop("_block", "_is_data")
 
 
+def _read_at_probes(
+    probes: DataFrame, events: DataFrame, folds: Mapping[str, Fold], on: Sequence[str], block: timedelta
+) -> DataFrame:
+    """Add to each probe the ``folds`` of its key's events whose ``_at`` is not after its own."""
+    merged = probes.withColumn("_is_probe", F.lit(True)).unionByName(
+        events.dropna(subset=[*on, "_at"]).withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
+    )
+    of_events = {name: (fold, F.when(~F.col("_is_probe"), value)) for name, (fold, value) in folds.items()}
+    scanned = running(merged, of_events, by=on, block=block_of("_at", micros(block)), order=["_at", "_is_probe"])
+    return scanned.where("_is_probe")
+
+
 def as_of_join(
     left: DataFrame,
     right: DataFrame,
@@ -65,29 +78,22 @@ def as_of_join(
     right_time: str,
     name: str,
     forward: bool = False,
-    block: timedelta = timedelta(minutes=10),
+    block: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
     """Give each left row the latest right row at or before its time, as the struct column ``name``.
 
     With ``forward``, it is the earliest right row at or after that time. Null keys match nothing.
-    Among right rows of the same time the greatest wins, comparing columns in their order. No pairs of
-    rows are formed: both sides are merged along time and the nearest right row is carried over.
+    Among right rows of the same time the greatest wins, comparing columns in their order.
+
+    No pairs of rows are formed: both sides are merged along time and the nearest right row is carried
+    over. Each instant is looked up once, so a stuck clock does not overload its block.
     """
     direction = -1 if forward else 1
     carried = F.struct(*(column for column in right.columns if column not in on))
-    probes = left.withColumn("_at", direction * F.unix_micros(left_time))
-    offers = right.dropna(subset=[*on, right_time]).select(
-        *on, (direction * F.unix_micros(right_time)).alias("_at"), carried.alias("_offer")
-    )
-    is_probe = F.col("_offer").isNull()
-    merged = running(
-        probes.unionByName(offers, allowMissingColumns=True),
-        {"_nearest": (F.max, F.when(~is_probe, F.struct("_at", "_offer")))},
-        by=on,
-        block=block_of("_at", micros(block)),
-        order=["_at", is_probe],
-    )
-    return merged.where(is_probe).select(*left.columns, F.col("_nearest._offer").alias(name))
+    probes = left.select(*on, left_time).distinct().withColumn("_at", direction * F.unix_micros(left_time))
+    offers = right.select(*on, (direction * F.unix_micros(right_time)).alias("_at"), carried.alias("_offer"))
+    found = _read_at_probes(probes, offers, {"_nearest": (F.max, F.struct("_at", "_offer"))}, on, block)
+    return lookup(left, found.select(*on, left_time, F.col("_nearest._offer").alias(name)), [*on, left_time])
 
 
 def trailing_count(
@@ -97,9 +103,9 @@ def trailing_count(
     on: Sequence[str],
     time: str,
     span: timedelta,
-    block: timedelta = timedelta(minutes=10),
+    block: timedelta = timedelta(minutes=30),
 ) -> DataFrame:
-    """Count, for each distinct left row, the right rows from ``span`` before it up to it, both inclusive.
+    """Count, for each left row, the right rows from ``span`` before it up to it, both inclusive.
 
     Adds ``match_count`` and ``last_match_at``. The count is the difference between two readings of a
     running total, so its cost does not grow with the number of matches. Null keys match nothing.
@@ -109,22 +115,12 @@ def trailing_count(
         F.struct(at.alias("_at"), F.lit(1).alias("_sign")),
         F.struct((at - micros(span) - 1).alias("_at"), F.lit(-1).alias("_sign")),
     )
-    probes = left.select("*", F.inline(span_ends))
-    counted = right.dropna(subset=[*on, time]).select(*on, at.alias("_at"))
-    is_probe = F.col("_sign").isNotNull()
-    merged = running(
-        probes.unionByName(counted, allowMissingColumns=True),
-        {"_seen": (F.sum, (~is_probe).cast("long")), "_last": (F.max, F.when(~is_probe, F.col("_at")))},
-        by=on,
-        block=block_of("_at", micros(block)),
-        order=["_at", is_probe],
-    )
-    match_count = F.sum(F.col("_sign") * F.col("_seen"))
-    return (
-        merged.where(is_probe)
-        .groupBy(*left.columns)
-        .agg(
-            match_count.alias("match_count"),
-            F.when(match_count > 0, F.timestamp_micros(F.max("_last"))).alias("last_match_at"),
-        )
+    probes = left.select(*on, time).distinct().select("*", F.inline(span_ends))
+    folds = {"_seen": (F.sum, F.lit(1)), "_last": (F.max, F.col("_at"))}
+    totals = _read_at_probes(probes, right.select(*on, at.alias("_at")), folds, on, block)
+    match_count = F.zeroifnull(F.sum(F.col("_sign") * F.col("_seen")))
+    counts = totals.groupBy(*on, time).agg(
+        match_count.alias("match_count"),
+        F.when(match_count > 0, F.timestamp_micros(F.max("_last"))).alias("last_match_at"),
     )
+    return lookup(left, counts, [*on, time])

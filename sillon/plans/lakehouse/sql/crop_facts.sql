@@ -1,9 +1,11 @@
 -- One fact per data line of a complete CSV sheet and year.
 -- uses: repaired_names
-WITH lines AS (
+WITH sheets AS (
+    SELECT file_name, string_split(file_text, chr(10)) AS texts FROM crop_files WHERE file_name LIKE '%.csv'
+), lines AS (
     SELECT file_name, line_no, string_split(rtrim(line, chr(13)), ';') AS cells
-    FROM crop_files, unnest(string_split(file_text, chr(10))) WITH ORDINALITY AS l(line, line_no)
-    WHERE file_name LIKE '%.csv' AND trim(rtrim(line, chr(13))) <> ''
+    FROM (SELECT file_name, unnest(texts) AS line, generate_subscripts(texts, 1) AS line_no FROM sheets)
+    WHERE trim(line, ' ' || chr(13)) <> ''
 ), headers AS (
     SELECT file_name, min(line_no) AS header_no, arg_min(cells, line_no) AS names FROM lines GROUP BY file_name
 ), complete AS (

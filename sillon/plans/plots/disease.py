@@ -34,7 +34,6 @@ def treatment_delays(events: DataFrame) -> DataFrame:
         right_time="event_ts",
         name="treatment",
         forward=True,
-        block=timedelta(hours=1),
     )
     return followed.selectExpr(
         *reports.columns,

@@ -21,7 +21,8 @@ from sillon.schemas import LONG, TEXT, schema_of
 from sillon.sources.folders import materialize
 
 _PARTITION = ("topic", "partition_id")
-OFFSETS_PER_BLOCK = 100_000
+OFFSETS_PER_BLOCK = 4096
+_DELAY_BIN = timedelta(milliseconds=20)
 
 
 def sequence_breaks(records: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> DataFrame:
@@ -75,7 +76,7 @@ def lateness(
         F.max("delay_us").alias("max_delay_us"),
     )
     percents = {"median_delay_us": 50, "p99_delay_us": 99}
-    delays = exact_percentiles(timed, "delay_us", percents, by=_PARTITION, bin_width=micros(timedelta(seconds=1)))
+    delays = exact_percentiles(timed, "delay_us", percents, by=_PARTITION, bin_width=micros(_DELAY_BIN))
     return counts.join(delays, list(_PARTITION), "left").select(
         *_PARTITION, "record_count", "timed_records", "late_records", *percents, "max_delay_us"
     )

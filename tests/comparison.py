@@ -24,7 +24,7 @@ def tuples(frame: DataFrame) -> list[tuple]:
 
 def run_sql(sql: str, data_dir: str):
     """Run a statement in DuckDB over a snapshot; returns an Arrow table."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for name in SOURCE_TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
