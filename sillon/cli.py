@@ -74,14 +74,15 @@ def _archive(spark: SparkSession, args: Namespace) -> Archive:
 
 
 def lakehouse(spark: SparkSession, args: Namespace) -> None:
-    """Build the Bronze, Silver and Gold layers."""
+    """Build the Bronze, Silver and Gold layers; list what is wrong in the regional tables."""
     places = {"regions": args.regions, "infrastructures": args.infrastructures, "subventions_agricoles": args.subsidies}
     regional = {name: _table(spark, args, place, schemas.SOURCE_TABLES[name]) for name, place in places.items()}
     if args.climate_folder:
         climate = ResponseFolder(spark, args.climate_folder)
     else:
         climate = _table(spark, args, args.climate_table, schemas.CLIMATE_RESPONSES)
-    build_lakehouse(TextFolder(spark, args.crop_sheets, "*.csv"), regional, climate, args.lake)
+    report = build_lakehouse(TextFolder(spark, args.crop_sheets, "*.csv"), regional, climate, args.lake)
+    report.broken_constraints().show(truncate=False)
 
 
 def quality(spark: SparkSession, args: Namespace) -> None:

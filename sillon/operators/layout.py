@@ -20,17 +20,20 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def is_narrow(scan: DataFrame) -> bool:
+    """True if a scan reads fewer files than there are cores, each small enough to be a single row group."""
+    spark = scan.sparkSession
+    files = [Location(spark, unquote(uri)) for uri in scan.inputFiles()]
+    return 0 < len(files) < spark.sparkContext.defaultParallelism and all(f.size() <= _ROW_GROUP_BYTES for f in files)
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Share rows among all cores before costly parsing, if they come from a few small files.
+    """Share the rows of a narrow scan among all cores, before costly parsing.
 
     Text compresses so well that one row group can keep a core busy while the others wait. Many files,
     or large ones, are read in parallel already and are returned as they are, without a shuffle.
     """
-    spark = rows.sparkSession
-    files = [Location(spark, unquote(uri)) for uri in rows.inputFiles()]
-    cores = spark.sparkContext.defaultParallelism
-    is_narrow = 0 < len(files) < cores / 2 and all(file.size() <= _ROW_GROUP_BYTES for file in files)
-    return rows.repartition(cores) if is_narrow else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_narrow(rows) else rows
 
 
 def for_each_period(members: DataFrame, name: str, first: int | date, last: int | date) -> DataFrame:

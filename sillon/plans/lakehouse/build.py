@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 
 from sillon.operators.layout import spread
 from sillon.plans.lakehouse import climate, crop_sheets, layers
-from sillon.plans.lakehouse.dimensions import REGIONAL_TABLES
+from sillon.plans.lakehouse.dimensions import REGIONAL_TABLES, audit_constraints
 from sillon.schemas import HISTORY_YEARS
 from sillon.session import cached, run_together
 from sillon.sources.tables import Source, require_sources, store
@@ -35,11 +35,16 @@ REJECTED_RESPONSES = "rejected/climate_responses"
 
 @dataclass(frozen=True)
 class BuildReport:
-    """The published regional dataset, and two figures for judging the input."""
+    """The published regional dataset, and what is needed to judge the input."""
 
     regional_performance: DataFrame
     fact_count: int
     largest_gaps: list[Row]
+    regional_copies: Mapping[str, DataFrame]
+
+    def broken_constraints(self) -> DataFrame:
+        """The constraints that the Bronze copies of the regional tables violate."""
+        return audit_constraints(self.regional_copies).where("violations > 0")
 
 
 def _report_rejected(rejected: DataFrame, path: str) -> None:
@@ -112,6 +117,6 @@ def build_lakehouse(
         gold = load_gold_detail(load_silver(facts, regional, lake_root), climate_rows.where("is_current"), lake_root)
         return load_gold_regional(gold, lake_root)
 
-    report = BuildReport(*run_together(spark, refine, facts.count, crop_sheets.largest_gaps(facts).collect))
+    report = BuildReport(*run_together(spark, refine, facts.count, crop_sheets.largest_gaps(facts).collect), regional)
     log.info("%d crop facts; largest production gaps: %s", report.fact_count, report.largest_gaps)
     return report

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sillon.functions.evaluation import computed_once
 from sillon.functions.regions import repair_encoding
+from sillon.operators.keys import lookup
 from sillon.operators.layout import for_each_period, spread
 from sillon.operators.ordering import top_k
 from sillon.schemas import HISTORY_YEARS
@@ -91,13 +92,13 @@ def audit_sheets(files: DataFrame, regions: DataFrame, years: range = HISTORY_YE
     """Per file: whether it is loaded, and how many cells and region names it loses on the way to Silver."""
     unreadable = " + ".join(f"count_if({name} NOT RLIKE r'{_PLAIN_NUMBER}')" for name in MEASURE_PREFIXES)
     once_per_line = F.col("annee") == years[0]
+    known = regions.selectExpr("nom_region AS region", "true AS is_known").distinct()
     losses = (
-        _written_facts(files, years)
-        .join(regions.select("nom_region").distinct(), F.col("region") == F.col("nom_region"), "left")
+        lookup(_written_facts(files, years), known, ["region"])
         .groupBy("file_name")
         .agg(
             F.count_if(once_per_line).alias("data_lines"),
-            F.count_if(once_per_line & F.col("nom_region").isNull()).alias("unknown_region_lines"),
+            F.count_if(once_per_line & F.col("is_known").isNull()).alias("unknown_region_lines"),
             F.expr(unreadable).alias("unreadable_cells"),
         )
     )

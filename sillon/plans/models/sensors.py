@@ -46,9 +46,9 @@ def classify_faults(readings: DataFrame, start: datetime, max_labels: int = 100)
         return later.select(*READING_KEY, "actual_label", F.lit("").alias("predicted_label")).limit(0)
 
     scaler = Scaler.fit(past, SENSOR_MEASURES)
-    indexed = StringIndexerModel.from_labels(list(counts), "actual_label", "label", handleInvalid="skip").transform(past)
+    indexer = StringIndexerModel.from_labels(list(counts), "actual_label", "label", handleInvalid="skip")
     weights = F.lit([scaler.training_rows / count for count in counts.values()])
-    weighted = indexed.withColumn("weight", F.get(weights, F.col("label").cast("int")))
+    weighted = indexer.transform(past).withColumn("weight", F.get(weights, F.col("label").cast("int")))
     tree = DecisionTreeClassifier(maxDepth=6, maxBins=128, minInstancesPerNode=3, weightCol="weight", seed=_SEED)
     predicted = tree.fit(scaler.with_features(weighted)).transform(scaler.with_features(later))
     named = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=list(counts)).transform(predicted)

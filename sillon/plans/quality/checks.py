@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -25,7 +26,7 @@ def _as_column(condition: Column | str) -> Column:
 
 
 @dataclass(frozen=True)
-class Check:
+class Check(ABC):
     """A failed ``error`` check blocks a load; a failed ``warning`` check is only recorded."""
 
     name: str
@@ -37,13 +38,9 @@ class Check:
         if self.severity not in (ERROR, WARNING):
             raise ValueError(f"check {self.name}: severity must be {ERROR!r} or {WARNING!r}")
 
-    def failures(self, tables: Tables) -> DataFrame:
-        """One row per failure."""
-        raise NotImplementedError
-
+    @abstractmethod
     def count(self, tables: Tables) -> DataFrame:
         """One row with one column: the number of failures."""
-        return self.failures(tables).agg(F.count("*"))
 
 
 @dataclass(frozen=True)
@@ -52,8 +49,8 @@ class RowCheck(Check):
 
     violation: Column | str
 
-    def failures(self, tables: Tables) -> DataFrame:
-        return tables[self.table].where(self.violation)
+    def count(self, tables: Tables) -> DataFrame:
+        return tables[self.table].where(self.violation).agg(F.count("*"))
 
 
 @dataclass(frozen=True)
@@ -62,8 +59,8 @@ class UniqueKey(Check):
 
     keys: Sequence[str]
 
-    def failures(self, tables: Tables) -> DataFrame:
-        return repeated_keys(tables[self.table], self.keys)
+    def count(self, tables: Tables) -> DataFrame:
+        return repeated_keys(tables[self.table], self.keys).agg(F.count("*"))
 
 
 @dataclass(frozen=True)
@@ -77,9 +74,10 @@ class MustMatch(Check):
     on: Mapping[str, str]
     where: Column | str = "true"
 
-    def failures(self, tables: Tables) -> DataFrame:
+    def count(self, tables: Tables) -> DataFrame:
+        wanted = tables[self.table].where(self.where).groupBy(*self.on).count()
         known = tables[self.other].select(*(F.col(theirs).alias(ours) for ours, theirs in self.on.items()))
-        return tables[self.table].where(self.where).join(known.distinct(), list(self.on), "left_anti")
+        return wanted.join(known.distinct(), list(self.on), "left_anti").agg(F.zeroifnull(F.sum("count")))
 
 
 @dataclass(frozen=True)
@@ -109,6 +107,7 @@ def count_failures(tables: Tables, checks: Sequence[Check]) -> DataFrame:
             parts.append(check.count(tables).selectExpr(str(number), "*"))
     parts += [tables[name].agg(F.explode(F.create_map(*counts))) for name, counts in row_counts.items()]
 
+    # The wording travels as one literal, and is attached once the counts are in.
     labels = [dict(table_name=c.table, check_name=c.name, severity=c.severity, details=c.details) for c in checks]
     label_list = F.from_json(F.lit(json.dumps(labels)), ArrayType(schema_of(**dict.fromkeys(labels[0], TEXT))))
     counts = union_all(part.toDF("check_no", "failed_rows") for part in parts)

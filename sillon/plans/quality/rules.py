@@ -143,8 +143,8 @@ STREAM_CHECKS = (
         WARNING,
         "field_events",
         """
-        SELECT count(*)
-        FROM {field_events} AS events
+        SELECT coalesce(sum(events), 0)
+        FROM (SELECT parcelle_id, count(*) AS events FROM {field_events} GROUP BY parcelle_id) AS senders
         ANTI JOIN (SELECT DISTINCT parcelle_id FROM {daily_farm_performance}) AS plots USING (parcelle_id)
         WHERE parcelle_id IS NOT NULL
         """,

@@ -73,8 +73,8 @@ def repeated_entries(rows: DataFrame, table: str) -> DataFrame:
 
 def unpriced_rows(farm: DataFrame, market: DataFrame, today: date) -> DataFrame:
     """The farm rows that no market row matches, and that the KPI load therefore drops."""
-    quoted = market.select(*(F.col(theirs).alias(ours) for ours, theirs in PRICE_MATCH.items())).distinct()
+    quoted = market.select(*(F.col(theirs).alias(ours) for ours, theirs in PRICE_MATCH.items()))
     is_yesterday = F.col("date_obs") == today - timedelta(days=1)
-    return farm.join(quoted, list(PRICE_MATCH), "left_anti").select(
+    return lookup(farm, quoted.dropna().distinct(), list(PRICE_MATCH), "left_anti").select(
         "id", "parcelle_id", "region", "culture", "date_obs", is_yesterday.alias("is_yesterday")
     )

@@ -29,8 +29,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def _java_class(self, name: str):
+        return getattr(self.spark._jvm, name)
+
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._java_class("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -59,6 +62,11 @@ class Location:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_to_first(self, pattern: str) -> Iterator[str]:
+        """The names that match a glob, in descending order. Each is fetched only when it is asked for."""
+        file_system, path = (self / pattern)._resolve()
+        return (status.getPath().getName() for status in reversed(file_system.globStatus(path) or []))
+
     def make_folder(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
@@ -97,7 +105,8 @@ def file_stream(spark: SparkSession, options: Mapping[str, str]) -> DataStreamRe
     """A reader of files as a stream. Unless ``options`` pace it, a backlog comes in batches sized to the cluster."""
     if not any(name.lower().endswith("pertrigger") for name in options):
         options = {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE, **options}
-    return spark.readStream.options(**options)
+    # By default Spark ignores a new file whose modification time is a week behind the others'.
+    return spark.readStream.option("maxFileAge", "36500d").options(**options)
 
 
 def _shared_root(spark: SparkSession) -> str:

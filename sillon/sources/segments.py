@@ -18,6 +18,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from sillon.sources.folders import Location, file_stream
 from sillon.sources.tables import conform, no_rows
 
+# A segment is named ``<number>-<token>``.
+_DIGITS = 10
+_SEGMENTS = "[0-9]*"
 _COMPACTED = "compacted"
 
 
@@ -32,32 +35,36 @@ class SegmentLog:
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField("segment", LongType())])
 
-    def _write(self, rows: DataFrame, token: str, existing: Sequence[str]) -> str:
-        number = int(existing[-1].partition("-")[0]) + 1 if existing else 0
-        draft = self.folder.staging()
+    def _write(self, rows: DataFrame, token: str) -> str:
+        newest = next(self.folder.last_to_first(_SEGMENTS), None)
+        number = int(newest[:_DIGITS]) + 1 if newest else 0
+        draft, name = self.folder.staging(), f"{number:0{_DIGITS}}-{token}"
         conform(rows, self.schema).withColumn("segment", F.lit(number).cast("long")).write.parquet(draft.path)
-        name = f"{number:010d}-{token}"
         draft.publish_as(self.folder / name)
         return name
 
     def append(self, rows: DataFrame, token: str) -> str:
         """Add ``rows`` unless ``token`` has been seen. Returns the name of the token's segment."""
-        existing = self.folder.names()
-        for name in existing:
-            if name.partition("-")[2] == token:
-                # A stateful query rebuilds the state of a repeated batch only as its rows are consumed.
-                rows.write.format("noop").mode("append").save()
-                return name
-        return self._write(rows, token, existing)
+        written = next(self.folder.last_to_first(f"{'?' * _DIGITS}-{token}"), None)
+        if not written:
+            return self._write(rows, token)
+        # A stateful query rebuilds the state of a repeated batch only as its rows are consumed.
+        rows.write.format("noop").mode("append").save()
+        return written
 
     def compact_if_long(self, content: Callable[[], DataFrame]) -> None:
         """Beyond ``max_segments``, let ``content()`` stand for them all. They are then not read, and may expire."""
         if len(self.live_segments()) > self.max_segments:
-            self._write(content(), _COMPACTED, self.folder.names())
+            self._write(content(), _COMPACTED)
 
     def live_segments(self) -> list[str]:
-        names = self.folder.names()
-        return names[max((i for i, name in enumerate(names) if name.endswith(_COMPACTED)), default=0) :]
+        """The segments from the latest compaction on."""
+        names = []
+        for name in self.folder.last_to_first(_SEGMENTS):
+            names.append(name)
+            if name.endswith(_COMPACTED):
+                break
+        return names[::-1]
 
     def read(self, segments: Sequence[str] | None = None) -> DataFrame:
         spark = self.folder.spark
@@ -69,7 +76,7 @@ class SegmentLog:
     def stream(self, **options: str) -> DataFrame:
         """Follow a log that is only appended to."""
         reader = file_stream(self.folder.spark, options).schema(self._stored_schema())
-        return reader.parquet((self.folder / "[0-9]*").path)
+        return reader.parquet((self.folder / _SEGMENTS).path)
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from sillon.operators.layout import union_all
+from sillon.operators.layout import is_narrow, union_all
 from sillon.schemas import LONG, TEXT, TIMESTAMP, schema_of
 from sillon.sources.folders import Location
 from sillon.sources.segments import SegmentLog
@@ -73,8 +73,12 @@ class RecordLog:
         return _from_position(self.table.read().where(F.col("topic") == topic), start).select("*", headers_from())
 
     def stream(self, *topics: str) -> DataFrame:
-        records = self.table.stream(**self.stream_options)
-        return records.where(F.col("topic").isin(*topics)).select("*", headers_from())
+        records = self.table.stream(**self.stream_options).where(F.col("topic").isin(*topics))
+        if self.table.exists() and is_narrow(self.table.read()):
+            # Runs of offsets stay together, so that what is written from them is not scattered.
+            cores = records.sparkSession.sparkContext.defaultParallelism
+            records = records.repartition(cores, "topic", "partition_id", F.shiftright("record_offset", 12))
+        return records.select("*", headers_from())
 
 
 @dataclass(frozen=True)
@@ -153,7 +157,11 @@ class KafkaTopics:
     def _subscription(self, topics: tuple[str, ...], start: str) -> dict[str, str]:
         # A pattern, unlike a list of names, matches nothing instead of failing when a topic is unknown.
         pattern = "|".join(topic.replace(".", r"\.") for topic in topics)
-        return self._options(subscribePattern=pattern, startingOffsets=start, includeHeaders="true")
+        # With ``minPartitions``, a busy partition is read by several tasks.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        return self._options(
+            subscribePattern=pattern, startingOffsets=start, includeHeaders="true", minPartitions=tasks
+        )
 
     def read(self, topic: str, start: Position | None = None) -> DataFrame:
         """A ``start`` position must name every partition of the topic."""
