@@ -94,13 +94,13 @@ def quality(spark: SparkSession, args: Namespace) -> None:
 def daily_load(spark: SparkSession, args: Namespace) -> None:
     """Load the new days' KPIs, behind the quality gate if an audit table is given."""
     table = _table(spark, args, args.kpi_table, TABLE_SCHEMA) if args.kpi_table else None
-    targets = KpiTargets.under(spark, args.output, table)
+    sources, targets = _daily_sources(spark, args), KpiTargets.under(spark, args.output, table)
     if args.audit_table:
         audit_table = _table(spark, args, args.audit_table, AUDIT_SCHEMA)
-        verdict, _ = run_gated_load(*_daily_sources(spark, args), audit_table, targets, args.run_time)
+        verdict, _ = run_gated_load(*sources, audit_table, targets, args.run_time, reload_after=args.reload_after)
         verdict.enforce()
     else:
-        run_daily_load(*_daily_sources(spark, args), targets, args.run_time)
+        run_daily_load(*sources, targets, args.run_time, reload_after=args.reload_after)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -162,6 +162,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """The parser of all commands; each names its function in ``run``."""
     database, daily, topics, streaming, archiving = (ArgumentParser(add_help=False) for _ in range(5))
     database.add_argument("--jdbc-url", help="database that holds the jdbc:NAME tables")
     daily.add_argument("--farm", required=True, metavar="TABLE")
@@ -204,6 +205,7 @@ def build_parser() -> ArgumentParser:
     options = command(daily_load, database, daily, output="FOLDER")
     options.add_argument("--kpi-table", metavar="TABLE", help="default: a folder under the output")
     options.add_argument("--audit-table", metavar="TABLE")
+    options.add_argument("--reload-after", type=date.fromisoformat, metavar="DAY", help="set the mark back")
     options = command(backfill, database, daily, output="FOLDER")
     options.add_argument("--mark", type=date.fromisoformat, required=True, help="last day to leave as it is")
     command(merge, database, daily, output="FOLDER")
@@ -227,6 +229,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command named in ``arguments``, or on the process's command line."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("sillon").setLevel(logging.INFO)

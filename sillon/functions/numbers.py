@@ -22,10 +22,12 @@ def at_least(value: Column, floor: float) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND; true if there are none."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 

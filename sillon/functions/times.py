@@ -17,6 +17,7 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def micros(duration: timedelta) -> int:
+    """A duration in whole microseconds."""
     return duration // timedelta(microseconds=1)
 
 

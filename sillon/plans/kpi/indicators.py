@@ -54,10 +54,12 @@ def after_mark(rows: DataFrame, mark: date | None, day: str = "date_obs") -> Dat
 
 
 def farm_side(farm: DataFrame) -> DataFrame:
+    """Farm rows with the names that they have in a pair."""
     return farm.withColumnsRenamed({"id": "farm_id", "created_at": "farm_created_at"})
 
 
 def market_side(market: DataFrame) -> DataFrame:
+    """Market rows with the names that they have in a pair."""
     return market.withColumnsRenamed({"id": "market_id", "created_at": "market_created_at", "date_prix": "date_obs"})
 
 

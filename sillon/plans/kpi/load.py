@@ -10,7 +10,7 @@ started again.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -58,6 +58,8 @@ class KpiTargets:
 
 
 class TableState(NamedTuple):
+    """The KPI table at one moment. Its newest day is the mark of the next load."""
+
     newest_day: date | None
     rows: int
     loaded_today: int
@@ -117,13 +119,25 @@ def _publish(rows: DataFrame, row_count: int, held: DataFrame | None, targets: K
     )
 
 
+def _starting_point(state: TableState, resumed: RunStart | None, reload_after: date | None) -> RunStart:
+    start = resumed or RunStart(state.newest_day, state.rows)
+    return replace(start, mark=min(start.mark, reload_after)) if start.mark and reload_after else start
+
+
 def run_daily_load(
-    farm: Source, market: Source, targets: KpiTargets, run_ts: datetime, model: RiskModel = RiskModel()
+    farm: Source,
+    market: Source,
+    targets: KpiTargets,
+    run_ts: datetime,
+    *,
+    reload_after: date | None = None,
+    model: RiskModel = RiskModel(),
 ) -> LoadReport:
     """Load the days after the KPI table's newest day, or finish a run that stopped.
 
-    Rows that arrive for a day already passed are not loaded; ``backfill_lake`` and ``merge_kpis``
-    pick those up. Nothing is written when no rows pair.
+    Rows that arrive for a day already passed are not loaded, unless ``reload_after`` sets the mark back.
+    The table then gains the late keys, but keeps its rows; for corrections there is ``merge_kpis``.
+    Nothing is written when no rows pair.
     """
     require_sources({FARM_TABLE: farm, MARKET_TABLE: market})
     run_ts, stamp = as_utc(run_ts), run_stamp(run_ts)
@@ -131,7 +145,7 @@ def run_daily_load(
     targets.table.create_if_absent()
     state = table_state(targets.table, run_ts.date())
     resumed = targets.journal.start_to_resume(stamp)
-    start = resumed or RunStart(state.newest_day, state.rows)
+    start = _starting_point(state, resumed, reload_after)
 
     new_farm, new_market = after_mark(farm.read(), start.mark), after_mark(market.read(), start.mark, "date_prix")
     _, *candidates = run_together(
@@ -143,7 +157,7 @@ def run_daily_load(
     rows = after_mark(targets.lake.read(), start.mark).where(F.col("created_at") == run_ts)
     if row_count := rows.count():
         targets.journal.record_start(stamp, start)
-        held = after_mark(targets.table.read(), start.mark) if resumed else None
+        held = after_mark(targets.table.read(), start.mark) if start.mark != state.newest_day else None
         _publish(rows, row_count, held, targets, run_ts)
         targets.journal.record_finish(stamp)
         state = table_state(targets.table, run_ts.date())

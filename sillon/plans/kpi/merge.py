@@ -64,6 +64,7 @@ def current_kpis(farm: DataFrame, market: DataFrame, model: RiskModel = RiskMode
 
 
 def current_kpi_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The table that ``merge_kpis`` maintains, with one folder per day."""
     return ParquetTable(spark, path, CURRENT_SCHEMA, ("date_obs",))
 
 

@@ -80,11 +80,13 @@ def load_regional_tables(tables: Mapping[str, DataFrame], lake_root: str) -> dic
 
 
 def load_silver(facts: DataFrame, regional: Mapping[str, DataFrame], lake_root: str) -> DataFrame:
+    """Replace Silver, the crop facts with their regional data."""
     silver = layers.enrich_facts(facts, *(regional[name] for name in REGIONAL_TABLES))
     return store(silver, f"{lake_root}/{SILVER}")
 
 
 def load_gold_detail(silver: DataFrame, current_climate: DataFrame, lake_root: str) -> DataFrame:
+    """Replace Gold detail, with all Silver and climate columns."""
     return store(layers.add_climate(silver, current_climate), f"{lake_root}/{GOLD_DETAIL}")
 
 

@@ -10,20 +10,25 @@ from sillon.sources.snapshot import read_table
 
 
 def snapshot_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crop facts, parsed from the packed sheets."""
     return crop_sheets.crop_facts(read_table(spark, data_dir, "crop_files"))
 
 
 def snapshot_regional_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Regions, infrastructure and subsidies, in that order."""
     return {name: read_table(spark, data_dir, name) for name in REGIONAL_TABLES}
 
 
 def snapshot_climate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current climate of each region."""
     return climate.current_climate(read_table(spark, data_dir, "climate_responses"))
 
 
 def snapshot_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Silver rows."""
     return layers.enrich_facts(snapshot_facts(spark, data_dir), *snapshot_regional_tables(spark, data_dir).values())
 
 
 def snapshot_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Gold detail rows."""
     return layers.add_climate(snapshot_silver(spark, data_dir), snapshot_climate(spark, data_dir))

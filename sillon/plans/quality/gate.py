@@ -10,8 +10,10 @@ from sillon.sources.tables import Source, Table
 
 
 def run_gated_load(
-    farm: Source, market: Source, audit_table: Table, targets: KpiTargets, run_ts: datetime
+    farm: Source, market: Source, audit_table: Table, targets: KpiTargets, run_ts: datetime, **load_options
 ) -> tuple[Verdict, LoadReport | None]:
     """Audit the sources and load them only if no error check fails. A blocked load writes nothing."""
     verdict = run_nightly_audit(farm, market, audit_table, run_ts, fail_on_error=False)
-    return verdict, run_daily_load(farm, market, targets, run_ts) if verdict.passed else None
+    if not verdict.passed:
+        return verdict, None
+    return verdict, run_daily_load(farm, market, targets, run_ts, **load_options)

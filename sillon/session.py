@@ -41,6 +41,7 @@ STARTUP_SETTINGS = {
 
 
 def is_local(spark: SparkSession) -> bool:
+    """True if the executors are threads of this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 

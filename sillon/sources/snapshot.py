@@ -15,6 +15,7 @@ def snapshot_table(spark: SparkSession, data_dir: str, name: str) -> ParquetTabl
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The rows of one source table."""
     return snapshot_table(spark, data_dir, name).read()
 
 

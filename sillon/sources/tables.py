@@ -18,12 +18,16 @@ from sillon.sources.folders import Location, file_stream
 
 
 class Source(Protocol):
+    """Anything that a job can check for and read."""
+
     def exists(self) -> bool: ...
 
     def read(self) -> DataFrame: ...
 
 
 class Table(Source, Protocol):
+    """A source that a job can also create and append to."""
+
     def create_if_absent(self) -> None: ...
 
     def append(self, rows: DataFrame) -> None: ...
@@ -46,6 +50,7 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
     nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
     return spark.range(0).selectExpr(*nulls).limit(0)
 

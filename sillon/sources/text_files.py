@@ -74,7 +74,8 @@ def unpack(files: DataFrame, path: str) -> TextFolder:
     spark = files.sparkSession
     folder = Location(spark, path)
     folder.make_folder()
-    uri = folder.uri()
+    # Hadoop and Arrow have different names for the S3 scheme.
+    uri = folder.uri().replace("s3a://", "s3://", 1)
 
     def write_files(batches):
         import uuid

@@ -31,12 +31,16 @@ Position = Mapping[int, int]
 
 
 class TopicSource(Protocol):
+    """Topics that can be read in batch or followed as a stream. An unknown topic has no records."""
+
     def read(self, topic: str, start: Position | None = None) -> DataFrame: ...
 
     def stream(self, *topics: str) -> DataFrame: ...
 
 
 class Broker(TopicSource, Protocol):
+    """Topics that can also be published to. ``token`` names a batch, so that a repeat can be told."""
+
     def publish(self, messages: DataFrame, topic: str, token: str) -> None: ...
 
 
@@ -47,6 +51,7 @@ def headers_from(*columns: str) -> Column:
 
 
 def header(name: str, data_type: str = "string") -> Column:
+    """One header of a record, as a column of that name; null if it is missing."""
     return F.try_element_at("headers", F.lit(name)).try_cast(data_type).alias(name)
 
 

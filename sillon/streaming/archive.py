@@ -24,6 +24,8 @@ from sillon.streaming.jobs import StreamJob
 
 
 class Shelf(NamedTuple):
+    """A topic's place in the archive."""
+
     prefix: str
     records_per_file: int
 

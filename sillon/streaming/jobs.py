@@ -16,6 +16,7 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 
 def interval_text(duration: timedelta) -> str:
+    """A duration as triggers, windows and watermarks take it."""
     return f"{duration // timedelta(milliseconds=1)} milliseconds"
 
 

@@ -35,6 +35,7 @@ class LiveView:
 
 
 def view_table(job: StreamJob, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+    """The table of a view, in its job's folder."""
     return KeyedTable(SegmentLog(job.folder / "table", schema), keys)
 
 
@@ -47,6 +48,7 @@ def maintain(
 
 
 def event_window(length: timedelta, every: timedelta | None = None, time: str = "event_ts") -> Column:
+    """Windows of event time that start ``every`` so often, or back to back."""
     return F.window(time, interval_text(length), interval_text(every or length))
 
 

@@ -1,4 +1,4 @@
-"""Number, time and region helpers."""
+"""Number, time and region helpers. The misspelled names and broken times are made up for the test."""
 
 from datetime import UTC, datetime, timedelta, timezone
 

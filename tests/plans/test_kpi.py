@@ -88,6 +88,14 @@ def test_loads_take_only_days_after_the_mark(site):
     assert_same_rows(reports, [("20250803_000000", day(2)), ("20250804_000000", day(3))])
 
 
+def test_setting_the_mark_back_adds_only_the_late_keys(site):
+    site.add([farm_row(on=n) for n in (1, 2)], [market_row(on=n) for n in (1, 2)])
+    site.run(at(days=2))
+    site.add([farm_row("late", on=n) for n in (1, 2)], [])
+    run_daily_load(site.farm, site.market, site.targets, at(days=3), reload_after=day(1))
+    assert_same_rows(reconcile(site.targets), [(day(1), 1, 1, 0, 1), (day(2), 2, 2, 0, 2)])
+
+
 def test_nothing_is_written_without_pairs(site):
     site.add([farm_row()], [])
     assert site.run(at(days=1)).status == "ok"

@@ -86,6 +86,7 @@ def test_a_lateness_limit_ignores_older_rows(spark, tmp_path):
 
 
 def test_records_without_an_event_id_are_kept_apart(spark, tmp_path):
+    # The broken payloads are made up for the test.
     payloads = ['{"event_id": "a"}', '{"event_id": ""}', '{"event_id": 1}', None, None, '{"event_id": "a", "x": 1}']
     log = topic_records(FIELD_RAW, payloads)
     unique = after_delivering(spark, tmp_path, TOPIC_RECORDS, log, field_views.unique_events)
