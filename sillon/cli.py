@@ -18,11 +18,12 @@ from pyspark.sql.types import StructType
 
 from sillon import schemas
 from sillon.catalog import named_queries
-from sillon.plans.kpi.indicators import TABLE_SCHEMA
+from sillon.plans.kpi.indicators import KPI_KEY, TABLE_SCHEMA
 from sillon.plans.kpi.load import KpiTargets, backfill_lake, run_daily_load
 from sillon.plans.kpi.merge import current_kpi_table, merge_kpis
 from sillon.plans.lakehouse.build import build_lakehouse
 from sillon.plans.lakehouse.climate import ResponseFolder
+from sillon.plans.lakehouse.crop_sheets import SheetFormat
 from sillon.plans.quality.audit import AUDIT_SCHEMA, run_nightly_audit
 from sillon.plans.quality.gate import run_gated_load
 from sillon.plans.topics.consumers import first_records
@@ -38,7 +39,7 @@ from sillon.streaming.jobs import StreamJob
 from sillon.streaming.sensor_feed import landed_messages, start_sensor_feed
 
 
-def _table(spark: SparkSession, args: Namespace, place: str, schema: StructType) -> Table:
+def _table(spark: SparkSession, args: Namespace, place: str, schema: StructType, key: Sequence[str] = ()) -> Table:
     if place.startswith("catalog:"):
         return CatalogTable(spark, place.removeprefix("catalog:"), schema)
     if not place.startswith("jdbc:"):
@@ -48,7 +49,7 @@ def _table(spark: SparkSession, args: Namespace, place: str, schema: StructType)
     variables = {"user": "SILLON_JDBC_USER", "password": "SILLON_JDBC_PASSWORD"}
     options = {option: os.environ[name] for option, name in variables.items() if name in os.environ}
     split_on = next((name for name in ("id", "date_obs") if name in schema.names), None)
-    return JdbcTable(spark, args.jdbc_url, place.removeprefix("jdbc:"), schema, options, split_on)
+    return JdbcTable(spark, args.jdbc_url, place.removeprefix("jdbc:"), schema, options, split_on, unique_key=key)
 
 
 def _daily_sources(spark: SparkSession, args: Namespace) -> tuple[Table, Table]:
@@ -81,8 +82,9 @@ def lakehouse(spark: SparkSession, args: Namespace) -> None:
         climate = ResponseFolder(spark, args.climate_folder)
     else:
         climate = _table(spark, args, args.climate_table, schemas.CLIMATE_RESPONSES)
-    report = build_lakehouse(TextFolder(spark, args.crop_sheets, "*.csv"), regional, climate, args.lake)
-    report.broken_constraints().show(truncate=False)
+    form = SheetFormat(range(args.first_year, args.last_year + 1), args.quoted)
+    report = build_lakehouse(TextFolder(spark, args.crop_sheets, "*.csv"), regional, climate, args.lake, form)
+    report.broken_constraints(form.years).show(truncate=False)
 
 
 def quality(spark: SparkSession, args: Namespace) -> None:
@@ -93,7 +95,7 @@ def quality(spark: SparkSession, args: Namespace) -> None:
 
 def daily_load(spark: SparkSession, args: Namespace) -> None:
     """Load the new days' KPIs, behind the quality gate if an audit table is given."""
-    table = _table(spark, args, args.kpi_table, TABLE_SCHEMA) if args.kpi_table else None
+    table = _table(spark, args, args.kpi_table, TABLE_SCHEMA, KPI_KEY) if args.kpi_table else None
     sources, targets = _daily_sources(spark, args), KpiTargets.under(spark, args.output, table)
     if args.audit_table:
         audit_table = _table(spark, args, args.audit_table, AUDIT_SCHEMA)
@@ -196,6 +198,9 @@ def build_parser() -> ArgumentParser:
 
     regional = dict.fromkeys(("regions", "infrastructures", "subsidies"), "TABLE")
     options = command(lakehouse, database, crop_sheets="FOLDER", **regional, lake="FOLDER")
+    options.add_argument("--first-year", type=int, default=schemas.HISTORY_YEARS[0])
+    options.add_argument("--last-year", type=int, default=schemas.HISTORY_YEARS[-1])
+    options.add_argument("--quoted", action="store_true", help="cells of the sheets may stand in double quotes")
     climate = options.add_mutually_exclusive_group(required=True)
     climate.add_argument("--climate-folder", metavar="FOLDER", help="one JSON file per response")
     climate.add_argument("--climate-table", metavar="TABLE")

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Row
 
 from sillon.operators.layout import spread
 from sillon.plans.lakehouse import climate, crop_sheets, layers
+from sillon.plans.lakehouse.crop_sheets import SheetFormat
 from sillon.plans.lakehouse.dimensions import REGIONAL_TABLES, audit_constraints
-from sillon.schemas import HISTORY_YEARS
 from sillon.session import cached, run_together
 from sillon.sources.tables import Source, require_sources, store
 
@@ -42,9 +42,9 @@ class BuildReport:
     largest_gaps: list[Row]
     regional_copies: Mapping[str, DataFrame]
 
-    def broken_constraints(self) -> DataFrame:
+    def broken_constraints(self, years: range = SheetFormat.years) -> DataFrame:
         """The constraints that the Bronze copies of the regional tables violate."""
-        return audit_constraints(self.regional_copies).where("violations > 0")
+        return audit_constraints(self.regional_copies, years).where("violations > 0")
 
 
 def _report_rejected(rejected: DataFrame, path: str) -> None:
@@ -52,12 +52,12 @@ def _report_rejected(rejected: DataFrame, path: str) -> None:
         log.warning("%d unusable inputs are listed in %s", count, path)
 
 
-def load_crop_facts(files: DataFrame, lake_root: str, years: range = HISTORY_YEARS) -> DataFrame:
+def load_crop_facts(files: DataFrame, lake_root: str, form: SheetFormat = SheetFormat()) -> DataFrame:
     """Replace the Bronze crop facts, and the list of sheets that lack a required column."""
     facts, _ = run_together(
         files.sparkSession,
-        lambda: store(crop_sheets.crop_facts(files, years), f"{lake_root}/{CROP_FACTS}"),
-        lambda: _report_rejected(crop_sheets.incomplete_sheets(files, years), f"{lake_root}/{REJECTED_SHEETS}"),
+        lambda: store(crop_sheets.crop_facts(files, form), f"{lake_root}/{CROP_FACTS}"),
+        lambda: _report_rejected(crop_sheets.incomplete_sheets(files, form), f"{lake_root}/{REJECTED_SHEETS}"),
     )
     return facts
 
@@ -102,7 +102,7 @@ def build_lakehouse(
     regional_tables: Mapping[str, Source],
     climate_responses: Source,
     lake_root: str,
-    years: range = HISTORY_YEARS,
+    form: SheetFormat = SheetFormat(),
 ) -> BuildReport:
     """Build Bronze, Silver and Gold under ``lake_root``, each layer from the stored one before it."""
     require_sources({"crop files": crop_files, **regional_tables, "climate responses": climate_responses})
@@ -110,7 +110,7 @@ def build_lakehouse(
     spark = files.sparkSession
     facts, regional, climate_rows = run_together(
         spark,
-        lambda: load_crop_facts(files, lake_root, years),
+        lambda: load_crop_facts(files, lake_root, form),
         lambda: load_regional_tables({name: table.read() for name, table in regional_tables.items()}, lake_root),
         lambda: load_climate(climate_responses.read(), lake_root),
     )

@@ -7,6 +7,8 @@ any number of layouts is read in one scan.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,34 +32,49 @@ _BEFORE_HEADER = r"\A\x{FEFF}?([ \r\n]*\n)?"
 _PLAIN_NUMBER = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d\d?)? *\z"
 
 
-def _required_columns(years: range) -> Column:
-    """An array of names: ``region``, then the three measures of each year."""
-    names = ["region", *(f"{prefix}_{year}" for year in years for prefix in MEASURE_PREFIXES.values())]
-    return F.split(F.lit(SEPARATOR.join(names)), SEPARATOR)
+@dataclass(frozen=True)
+class SheetFormat:
+    """The years that sheets cover, and whether their cells may stand in double quotes, within one line."""
+
+    years: range = HISTORY_YEARS
+    quoted: bool = False
+
+    def required_columns(self) -> Column:
+        """An array of names: ``region``, then the three measures of each year."""
+        names = ["region", *(f"{prefix}_{year}" for year in self.years for prefix in MEASURE_PREFIXES.values())]
+        return F.split(F.lit(SEPARATOR.join(names)), SEPARATOR)
+
+    def cells(self, line: Column | str) -> Column:
+        line = F.rtrim(line, F.lit("\r"))
+        if not self.quoted:
+            return F.split(line, SEPARATOR)
+        cell = F.lit(f'((?:"[^"]*+"|[^{SEPARATOR}])*+){SEPARATOR}')
+        written = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), cell)
+        return F.transform(written, lambda text: F.regexp_replace(text, '^"|"$|"(")', "$1"))
 
 
 def _is_sheet() -> Column:
     return F.col("file_name").endswith(".csv")
 
 
-def _sheets(files: DataFrame) -> DataFrame:
+def _sheets(files: DataFrame, form: SheetFormat) -> DataFrame:
     """Per CSV file: its ``text`` from the header on, and the cells of that ``header``."""
     text = F.regexp_replace("file_text", _BEFORE_HEADER, "")
-    header = F.split(F.rtrim(F.substring_index("text", "\n", 1), F.lit("\r")), SEPARATOR)
+    header = form.cells(F.substring_index("text", "\n", 1))
     return computed_once(files.where(_is_sheet()).withColumn("text", text), "header", header)
 
 
-def incomplete_sheets(files: DataFrame, years: range = HISTORY_YEARS) -> DataFrame:
+def incomplete_sheets(files: DataFrame, form: SheetFormat = SheetFormat()) -> DataFrame:
     """The CSV files that give no facts because their header lacks some ``missing_columns``."""
-    missing = F.array_except(_required_columns(years), "header")
-    return _sheets(files).select("file_name", missing.alias("missing_columns")).where("size(missing_columns) > 0")
+    missing = F.array_except(form.required_columns(), "header")
+    return _sheets(files, form).select("file_name", missing.alias("missing_columns")).where("size(missing_columns) > 0")
 
 
-def _written_facts(files: DataFrame, years: range) -> DataFrame:
+def _written_facts(files: DataFrame, form: SheetFormat) -> DataFrame:
     """One row per data line of a complete sheet and year, with the measures still as text."""
-    places = F.transform(_required_columns(years), lambda name: F.array_position("header", name).cast("int"))
+    places = F.transform(form.required_columns(), lambda name: F.array_position("header", name).cast("int"))
     lines = (
-        computed_once(_sheets(files), "places", places)
+        computed_once(_sheets(files, form), "places", places)
         .where("NOT array_contains(places, 0)")
         .selectExpr("file_name", "places", r"posexplode(split(text, '\n')) AS (line_no, line)")
         .where(r"line_no > 0 AND btrim(line, ' \r') <> ''")
@@ -67,34 +84,34 @@ def _written_facts(files: DataFrame, years: range) -> DataFrame:
     def cell(place: str) -> Column:
         return F.expr(f"nullif(try_element_at(cells, places[{place}]), '')")
 
-    first_of_year = f"1 + (annee - {years[0]}) * {len(MEASURE_PREFIXES)}"
+    first_of_year = f"1 + (annee - {form.years[0]}) * {len(MEASURE_PREFIXES)}"
     return (
         spread(lines)
-        .withColumn("cells", F.split(F.rtrim("line", F.lit("\r")), SEPARATOR))
+        .withColumn("cells", form.cells("line"))
         .withColumns({"region": repair_encoding(cell("0")), "culture": F.substring_index("file_name", "-", 1)})
-        .transform(for_each_period, "annee", years[0], years[-1])
+        .transform(for_each_period, "annee", form.years[0], form.years[-1])
         .withColumns({name: cell(f"{first_of_year} + {number}") for number, name in enumerate(MEASURE_PREFIXES)})
         .select("file_name", *FACT_COLUMNS)
     )
 
 
-def crop_facts(files: DataFrame, years: range = HISTORY_YEARS) -> DataFrame:
+def crop_facts(files: DataFrame, form: SheetFormat = SheetFormat()) -> DataFrame:
     """One fact per data line and year, from ``file_name, file_text`` rows.
 
     The crop is the file name up to its first dash. Empty cells and measures that are not plain numbers
     are null; years without any measure, and repeated lines, all stay.
     """
     numbers = {name: F.expr(f"if({name} RLIKE r'{_PLAIN_NUMBER}', double({name}), NULL)") for name in MEASURE_PREFIXES}
-    return _written_facts(files, years).withColumns(numbers).drop("file_name")
+    return _written_facts(files, form).withColumns(numbers).drop("file_name")
 
 
-def audit_sheets(files: DataFrame, regions: DataFrame, years: range = HISTORY_YEARS) -> DataFrame:
+def audit_sheets(files: DataFrame, regions: DataFrame, form: SheetFormat = SheetFormat()) -> DataFrame:
     """Per file: whether it is loaded, and how many cells and region names it loses on the way to Silver."""
     unreadable = " + ".join(f"count_if({name} NOT RLIKE r'{_PLAIN_NUMBER}')" for name in MEASURE_PREFIXES)
-    once_per_line = F.col("annee") == years[0]
+    once_per_line = F.col("annee") == form.years[0]
     known = regions.selectExpr("nom_region AS region", "true AS is_known").distinct()
     losses = (
-        lookup(_written_facts(files, years), known, ["region"])
+        lookup(_written_facts(files, form), known, ["region"])
         .groupBy("file_name")
         .agg(
             F.count_if(once_per_line).alias("data_lines"),
@@ -104,7 +121,7 @@ def audit_sheets(files: DataFrame, regions: DataFrame, years: range = HISTORY_YE
     )
     status = F.when(~_is_sheet(), "ignored").when(F.col("missing_columns").isNull(), "loaded").otherwise("incomplete")
     return (
-        files.join(incomplete_sheets(files, years), "file_name", "left")
+        files.join(incomplete_sheets(files, form), "file_name", "left")
         .select("file_name", status.alias("status"), F.array_join("missing_columns", ",").alias("missing_columns"))
         .join(losses, "file_name", "left")
         .fillna(0)

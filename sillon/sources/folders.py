@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
 
@@ -85,20 +85,14 @@ class Location:
         """Create a small text file in this folder; readers see all of it or none."""
         draft = self.staging()
         file_system, path = draft._resolve()
-        stream = file_system.create(path, False)
-        try:
+        with closing(file_system.create(path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         draft.publish_as(self / name)
 
     def read_note(self, name: str) -> str:
         file_system, path = (self / name)._resolve()
-        stream = file_system.open(path)
-        try:
+        with closing(file_system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
 
 def file_stream(spark: SparkSession, options: Mapping[str, str]) -> DataStreamReader:

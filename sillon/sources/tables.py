@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import Protocol
@@ -165,6 +166,9 @@ class JdbcTable:
 
     With ``split_on``, a numeric or date column, reads are divided into ``splits`` ranges. Writes use
     at most ``splits`` connections. Filters on the result of ``read`` are evaluated by the database.
+
+    A table created here gets a unique index on ``unique_key``. Spark commits task by task, so a task
+    that is run again after its commit then fails instead of doubling rows.
     """
 
     spark: SparkSession = field(repr=False)
@@ -174,6 +178,17 @@ class JdbcTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     split_on: str | None = None
     splits: int = 16
+    unique_key: Sequence[str] = ()
+
+    def _quoted(self, column: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+
+    def _execute(self, statement: str) -> None:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().execute(statement)
 
     def _reader(self, relation: str) -> DataFrameReader:
         # Some databases send a whole result at once unless a fetch size is set.
@@ -197,14 +212,19 @@ class JdbcTable:
             raise
 
     def create_if_absent(self) -> None:
-        self._writer(no_rows(self.spark, self.schema)).mode("ignore").save()
+        if self.exists():
+            return
+        self._writer(no_rows(self.spark, self.schema)).save()
+        if self.unique_key:
+            columns = ", ".join(map(self._quoted, self.unique_key))
+            self._execute(f"CREATE UNIQUE INDEX {self.name.rpartition('.')[2]}_key ON {self.name} ({columns})")
 
     def read(self) -> DataFrame:
         reader = self._reader(self.name)
         if self.split_on:
             # The database decides the case of the name, and how to quote it.
             spelled = {name.lower(): name for name in reader.load().columns}[self.split_on.lower()]
-            column = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(spelled)
+            column = self._quoted(spelled)
             bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.name}) bounds"
             lowest, highest = self._reader(bounds).load().first()
             if lowest is not None:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,10 +80,6 @@ def unpack(files: DataFrame, path: str) -> TextFolder:
     uri = folder.uri().replace("s3a://", "s3://", 1)
 
     def write_files(batches):
-        import uuid
-
-        from pyarrow import fs
-
         local = uri.startswith("file:")
         file_system, root = (fs.LocalFileSystem(), uri[len("file:") :]) if local else fs.FileSystem.from_uri(uri)
         for batch in batches:

@@ -155,6 +155,7 @@ class KafkaTopics:
     spark: SparkSession = field(repr=False)
     bootstrap_servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def _options(self, **specific: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **specific, **self.options}
@@ -171,11 +172,11 @@ class KafkaTopics:
     def read(self, topic: str, start: Position | None = None) -> DataFrame:
         """A ``start`` position must name every partition of the topic."""
         options = self._subscription((topic,), json.dumps({topic: dict(start)}) if start else "earliest")
-        return from_kafka(self.spark.read.format("kafka").options(**options).load())
+        return from_kafka(self.spark.read.format(self.connector).options(**options).load())
 
     def stream(self, *topics: str) -> DataFrame:
         options = self._subscription(topics, "earliest")
-        return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
+        return from_kafka(self.spark.readStream.format(self.connector).options(**options).load())
 
     def publish(self, messages: DataFrame, topic: str, token: str) -> None:
-        to_kafka(messages).write.format("kafka").options(**self._options(topic=topic)).mode("append").save()
+        to_kafka(messages).write.format(self.connector).options(**self._options(topic=topic)).mode("append").save()

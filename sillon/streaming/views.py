@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -61,9 +63,6 @@ def without_resends(stream: DataFrame, keys: Sequence[str], job: StreamJob) -> D
     key_columns = list(keys)
 
     def first_copies(batches):
-        import numpy as np
-        import pyarrow as pa
-
         for batch in batches:
             numbered = pa.table(batch.select(key_columns)).append_column("row", pa.array(np.arange(len(batch))))
             firsts = numbered.group_by(key_columns, use_threads=False).aggregate([("row", "min")])

@@ -1,6 +1,7 @@
 """Crop sheets, climate responses and the three layers. The damaged inputs are made up for the test."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
@@ -11,7 +12,7 @@ from sillon.sources.text_files import TextFolder
 from tests.builders import at, frame, stored
 from tests.comparison import assert_same_rows, records, tuples
 
-ONE_YEAR = range(2003, 2004)
+ONE_YEAR = crop_sheets.SheetFormat(range(2003, 2004))
 HEADER = "region;superf_ha_2003;rdt_kg_ha_2003;prod_tonn_2003"
 REGIONAL = {
     "regions": [(1, "Thiès", "TH", "Coast", 400.0, 1_000_000), (2, "Vide", "VI", None, None, 0)],
@@ -25,8 +26,8 @@ REGIONAL = {
 WEATHER = {"annual_avg_temp": 30, "annual_avg_precip": 400.0, "projected_precip_change_2050": -10}
 
 
-def facts_of(spark, files, years=ONE_YEAR):
-    return crop_sheets.crop_facts(frame(spark, schemas.TEXT_FILES, files), years)
+def facts_of(spark, files, form=ONE_YEAR):
+    return crop_sheets.crop_facts(frame(spark, schemas.TEXT_FILES, files), form)
 
 
 def responses_of(spark, *bodies):
@@ -49,6 +50,12 @@ def test_odd_cells_are_null_and_no_line_is_lost(spark):
     assert_same_rows(facts, [("A ", *nothing), *[(None, *nothing), ("B", -1.5, None, None)] * 2])
 
 
+def test_quotes_count_only_when_the_format_says_so(spark):
+    files = [("riz.csv", f'{HEADER}\n"A;""B""";"1";"";3')]
+    assert tuples(facts_of(spark, files, replace(ONE_YEAR, quoted=True))) == [('A;"B"', "riz.csv", 2003, 1, None, 3)]
+    assert facts_of(spark, files).first().region == '"A'
+
+
 def test_incomplete_sheets_are_reported_and_other_files_ignored(spark):
     files = [("a.csv", "region;superf_ha_2003;rdt_kg_ha_2003\nA;1;2"), ("b.csv", ""), ("c.csv", HEADER)]
     files += [("d.CSV", f"{HEADER}\nA;1;2;3"), ("e.csv.bak", "junk")]

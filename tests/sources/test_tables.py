@@ -5,6 +5,7 @@ from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from sillon import schemas
 from sillon.plans.kpi.indicators import TABLE_SCHEMA, after_mark
@@ -51,6 +52,15 @@ def test_database_reads_are_split_and_filtered_at_the_source(spark, database):
     assert "numPartitions=3" in plan_text(increment) and "*GreaterThan(d,2025-08-07)" in plan_text(increment)
 
 
+def test_a_database_table_refuses_a_repeated_key(spark, database):
+    table = database("keyed", DATED, unique_key=["d"])
+    table.create_if_absent()
+    table.append(frame(spark, DATED, [(day(1), 1)]))
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        table.append(frame(spark, DATED, [(day(1), 2)]))
+    assert_same_rows(table.read(), [(day(1), 1)])
+
+
 @pytest.mark.parametrize("kind", ["database", "catalog"])
 def test_daily_load_between_other_kinds_of_table(spark, tmp_path, database, kind):
     table = database if kind == "database" else partial(CatalogTable, spark)
