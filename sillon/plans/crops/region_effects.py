@@ -33,19 +33,16 @@ def region_effects(facts: DataFrame, dense_limit: int = 1000) -> DataFrame:
         .groupBy(*_CROP_YEAR, "region")
         .agg(F.count("*").alias("facts"), F.avg(F.log("rendement_kg_ha")).alias("value"))
     )
-    equations = materialize(_summed_deviations(cells))
-    regions = equations.limit(dense_limit + 1).toArrow()
-    if len(regions) <= dense_limit:
-        effects = _solve_directly(cells, regions)
+    counts = cells.groupBy("region").agg(F.sum("facts").alias("fact_count"))
+    names = [row.region for row in counts.take(dense_limit + 1)]
+    if 0 < len(names) <= dense_limit:
+        effects = _solve_directly(cells, names)
     else:
         weights = cells.drop("value")
         effects = conjugate_gradient(
-            lambda guess: _summed_deviations(weights.join(guess, "region")).drop("fact_count"),
-            equations.drop("fact_count"),
-            key="region",
+            lambda guess: _summed_deviations(weights.join(guess, "region")), _summed_deviations(cells), key="region"
         )
-    indices = effects.select("region", F.exp("value").alias("yield_index"))
-    return equations.select("region", "fact_count").join(indices, "region")
+    return counts.join(effects.select("region", F.exp("value").alias("yield_index")), "region")
 
 
 def _summed_deviations(cells: DataFrame) -> DataFrame:
@@ -53,45 +50,48 @@ def _summed_deviations(cells: DataFrame) -> DataFrame:
     facts, value = F.col("facts"), F.col("value")
     means = cells.groupBy(*_CROP_YEAR).agg((F.sum(facts * value) / F.sum(facts)).alias("mean"))
     per_region = lookup(cells, means, _CROP_YEAR, "inner").groupBy("region")
-    return per_region.agg(F.sum(facts).alias("fact_count"), F.sum(facts * (value - F.col("mean"))).alias("value"))
+    return per_region.agg(F.sum(facts * (value - F.col("mean"))).alias("value"))
 
 
-def _overlaps(cells: DataFrame, names: list[str]) -> np.ndarray:
-    """How strongly any two regions share crop-years. Tasks add up matrix products; no pairs are emitted."""
+def _equations(cells: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """How strongly any two regions share crop-years, and ``b``.
+
+    Tasks add up matrix products, so no pairs are emitted. A crop-year has at most one cell per name.
+    """
     size = len(names)
 
     def add_up(batches):
-        total = np.zeros((size, size))
-        for batch in batches:
-            counts = np.zeros((len(batch), size))
-            places, facts = batch["places"], batch["facts"]
-            counts[places.value_parent_indices().to_numpy(), places.flatten().to_numpy()] = facts.flatten().to_numpy()
-            total += counts.T @ (counts / counts.sum(axis=1, keepdims=True))
+        total = np.zeros((size, size + 1))
+        for batch in (whole.slice(row, 1024) for whole in batches for row in range(0, len(whole), 1024)):
+            entries = batch["cells"].flatten()
+            where = batch["cells"].value_parent_indices().to_numpy(), entries.field("place").to_numpy()
+            facts, values = np.zeros((2, len(batch), size))
+            facts[where], values[where] = entries.field("facts").to_numpy(), entries.field("value").to_numpy()
+            shares = facts / facts.sum(axis=1, keepdims=True)
+            means = (shares * values).sum(axis=1, keepdims=True)
+            total += np.column_stack([facts.T @ shares, (facts * (values - means)).sum(axis=0)])
         filled = np.flatnonzero(total)
-        yield pa.record_batch({"entry": filled, "weight": total.ravel()[filled]})
+        yield pa.record_batch({"entry": filled, "part": total.ravel()[filled]})
 
     places = cells.sparkSession.createDataFrame(pa.table({"region": names, "place": range(size)}))
     crop_years = (
         cells.join(F.broadcast(places), "region")
         .groupBy(*_CROP_YEAR)
-        .agg(F.collect_list(F.struct("place", "facts")).alias("regions"))
-        .selectExpr("regions.place AS places", "regions.facts AS facts")
+        .agg(F.collect_list(F.struct("place", "facts", "value")).alias("cells"))
     )
-    entries = crop_years.mapInArrow(add_up, "entry long, weight double").groupBy("entry").sum("weight").toArrow()
-    overlaps = np.zeros(size * size)
-    overlaps[entries[0].to_numpy()] = entries[1].to_numpy()
-    return overlaps.reshape(size, size)
-
-
-def _solve_directly(cells: DataFrame, regions: pa.Table) -> DataFrame:
-    effects = np.zeros(0)
-    if len(regions):
-        overlaps = _overlaps(cells, regions["region"].to_pylist())
-        tied = np.sign(overlaps)
-        for _ in range(len(regions).bit_length()):
-            tied = np.sign(tied @ tied)
-        np.fill_diagonal(overlaps, 0)
-        laplacian = np.diag(overlaps.sum(axis=1)) - overlaps
-        # Adding ``tied`` makes the system regular and forces each set of regions to sum to zero.
-        effects = np.linalg.solve(laplacian + tied, regions["value"].to_numpy())
-    return cells.sparkSession.createDataFrame(pa.table({"region": regions["region"], "value": effects}))
+    sums = crop_years.mapInArrow(add_up, "entry long, part double").groupBy("entry").sum("part").toArrow()
+    system = np.zeros((size, size + 1))
+    system.flat[sums[0].to_numpy()] = sums[1].to_numpy()
+    return system[:, :-1], system[:, -1]
+
+
+def _solve_directly(cells: DataFrame, names: list[str]) -> DataFrame:
+    overlaps, deviations = _equations(cells, names)
+    tied = np.sign(overlaps)
+    for _ in range(len(names).bit_length()):
+        tied = np.sign(tied @ tied)
+    np.fill_diagonal(overlaps, 0)
+    laplacian = np.diag(overlaps.sum(axis=1)) - overlaps
+    # Adding ``tied`` makes the system regular and forces each set of regions to sum to zero.
+    effects = np.linalg.solve(laplacian + tied, deviations)
+    return cells.sparkSession.createDataFrame(pa.table({"region": names, "value": effects}))

@@ -87,7 +87,7 @@ def _written_facts(files: DataFrame, form: SheetFormat) -> DataFrame:
     first_of_year = f"1 + (annee - {form.years[0]}) * {len(MEASURE_PREFIXES)}"
     return (
         spread(lines)
-        .withColumn("cells", form.cells("line"))
+        .transform(computed_once, "cells", form.cells("line"))
         .withColumns({"region": repair_encoding(cell("0")), "culture": F.substring_index("file_name", "-", 1)})
         .transform(for_each_period, "annee", form.years[0], form.years[-1])
         .withColumns({name: cell(f"{first_of_year} + {number}") for number, name in enumerate(MEASURE_PREFIXES)})

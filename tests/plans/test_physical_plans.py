@@ -31,6 +31,11 @@ def test_all_sheets_and_years_come_from_one_scan_in_the_jvm(spark, snapshot):
     assert len(scans(facts)) == 1 and not re.search("Python|Arrow|Pandas", plan_text(facts))
 
 
+def test_a_filter_on_facts_does_not_split_lines_again(spark, snapshot):
+    plan = plan_text(snapshot_facts(spark, snapshot).dropna(subset="region"))
+    assert plan.count("split(rtrim(line") == 1
+
+
 def test_row_checks_share_one_scan_per_table(spark, snapshot):
     tables = dict(zip((FARM_TABLE, MARKET_TABLE), read_daily(spark, snapshot)))
     assert len(scans(count_failures(tables, [c for c in ROW_LEVEL_CHECKS if isinstance(c, RowCheck)]))) == 2
