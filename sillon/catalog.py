@@ -9,14 +9,18 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import sillon
+from sillon import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def named_queries() -> dict[str, Query]:
-    """Every query by name, as a function of a session and a snapshot folder."""
-    names = (found.name for found in pkgutil.walk_packages(sillon.__path__, "sillon."))
+    """Every farm, market and field query by name, as a function of a session and a snapshot folder."""
+    names = (
+        found.name
+        for package in (plans, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    )
     return {
         name: function
         for module in names

@@ -8,7 +8,9 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -81,12 +83,12 @@ class Location:
         if target.exists() or not file_system.rename(path, target._resolve()[1]):
             raise FileExistsError(f"could not publish {self.path} as {target.path}")
 
-    def write_note(self, name: str, text: str) -> None:
-        """Create a small text file in this folder; readers see all of it or none."""
+    def write_note(self, name: str, content: str | bytes) -> None:
+        """Create a small file in this folder; readers see all of it or none."""
         draft = self.staging()
         file_system, path = draft._resolve()
         with closing(file_system.create(path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         draft.publish_as(self / name)
 
     def read_note(self, name: str) -> str:
@@ -95,6 +97,14 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
 
+def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which Python code inside a task reaches a ``Location.uri()``."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    # Hadoop and Arrow have different names for the S3 scheme.
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 def file_stream(spark: SparkSession, options: Mapping[str, str]) -> DataStreamReader:
     """A reader of files as a stream. Unless ``options`` pace it, a backlog comes in batches sized to the cluster."""
     if not any(name.lower().endswith("pertrigger") for name in options):
@@ -114,19 +124,26 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def work_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir``.
+def _new_folder(spark: SparkSession, root: str, label: str) -> Location:
+    folder = Location(spark, root) / f"sillon-{label}-{uuid.uuid4().hex}"
+    folder.make_folder()
+    return folder
 
-    It is removed when the application ends or, inside ``passing_work``, when that block does.
-    """
-    folder = Location(spark, _passing_root.get() or _shared_root(spark)) / f"sillon-{label}-{uuid.uuid4().hex}"
+
+def lasting_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder under ``spark.checkpoint.dir`` that is removed when the application ends."""
+    folder = _new_folder(spark, _shared_root(spark), label)
     file_system, path = folder._resolve()
-    file_system.mkdirs(path)
-    if not _passing_root.get():
-        file_system.deleteOnExit(path)
+    file_system.deleteOnExit(path)
     return folder.path
 
 
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A ``lasting_folder`` or, inside ``passing_work``, one that is removed when that block ends."""
+    root = _passing_root.get()
+    return _new_folder(spark, root, label).path if root else lasting_folder(spark, label)
+
+
 @contextmanager
 def passing_work(spark: SparkSession) -> Iterator[None]:
     """Remove the work folders made in this block when it ends, so that an endless stream does not pile them up."""
