@@ -72,6 +72,10 @@ class ByteBpe:
     def _remembered_merge(self) -> Callable[[bytes], bytes]:
         return lru_cache(_REMEMBERED_MERGES)(self.merge)
 
+    def __getstate__(self) -> dict:
+        """Each process remembers its own merges."""
+        return {name: value for name, value in vars(self).items() if name != "_remembered_merge"}
+
     def _encode_words(self, words: list[str]) -> pa.ListArray:
         matches = list(map(regex.compile(SPLIT_PATTERN).findall, words))
         pre_tokens = list(map(str.encode, chain.from_iterable(matches)))
