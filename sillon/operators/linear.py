@@ -10,33 +10,37 @@ from sillon.sources.folders import materialize
 
 
 def conjugate_gradient(
-    multiply: Callable[[DataFrame], DataFrame],
-    right_side: DataFrame,
-    *,
-    key: str,
-    tolerance: float = 1e-11,
-    max_steps: int = 5000,
+    multiply: Callable[[DataFrame], DataFrame], right_side: DataFrame, *, key: str, tolerance: float = 1e-10
 ) -> DataFrame:
     """Solve ``multiply(x) = right_side`` for a symmetric, positive semi-definite map (Hestenes and Stiefel).
 
-    Vectors are DataFrames of ``key, value`` over the same keys. The search starts at zero, so of several
-    solutions it finds the smallest. Only dot products leave the cluster.
+    Vectors are DataFrames of ``key, value`` over the same keys. ``right_side`` also has ``scale``, a positive
+    estimate of the map's diagonal, which saves most of the steps. Of several solutions, any one is returned.
+    A step is one stored product and one aggregate; only dot products leave the cluster.
     """
-
-    def dot(vectors: DataFrame, one: str, other: str) -> float:
-        return vectors.selectExpr(f"coalesce(sum({one} * {other}), 0)").first()[0]
-
-    state = materialize(right_side.selectExpr(key, "0D AS solution", "value AS residual", "value AS direction"))
-    error = dot(state, "residual", "residual")
-    small_enough = tolerance**2 * max(error, 1.0)
-    for _ in range(max_steps):
-        if error <= small_enough:
-            return state.selectExpr(key, "solution AS value")
+    state = materialize(
+        right_side.selectExpr(key, "scale", "0D AS solution", "value AS residual", "value / scale AS direction")
+    )
+    (remaining,) = state.selectExpr("coalesce(sum(residual * direction), 0)").first()
+    small_enough = tolerance**2 * max(remaining, 1.0)
+    while remaining > small_enough:
         state = materialize(state.join(multiply(state.selectExpr(key, "direction AS value")), key))
-        step = error / dot(state, "direction", "value")
+        error, curvature, overlap, change = state.selectExpr(
+            "sum(residual * residual / scale)",
+            "sum(direction * value)",
+            "sum(residual * value / scale)",
+            "sum(value * value / scale)",
+        ).first()
+        if not curvature > 0:
+            raise ArithmeticError(f"the equations have no solution; the squared residual stays at {error}")
+        step = error / curvature
+        remaining = error - 2 * step * overlap + step**2 * change
+        residual = state.residual - step * state.value
         state = state.withColumns(
-            {"solution": state.solution + step * state.direction, "residual": state.residual - step * state.value}
+            {
+                "solution": state.solution + step * state.direction,
+                "residual": residual,
+                "direction": residual / state.scale + remaining / error * state.direction,
+            }
         ).drop("value")
-        error, previous_error = dot(state, "residual", "residual"), error
-        state = state.withColumn("direction", state.residual + error / previous_error * state.direction)
-    raise ArithmeticError(f"no solution after {max_steps} steps; the squared residual is {error}")
+    return state.selectExpr(key, "solution AS value")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sillon.operators.keys import lookup
@@ -12,16 +12,13 @@ from sillon.operators.running import as_of_join
 from sillon.sources.folders import materialize
 
 
-def throttle(
-    events: DataFrame, *, key: str, time: str, event_id: str, wait: timedelta, fold_limit: int = 20_000
-) -> DataFrame:
+def throttle(events: DataFrame, *, key: str, time: str, event_id: str, wait: timedelta) -> DataFrame:
     """Per key, pass the first event and then each one at least ``wait`` after the last that passed.
 
     Events must be distinct, and are taken by ``time``, then ``event_id``. Returns those that pass,
     with ``held_back``, the number of events that each of them suppresses.
 
-    The rule is sequential. A key with up to ``fold_limit`` distinct times is folded as one sorted
-    array; a busier key is solved by pointer doubling, which spreads it over the cluster.
+    The rule is sequential, but pointer doubling spreads even a single busy key over the cluster.
     """
     if wait <= timedelta(0):
         raise ValueError("the wait must be positive")
@@ -30,44 +27,13 @@ def throttle(
             F.min(event_id).alias("id"), F.count("*").alias("events")
         )
     )
-    busy_keys = instants.groupBy("key").count().where(F.col("count") > fold_limit).select("key")
-    if busy_keys.isEmpty():
-        passed = _fold(instants, wait)
-    else:
-        quiet, busy = (lookup(instants, busy_keys, ["key"], how) for how in ("left_anti", "left_semi"))
-        passed = _fold(quiet, wait).unionByName(_follow_pointers(materialize(busy), wait))
-    return passed.select(
-        F.col("id").alias(event_id),
-        F.col("key").alias(key),
-        F.col("at").alias(time),
-        (F.col("events") - 1).alias("held_back"),
-    )
-
-
-def _fold(instants: DataFrame, wait: timedelta) -> DataFrame:
-    """Walk each key's sorted instants, keeping the closed waits and the open one."""
+    owned = as_of_join(instants, _passing(instants, wait), on=["key"], left_time="at", right_time="at", name="owner")
+    waits = owned.groupBy(F.col("key").alias(key), F.col("owner.at").alias(time))
+    passed = waits.agg(F.min_by("id", "at").alias(event_id), (F.sum("events") - 1).alias("held_back"))
+    return passed.select(event_id, key, time, "held_back")
 
-    def state(closed: Column, current: Column) -> Column:
-        return F.struct(closed.alias("closed"), current.alias("open"))
 
-    def step(so_far: Column, instant: Column) -> Column:
-        closed, current = so_far["closed"], so_far["open"]
-        held = state(closed, current.withField("events", current["events"] + instant["events"]))
-        passed = state(F.array_append(closed, current), instant)
-        return F.when(instant["at"] >= current["at"] + wait, passed).otherwise(held)
-
-    instant_type = instants.select("at", "id", "events").schema.simpleString()
-    timeline = F.sort_array(F.collect_list(F.struct("at", "id", "events"))).cast(f"array<{instant_type}>")
-    waits = F.aggregate(
-        F.slice("timeline", 2, F.size("timeline")),
-        state(F.slice("timeline", 1, 0), F.get("timeline", 0)),
-        step,
-        lambda final: F.array_append(final["closed"], final["open"]),
-    )
-    return instants.groupBy("key").agg(timeline.alias("timeline")).select("key", F.inline(waits))
-
-
-def _follow_pointers(instants: DataFrame, wait: timedelta) -> DataFrame:
+def _passing(instants: DataFrame, wait: timedelta) -> DataFrame:
     """Point each instant at the first one a wait later, and find what each key's first instant reaches.
 
     Every pass doubles both the length of the pointers and the known part of each chain.
@@ -80,15 +46,8 @@ def _follow_pointers(instants: DataFrame, wait: timedelta) -> DataFrame:
     while True:
         reached = materialize(lookup(jumps, passed, ["key", "at"], "left_semi").selectExpr("key", "target AS at"))
         if reached.isEmpty():
-            break
+            return passed
         passed = passed.unionByName(reached)
         onward = jumps.selectExpr("key", "at AS target", "target AS beyond")
         doubled = lookup(jumps, onward, ["key", "target"], "inner")
         jumps = materialize(doubled.selectExpr("key", "at", "beyond AS target"))
-
-    owned = as_of_join(instants, passed, on=["key"], left_time="at", right_time="at", name="owner")
-    return (
-        owned.groupBy("key", "owner")
-        .agg(F.min_by("id", "at").alias("id"), F.sum("events").alias("events"))
-        .select("key", "owner.at", "id", "events")
-    )

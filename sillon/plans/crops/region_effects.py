@@ -9,24 +9,23 @@ together by shared crop-years; the smallest solution, which sums to zero in each
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sillon.operators.components import connected_components
 from sillon.operators.keys import lookup
 from sillon.operators.linear import conjugate_gradient
 from sillon.plans.crops.yields import observed_yields
+from sillon.session import run_together
 from sillon.sources.folders import materialize
 
 _CROP_YEAR = ("culture", "annee")
 
 
-def region_effects(facts: DataFrame, dense_limit: int = 1000) -> DataFrame:
+def region_effects(facts: DataFrame) -> DataFrame:
     """Per region, its facts and its ``yield_index``: 1.1 is a tenth above the typical region.
 
-    Up to ``dense_limit`` regions, one pass over the data builds ``L`` and it is solved directly. With
-    more, ``L`` is never formed and the equations are solved by iterating over the data.
+    ``L`` is never formed: each step of the solver is one pass over the cells of region and crop-year.
     """
     cells = materialize(
         observed_yields(facts)
@@ -34,15 +33,20 @@ def region_effects(facts: DataFrame, dense_limit: int = 1000) -> DataFrame:
         .agg(F.count("*").alias("facts"), F.avg(F.log("rendement_kg_ha")).alias("value"))
     )
     counts = cells.groupBy("region").agg(F.sum("facts").alias("fact_count"))
-    names = [row.region for row in counts.take(dense_limit + 1)]
-    if 0 < len(names) <= dense_limit:
-        effects = _solve_directly(cells, names)
-    else:
-        weights = cells.drop("value")
-        effects = conjugate_gradient(
-            lambda guess: _summed_deviations(weights.join(guess, "region")), _summed_deviations(cells), key="region"
-        )
-    return counts.join(effects.select("region", F.exp("value").alias("yield_index")), "region")
+    equations = _summed_deviations(cells).join(counts.withColumnRenamed("fact_count", "scale"), "region")
+    firsts = cells.groupBy(*_CROP_YEAR).agg(F.min("region").alias("first_region"))
+
+    def multiply(guess: DataFrame) -> DataFrame:
+        return _summed_deviations(cells.drop("value").join(guess, "region"))
+
+    effects, sets = run_together(
+        facts.sparkSession,
+        lambda: conjugate_gradient(multiply, equations, key="region"),
+        lambda: connected_components(lookup(cells, firsts, _CROP_YEAR).select("region", "first_region")),
+    )
+    in_sets = counts.join(effects, "region").join(sets.withColumnRenamed("node", "region"), "region", "left")
+    centred = F.col("value") - F.avg("value").over(Window.partitionBy(F.coalesce("component", "region")))
+    return in_sets.select("region", "fact_count", F.exp(centred).alias("yield_index"))
 
 
 def _summed_deviations(cells: DataFrame) -> DataFrame:
@@ -51,47 +55,3 @@ def _summed_deviations(cells: DataFrame) -> DataFrame:
     means = cells.groupBy(*_CROP_YEAR).agg((F.sum(facts * value) / F.sum(facts)).alias("mean"))
     per_region = lookup(cells, means, _CROP_YEAR, "inner").groupBy("region")
     return per_region.agg(F.sum(facts * (value - F.col("mean"))).alias("value"))
-
-
-def _equations(cells: DataFrame, names: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """How strongly any two regions share crop-years, and ``b``.
-
-    Tasks add up matrix products, so no pairs are emitted. A crop-year has at most one cell per name.
-    """
-    size = len(names)
-
-    def add_up(batches):
-        total = np.zeros((size, size + 1))
-        for batch in (whole.slice(row, 1024) for whole in batches for row in range(0, len(whole), 1024)):
-            entries = batch["cells"].flatten()
-            where = batch["cells"].value_parent_indices().to_numpy(), entries.field("place").to_numpy()
-            facts, values = np.zeros((2, len(batch), size))
-            facts[where], values[where] = entries.field("facts").to_numpy(), entries.field("value").to_numpy()
-            shares = facts / facts.sum(axis=1, keepdims=True)
-            means = (shares * values).sum(axis=1, keepdims=True)
-            total += np.column_stack([facts.T @ shares, (facts * (values - means)).sum(axis=0)])
-        filled = np.flatnonzero(total)
-        yield pa.record_batch({"entry": filled, "part": total.ravel()[filled]})
-
-    places = cells.sparkSession.createDataFrame(pa.table({"region": names, "place": range(size)}))
-    crop_years = (
-        cells.join(F.broadcast(places), "region")
-        .groupBy(*_CROP_YEAR)
-        .agg(F.collect_list(F.struct("place", "facts", "value")).alias("cells"))
-    )
-    sums = crop_years.mapInArrow(add_up, "entry long, part double").groupBy("entry").sum("part").toArrow()
-    system = np.zeros((size, size + 1))
-    system.flat[sums[0].to_numpy()] = sums[1].to_numpy()
-    return system[:, :-1], system[:, -1]
-
-
-def _solve_directly(cells: DataFrame, names: list[str]) -> DataFrame:
-    overlaps, deviations = _equations(cells, names)
-    tied = np.sign(overlaps)
-    for _ in range(len(names).bit_length()):
-        tied = np.sign(tied @ tied)
-    np.fill_diagonal(overlaps, 0)
-    laplacian = np.diag(overlaps.sum(axis=1)) - overlaps
-    # Adding ``tied`` makes the system regular and forces each set of regions to sum to zero.
-    effects = np.linalg.solve(laplacian + tied, deviations)
-    return cells.sparkSession.createDataFrame(pa.table({"region": names, "value": effects}))

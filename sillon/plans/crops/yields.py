@@ -20,11 +20,9 @@ def observed_yields(facts: DataFrame) -> DataFrame:
 
 def yield_trends(facts: DataFrame, years: range = HISTORY_YEARS, min_years: int = 5) -> DataFrame:
     """Per region and crop, the least-squares line of yield on year, read at the first year and the next one."""
-    if len(years) > 64:
-        raise ValueError("a trend covers at most 64 years")
     elapsed = F.col("annee") - years[0]
-    # One bit per year counts the distinct years without a second shuffle.
-    years_seen = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), elapsed)))
+    # A set of years counts them without the second shuffle of a distinct count.
+    years_seen = F.size(F.collect_set("annee"))
     start, slope = F.regr_intercept("rendement_kg_ha", elapsed), F.regr_slope("rendement_kg_ha", elapsed)
     return (
         observed_yields(facts)

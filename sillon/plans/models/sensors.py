@@ -29,24 +29,25 @@ CONDITION_MEASURES = ("temperature_air", "temperature_sol", "humidite_sol", "ph_
 OUTLIER_SCORE = 18.47
 
 _SEED = 7
+# K-means ends when no centre moves by more than this many standard deviations.
+_SETTLED_MOVE = 0.02
 
 
-def classify_faults(readings: DataFrame, start: datetime, max_labels: int = 100) -> DataFrame:
+def classify_faults(readings: DataFrame, start: datetime) -> DataFrame:
     """Label each reading from ``start`` on as ``normal`` or as a kind of fault, from its measures alone.
 
-    Faults are rare, so every label gets the same total weight in the decision tree. The tree can
-    answer with the ``max_labels`` most common labels; every later reading is classified.
+    Faults are rare, so every label gets the same total weight in the decision tree.
     """
     label = F.when(~F.col("is_anomaly"), "normal").when(F.col("is_anomaly"), F.get("anomaly_types", 0))
     rows = materialize(distinct_readings(readings, SENSOR_MEASURES, label.alias("actual_label")))
     is_past = F.col("event_ts") < as_utc(start)
     past, later = rows.where(is_past).dropna(subset="actual_label"), rows.where(~is_past)
-    counts = dict(past.groupBy("actual_label").count().orderBy(F.desc("count"), "actual_label").take(max_labels))
+    counts = dict(past.groupBy("actual_label").count().orderBy(F.desc("count"), "actual_label").collect())
     if not counts:
         return later.select(*READING_KEY, "actual_label", F.lit("").alias("predicted_label")).limit(0)
 
     scaler = Scaler.fit(past, SENSOR_MEASURES)
-    indexer = StringIndexerModel.from_labels(list(counts), "actual_label", "label", handleInvalid="skip")
+    indexer = StringIndexerModel.from_labels(list(counts), "actual_label", "label")
     weights = F.lit([scaler.training_rows / count for count in counts.values()])
     weighted = indexer.transform(past).withColumn("weight", F.get(weights, F.col("label").cast("int")))
     tree = DecisionTreeClassifier(maxDepth=6, maxBins=128, minInstancesPerNode=3, weightCol="weight", seed=_SEED)
@@ -81,7 +82,7 @@ def soil_profiles(readings: DataFrame, profiles: int = 4) -> DataFrame:
     if not scaler.has_variation:
         return rows.select(*READING_KEY, "region", F.lit(0).alias("soil_profile"))
 
-    fine = KMeans(k=4 * profiles, maxIter=5, seed=_SEED).fit(scaler.with_features(rows))
+    fine = KMeans(k=4 * profiles, maxIter=2**31 - 1, tol=_SETTLED_MOVE, seed=_SEED).fit(scaler.with_features(rows))
     centres = _merge_closest(fine.clusterCenters(), fine.summary.clusterSizes, profiles)
     distances = F.array(*map(scaler.squared_distance, centres))
     placed = rows.withColumn("cluster", F.array_position(distances, F.array_min(distances)))

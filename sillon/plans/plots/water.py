@@ -46,21 +46,23 @@ def water_deficit(farm: DataFrame, events: DataFrame) -> DataFrame:
     """Each plot's unmet water need, carried from day to day over the period that the field reports cover.
 
     Surplus water is lost, so the deficit is a running sum that cannot fall below zero. That equals the
-    plain running sum less its lowest point so far, which needs no loop.
+    plain running sum less its lowest point so far, which needs no loop. A day's irrigation that is too
+    large for its column is shown as null, and pays back the whole deficit.
     """
     day, dose = F.col("date_obs"), finite("dose_irrigation_mm")
     period = events.agg(F.array(F.to_date(F.min("event_ts")), F.to_date(F.max("event_ts")))).scalar()
     needs = latest_per_key(farm.where(day.between(period[0], period[1])), FARM_KEY)
     given = _per_plot_day(events, "dose_irrigation_mm").agg(
-        F.sum(F.when(dose > 0, dose.try_cast(_MILLIMETRES))).alias("given")
+        F.sum(F.when(dose > 0, F.coalesce(dose.try_cast(_MILLIMETRES), F.lit(10**16)))).alias("given")
     )
     days = needs.join(given, list(FARM_KEY), "full").select(
         "parcelle_id",
         day.alias("balance_date"),
         F.greatest("besoin_eau_estime_mm", F.lit(0)).cast(_MILLIMETRES).alias("need_mm"),
-        F.zeroifnull("given").cast(_MILLIMETRES).alias("irrigation_mm"),
+        F.zeroifnull("given").alias("irrigation_mm"),
     )
     so_far = Window.partitionBy("parcelle_id").orderBy("balance_date")
     lowest = F.least(F.min("balance").over(so_far), F.lit(0))
     balanced = days.withColumn("balance", F.sum(F.col("need_mm") - F.col("irrigation_mm")).over(so_far))
-    return balanced.select(*days.columns, (F.col("balance") - lowest).cast(_MILLIMETRES).alias("deficit_mm"))
+    deficits = balanced.select(*days.columns, (F.col("balance") - lowest).cast(_MILLIMETRES).alias("deficit_mm"))
+    return deficits.withColumn("irrigation_mm", F.col("irrigation_mm").try_cast(_MILLIMETRES))

@@ -64,10 +64,9 @@ def test_trailing_count_includes_both_ends(spark):
     assert_same_rows(counted, expected)
 
 
-@pytest.mark.parametrize("fold_limit", [1000, 100], ids=["all folded", "busy key by pointers"])
-def test_throttle(spark, fold_limit):
+def test_throttle(spark):
     rows, wait = timed_rows(8, 400), timedelta(minutes=45)
-    passed = throttle(frame(spark, TIMED, rows), key="k", time="t", event_id="id", wait=wait, fold_limit=fold_limit)
+    passed = throttle(frame(spark, TIMED, rows), key="k", time="t", event_id="id", wait=wait)
     expected, last = [], {}
     for key, time, row_id in sorted(rows, key=lambda row: row[1:]):
         if key in last and time < last[key][2] + wait:

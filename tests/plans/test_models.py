@@ -169,3 +169,12 @@ def test_sensor_models_learn_from_identical_readings(spark):
     labelled = sensors.classify_faults(rows, at(days=2))
     assert tuples(labelled.select("actual_label", "predicted_label")) == [(None, "normal")]
     assert tuples(sensors.soil_profiles(rows).select("soil_profile")) == [(0,)] * 3
+
+
+def test_every_kind_of_fault_is_learned_however_many_there_are(spark):
+    def faults(kind, count, moment=at(), heat=20.0):
+        return [reading(moment, is_anomaly=True, anomaly_types=[kind], temperature_air=heat) for _ in range(count)]
+
+    common = [row for number in range(120) for row in faults(f"kind {number}", 5)]
+    rows = frame(spark, READINGS, common + faults("rarest", 4, heat=90.0) + faults("rarest", 1, at(days=3), 91.0))
+    assert tuples(sensors.classify_faults(rows, at(days=2)).select("predicted_label")) == [("rarest",)]
