@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sillon.plans.crops import production, yields
 from sillon.plans.crops.region_effects import region_effects
-from sillon.plans.crops.scenario import project_yields
-from sillon.plans.lakehouse.direct import snapshot_climate, snapshot_facts, snapshot_gold
+from sillon.plans.crops.scenario import project_yields, with_means_to_adapt
+from sillon.plans.lakehouse.direct import snapshot_climate, snapshot_facts, snapshot_gold, snapshot_regional_tables
 from sillon.schemas import FARM_TABLE
 from sillon.sources.snapshot import read_table
 
@@ -55,4 +55,5 @@ def yield_region_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yield_scenario_2050(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project yields and lost production per region and crop under the temperature and rain of 2050."""
-    return project_yields(snapshot_facts(spark, data_dir), snapshot_climate(spark, data_dir))
+    projected = project_yields(snapshot_facts(spark, data_dir), snapshot_climate(spark, data_dir))
+    return with_means_to_adapt(projected, *snapshot_regional_tables(spark, data_dir).values())

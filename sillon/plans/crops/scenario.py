@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sillon.functions.regions import folded_name
 from sillon.operators.keys import lookup
 from sillon.plans.crops.yields import observed_yields
 from sillon.sources.folders import materialize
@@ -34,36 +35,58 @@ def _responses(prior_heat: Column, prior_rain: Column) -> list[Column]:
     ]
 
 
+def _conditions(regions: DataFrame, climate: DataFrame) -> DataFrame:
+    """Each region's climate, under its own name or else under one that differs only by case, padding or accents."""
+    names = regions.select("region", folded_name("region").alias("folded")).distinct()
+    measures = F.struct(F.col("region").alias("name"), *(name for name in climate.columns if name != "region"))
+    candidates = names.join(climate.select(folded_name("region").alias("folded"), measures.alias("c")), "folded", "left")
+    best = F.min_by("c", F.struct(F.col("c.name") != F.col("region"), "c")).alias("c")
+    return candidates.groupBy("region").agg(best).select(
+        "region",
+        F.col("c.name").isNotNull().alias("has_climate"),
+        F.col("c.annual_avg_temp").alias("heat"),
+        F.log("c.annual_avg_precip").alias("rain"),
+        (F.col("c.projected_temp_2050") - F.col("c.annual_avg_temp")).alias("warming"),
+        F.col("c.projected_precip_change_2050").alias("rain_change_pct"),
+    )
+
+
 def project_yields(facts: DataFrame, climate: DataFrame) -> DataFrame:
-    """Per region and crop with a known climate: today's mean yield and harvest, and those of 2050.
+    """For every region and crop with a yield: today's mean yield and harvest, and those of 2050.
 
     ``heat_response`` is the change in log yield per degree and ``rain_response`` the elasticity to rain.
     A crop grown in few regions borrows both from all crops together. The projected change in rain is
-    taken as a percentage, and the area is held constant.
+    taken as a percentage, and the area is held constant. Where the projection is null, ``reason`` says why.
     """
-    baselines = (
+    baselines = materialize(
         observed_yields(facts)
         .groupBy("region", "culture")
         .agg(F.avg("rendement_kg_ha").alias("baseline_yield"), F.avg("production_tonnes").alias("baseline_tonnes"))
     )
-    conditions = climate.where(F.col("annual_avg_temp").isNotNull() & (F.col("annual_avg_precip") > 0)).select(
-        "region",
-        F.col("annual_avg_temp").alias("heat"),
-        F.log("annual_avg_precip").alias("rain"),
-        (F.col("projected_temp_2050") - F.col("annual_avg_temp")).alias("warming"),
-        F.col("projected_precip_change_2050").alias("rain_change_pct"),
-    )
-    sites = materialize(baselines.join(conditions, "region").withColumn("harvest", F.log("baseline_yield")))
+    sites = lookup(baselines, materialize(_conditions(baselines, climate)), ["region"])
+    is_usable = F.col("heat").isNotNull() & F.col("rain").isNotNull()
+    evidence = sites.where(is_usable).withColumn("harvest", F.log("baseline_yield"))
 
-    moments = sites.groupBy("culture").agg(*(F.regr_sxy(a, b).alias(f"{a}_{b}") for a, b in _PRODUCTS))
-    all_crops = moments.agg(*(F.sum(f"{a}_{b}").alias(f"{a}_{b}") for a, b in _PRODUCTS))
+    products = [f"{a}_{b}" for a, b in _PRODUCTS]
+    moments = evidence.groupBy("culture").agg(*(F.regr_sxy(a, b).alias(f"{a}_{b}") for a, b in _PRODUCTS))
+    all_crops = moments.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in products))
     pooled = all_crops.select(F.struct(*_responses(F.lit(0.0), F.lit(0.0)))).scalar()
-    responses = moments.withColumn("pooled", pooled).select(
-        "culture", *_responses(F.col("pooled.heat_response"), F.col("pooled.rain_response"))
+    responding = (
+        lookup(sites, moments, ["culture"])
+        .fillna(0, products)
+        .withColumn("pooled", pooled)
+        .select(*sites.columns, *_responses(F.col("pooled.heat_response"), F.col("pooled.rain_response")))
     )
 
-    factor = F.expr("exp(heat_response * warming + rain_response * log1p(rain_change_pct / 100))")
-    return lookup(sites, responses, ["culture"]).select(
+    reason = (
+        F.when(~F.col("has_climate"), "no climate for the region")
+        .when(~is_usable, "no temperature or no rain today")
+        .when(F.col("warming").isNull() | F.col("rain_change_pct").isNull(), "no projection for 2050")
+        .when(F.col("rain_change_pct") <= -100, "no rain in 2050")
+    )
+    change = F.expr("exp(heat_response * warming + rain_response * log1p(rain_change_pct / 100))")
+    factor = F.when(reason.isNull(), change)
+    return responding.select(
         "region",
         "culture",
         "warming",
@@ -74,4 +97,18 @@ def project_yields(facts: DataFrame, climate: DataFrame) -> DataFrame:
         (F.col("baseline_yield") * factor).alias("projected_yield"),
         "baseline_tonnes",
         (F.col("baseline_tonnes") * (1 - factor)).alias("lost_tonnes"),
+        reason.alias("reason"),
     )
+
+
+def with_means_to_adapt(
+    projected: DataFrame, regions: DataFrame, infrastructures: DataFrame, subsidies: DataFrame
+) -> DataFrame:
+    """Add what a region has to meet its losses with: its latest boreholes, and its subsidies per recipient."""
+    counted = infrastructures.dropna(subset=["annee", "nb_forages"]).groupBy("region_id")
+    boreholes = counted.agg(F.max_by("nb_forages", F.struct("annee", "id")).alias("nb_forages"))
+    paid = subsidies.dropna(subset=["montant_total_fcfa", "nb_beneficiaires"]).groupBy("region_id")
+    aid = paid.agg(F.try_divide(F.sum("montant_total_fcfa"), F.sum("nb_beneficiaires")).alias("subsidy_per_recipient"))
+    ids = regions.groupBy(folded_name("nom_region").alias("folded")).agg(F.min("id").alias("region_id"))
+    means = ids.join(boreholes, "region_id", "left").join(aid, "region_id", "left")
+    return lookup(projected.withColumn("folded", folded_name("region")), means, ["folded"]).drop("folded")

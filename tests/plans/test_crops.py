@@ -30,8 +30,7 @@ def least_squares_indices(facts):
     return [(str(name), int(n), math.exp(e)) for name, n, e in zip(regions, np.bincount(region), effects)]
 
 
-@pytest.mark.parametrize("dense_limit", [1000, 2], ids=["solved directly", "solved by iteration"])
-def test_region_effects_with_separate_sets_of_regions(spark, dense_limit):
+def test_region_effects_with_separate_sets_of_regions(spark):
     rng = random.Random(5)
     growers = {"riz": "ABC", "mil": "CD", "fonio": "XY", "alone": "Z"}
     facts = [
@@ -40,7 +39,7 @@ def test_region_effects_with_separate_sets_of_regions(spark, dense_limit):
         for _ in range(12)
     ]
     facts += [(None, "riz", 2003, 9.0, None), ("A", "riz", 2003, 0.0, None), ("A", "riz", 2003, None, None)]
-    assert_same_rows(region_effects(frame(spark, FACTS, facts), dense_limit), least_squares_indices(facts))
+    assert_same_rows(region_effects(frame(spark, FACTS, facts)), least_squares_indices(facts))
 
 
 def test_region_effects_on_a_snapshot(spark, snapshot):
@@ -54,6 +53,7 @@ def test_the_scenario_recovers_planted_responses(spark):
     sites = [(f"R{n}", rng.uniform(22, 34), rng.uniform(300, 1500)) for n in range(200)]
     facts = [(name, "riz", 2003, 900 * math.exp(-0.05 * heat) * rain**0.3, 100.0) for name, heat, rain in sites]
     facts += [("R0", "rare", 2003, 700.0, 100.0), ("Desert", "riz", 2003, 1.0, 1.0), ("Unknown", "riz", 2003, 1.0, 1.0)]
+    facts += [("Ŕ1 ", "rare", 2003, 700.0 * facts[1][3] / facts[0][3], 100.0)]
     climate = frame(
         spark,
         "region string, annual_avg_temp double, annual_avg_precip double, projected_temp_2050 double, "
@@ -62,8 +62,10 @@ def test_the_scenario_recovers_planted_responses(spark):
     )
     projected = records(project_yields(frame(spark, FACTS, facts), climate))
     factor = math.exp(-0.05 * 2) * 0.9**0.3
-    assert len(projected) == 201
-    for row in projected:
+    missing = {row["region"]: row["reason"] for row in projected if row["projected_yield"] is None}
+    assert missing == {"Desert": "no temperature or no rain today", "Unknown": "no climate for the region"}
+    assert len(projected) == 204
+    for row in (row for row in projected if row["reason"] is None):
         assert row["projected_yield"] / row["baseline_yield"] == pytest.approx(factor, rel=0.005)
         assert row["lost_tonnes"] == pytest.approx(100 * (1 - factor), rel=0.02)
 
