@@ -19,23 +19,26 @@ from pyspark.sql.types import StructType
 from sillon import schemas
 from sillon.catalog import named_queries
 from sillon.plans.kpi.indicators import KPI_KEY, TABLE_SCHEMA
-from sillon.plans.kpi.load import KpiTargets, backfill_lake, run_daily_load
+from sillon.plans.kpi.load import KpiTargets, reload_outputs, run_daily_load
 from sillon.plans.kpi.merge import current_kpi_table, merge_kpis
 from sillon.plans.lakehouse.build import build_lakehouse
 from sillon.plans.lakehouse.climate import ResponseFolder
 from sillon.plans.lakehouse.crop_sheets import SheetFormat
 from sillon.plans.quality.audit import AUDIT_SCHEMA, run_nightly_audit
 from sillon.plans.quality.gate import run_gated_load
-from sillon.plans.topics.consumers import first_records
+from sillon.plans.topics.consumers import ConsumerGroup, first_records
 from sillon.session import build_session
+from sillon.sources.databases import CatalogTable, JdbcTable
 from sillon.sources.folders import Location
-from sillon.sources.tables import CatalogTable, JdbcTable, ParquetTable, Table
+from sillon.sources.tables import ParquetTable, Table
 from sillon.sources.text_files import TextFolder
 from sillon.sources.topics import SENSOR_RAW, Broker, FolderTopics, KafkaTopics
 from sillon.streaming.alerts import run_field_alerts, run_sensor_alerts
-from sillon.streaming.archive import SHELVES, Archive, compact
+from sillon.streaming.archive import SHELVES, Archive
+from sillon.streaming.compaction import compact
 from sillon.streaming.field_logs import publish_end_of_logs
 from sillon.streaming.jobs import StreamJob
+from sillon.streaming.message_lake import MessageLake
 from sillon.streaming.sensor_feed import landed_messages, start_sensor_feed
 
 
@@ -56,16 +59,17 @@ def _daily_sources(spark: SparkSession, args: Namespace) -> tuple[Table, Table]:
     return _table(spark, args, args.farm, schemas.FARM), _table(spark, args, args.market, schemas.MARKET)
 
 
+def _kpi_targets(spark: SparkSession, args: Namespace) -> KpiTargets:
+    table = _table(spark, args, args.kpi_table, TABLE_SCHEMA, KPI_KEY) if args.kpi_table else None
+    return KpiTargets.under(spark, args.output, table)
+
+
 def _broker(spark: SparkSession, args: Namespace) -> Broker:
     if args.topics.startswith("kafka://"):
         return KafkaTopics(spark, args.topics.removeprefix("kafka://"), dict(args.option))
     return FolderTopics(spark, args.topics, dict(args.option))
 
 
-def _watched(spark: SparkSession, args: Namespace, folder: str) -> TextFolder:
-    return TextFolder(spark, folder, stream_options=dict(args.option))
-
-
 def _job(spark: SparkSession, args: Namespace) -> StreamJob:
     return StreamJob(Location(spark, args.job_folder), None if args.once else timedelta(seconds=args.interval))
 
@@ -95,8 +99,7 @@ def quality(spark: SparkSession, args: Namespace) -> None:
 
 def daily_load(spark: SparkSession, args: Namespace) -> None:
     """Load the new days' KPIs, behind the quality gate if an audit table is given."""
-    table = _table(spark, args, args.kpi_table, TABLE_SCHEMA, KPI_KEY) if args.kpi_table else None
-    sources, targets = _daily_sources(spark, args), KpiTargets.under(spark, args.output, table)
+    sources, targets = _daily_sources(spark, args), _kpi_targets(spark, args)
     if args.audit_table:
         audit_table = _table(spark, args, args.audit_table, AUDIT_SCHEMA)
         verdict, _ = run_gated_load(*sources, audit_table, targets, args.run_time, reload_after=args.reload_after)
@@ -106,8 +109,8 @@ def daily_load(spark: SparkSession, args: Namespace) -> None:
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the KPI lake's days after a mark."""
-    backfill_lake(*_daily_sources(spark, args), KpiTargets.under(spark, args.output).lake, args.run_time, args.mark)
+    """Rebuild the days after a mark in the lake, the KPI table, the rows set aside and the reports."""
+    reload_outputs(*_daily_sources(spark, args), _kpi_targets(spark, args), args.run_time, args.mark)
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
@@ -118,7 +121,8 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 def sensor_feed(spark: SparkSession, args: Namespace) -> None:
     """Publish the sensor answers that land in a folder."""
-    job, messages = _job(spark, args), landed_messages(_watched(spark, args, args.landing))
+    job = _job(spark, args)
+    messages = landed_messages(TextFolder(spark, args.landing, stream_options=dict(args.option)))
     job.run(lambda: start_sensor_feed(messages, _broker(spark, args), job))
 
 
@@ -129,8 +133,9 @@ def sensor_alerts(spark: SparkSession, args: Namespace) -> None:
 
 
 def field_alerts(spark: SparkSession, args: Namespace) -> None:
-    """Ingest field logs; publish and archive their events and alerts."""
-    run_field_alerts(_watched(spark, args, args.logs), _broker(spark, args), _archive(spark, args), _job(spark, args))
+    """Follow field logs as they grow; publish and archive their events and alerts."""
+    logs = TextFolder(spark, args.logs)
+    run_field_alerts(logs, _broker(spark, args), _archive(spark, args), _job(spark, args), closed=args.closed)
 
 
 def publish_logs(spark: SparkSession, args: Namespace) -> None:
@@ -145,7 +150,7 @@ def archive(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact_archive(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the JSON archive as a Parquet table."""
+    """Add the JSON archive's new files to a Parquet table."""
     compact(_archive(spark, args), args.output)
 
 
@@ -154,6 +159,18 @@ def peek(spark: SparkSession, args: Namespace) -> None:
     first_records(_broker(spark, args).read(args.topic), args.limit).show(args.limit, truncate=False)
 
 
+def consume(spark: SparkSession, args: Namespace) -> None:
+    """Append to a Parquet table the records that have come since a consumer group last read."""
+    group, output = ConsumerGroup(Location(spark, args.positions), args.group), args.output
+    group.read(_broker(spark, args), args.topic, lambda new: new.write.parquet(output, "append"), rewind=args.from_start)
+
+
+def message_lake(spark: SparkSession, args: Namespace) -> None:
+    """Take the raw topics' new messages through Bronze and Silver to daily indicators per region."""
+    regions = _table(spark, args, args.regions, schemas.REGIONS).read()
+    MessageLake(Location(spark, args.lake)).update(_broker(spark, args), regions)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a snapshot folder; print its first rows or save it as Parquet."""
     result = named_queries()[args.name](spark, args.snapshot)
@@ -212,12 +229,14 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--audit-table", metavar="TABLE")
     options.add_argument("--reload-after", type=date.fromisoformat, metavar="DAY", help="set the mark back")
     options = command(backfill, database, daily, output="FOLDER")
+    options.add_argument("--kpi-table", metavar="TABLE", help="default: a folder under the output")
     options.add_argument("--mark", type=date.fromisoformat, required=True, help="last day to leave as it is")
     command(merge, database, daily, output="FOLDER")
 
     command(sensor_feed, topics, streaming, landing="FOLDER")
     command(sensor_alerts, topics, streaming, archiving)
-    command(field_alerts, topics, streaming, archiving, logs="FOLDER")
+    options = command(field_alerts, topics, streaming, archiving, logs="FOLDER")
+    options.add_argument("--closed", action="store_true", help="the logs are complete: take unended and old lines too")
     options = command(publish_logs, topics, logs="FOLDER")
     options.add_argument("--limit", type=int, default=50, help="lines per log")
     options.add_argument("--from-start", action="store_true")
@@ -226,6 +245,10 @@ def build_parser() -> ArgumentParser:
     command(compact_archive, archiving, output="FOLDER")
     options = command(peek, topics, topic="NAME")
     options.add_argument("--limit", type=int, default=100)
+    options = command(consume, topics, group="NAME", positions="FOLDER", output="FOLDER")
+    options.add_argument("--topic", nargs="+", default=[SENSOR_RAW])
+    options.add_argument("--from-start", action="store_true", help="ignore the saved positions")
+    command(message_lake, database, topics, regions="TABLE", lake="FOLDER")
 
     options = command(query, snapshot="FOLDER")
     options.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")

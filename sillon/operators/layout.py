@@ -1,39 +1,18 @@
-"""Stacking tables, spreading narrow scans and laying out calendars."""
+"""Stacking tables and laying out calendars."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sillon.sources.folders import Location
 
-_ROW_GROUP_BYTES = 128 * 2**20
-
-
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name, keeping repeated rows."""
-    return reduce(DataFrame.unionByName, tables)
-
-
-def is_narrow(scan: DataFrame) -> bool:
-    """True if a scan reads fewer files than there are cores, each small enough to be a single row group."""
-    spark = scan.sparkSession
-    files = [Location(spark, unquote(uri)) for uri in scan.inputFiles()]
-    return 0 < len(files) < spark.sparkContext.defaultParallelism and all(f.size() <= _ROW_GROUP_BYTES for f in files)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share the rows of a narrow scan among all cores, before costly parsing.
-
-    Text compresses so well that one row group can keep a core busy while the others wait. Many files,
-    or large ones, are read in parallel already and are returned as they are, without a shuffle.
-    """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_narrow(rows) else rows
+def union_all(tables: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
+    """Stack tables by column name, keeping repeated rows. With ``pad``, a column that one lacks is null there."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=pad), tables)
 
 
 def for_each_period(members: DataFrame, name: str, first: int | date, last: int | date) -> DataFrame:

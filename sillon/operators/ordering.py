@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,19 +32,36 @@ def top_k(rows: DataFrame, k: int, *, order: Order, by: Sequence[str] = (), rank
     return first_of_each(rows, *by)
 
 
-def with_row_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 1, without gaps, in ``order``, which must have no ties.
+@dataclass(frozen=True)
+class SortedRows:
+    """Rows sorted in ranges and stored, each range in the files of one task.
 
-    Rows are sorted in ranges and numbered within each; the sizes of the earlier ranges are then added.
-    Range bounds come from a sample, so the sorted rows are stored before they are read twice.
+    Range bounds come from a sample, so the rows must be stored before they are read twice.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(
-        ranged.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
-    # One row per shuffle partition, whatever the size of the data.
-    ranges = placed.groupBy("_range").agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
-    rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
-    shifts = ranges.select("_range", (rows_before + 1 - F.col("first_place")).alias("_shift"))
-    numbered = placed.join(F.broadcast(shifts), "_range")
-    return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+
+    placed: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, order: Order) -> SortedRows:
+        ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+        return cls(materialize(ranged.withColumns(places)))
+
+    def files(self) -> list[str]:
+        """The URIs of the Parquet files, in the order of their rows."""
+        uris = map(unquote, self.placed.inputFiles())
+        return sorted(uris, key=lambda uri: (int(uri.rpartition("/")[2].split("-")[1]), len(uri), uri))
+
+    def numbered(self, name: str) -> DataFrame:
+        """The rows with their number from 1: their place in their range, plus the sizes of the earlier ranges."""
+        # One row per shuffle partition, whatever the size of the data.
+        ranges = self.placed.groupBy("_range").agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
+        rows_before = F.sum("size").over(Window.orderBy("_range")) - F.col("size")
+        shifts = ranges.select("_range", (rows_before + 1 - F.col("first_place")).alias("_shift"))
+        numbered = self.placed.join(F.broadcast(shifts), "_range").withColumn(name, F.col("_place") + F.col("_shift"))
+        return numbered.drop("_range", "_place", "_shift")
+
+
+def with_row_number(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 1, without gaps, in ``order``, which must have no ties."""
+    return SortedRows.of(rows, order).numbered(name)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from sillon.functions.times import as_utc
-from sillon.schemas import DATE, DOUBLE, TEXT, TIMESTAMP, schema_of
+from sillon.schemas import DATE, DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
 from sillon.sources.tables import conform
 
 CRITICAL, WATCH, STABLE = PRIORITIES = ("critique", "surveillance", "stable")
@@ -29,7 +29,7 @@ _MEASURES = dict(
     indice_penurie=DecimalType(8, 2),
 )
 KEY_FIELDS = dict(date_obs=DATE, region=TEXT, culture=TEXT, parcelle_id=TEXT)
-TABLE_SCHEMA = schema_of(**KEY_FIELDS, **_MEASURES, priorite_intervention=TEXT, created_at=TIMESTAMP)
+TABLE_SCHEMA = schema_of(id=LONG, **KEY_FIELDS, **_MEASURES, priorite_intervention=TEXT, created_at=TIMESTAMP)
 LAKE_SCHEMA = schema_of(
     **KEY_FIELDS, **dict.fromkeys(_MEASURES, DOUBLE), priorite_intervention=TEXT, created_at=TIMESTAMP
 )
@@ -48,11 +48,6 @@ class RiskModel:
     critical_from: float = 3.5
 
 
-def after_mark(rows: DataFrame, mark: date | None, day: str = "date_obs") -> DataFrame:
-    """The rows dated strictly after ``mark``, or all rows without one. The filter reaches the source."""
-    return rows if mark is None else rows.where(F.col(day) > mark)
-
-
 def farm_side(farm: DataFrame) -> DataFrame:
     """Farm rows with the names that they have in a pair."""
     return farm.withColumnsRenamed({"id": "farm_id", "created_at": "farm_created_at"})

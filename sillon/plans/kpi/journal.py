@@ -1,6 +1,6 @@
-"""The run journal, which lets a stopped load start again from where it started before.
+"""The run journal, which lets a stopped load start again as the run that it was.
 
-The mark is the newest day of the KPI table. A run that stops while appending has already moved it,
+The mark is the newest day of the KPI table. A run that stops while writing has already moved it,
 so a retry that read it afresh would skip the rows not yet written.
 """
 
@@ -8,44 +8,53 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
+from sillon.plans.kpi.summary import run_stamp
 from sillon.sources.folders import Location
 
 
 @dataclass(frozen=True)
 class RunStart:
-    """Where a run starts: it loads the days after ``mark`` into a table that held ``rows_before`` rows."""
+    """The run at ``run_ts`` loads the days after ``mark`` into a table that held ``rows_before`` rows."""
 
+    run_ts: datetime
     mark: date | None
     rows_before: int
 
 
 @dataclass(frozen=True)
 class Journal:
-    """Two small files per run, ``<stamp>.started`` and ``<stamp>.finished``. One load runs at a time."""
+    """Two small files per attempt, ``<number>-<stamp>.started`` and ``.finished``. One load runs at a time."""
 
     folder: Location
 
-    def _stamps(self, suffix: str) -> list[str]:
+    def _attempts(self, suffix: str) -> list[str]:
         return [name.removesuffix(suffix) for name in self.folder.names() if name.endswith(suffix)]
 
-    def _start_of(self, stamp: str) -> RunStart:
-        entry = json.loads(self.folder.read_note(f"{stamp}.started"))
-        return RunStart(entry["mark"] and date.fromisoformat(entry["mark"]), entry["rows_before"])
-
-    def start_to_resume(self, stamp: str) -> RunStart | None:
-        """The earliest start among an earlier attempt of this run and the runs left unfinished."""
-        last_finished = max(self._stamps(".finished"), default="")
-        starts = [self._start_of(s) for s in self._stamps(".started") if s == stamp or s > last_finished]
-        return min(starts, key=lambda start: start.mark or date.min, default=None)
-
-    def _record_once(self, name: str, text: str) -> None:
-        if not (self.folder / name).exists():
-            self.folder.write_note(name, text)
-
-    def record_start(self, stamp: str, start: RunStart) -> None:
-        self._record_once(f"{stamp}.started", json.dumps(vars(start), default=date.isoformat))
-
-    def record_finish(self, stamp: str) -> None:
-        self._record_once(f"{stamp}.finished", "")
+    def _start_of(self, attempt: str) -> RunStart:
+        entry = json.loads(self.folder.read_note(f"{attempt}.started"))
+        mark = entry["mark"] and date.fromisoformat(entry["mark"])
+        return RunStart(datetime.fromisoformat(entry["run_ts"]), mark, entry["rows_before"])
+
+    def start_to_resume(self, run_ts: datetime) -> RunStart | None:
+        """The earliest start among the earlier attempts at this run time and a last attempt left unfinished."""
+        attempts = self._attempts(".started")
+        unfinished = [attempt for attempt in attempts[-1:] if not (self.folder / f"{attempt}.finished").exists()]
+        repeated = [attempt for attempt in attempts if attempt.endswith(run_stamp(run_ts))]
+        return min(map(self._start_of, unfinished + repeated), key=lambda start: start.mark or date.min, default=None)
+
+    def record_start(self, start: RunStart) -> str:
+        """Returns the name of the new attempt."""
+        attempt = f"{len(self._attempts('.started')):06d}-{run_stamp(start.run_ts)}"
+        self.folder.write_note(f"{attempt}.started", json.dumps(vars(start), default=str))
+        return attempt
+
+    def record_finish(self, attempt: str, last_day: date | None) -> None:
+        self.folder.write_note(f"{attempt}.finished", str(last_day or date.min))
+
+    def stamps_reaching_past(self, mark: date | None) -> set[str]:
+        """The runs whose reports may hold a day after ``mark``."""
+        last_days = {attempt: self.folder.read_note(f"{attempt}.finished") for attempt in self._attempts(".finished")}
+        attempts = self._attempts(".started")
+        return {name.partition("-")[2] for name in attempts if last_days.get(name, str(date.max)) > str(mark or date.min)}

@@ -2,33 +2,34 @@
 
 The sources are joined once, into the lake, and the other outputs are made from what it stores.
 
-Every write can be repeated. Lake days are replaced whole, the report and the rows set aside belong to
-their run, and the table only receives keys that it lacks. A run may therefore stop anywhere and be
-started again.
+A run owns every day after its mark. It replaces those days in the lake, the table and the rows set
+aside, and takes them out of earlier reports. A run may therefore stop anywhere and be started again,
+at any time, and a reload from an earlier mark is just another run.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, replace
-from datetime import date, datetime
-from typing import NamedTuple
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sillon.functions.times import as_utc
-from sillon.operators.keys import flag_repeated, lookup
-from sillon.plans.kpi.indicators import KPI_KEY, LAKE_SCHEMA, TABLE_SCHEMA, RiskModel, after_mark, kpi_rows
+from sillon.operators.keys import flag_repeated
+from sillon.operators.serial import with_serial_ids
+from sillon.plans.kpi.indicators import KPI_KEY, LAKE_SCHEMA, TABLE_SCHEMA, RiskModel, kpi_rows
 from sillon.plans.kpi.journal import Journal, RunStart
-from sillon.plans.kpi.summary import priority_summary, run_stamp, write_summary
+from sillon.plans.kpi.summary import priority_summary, run_stamp, withdraw_days, write_summary
 from sillon.schemas import FARM_TABLE, MARKET_TABLE
 from sillon.session import run_together
-from sillon.sources.folders import Location
-from sillon.sources.tables import ParquetTable, Source, Table, require_sources, store
+from sillon.sources.folders import Location, passing_work
+from sillon.sources.tables import DatedSource, ParquetTable, Table, require_sources
 
 log = logging.getLogger(__name__)
 
+_BY_DAY = ("date_obs",)
+
 
 class LoadValidationError(ValueError):
     """The KPI table holds fewer rows after a load than before it."""
@@ -40,35 +41,28 @@ class KpiTargets:
 
     lake: ParquetTable
     table: Table
-    set_aside: Location
+    set_aside: ParquetTable
     reports: Location
     journal: Journal
 
     @classmethod
     def under(cls, spark: SparkSession, root: str, table: Table | None = None) -> KpiTargets:
-        """The usual layout under one root. Pass ``table`` to keep the KPI table in a database."""
+        """The usual layout under one root. Pass ``table`` to keep the KPI table in a database or a catalog."""
         folder = Location(spark, root)
         return cls(
-            lake=ParquetTable(spark, (folder / "lake").path, LAKE_SCHEMA, ("date_obs",)),
-            table=table or ParquetTable(spark, (folder / "table").path, TABLE_SCHEMA),
-            set_aside=folder / "set_aside",
+            lake=ParquetTable(spark, (folder / "lake").path, LAKE_SCHEMA, _BY_DAY),
+            table=replace(
+                table or ParquetTable(spark, (folder / "table").path, TABLE_SCHEMA, gather=False), partition_by=_BY_DAY
+            ),
+            set_aside=ParquetTable(spark, (folder / "set_aside").path, LAKE_SCHEMA, _BY_DAY),
             reports=folder / "reports",
             journal=Journal(folder / "journal"),
         )
 
-
-class TableState(NamedTuple):
-    """The KPI table at one moment. Its newest day is the mark of the next load."""
-
-    newest_day: date | None
-    rows: int
-    loaded_today: int
-
-
-def table_state(table: Table, today: date) -> TableState:
-    """The mark and the row counts of the KPI table, in one scan of two columns."""
-    loaded_today = F.count_if(F.to_date("created_at") == today)
-    return TableState(*table.read().agg(F.max("date_obs"), F.count("*"), loaded_today).first())
+    def create_if_absent(self) -> None:
+        for table in (self.lake, self.table, self.set_aside):
+            table.create_if_absent()
+        self.reports.make_folder()
 
 
 @dataclass(frozen=True)
@@ -93,95 +87,130 @@ class LoadReport:
         return "warning" if growth == 0 and min(self.farm_candidates, self.market_candidates) > 0 else "ok"
 
 
-def _publish(rows: DataFrame, row_count: int, held: DataFrame | None, targets: KpiTargets, run_ts: datetime) -> None:
-    """Write a run's report, and its rows to the KPI table, less the keys ``held`` there already.
+def _publish(rows: DataFrame, old_days: list[date], targets: KpiTargets, start: RunStart) -> None:
+    """Write a run's report and its rows to the KPI table, in place of whatever ``old_days`` held.
 
     The table takes a key only once, so rows that share theirs are all set aside. Its decimal columns
     take the others to two places.
     """
-    spark = rows.sparkSession
+    spark, stamp = rows.sparkSession, run_stamp(start.run_ts)
+
+    def put(table: Table, new_rows: DataFrame) -> None:
+        if old_days:
+            table.replace_days(new_rows, also_replace=old_days)
+        else:
+            table.append(new_rows)
 
     def split_by_key() -> None:
         flagged = flag_repeated(rows, KPI_KEY, "shared")
-        shared, unique = flagged.where("shared").drop("shared"), flagged.where("NOT shared")
-        if held is not None:
-            unique = lookup(unique, held.select(*KPI_KEY), KPI_KEY, "left_anti")
         run_together(
             spark,
-            lambda: store(shared.hint("rebalance"), (targets.set_aside / f"run_stamp={run_stamp(run_ts)}").path),
-            lambda: targets.table.append(unique),
+            lambda: put(targets.set_aside, flagged.where("shared")),
+            lambda: put(targets.table, with_serial_ids(flagged.where("NOT shared"), targets.table, KPI_KEY)),
         )
 
-    run_together(
+    def report() -> None:
+        write_summary(priority_summary(rows), targets.reports, stamp)
+        for earlier in targets.journal.stamps_reaching_past(start.mark) - {stamp} if old_days else ():
+            withdraw_days(targets.reports, earlier, start.mark)
+
+    with passing_work(spark):
+        run_together(spark, split_by_key, report)
+
+
+def _run(farm: DatedSource, market: DatedSource, targets: KpiTargets, start: RunStart, model: RiskModel) -> LoadReport:
+    spark, lake, mark = targets.lake.spark, targets.lake, start.mark
+    # The lake is written first and keeps a folder even for an emptied day, so no output has a day that it lacks.
+    old_days = lake.days(after=mark)
+    attempt = targets.journal.record_start(start) if old_days else None
+    new_farm, new_market = farm.read_after("date_obs", mark), market.read_after("date_prix", mark)
+    _, *candidates = run_together(
         spark,
-        split_by_key,
-        lambda: write_summary(priority_summary(rows), targets.reports.path, run_ts, at_most_lines=row_count),
+        lambda: lake.replace_days(kpi_rows(new_farm, new_market, start.run_ts, model), also_replace=old_days),
+        new_farm.count,
+        new_market.count,
     )
+    rows = lake.read_after("date_obs", mark)
+    if days := lake.days(after=mark):
+        attempt = attempt or targets.journal.record_start(start)
+        _publish(rows, old_days, targets, start)
+        targets.journal.record_finish(attempt, days[-1])
+
+    midnight = datetime.combine(start.run_ts, time(), UTC)
+    row_count, *counts_after = run_together(
+        spark,
+        rows.count,
+        targets.table.count,
+        lambda: targets.table.count(("created_at", midnight, midnight + timedelta(days=1))),
+    )
+    report = LoadReport(start.run_ts, mark, *candidates, row_count, start.rows_before, *counts_after)
+    log.log(logging.INFO if report.status == "ok" else logging.WARNING, "%s: %s", report.status, report)
+    return report
 
 
-def _starting_point(state: TableState, resumed: RunStart | None, reload_after: date | None) -> RunStart:
-    start = resumed or RunStart(state.newest_day, state.rows)
-    return replace(start, mark=min(start.mark, reload_after)) if start.mark and reload_after else start
+def _prepare(farm: DatedSource, market: DatedSource, targets: KpiTargets, run_ts: datetime) -> RunStart | None:
+    require_sources({FARM_TABLE: farm, MARKET_TABLE: market})
+    targets.create_if_absent()
+    return targets.journal.start_to_resume(run_ts)
+
+
+def _no_later_than(start: RunStart, mark: date | None) -> RunStart:
+    return replace(start, mark=start.mark and mark and min(start.mark, mark))
 
 
 def run_daily_load(
-    farm: Source,
-    market: Source,
+    farm: DatedSource,
+    market: DatedSource,
     targets: KpiTargets,
     run_ts: datetime,
     *,
     reload_after: date | None = None,
     model: RiskModel = RiskModel(),
 ) -> LoadReport:
-    """Load the days after the KPI table's newest day, or finish a run that stopped.
+    """Load the days after the KPI table's newest day.
 
-    Rows that arrive for a day already passed are not loaded, unless ``reload_after`` sets the mark back.
-    The table then gains the late keys, but keeps its rows; for corrections there is ``merge_kpis``.
-    Nothing is written when no rows pair.
+    If the last run stopped, this one takes its place, with its mark and its run time. Rows that arrive
+    for a day already passed are not loaded, unless ``reload_after`` sets the mark back. Nothing is
+    written when no rows pair. Only a reload may shrink the table; otherwise that fails the run.
     """
-    require_sources({FARM_TABLE: farm, MARKET_TABLE: market})
-    run_ts, stamp = as_utc(run_ts), run_stamp(run_ts)
-    targets.lake.create_if_absent()
-    targets.table.create_if_absent()
-    state = table_state(targets.table, run_ts.date())
-    resumed = targets.journal.start_to_resume(stamp)
-    start = _starting_point(state, resumed, reload_after)
-
-    new_farm, new_market = after_mark(farm.read(), start.mark), after_mark(market.read(), start.mark, "date_prix")
-    _, *candidates = run_together(
-        new_farm.sparkSession,
-        lambda: targets.lake.replace_days(kpi_rows(new_farm, new_market, run_ts, model)),
-        new_farm.count,
-        new_market.count,
-    )
-    rows = after_mark(targets.lake.read(), start.mark).where(F.col("created_at") == run_ts)
-    if row_count := rows.count():
-        targets.journal.record_start(stamp, start)
-        held = after_mark(targets.table.read(), start.mark) if start.mark != state.newest_day else None
-        _publish(rows, row_count, held, targets, run_ts)
-        targets.journal.record_finish(stamp)
-        state = table_state(targets.table, run_ts.date())
-
-    report = LoadReport(run_ts, start.mark, *candidates, row_count, start.rows_before, state.rows, state.loaded_today)
-    log.log(logging.INFO if report.status == "ok" else logging.WARNING, "%s: %s", report.status, report)
-    if report.status == "error":
+    start = _prepare(farm, market, targets, run_ts)
+    start = start or RunStart(as_utc(run_ts), targets.table.highest("date_obs"), targets.table.count())
+    report = _run(farm, market, targets, _no_later_than(start, reload_after or start.mark), model)
+    if report.status == "error" and not reload_after:
         raise LoadValidationError(f"the KPI table shrank from {report.rows_before} to {report.rows_after} rows")
     return report
 
 
+def reload_outputs(
+    farm: DatedSource,
+    market: DatedSource,
+    targets: KpiTargets,
+    run_ts: datetime,
+    mark: date | None,
+    model: RiskModel = RiskModel(),
+) -> LoadReport:
+    """Rebuild the days after ``mark`` in every output, from the sources as they are now.
+
+    A key that has since been repeated moves from the table to the rows set aside. Days up to the mark
+    keep their rows and ids, unless a stopped run had begun on them.
+    """
+    start = _prepare(farm, market, targets, run_ts) or RunStart(as_utc(run_ts), mark, targets.table.count())
+    return _run(farm, market, targets, _no_later_than(start, mark), model)
+
+
 def backfill_lake(
-    farm: Source,
-    market: Source,
+    farm: DatedSource,
+    market: DatedSource,
     lake: ParquetTable,
     run_ts: datetime,
     mark: date | None,
     model: RiskModel = RiskModel(),
 ) -> None:
-    """Rebuild the lake's days after ``mark`` from the sources as they are now.
+    """Rebuild the days after ``mark`` in a lake that stands alone, from the sources as they are now.
 
     Late farm rows and prices thus reach the lake, and a day that no longer has any pair is emptied. Days
     up to the mark are not touched.
     """
     require_sources({FARM_TABLE: farm, MARKET_TABLE: market})
-    rows = kpi_rows(after_mark(farm.read(), mark), after_mark(market.read(), mark, "date_prix"), run_ts, model)
-    lake.replace_days(rows, also_replace=[day for day in lake.days() if mark is None or day > mark])
+    rows = kpi_rows(farm.read_after("date_obs", mark), market.read_after("date_prix", mark), run_ts, model)
+    lake.replace_days(rows, also_replace=lake.days(after=mark))

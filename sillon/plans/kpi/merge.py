@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sillon.functions.times import as_utc
 from sillon.operators.keys import latest_per_key, lookup
+from sillon.operators.serial import with_serial_ids
 from sillon.plans.kpi.indicators import (
     INDICATORS,
     KEY_FIELDS,
@@ -52,7 +53,7 @@ def append_unless_conflicting(batch: DataFrame, target: Table) -> DataFrame:
     """Append all of ``batch`` or none of it. Returns the conflicts; no rows means that it was loaded."""
     conflicts = materialize(key_conflicts(batch, target.read()))
     if conflicts.isEmpty():
-        target.append(batch)
+        target.append(with_serial_ids(batch, target, KPI_KEY))
     return conflicts
 
 

@@ -9,16 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sillon import season
-from sillon.operators.ordering import top_k, with_row_number
+from sillon.operators.ordering import top_k
+from sillon.operators.serial import with_serial_ids
 from sillon.plans.kpi import coverage, merge, recovery, reports
-from sillon.plans.kpi.indicators import INDICATORS, KPI_KEY, after_mark, kpi_rows, scored_pairs
-from sillon.plans.kpi.load import KpiTargets, LoadReport, backfill_lake, run_daily_load
-from sillon.plans.kpi.summary import priority_summary, report_order, write_summary
+from sillon.plans.kpi.indicators import INDICATORS, KPI_KEY, kpi_rows, scored_pairs
+from sillon.plans.kpi.load import KpiTargets, LoadReport, backfill_lake, reload_outputs, run_daily_load
+from sillon.plans.kpi.summary import priority_summary, run_stamp, write_summary
 from sillon.schemas import LONG, TEXT, TIMESTAMP, schema_of
-from sillon.session import cached, run_together
-from sillon.sources.folders import work_folder
+from sillon.sources.folders import Location, work_folder
 from sillon.sources.snapshot import daily_tables, read_daily
-from sillon.sources.tables import KnownAt, report_rows
+from sillon.sources.tables import KnownAt, after_mark, report_rows
 
 
 def _new_targets(spark: SparkSession) -> KpiTargets:
@@ -45,7 +45,7 @@ def daily_kpi_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = _new_targets(spark)
     _load_mid_season(spark, data_dir, targets)
     run_daily_load(*daily_tables(spark, data_dir), targets, season.LATEST_LOAD)
-    return targets.table.read()
+    return targets.table.read().drop("id")
 
 
 def daily_kpi_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +78,14 @@ def daily_kpi_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read().select(*KPI_KEY, *INDICATORS, "created_at")
 
 
+def daily_kpi_table_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load in mid-season, later reload every output from an earlier mark, and show that they agree line by line."""
+    targets = _new_targets(spark)
+    _load_mid_season(spark, data_dir, targets)
+    reload_outputs(*daily_tables(spark, data_dir), targets, season.LATEST_LOAD, season.BACKFILL_MARK)
+    return recovery.reconcile_lines(targets)
+
+
 def daily_kpi_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge late and corrected rows into a mid-season KPI table, and show what became of each key."""
     table = merge.current_kpi_table(spark, work_folder(spark, "kpi"))
@@ -92,20 +100,15 @@ def kpi_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer a mid-season KPI table a batch that overlaps it, and list the keys for which it is refused."""
     table = _new_targets(spark).table
     early = kpi_rows(*(source.read() for source in _mid_season_tables(spark, data_dir)), season.MID_SEASON_LOAD)
-    table.append(top_k(early, 1, order=early.columns, by=KPI_KEY))
+    table.append(with_serial_ids(top_k(early, 1, order=early.columns, by=KPI_KEY), table, KPI_KEY))
     batch = after_mark(kpi_rows(*read_daily(spark, data_dir), season.LATEST_LOAD), season.OVERLAPPING_MARK)
     return merge.append_unless_conflicting(batch, table)
 
 
 def daily_priority_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the ordered CSV report of plots, margin and risk by day, region, crop and priority."""
-    with cached(priority_summary(scored_pairs(*read_daily(spark, data_dir)))) as summary:
-        lines, _ = run_together(
-            spark,
-            lambda: with_row_number(summary, report_order(), "line_no"),
-            lambda: write_summary(summary, work_folder(spark, "reports"), season.LATEST_LOAD),
-        )
-    return lines
+    summary = priority_summary(scored_pairs(*read_daily(spark, data_dir)))
+    return write_summary(summary, Location(spark, work_folder(spark, "reports")), run_stamp(season.LATEST_LOAD))
 
 
 def late_rows_missed_by_mark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,36 +5,52 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sillon.operators.layout import union_all
 from sillon.plans.kpi.load import KpiTargets, LoadReport, run_daily_load
 from sillon.plans.kpi.summary import read_summaries
-from sillon.schemas import DATE, TEXT, schema_of
-from sillon.sources.tables import Source, Table
+from sillon.sources.tables import DatedSource, Table
+
+_LINE_KEY = ("date_obs", "region", "culture", "priorite_intervention")
+
+
+def _stored_rows(targets: KpiTargets) -> DataFrame:
+    """The rows of every output, whichever run wrote them, each with the name of its ``output``."""
+    outputs = {
+        "lake": targets.lake.read().select(*_LINE_KEY),
+        "table": targets.table.read().select(*_LINE_KEY, "marge_estimee_fcfa", "created_at"),
+        "set_aside": targets.set_aside.read().select(*_LINE_KEY),
+        "report": read_summaries(targets.lake.spark, targets.reports.path),
+    }
+    return union_all((rows.withColumn("output", F.lit(name)) for name, rows in outputs.items()), pad=True)
+
+
+def _row_counts() -> list[Column]:
+    return [F.count_if(F.col("output") == name).alias(f"{name}_rows") for name in ("lake", "table", "set_aside")]
 
 
 def reconcile(targets: KpiTargets) -> DataFrame:
-    """Per lake day, the rows found in each stored output.
+    """Per day, all the rows found in each stored output.
 
-    After any sequence of loads and retries, ``lake_rows = table_rows + set_aside_rows = summarized_rows``.
-    Reports and rows set aside count for the run that last wrote the day, which supersedes earlier ones.
+    After any sequence of loads, reloads and retries, ``lake_rows = table_rows + set_aside_rows = summarized_rows``.
     """
-    spark = targets.lake.spark
-    for folder in (targets.lake.location, targets.set_aside, targets.reports):
-        folder.make_folder()
-    per_run = ["date_obs", "run_stamp"]
-    lake = targets.lake.read().withColumn("run_stamp", F.date_format("created_at", "yyyyMMdd_HHmmss"))
-    set_aside = spark.read.schema(schema_of(date_obs=DATE, run_stamp=TEXT)).parquet(targets.set_aside.path)
-    reports = read_summaries(spark, targets.reports.path)
-    return (
-        lake.groupBy(per_run)
-        .agg(F.count("*").alias("lake_rows"))
-        .join(targets.table.read().groupBy("date_obs").agg(F.count("*").alias("table_rows")), "date_obs", "left")
-        .join(set_aside.groupBy(per_run).agg(F.count("*").alias("set_aside_rows")), per_run, "left")
-        .join(reports.groupBy(per_run).agg(F.sum("nb_parcelles").alias("summarized_rows")), per_run, "left")
-        .drop("run_stamp")
-        .fillna(0)
+    summarized = F.zeroifnull(F.sum("nb_parcelles")).alias("summarized_rows")
+    return _stored_rows(targets).groupBy("date_obs").agg(*_row_counts(), summarized)
+
+
+def reconcile_lines(targets: KpiTargets) -> DataFrame:
+    """As ``reconcile``, but per line of the reports, with its figures and the runs that wrote it and its rows."""
+    per_line = _stored_rows(targets).groupBy(*_LINE_KEY)
+    return per_line.agg(
+        *_row_counts(),
+        F.sum("marge_estimee_fcfa").alias("table_margin_fcfa"),
+        F.max("created_at").alias("table_created_at"),
+        F.zeroifnull(F.sum("nb_parcelles")).alias("nb_parcelles"),
+        F.max("marge_moyenne_fcfa").alias("marge_moyenne_fcfa"),
+        F.max("risque_moyen").alias("risque_moyen"),
+        F.max(F.to_timestamp("run_stamp", "yyyyMMdd_HHmmss")).alias("summary_run_ts"),
     )
 
 
@@ -57,7 +73,7 @@ class _StopsPartWay:
         raise RehearsedStop
 
 
-def rehearse_restart(farm: Source, market: Source, targets: KpiTargets, run_ts: datetime) -> LoadReport:
+def rehearse_restart(farm: DatedSource, market: DatedSource, targets: KpiTargets, run_ts: datetime) -> LoadReport:
     """Run a load that stops with the lake written and the KPI table incomplete, then start it again."""
     try:
         return run_daily_load(farm, market, replace(targets, table=_StopsPartWay(targets.table)), run_ts)

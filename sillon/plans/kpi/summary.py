@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-import math
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sillon.functions.numbers import exact_mean
 from sillon.functions.times import as_utc
+from sillon.operators.ordering import SortedRows
 from sillon.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
+from sillon.sources.folders import Location
+from sillon.sources.text_files import join_texts
 
 SUMMARY_SCHEMA = schema_of(
     date_obs=DATE,
@@ -23,7 +25,7 @@ SUMMARY_SCHEMA = schema_of(
 )
 
 # Standard CSV quoting, and padded names stay padded: they are different keys.
-_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def run_stamp(run_ts: datetime) -> str:
@@ -45,29 +47,33 @@ def priority_summary(kpi: DataFrame) -> DataFrame:
     )
 
 
-def write_summary(
-    summary: DataFrame,
-    folder: str,
-    run_ts: datetime,
-    *,
-    at_most_lines: float = math.inf,
-    lines_per_file: int = 20_000_000,
-) -> str:
-    """Write the ordered report to ``<folder>/daily_summary_<stamp>`` and return that path.
+def _report_folder(reports: Location, stamp: str) -> Location:
+    return reports / f"daily_summary_{stamp}"
 
-    The report is one CSV file with a header. Only beyond ``lines_per_file`` lines, more than a
-    gigabyte, is it shared among several tasks, whose files follow each other in name order. Its lines
-    are counted first, unless ``at_most_lines`` already settles the matter.
+
+def write_summary(summary: DataFrame, reports: Location, stamp: str) -> DataFrame:
+    """Write ``daily_summary_<stamp>/summary.csv``, one ordered file at any size; return its lines with ``line_no``.
+
+    Lines are formatted and sorted once, by all tasks. Only their finished bytes are then joined end to end.
     """
-    path = f"{folder}/daily_summary_{run_stamp(run_ts)}"
-    files = 1 if at_most_lines <= lines_per_file else max(1, math.ceil(summary.count() / lines_per_file))
-    ordered = summary.repartitionByRange(files, *report_order()).sortWithinPartitions(*report_order())
-    ordered.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
-    return path
+    line = F.concat(F.to_csv(F.struct(*SUMMARY_SCHEMA.names), _CSV_OPTIONS), F.lit("\n"))
+    lines = SortedRows.of(summary.select(*SUMMARY_SCHEMA.names, line.alias("line")), report_order())
+    header = ",".join(SUMMARY_SCHEMA.names) + "\n"
+    join_texts(lines.files(), "line", _report_folder(reports, stamp), "summary.csv", header)
+    return lines.numbered("line_no").drop("line")
 
 
 def read_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every report in or under ``folder``, each with the ``run_stamp`` of its report."""
     reader = spark.read.schema(SUMMARY_SCHEMA).options(**_CSV_OPTIONS, multiLine=True, recursiveFileLookup=True)
     stamp = F.regexp_extract("_metadata.file_path", r"daily_summary_(\d+_\d+)/[^/]+$", 1)
-    return reader.csv(folder).withColumn("run_stamp", stamp)
+    # Only a number is ever missing, so an empty name must not be read as null.
+    return reader.csv(folder, header=True).withColumn("run_stamp", stamp).fillna("")
+
+
+def withdraw_days(reports: Location, stamp: str, mark: date | None) -> None:
+    """Take the days after ``mark`` out of one report, if it was written, because a later run reports them."""
+    folder = _report_folder(reports, stamp)
+    if folder.names():
+        lines = read_summaries(reports.spark, folder.path)
+        write_summary(lines.where(F.col("date_obs") <= F.lit(mark).cast("date")), reports, stamp)

@@ -9,7 +9,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
-from sillon.operators.layout import spread
 from sillon.plans.lakehouse import climate, crop_sheets, layers
 from sillon.plans.lakehouse.crop_sheets import SheetFormat
 from sillon.plans.lakehouse.dimensions import REGIONAL_TABLES, audit_constraints
@@ -53,18 +52,19 @@ def _report_rejected(rejected: DataFrame, path: str) -> None:
 
 
 def load_crop_facts(files: DataFrame, lake_root: str, form: SheetFormat = SheetFormat()) -> DataFrame:
-    """Replace the Bronze crop facts, and the list of sheets that lack a required column."""
-    facts, _ = run_together(
-        files.sparkSession,
-        lambda: store(crop_sheets.crop_facts(files, form), f"{lake_root}/{CROP_FACTS}"),
-        lambda: _report_rejected(crop_sheets.incomplete_sheets(files, form), f"{lake_root}/{REJECTED_SHEETS}"),
-    )
+    """Replace the Bronze crop facts, and the list of sheets that lack a required column, from one scan."""
+    with cached(files):
+        facts, _ = run_together(
+            files.sparkSession,
+            lambda: store(crop_sheets.crop_facts(files, form), f"{lake_root}/{CROP_FACTS}"),
+            lambda: _report_rejected(crop_sheets.incomplete_sheets(files, form), f"{lake_root}/{REJECTED_SHEETS}"),
+        )
     return facts
 
 
 def load_climate(responses: DataFrame, lake_root: str) -> DataFrame:
     """Replace the Bronze climate rows, and the list of unusable responses."""
-    with cached(climate.parse_responses(spread(responses))) as parsed:
+    with cached(climate.parse_responses(responses)) as parsed:
         history, _ = run_together(
             responses.sparkSession,
             lambda: store(climate.climate_history(parsed), f"{lake_root}/{CLIMATE}"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sillon.functions.evaluation import computed_once
 from sillon.functions.regions import repair_encoding
 from sillon.operators.keys import lookup
-from sillon.operators.layout import for_each_period, spread
+from sillon.operators.layout import for_each_period
 from sillon.operators.ordering import top_k
 from sillon.schemas import HISTORY_YEARS
 
@@ -86,8 +86,7 @@ def _written_facts(files: DataFrame, form: SheetFormat) -> DataFrame:
 
     first_of_year = f"1 + (annee - {form.years[0]}) * {len(MEASURE_PREFIXES)}"
     return (
-        spread(lines)
-        .transform(computed_once, "cells", form.cells("line"))
+        computed_once(lines, "cells", form.cells("line"))
         .withColumns({"region": repair_encoding(cell("0")), "culture": F.substring_index("file_name", "-", 1)})
         .transform(for_each_period, "annee", form.years[0], form.years[-1])
         .withColumns({name: cell(f"{first_of_year} + {number}") for number, name in enumerate(MEASURE_PREFIXES)})

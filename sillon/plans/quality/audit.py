@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sillon.functions.times import as_utc
+from sillon.operators.serial import last_id
 from sillon.plans.quality.checks import ERROR, WARNING, Check, Tables, count_failures
 from sillon.plans.quality.rules import nightly_checks
 from sillon.schemas import FARM_TABLE, LONG, MARKET_TABLE, TEXT, TIMESTAMP, schema_of
@@ -20,7 +21,14 @@ from sillon.sources.tables import Source, Table, require_sources
 log = logging.getLogger(__name__)
 
 AUDIT_SCHEMA = schema_of(
-    run_id=TEXT, check_name=TEXT, severity=TEXT, status=TEXT, failed_rows=LONG, details=TEXT, created_at=TIMESTAMP
+    id=LONG,
+    run_id=TEXT,
+    check_name=TEXT,
+    severity=TEXT,
+    status=TEXT,
+    failed_rows=LONG,
+    details=TEXT,
+    created_at=TIMESTAMP,
 )
 RUN_ID_FORMAT = "%Y%m%dT%H%M%SZ"
 
@@ -50,28 +58,29 @@ class Verdict:
             raise QualityGateError(f"blocking quality checks failed: {self.error_summary}")
 
 
-def quality_report(tables: Tables, checks: Sequence[Check], run_ts: datetime) -> DataFrame:
-    """The audit rows of one run, with ``check_no`` giving their order."""
+def quality_report(tables: Tables, checks: Sequence[Check], run_ts: datetime, after_id: int = 0) -> DataFrame:
+    """The audit rows of one run. Their ``id`` counts on from ``after_id`` in the order of the checks."""
     run_ts = as_utc(run_ts)
     stamps = {
+        "id": F.col("check_no").cast("long") + after_id + 1,
         "run_id": F.lit(run_ts.strftime(RUN_ID_FORMAT)),
         "status": F.when(F.col("failed_rows") == 0, "PASS").otherwise("FAIL"),
         "created_at": F.lit(run_ts),
     }
-    return count_failures(tables, checks).withColumns(stamps).select("check_no", *AUDIT_SCHEMA.names)
+    return count_failures(tables, checks).withColumns(stamps).select(AUDIT_SCHEMA.names)
 
 
 def audit(tables: Tables, checks: Sequence[Check], audit_table: Table, run_ts: datetime) -> Verdict:
     """Run any list of checks and append one row for each to the audit table, creating it if need be."""
-    report = materialize(quality_report(tables, checks, run_ts).hint("rebalance"))
     audit_table.create_if_absent()
+    report = materialize(quality_report(tables, checks, run_ts, last_id(audit_table)).hint("rebalance"))
     audit_table.append(report)
     failed = sorted(report.where(F.col("status") == "FAIL").take(len(checks)))
     errors, warnings = (
         {row.check_name: row.failed_rows for row in failed if row.severity == level} for level in (ERROR, WARNING)
     )
     log.info("%d checks run; failed errors: %s; failed warnings: %s", len(checks), errors, warnings)
-    return Verdict(report.drop("check_no"), errors, warnings)
+    return Verdict(report, errors, warnings)
 
 
 def run_nightly_audit(
@@ -85,3 +94,18 @@ def run_nightly_audit(
     if fail_on_error:
         verdict.enforce()
     return verdict
+
+
+def audit_history(audit_rows: DataFrame) -> DataFrame:
+    """Add to stored audit rows each check's count in its run before, and the ``alert`` that the change calls for.
+
+    That is ``new_failure``, ``worse``, ``recovered`` or null.
+    """
+    now, before = F.col("failed_rows"), F.zeroifnull("previous_failed_rows")
+    alert = (
+        F.when((before == 0) & (now > 0), "new_failure")
+        .when(now > before, "worse")
+        .when((before > 0) & (now == 0), "recovered")
+    )
+    previous = F.lag("failed_rows").over(Window.partitionBy("check_name").orderBy("run_id", "id"))
+    return audit_rows.withColumn("previous_failed_rows", previous).withColumn("alert", alert)

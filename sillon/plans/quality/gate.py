@@ -6,11 +6,11 @@ from datetime import datetime
 
 from sillon.plans.kpi.load import KpiTargets, LoadReport, run_daily_load
 from sillon.plans.quality.audit import Verdict, run_nightly_audit
-from sillon.sources.tables import Source, Table
+from sillon.sources.tables import DatedSource, Table
 
 
 def run_gated_load(
-    farm: Source, market: Source, audit_table: Table, targets: KpiTargets, run_ts: datetime, **load_options
+    farm: DatedSource, market: DatedSource, audit_table: Table, targets: KpiTargets, run_ts: datetime, **load_options
 ) -> tuple[Verdict, LoadReport | None]:
     """Audit the sources and load them only if no error check fails. A blocked load writes nothing."""
     verdict = run_nightly_audit(farm, market, audit_table, run_ts, fail_on_error=False)

@@ -9,14 +9,14 @@ from sillon import season
 from sillon.operators.layout import union_all
 from sillon.plans.kpi.load import KpiTargets
 from sillon.plans.quality import triage
-from sillon.plans.quality.audit import AUDIT_SCHEMA, audit, run_nightly_audit
+from sillon.plans.quality.audit import AUDIT_SCHEMA, audit, audit_history, run_nightly_audit
 from sillon.plans.quality.gate import run_gated_load
 from sillon.plans.quality.rules import STREAM_CHECKS
 from sillon.schemas import BOOLEAN, FARM_TABLE, INT, LONG, MARKET_TABLE, TEXT, schema_of
 from sillon.session import run_together
 from sillon.sources.folders import work_folder
 from sillon.sources.snapshot import daily_tables, read_daily, read_table
-from sillon.sources.tables import ParquetTable, Source, report_rows
+from sillon.sources.tables import KnownAt, ParquetTable, Source, report_rows
 
 
 def _new_audit_table(spark: SparkSession) -> ParquetTable:
@@ -27,7 +27,16 @@ def quality_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ten nightly checks, without failing on errors, and return the saved audit rows."""
     audit_table = _new_audit_table(spark)
     run_nightly_audit(*daily_tables(spark, data_dir), audit_table, season.QUALITY_RUN, fail_on_error=False)
-    return audit_table.read().drop("created_at")
+    return audit_table.read().drop("id", "created_at")
+
+
+def quality_audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the last three nights into one table, and flag each check that starts failing, worsens or recovers."""
+    sources, audit_table = daily_tables(spark, data_dir), _new_audit_table(spark)
+    for run_ts in season.EARLIER_QUALITY_RUNS:
+        run_nightly_audit(*(KnownAt(source, run_ts) for source in sources), audit_table, run_ts, fail_on_error=False)
+    run_nightly_audit(*sources, audit_table, season.QUALITY_RUN, fail_on_error=False)
+    return audit_history(audit_table.read()).drop("details", "created_at")
 
 
 def custom_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,23 +37,28 @@ def yearly_coverage(
     )
 
 
-def reconcile_names(tables: Mapping[str, DataFrame], regions: DataFrame) -> DataFrame:
-    """Each spelling of ``region`` in each table, and the region that it matches exactly or once folded."""
-    spellings = union_all(
-        rows.groupBy(F.lit(name).alias("source_table"), "region").agg(F.count("*").alias("row_count"))
-        for name, rows in tables.items()
-    )
+def with_region_match(rows: DataFrame, regions: DataFrame) -> DataFrame:
+    """Add ``match_kind, region_id, nom_region``: the region that ``region`` names exactly, or else once folded."""
     first_region = F.min(F.struct(F.col("id").alias("region_id"), "nom_region"))
     by_name = regions.groupBy(F.col("nom_region").alias("region")).agg(first_region.alias("exact"))
     by_folded_name = regions.groupBy(folded_name("nom_region").alias("folded")).agg(first_region.alias("normalized"))
     kind = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in ("exact", "normalized")), F.lit("none"))
     return (
-        spellings.join(by_name, "region", "left")
+        rows.join(by_name, "region", "left")
         .withColumn("folded", folded_name("region"))
         .join(by_folded_name, "folded", "left")
         .withColumn("matched", F.coalesce("exact", "normalized"))
-        .select(*spellings.columns, kind.alias("match_kind"), "matched.*")
+        .select(*rows.columns, kind.alias("match_kind"), "matched.*")
+    )
+
+
+def reconcile_names(tables: Mapping[str, DataFrame], regions: DataFrame) -> DataFrame:
+    """Each spelling of ``region`` in each table, with its number of rows and the region that it matches."""
+    spellings = union_all(
+        rows.groupBy(F.lit(name).alias("source_table"), "region").agg(F.count("*").alias("row_count"))
+        for name, rows in tables.items()
     )
+    return with_region_match(spellings, regions)
 
 
 def risk_scorecard(

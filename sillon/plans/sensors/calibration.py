@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from sillon.functions.json_values import with_message
 from sillon.functions.numbers import finite
 from sillon.functions.regions import region_key
-from sillon.operators.layout import spread
 from sillon.plans.sensors.readings import distinct_readings, with_water_stress
 from sillon.schemas import BOOLEAN, SENSOR_MESSAGE, schema_of
 from sillon.streaming.rules import SENSOR_DETECTOR, STRESSED_ABOVE, Detector, judge
@@ -38,7 +37,7 @@ USUAL_RANGE = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 def score_rules(records: DataFrame, detector: Detector = SENSOR_DETECTOR) -> DataFrame:
     """How each rule, and ``any`` of them, agrees with the fault flag that stations put on their messages."""
-    judged = judge(spread(records.where(F.col("topic") == detector.source_topic)), detector)
+    judged = judge(records.where(F.col("topic") == detector.source_topic), detector)
     flagged = with_message(judged.where(F.col("problem").isNull()), "payload", schema_of(is_anomaly=BOOLEAN))
     outcomes = flagged.groupBy("reasons", F.col("message.is_anomaly").alias("faulty")).count()
     faulty = F.col("faulty")
@@ -66,10 +65,10 @@ def check_station_estimates(records: DataFrame) -> DataFrame:
     """Per region, how far the stations' own water figures lie from those that their measures imply.
 
     An alert rule trusts the stations' stress index. Its alert is unsupported if the implied index stays
-    below the threshold, and missed if only the implied one exceeds it.
+    below the threshold, and missed if the implied one exceeds it while the station sends a lower index or none.
     """
     sent = {"evapotranspiration": "sent_loss", "indice_stress_hydrique": "sent_stress"}
-    messages = with_message(spread(records), "payload", SENSOR_MESSAGE).dropna(subset="message").select("message.*")
+    messages = with_message(records, "payload", SENSOR_MESSAGE).dropna(subset="message").select("message.*")
     loss_gap = F.col("sent_loss") - F.col("evapotranspiration")
     alerts, should_alert = (F.col(name) > STRESSED_ABOVE for name in ("sent_stress", "indice_stress_hydrique"))
     return (
@@ -80,7 +79,7 @@ def check_station_estimates(records: DataFrame) -> DataFrame:
             F.avg(loss_gap).alias("evapotranspiration_bias"),
             F.avg(F.abs(loss_gap)).alias("evapotranspiration_error"),
             F.count_if(alerts & ~should_alert).alias("unsupported_alerts"),
-            F.count_if(should_alert & ~alerts).alias("missed_alerts"),
+            F.count_if(should_alert & ~alerts.eqNullSafe(True)).alias("missed_alerts"),
         )
     )
 

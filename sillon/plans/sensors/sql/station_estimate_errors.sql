@@ -10,5 +10,5 @@ SELECT lower(region) AS region_key, count(*) AS messages,
        avg(evapotranspiration - loss) AS evapotranspiration_bias,
        avg(abs(evapotranspiration - loss)) AS evapotranspiration_error,
        count(*) FILTER (indice_stress_hydrique > 1.8 AND stress <= 1.8) AS unsupported_alerts,
-       count(*) FILTER (indice_stress_hydrique <= 1.8 AND stress > 1.8) AS missed_alerts
+       count(*) FILTER (coalesce(indice_stress_hydrique, 0) <= 1.8 AND stress > 1.8) AS missed_alerts
 FROM implied GROUP BY ALL

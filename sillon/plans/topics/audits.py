@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from sillon.functions.json_values import json_type, with_members, with_message
 from sillon.functions.times import micros, parse_iso
 from sillon.operators.keys import lookup
-from sillon.operators.layout import spread
 from sillon.operators.quantiles import exact_percentiles
 from sillon.operators.running import block_of, running
 from sillon.schemas import LONG, TEXT, schema_of
@@ -27,7 +26,7 @@ _DELAY_BIN = timedelta(milliseconds=20)
 
 def sequence_breaks(records: DataFrame, block_size: int = OFFSETS_PER_BLOCK) -> DataFrame:
     """The records whose ``sequence`` member does not follow that of the record before in their partition."""
-    parsed = with_message(spread(records), "payload", schema_of(sequence=LONG))
+    parsed = with_message(records, "payload", schema_of(sequence=LONG))
     numbers = materialize(parsed.selectExpr(*_PARTITION, "record_offset", "message.sequence AS sequence_no"))
     scanned = running(
         numbers.dropna(subset="sequence_no"),
@@ -57,7 +56,7 @@ def lateness(
     A record is late if its event time is more than ``tolerance`` behind that of an earlier record.
     """
     timed = materialize(
-        with_message(spread(records), "payload", schema_of(timestamp=TEXT))
+        with_message(records, "payload", schema_of(timestamp=TEXT))
         .withColumn("event_us", F.unix_micros(parse_iso(F.col("message.timestamp"))))
         .withColumn("delay_us", F.unix_micros("record_ts") - F.col("event_us"))
         .select(*_PARTITION, "record_offset", "event_us", "delay_us")
@@ -87,7 +86,7 @@ def member_profile(records: DataFrame) -> DataFrame:
     # The null entry, one per object, makes the same aggregate count the records of the topic.
     entries = F.array_append(F.map_entries("members"), F.lit(None))
     counts = materialize(
-        with_members(spread(records), "payload")
+        with_members(records, "payload")
         .select("topic", "record_ts", F.inline(entries))
         .groupBy("topic", F.col("key").alias("member_name"), json_type("value").alias("json_type"))
         .agg(

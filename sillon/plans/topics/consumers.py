@@ -1,14 +1,21 @@
-"""Reading messages for inspection."""
+"""Reading messages in batches: for inspection, or as a consumer group that remembers where it is."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sillon.functions.json_values import is_json_object, with_message
-from sillon.operators.layout import spread
+from sillon.operators.layout import union_all
 from sillon.operators.ordering import top_k
+from sillon.schemas import TOPIC_RECORDS
+from sillon.sources.folders import Location, NumberedNotes, materialize
+from sillon.sources.tables import no_rows
 from sillon.sources.topics import Position, TopicSource
 
 _POSITION = ("partition_id", "record_offset")
@@ -22,7 +29,7 @@ def consume(
     ``decoded`` is false, and all members are null, when the payload is not one JSON object.
     """
     records = source.read(topic, start)
-    wanted = spread(records) if limit is None else top_k(records, limit, order=_POSITION)
+    wanted = records if limit is None else top_k(records, limit, order=_POSITION)
     decoded = with_message(wanted, "payload", schema)
     return decoded.selectExpr("topic", *_POSITION, "record_ts", "message IS NOT NULL AS decoded", "message.*")
 
@@ -38,3 +45,31 @@ def first_records(records: DataFrame, limit: int) -> DataFrame:
     taken = top_k(records, limit, order=_POSITION, by=["topic"], rank="replay_no")
     decoded = is_json_object("payload").alias("decoded")
     return taken.select("topic", "replay_no", *_POSITION, "record_ts", "payload", decoded)
+
+
+@dataclass(frozen=True)
+class ConsumerGroup:
+    """A named reader whose position in each topic and partition is saved under ``folder``."""
+
+    folder: Location
+    name: str
+
+    def positions(self) -> dict[str, dict[int, int]]:
+        saved = json.loads(NumberedNotes(self.folder / self.name).last() or "{}")
+        return {topic: {int(partition): saved[topic][partition] for partition in saved[topic]} for topic in saved}
+
+    def read(
+        self, source: TopicSource, topics: Sequence[str], deliver: Callable[[DataFrame], None], *, rewind: bool = False
+    ) -> None:
+        """Hand ``deliver`` the records after the group's position, or all with ``rewind``, flagged as ``decoded``.
+
+        Broken records are delivered like any other. The position moves only after ``deliver`` has returned,
+        so a failed delivery is offered again.
+        """
+        positions = self.positions()
+        parts = (source.read(topic, None if rewind else positions.get(topic)).drop("headers") for topic in set(topics))
+        records = materialize(union_all([no_rows(self.folder.spark, TOPIC_RECORDS), *parts]))
+        deliver(records.withColumn("decoded", is_json_object("payload")))
+        for topic, partition, last in records.groupBy("topic", "partition_id").max("record_offset").collect():
+            positions.setdefault(topic, {})[partition] = last + 1
+        NumberedNotes(self.folder / self.name).append(json.dumps(positions))

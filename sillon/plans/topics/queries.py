@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillon.operators.layout import spread, union_all
+from sillon import season
+from sillon.operators.layout import union_all
 from sillon.plans.topics import audits, consumers
 from sillon.schemas import SENSOR_MESSAGE
+from sillon.sources.folders import Location, work_folder
+from sillon.sources.log_files import packed_lines
 from sillon.sources.snapshot import read_table, snapshot_table
-from sillon.sources.text_files import packed_lines
 from sillon.sources.topics import SENSOR_RAW, RecordLog
 from sillon.streaming.field_logs import read_end_of_logs
 
@@ -20,6 +22,17 @@ def sensor_topic_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.flatten_sensor_messages(consumers.consume(log, SENSOR_RAW, SENSOR_MESSAGE)).drop("topic")
 
 
+def topic_consume_from_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a consumer group read all topics on two dates, and return each record with the read that delivered it."""
+    table, reads = snapshot_table(spark, data_dir, "topic_records"), []
+    group = consumers.ConsumerGroup(Location(spark, work_folder(spark, "groups")), "audit")
+    topics = RecordLog(table).topics()
+    for moment in (season.FIRST_TOPIC_READ, None):
+        group.read(RecordLog(table, as_of=moment), topics, reads.append)
+    numbered = union_all(records.withColumn("read_no", F.lit(number)) for number, records in enumerate(reads, start=1))
+    return numbered.select("topic", "partition_id", "record_offset", "read_no", "record_ts", "payload", "decoded")
+
+
 def topic_bounded_replay(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """Replay the first messages of each topic for inspection."""
     return consumers.first_records(read_table(spark, data_dir, "topic_records"), limit)
@@ -27,7 +40,7 @@ def topic_bounded_replay(spark: SparkSession, data_dir: str, limit: int = 100) -
 
 def field_log_head_tail(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """Read the events among the first, and among the last, lines of each field log."""
-    lines = packed_lines(spread(read_table(spark, data_dir, "field_log_files")))
+    lines = packed_lines(read_table(spark, data_dir, "field_log_files"))
     return union_all(read_end_of_logs(lines, limit, from_start=from_start) for from_start in (True, False))
 
 

@@ -11,6 +11,7 @@ TODAY = date(2025, 8, 30)
 
 # Nightly runs: quality checks at 01:30, the KPI load at 02:00, its retry five minutes later.
 MID_SEASON_LOAD = datetime(2025, 8, 15, 2, 0, tzinfo=UTC)
+EARLIER_QUALITY_RUNS = (datetime(2025, 8, 28, 1, 30, tzinfo=UTC), datetime(2025, 8, 29, 1, 30, tzinfo=UTC))
 QUALITY_RUN = datetime(2025, 8, 30, 1, 30, tzinfo=UTC)
 LATEST_LOAD = datetime(2025, 8, 30, 2, 0, tzinfo=UTC)
 FOLLOW_UP_LOAD = datetime(2025, 8, 30, 2, 5, tzinfo=UTC)
@@ -19,6 +20,9 @@ FOLLOW_UP_LOAD = datetime(2025, 8, 30, 2, 5, tzinfo=UTC)
 BACKFILL_MARK = date(2025, 8, 7)
 OVERLAPPING_MARK = date(2025, 8, 12)
 
+# Jobs that follow the topics from run to run have their first run at this time.
+FIRST_TOPIC_READ = datetime(2025, 8, 23, tzinfo=UTC)
+
 # Models learn from the time before these points and predict from them on.
 PLOT_MODELS_START = date(2025, 8, 16)
 PRICE_FORECAST_START = date(2025, 8, 23)

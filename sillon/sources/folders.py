@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
@@ -42,10 +43,6 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def size(self) -> int:
-        file_system, path = self._resolve()
-        return file_system.getFileStatus(path).getLen()
-
     def uri(self) -> str:
         """The path with its scheme, as a process outside Spark needs it."""
         file_system, path = self._resolve()
@@ -64,11 +61,6 @@ class Location:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def last_to_first(self, pattern: str) -> Iterator[str]:
-        """The names that match a glob, in descending order. Each is fetched only when it is asked for."""
-        file_system, path = (self / pattern)._resolve()
-        return (status.getPath().getName() for status in reversed(file_system.globStatus(path) or []))
-
     def make_folder(self) -> None:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
@@ -97,6 +89,32 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
 
+@dataclass(frozen=True)
+class NumberedNotes:
+    """Notes numbered from 0 without gaps. The newest is found by a few probes, not by listing them all."""
+
+    folder: Location
+
+    def count(self) -> int:
+        def is_free(number: int) -> bool:
+            return not (self.folder / str(number)).exists()
+
+        limit = 1
+        while not is_free(limit - 1):
+            limit *= 2
+        return bisect_left(range(limit - 1), True, limit // 2, key=is_free)
+
+    def read(self, number: int) -> str:
+        return self.folder.read_note(str(number))
+
+    def last(self) -> str | None:
+        return self.read(count - 1) if (count := self.count()) else None
+
+    def append(self, text: str) -> int:
+        self.folder.write_note(str(number := self.count()), text)
+        return number
+
+
 def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path by which Python code inside a task reaches a ``Location.uri()``."""
     if uri.startswith("file:"):

@@ -1,9 +1,9 @@
 """Parquet stores that take each micro-batch exactly once.
 
 After a stop, Structured Streaming offers its last batch again. Each batch therefore comes with a
-token, is written under a hidden name, and becomes visible by one rename to a name that includes the
-token; a token that is already there is skipped. Like Spark's own checkpoints, this needs a file system
-with atomic renames, and one writer per store at a time.
+token, is written under a hidden name, and becomes visible by one rename to that token; a token that
+is already there is skipped. Like Spark's own checkpoints, this needs a file system with atomic renames,
+and one writer per store at a time. Adding a batch never lists the earlier ones.
 """
 
 from __future__ import annotations
@@ -15,88 +15,97 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sillon.sources.folders import Location, file_stream
+from sillon.sources.folders import Location, NumberedNotes, file_stream
 from sillon.sources.tables import conform, no_rows
 
-# A segment is named ``<number>-<token>``.
-_DIGITS = 10
-_SEGMENTS = "[0-9]*"
-_COMPACTED = "compacted"
-
 
 @dataclass(frozen=True)
 class SegmentLog:
-    """An append-only table of numbered segments. Rows carry the number of theirs in ``segment``."""
+    """An append-only table with a folder per batch. Rows carry the number of theirs in ``segment``."""
 
     folder: Location
     schema: StructType = field(repr=False)
-    max_segments: int = 64
+
+    @property
+    def tokens(self) -> NumberedNotes:
+        """The token for which each segment number was taken."""
+        return NumberedNotes(self.folder / "_tokens")
 
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, StructField("segment", LongType())])
 
-    def _write(self, rows: DataFrame, token: str) -> str:
-        newest = next(self.folder.last_to_first(_SEGMENTS), None)
-        number = int(newest[:_DIGITS]) + 1 if newest else 0
-        draft, name = self.folder.staging(), f"{number:0{_DIGITS}}-{token}"
-        conform(rows, self.schema).withColumn("segment", F.lit(number).cast("long")).write.parquet(draft.path)
+    def has(self, token: str) -> bool:
+        return (self.folder / token).exists()
+
+    def write(self, numbered_rows: DataFrame, name: str) -> None:
+        draft = self.folder.staging()
+        conform(numbered_rows, self._stored_schema()).write.parquet(draft.path)
         draft.publish_as(self.folder / name)
-        return name
-
-    def append(self, rows: DataFrame, token: str) -> str:
-        """Add ``rows`` unless ``token`` has been seen. Returns the name of the token's segment."""
-        written = next(self.folder.last_to_first(f"{'?' * _DIGITS}-{token}"), None)
-        if not written:
-            return self._write(rows, token)
-        # A stateful query rebuilds the state of a repeated batch only as its rows are consumed.
-        rows.write.format("noop").mode("append").save()
-        return written
-
-    def compact_if_long(self, content: Callable[[], DataFrame]) -> None:
-        """Beyond ``max_segments``, let ``content()`` stand for them all. They are then not read, and may expire."""
-        if len(self.live_segments()) > self.max_segments:
-            self._write(content(), _COMPACTED)
 
-    def live_segments(self) -> list[str]:
-        """The segments from the latest compaction on."""
-        names = []
-        for name in self.folder.last_to_first(_SEGMENTS):
-            names.append(name)
-            if name.endswith(_COMPACTED):
-                break
-        return names[::-1]
-
-    def read(self, segments: Sequence[str] | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, token: str) -> None:
+        """Add ``rows`` unless ``token`` has been seen."""
+        if self.has(token):
+            # A stateful query rebuilds the state of a repeated batch only as its rows are consumed.
+            rows.write.format("noop").mode("append").save()
+            return
+        number = self.tokens.count() - 1 if self.tokens.last() == token else self.tokens.append(token)
+        self.write(rows.withColumn("segment", F.lit(number)), token)
+
+    def read(self, names: Sequence[str] | None = None) -> DataFrame:
         spark = self.folder.spark
-        paths = [(self.folder / name).path for name in (self.live_segments() if segments is None else segments)]
+        paths = [(self.folder / name).path for name in (self.folder.names() if names is None else names)]
         if not paths:
             return no_rows(spark, self._stored_schema())
         return spark.read.schema(self._stored_schema()).parquet(*paths)
 
     def stream(self, **options: str) -> DataFrame:
-        """Follow a log that is only appended to."""
+        """Follow the log as it grows."""
         reader = file_stream(self.folder.spark, options).schema(self._stored_schema())
-        return reader.parquet((self.folder / _SEGMENTS).path)
+        return reader.parquet((self.folder / "[^_.]*").path)
+
+
+def newest_per_key(keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A fold in which a batch's rows of a key replace all of that key's earlier rows."""
+    age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("segment")))
+    return lambda rows: rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """A table merged by key. A batch writes only its own rows; reading keeps each key's newest.
+class FoldedTable:
+    """A table that is the ``fold`` of all its batches, each of which is folded already.
 
-    A batch may hold several rows of one key, which then replace all of the key's earlier rows.
+    A batch writes only its own rows. Every ``fan_in`` batches are then folded into one segment, every
+    ``fan_in`` of those into one, and so on. A row is rewritten once per level, and a read opens a few
+    segments of each level. Segments that have been folded are not read again, and may expire.
     """
 
     log: SegmentLog
-    keys: Sequence[str]
+    fold: Callable[[DataFrame], DataFrame]
+    fan_in: int = 16
+
+    def _names(self, first: int, size: int, end: int) -> list[str]:
+        """The fewest segments that hold the batches from ``first`` on: ``size`` of them, or those before ``end``."""
+        if first + size <= end:
+            name = self.log.tokens.read(first) if size == 1 else f"folded-{first}-{size}"
+            if self.log.has(name):
+                return [name]
+        step = size // self.fan_in
+        starts = range(first, min(first + size, end), step) if step else ()
+        return [name for start in starts for name in self._names(start, step, end)]
+
+    def live_segments(self) -> list[str]:
+        count = self.log.tokens.count()
+        return self._names(0, self.fan_in ** count.bit_length(), count)
 
     def merge(self, rows: DataFrame, token: str) -> None:
         self.log.append(rows, token)
-        self.log.compact_if_long(self.read)
+        count, size = self.log.tokens.count(), self.fan_in
+        while count % size == 0:
+            if len(names := self._names(count - size, size, count)) > 1:
+                self.log.write(self.fold(self.log.read(names)), f"folded-{count - size}-{size}")
+            size *= self.fan_in
 
     def read(self) -> DataFrame:
-        segments = self.log.live_segments()
-        rows = self.log.read(segments)
-        if len(segments) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("segment")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.drop("_age", "segment")
+        names = self.live_segments()
+        rows = self.log.read(names)
+        return (self.fold(rows) if len(names) > 1 else rows).drop("segment")

@@ -1,22 +1,22 @@
-"""Tables kept as Parquet, in a catalog or in a database. Jobs accept any of them through the same few methods."""
+"""What jobs need from a table, and the Parquet tables that offer it."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import date, datetime
-from typing import Protocol
+from typing import Any, Protocol
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sillon.functions.times import as_utc
 from sillon.sources.folders import Location, file_stream
 
+# A time column, the first instant to count, and the first one not to count.
+Period = tuple[str, datetime, datetime]
+
 
 class Source(Protocol):
     """Anything that a job can check for and read."""
@@ -26,13 +26,25 @@ class Source(Protocol):
     def read(self) -> DataFrame: ...
 
 
-class Table(Source, Protocol):
-    """A source that a job can also create and append to."""
+class DatedSource(Source, Protocol):
+    """A source that can also be read from a mark on."""
+
+    def read_after(self, day_column: str, mark: date | None) -> DataFrame: ...
+
+
+class Table(DatedSource, Protocol):
+    """A source that a job can also create, size up and write to."""
 
     def create_if_absent(self) -> None: ...
 
+    def highest(self, column: str) -> Any: ...
+
+    def count(self, period: Period | None = None) -> int: ...
+
     def append(self, rows: DataFrame) -> None: ...
 
+    def replace_days(self, rows: DataFrame, *, also_replace: Iterable[date] = ()) -> None: ...
+
 
 class MissingSourceError(LookupError):
     """A job was started without one of its source tables."""
@@ -62,8 +74,29 @@ def report_rows(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructT
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
+def after_mark(rows: DataFrame, mark: date | None, day: str = "date_obs") -> DataFrame:
+    """The rows dated strictly after ``mark``, or all rows without one. The filter reaches the source."""
+    return rows if mark is None else rows.where(F.col(day) > mark)
+
+
+class ScannedSource(Source):
+    """Increments and figures for a source whose ``read`` Spark can prune by itself."""
+
+    def read_after(self, day_column: str, mark: date | None) -> DataFrame:
+        return after_mark(self.read(), mark, day_column)
+
+    def highest(self, column: str) -> Any:
+        return self.read().agg(F.max(column)).first()[0]
+
+    def count(self, period: Period | None = None) -> int:
+        if not period:
+            return self.read().count()
+        column, start, end = period
+        return self.read().where((F.col(column) >= start) & (F.col(column) < end)).count()
+
+
 @dataclass(frozen=True)
-class ParquetTable:
+class ParquetTable(ScannedSource):
     """A Parquet file or folder with a declared schema, optionally split into folders by column.
 
     With ``gather``, rows are shuffled so that each folder gets few, well-sized files, a large one still
@@ -109,20 +142,56 @@ class ParquetTable:
         """Replace the whole table."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
-    def days(self) -> set[date]:
-        """The days that have a folder, for a table partitioned by one date column."""
-        return {date.fromisoformat(name.partition("=")[2]) for name in self.location.names()}
+    def days(self, after: date | None = None) -> list[date]:
+        """The days that have a folder, in order, for a table partitioned by one date column."""
+        days = (date.fromisoformat(name.partition("=")[2]) for name in self.location.names())
+        return [day for day in days if after is None or day > after]
+
+    def _day_folder(self, day: date) -> Location:
+        (day_column,) = self.partition_by
+        return self.location / f"{day_column}={day}"
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """Some of the ``days``. The files of the others are not even listed."""
+        if not (paths := [self._day_folder(day).path for day in days]):
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).select(self.schema.names)
+
+    def read_after(self, day_column: str, mark: date | None) -> DataFrame:
+        if mark and self.partition_by == (day_column,):
+            return self.read_days(self.days(after=mark))
+        return super().read_after(day_column, mark)
+
+    def highest(self, column: str) -> Any:
+        """In a table of days, the newest comes from the folder names.
+
+        For another column, that day's maximum is a bound by which Parquet statistics rule out the older files.
+        """
+        if not self.location.names():
+            return None
+        if [self.schema[name].dataType for name in self.partition_by] != [T.DateType()]:
+            return super().highest(column)
+        for day in reversed(self.days()):
+            rows = self.read_days([day])
+            if column in self.partition_by and not rows.isEmpty():
+                return day
+            if (bound := rows.agg(F.max(column)).first()[0]) is not None:
+                return self.read().where(F.col(column) >= bound).agg(F.max(column)).first()[0]
+        return None
+
+    def count(self, period: Period | None = None) -> int:
+        """Counts come from the files' footers; only files that overlap a ``period`` are opened further."""
+        return super().count(period) if self.location.names() else 0
 
     def replace_days(self, rows: DataFrame, *, also_replace: Iterable[date] = ()) -> None:
         """Replace the days found in ``rows``, and empty any other day of ``also_replace``. The rest stay."""
-        (day_column,) = self.partition_by
-        folders = [self.location / f"{day_column}={day}" for day in also_replace]
+        folders = [self._day_folder(day) for day in also_replace]
         files_before = [folder.names() for folder in folders]
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # Spark leaves a day for which it has no rows, and names the files of every write anew.
         for folder, files in zip(folders, files_before):
-            if folder.names() == files:
-                no_rows(self.spark, self.schema).drop(day_column).write.mode("overwrite").parquet(folder.path)
+            if files and folder.names() == files:
+                no_rows(self.spark, self.schema).drop(*self.partition_by).write.mode("overwrite").parquet(folder.path)
 
 
 def store(rows: DataFrame, path: str, *, partition_by: tuple[str, ...] = (), gather: bool = True) -> DataFrame:
@@ -133,112 +202,7 @@ def store(rows: DataFrame, path: str, *, partition_by: tuple[str, ...] = (), gat
 
 
 @dataclass(frozen=True)
-class CatalogTable:
-    """A table of the session's catalog, in whatever format the catalog gives it."""
-
-    spark: SparkSession = field(repr=False)
-    name: str
-    schema: T.StructType = field(repr=False)
-
-    def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
-
-    def create_if_absent(self) -> None:
-        no_rows(self.spark, self.schema).write.saveAsTable(self.name, mode="ignore")
-
-    def read(self) -> DataFrame:
-        return conform(self.spark.table(self.name), self.schema)
-
-    def append(self, rows: DataFrame) -> None:
-        conform(rows, self.schema).select(self.spark.table(self.name).columns).write.insertInto(self.name)
-
-
-def _sql_state(error: PySparkException | Py4JJavaError) -> str:
-    """The SQLSTATE of an error, whether Spark has classified it or passes on the database's own."""
-    cause = getattr(error, "java_exception", error)
-    getters = {"getSqlState", "getSQLState"}.intersection(dir(cause))
-    return next((getattr(cause, getter)() for getter in getters), None) or ""
-
-
-@dataclass(frozen=True)
-class JdbcTable:
-    """A database table. ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
-
-    With ``split_on``, a numeric or date column, reads are divided into ``splits`` ranges. Writes use
-    at most ``splits`` connections. Filters on the result of ``read`` are evaluated by the database.
-
-    A table created here gets a unique index on ``unique_key``. Spark commits task by task, so a task
-    that is run again after its commit then fails instead of doubling rows.
-    """
-
-    spark: SparkSession = field(repr=False)
-    url: str = field(repr=False)
-    name: str
-    schema: T.StructType = field(repr=False)
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    split_on: str | None = None
-    splits: int = 16
-    unique_key: Sequence[str] = ()
-
-    def _quoted(self, column: str) -> str:
-        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
-
-    def _execute(self, statement: str) -> None:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        properties.putAll(dict(self.options))
-        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.createStatement().execute(statement)
-
-    def _reader(self, relation: str) -> DataFrameReader:
-        # Some databases send a whole result at once unless a fetch size is set.
-        options = {"fetchsize": "10000", **self.options, "url": self.url, "dbtable": relation}
-        return self.spark.read.format("jdbc").options(**options)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        options = {"numPartitions": self.splits, **self.options, "url": self.url, "dbtable": self.name}
-        texts = [f"{f.name} VARCHAR(1000)" for f in self.schema if isinstance(f.dataType, T.StringType)]
-        if texts:
-            options.setdefault("createTableColumnTypes", ", ".join(texts))
-        return conform(rows, self.schema).write.format("jdbc").options(**options)
-
-    def exists(self) -> bool:
-        try:
-            return bool(self._reader(self.name).load().columns)
-        except (PySparkException, Py4JJavaError) as error:
-            # Class 42 covers unknown tables. A refused connection or login must not pass for one.
-            if _sql_state(error).startswith("42"):
-                return False
-            raise
-
-    def create_if_absent(self) -> None:
-        if self.exists():
-            return
-        self._writer(no_rows(self.spark, self.schema)).save()
-        if self.unique_key:
-            columns = ", ".join(map(self._quoted, self.unique_key))
-            self._execute(f"CREATE UNIQUE INDEX {self.name.rpartition('.')[2]}_key ON {self.name} ({columns})")
-
-    def read(self) -> DataFrame:
-        reader = self._reader(self.name)
-        if self.split_on:
-            # The database decides the case of the name, and how to quote it.
-            spelled = {name.lower(): name for name in reader.load().columns}[self.split_on.lower()]
-            column = self._quoted(spelled)
-            bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {self.name}) bounds"
-            lowest, highest = self._reader(bounds).load().first()
-            if lowest is not None:
-                reader = reader.options(
-                    partitionColumn=spelled, lowerBound=lowest, upperBound=highest, numPartitions=self.splits
-                )
-        return conform(reader.load(), self.schema)
-
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").save()
-
-
-@dataclass(frozen=True)
-class KnownAt:
+class KnownAt(ScannedSource):
     """A source as it stood at an earlier time, going by its ``created_at`` column. Replays a past run."""
 
     source: Source

@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyarrow import fs
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillon.schemas import BOOLEAN, LONG, TEXT, schema_of
-from sillon.sources.folders import Location, file_stream
+from sillon.schemas import LONG, TEXT, schema_of
+from sillon.shipping import ship_library
+from sillon.sources.folders import Location, file_stream, task_file_system
 from sillon.sources.tables import no_rows
 
-# A large file is read in blocks, named by their first byte. One task yields a block's lines, in order.
-RAW_LINES = schema_of(file_name=TEXT, block=LONG, text=TEXT, is_whole_file=BOOLEAN)
+_LISTING = schema_of(file_name=TEXT, path=TEXT, size=LONG)
+# An escaped name too long for a file system is cut into folders of this length, each marked by a final tilde.
+_NAME_PART = 200
 
 
 @dataclass(frozen=True)
 class TextFolder:
-    """The UTF-8 files directly inside one folder. Spark skips empty files and hidden names."""
+    """The UTF-8 files directly inside one folder, except those with hidden names."""
 
     spark: SparkSession = field(repr=False)
     path: str
@@ -31,66 +35,91 @@ class TextFolder:
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
-    def _file_name(self) -> Column:
-        # Spark reports names URI-encoded, where a plus sign is itself and not a space.
-        name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-        return (F.url_decode(name) if self.escaped_names else name).alias("file_name")
+    def _options(self) -> dict[str, str | bool]:
+        return {"pathGlobFilter": self.pattern, "recursiveFileLookup": self.escaped_names}
 
-    def read(self) -> DataFrame:
-        """One row per file. Meant for many moderate files; ``lines`` also splits large ones."""
-        files = self.spark.read.text(self.path, wholetext=True, pathGlobFilter=self.pattern)
-        return files.select(self._file_name(), F.col("value").alias("file_text"))
-
-    def _located(self, lines: DataFrame) -> DataFrame:
-        return lines.select(
-            self._file_name(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("text"),
-            (F.octet_length("value") == F.col("_metadata.file_size")).alias("is_whole_file"),
-        )
-
-    def lines(self) -> DataFrame:
-        """``RAW_LINES``: the texts cut at line feeds. A missing folder gives no rows."""
+    def _name_in_path(self, path: Column) -> Column:
+        if not self.escaped_names:
+            return F.substring_index(path, "/", -1).alias("file_name")
+        joined = F.regexp_replace(path, f"([^/]{{{_NAME_PART}}})~/", "$1")
+        return F.url_decode(F.substring_index(joined, "/", -1)).alias("file_name")
+
+    def _name_in_uri(self, uri: str) -> Column:
+        # In a URI, a plus sign is itself and not a space.
+        return self._name_in_path(F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B"))))
+
+    def listing(self) -> DataFrame:
+        """``file_name, path, size`` of the files that are not empty, as of now. A missing folder gives no rows."""
         if not self.exists():
-            return no_rows(self.spark, RAW_LINES)
-        return self._located(self.spark.read.text(self.path, lineSep="\n", pathGlobFilter=self.pattern))
+            return no_rows(self.spark, _LISTING)
+        files = self.spark.read.load(self.path, "binaryFile", **self._options())
+        return files.select(self._name_in_path(F.col("path")), "path", F.col("length").alias("size"))
+
+    def read(self) -> DataFrame:
+        """One row per file, empty ones included. Meant for many moderate files."""
+        files = self.spark.read.text(self.path, wholetext=True, **self._options())
+        filled = files.select(self._name_in_uri("_metadata.file_path"), F.col("value").alias("file_text"))
+        # Spark lists an empty file but gives it no row.
+        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+        empty = listed.select(self._name_in_uri("uri")).join(self.listing(), "file_name", "left_anti")
+        return filled.unionByName(empty.withColumn("file_text", F.lit("")))
 
     def stream_lines(self) -> DataFrame:
-        """``RAW_LINES`` of each file that appears in the folder."""
+        """The ``text`` of every line of each complete file that appears in the folder."""
         reader = file_stream(self.spark, self.stream_options)
-        pattern = Location(self.spark, self.path).as_pattern()
-        return self._located(reader.text(pattern, lineSep="\n", pathGlobFilter=self.pattern))
+        lines = reader.text(Location(self.spark, self.path).as_pattern(), lineSep="\n", **self._options())
+        return lines.select(F.col("value").alias("text"))
 
 
-def packed_lines(files: DataFrame) -> DataFrame:
-    """``RAW_LINES`` of files packed into a table."""
-    marked = files.withColumn("is_whole_file", ~F.col("file_text").contains("\n"))
-    return marked.selectExpr("file_name", "0L AS block", r"explode(split(file_text, '\n')) AS text", "is_whole_file")
+def escaped_name(name: str) -> Column:
+    """Any name as a legal, visible path inside a folder, without an extension that would select a decompressor."""
+    escaped = F.regexp_replace(F.regexp_replace(F.url_encode(name), "_", "%5F"), r"\.", "%2E")
+    return F.regexp_replace(escaped, f"(.{{{_NAME_PART}}})(?=.)", "$1~/")
 
 
 def unpack(files: DataFrame, path: str) -> TextFolder:
-    """Restore packed files into a folder, byte for byte. The executors write, and may safely do so twice.
-
-    Names are percent-escaped, so that any name is a legal and visible one and stays in the folder.
-    """
+    """Restore packed files into a new folder, byte for byte. The executors write, and may safely do so twice."""
     spark = files.sparkSession
+    ship_library(spark)
     folder = Location(spark, path)
     folder.make_folder()
-    # Hadoop and Arrow have different names for the S3 scheme.
-    uri = folder.uri().replace("s3a://", "s3://", 1)
+    uri = folder.uri()
 
     def write_files(batches):
-        local = uri.startswith("file:")
-        file_system, root = (fs.LocalFileSystem(), uri[len("file:") :]) if local else fs.FileSystem.from_uri(uri)
+        file_system, root = task_file_system(uri)
         for batch in batches:
-            for name, text in zip(batch["file_name"], batch["file_text"]):
-                draft = f"{root}/_staging-{uuid.uuid4().hex}"
-                with file_system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(text.as_buffer())
-                file_system.move(draft, f"{root}/{name}")
+            for name, content in zip(batch["name"].to_pylist(), batch["file_text"]):
+                if "/" in name:
+                    file_system.create_dir(f"{root}/{name.rpartition('/')[0]}")
+                with file_system.open_output_stream(f"{root}/{name}", compression=None) as stream:
+                    stream.write(content.as_buffer())
         return iter(())
 
-    name = F.regexp_replace(F.regexp_replace(F.url_encode("file_name"), "^_", "%5F"), r"^\.", "%2E")
-    escaped = files.select(name.alias("file_name"), "file_text")
-    escaped.mapInArrow(write_files, escaped.schema).write.format("noop").mode("append").save()
+    named = files.select(escaped_name("file_name").alias("name"), "file_text").hint("rebalance")
+    named.mapInArrow(write_files, named.schema).write.format("noop").mode("append").save()
     return TextFolder(spark, path, escaped_names=True)
+
+
+def join_texts(parquet_files: Sequence[str], column: str, folder: Location, name: str, header: str) -> None:
+    """Write one file: ``header``, then the texts of a column end to end. A task streams them, a batch at a time.
+
+    The file takes its name, or the place of its earlier version, only when it is complete.
+    """
+    ship_library(folder.spark)
+    folder.make_folder()
+    uri = folder.uri()
+
+    def write_file(_):
+        file_system, root = task_file_system(uri)
+        draft = f"{root}/_staging-{uuid.uuid4().hex}"
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            stream.write(header.encode())
+            for source, path in map(task_file_system, parquet_files):
+                with pq.ParquetFile(path, filesystem=source) as part:
+                    for batch in part.iter_batches(columns=[column]):
+                        texts = pa.ListArray.from_arrays([0, len(batch)], batch[column])
+                        stream.write(pc.binary_join(texts, "")[0].as_buffer())
+        file_system.move(draft, f"{root}/{name}")
+        return iter(())
+
+    folder.spark.range(1, numPartitions=1).mapInArrow(write_file, "id long").write.format("noop").mode("append").save()

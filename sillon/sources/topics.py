@@ -2,6 +2,9 @@
 
 Reading gives ``topic, partition_id, record_offset, record_ts, payload, headers``. Publishing takes
 ``payload`` and ``headers``, a map of text that says where a message came from; messages have no key.
+
+Two headers have a meaning here. ``origin`` names a message uniquely and stays the same when its producer sends
+it again after a stop. ``is_object`` is a producer's word that the payload is exactly one JSON object.
 """
 
 from __future__ import annotations
@@ -9,13 +12,16 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from sillon.operators.layout import is_narrow, union_all
+from sillon.functions.times import as_utc
+from sillon.operators.keys import lookup
+from sillon.operators.layout import union_all
 from sillon.schemas import LONG, TEXT, TIMESTAMP, schema_of
 from sillon.sources.folders import Location
 from sillon.sources.segments import SegmentLog
@@ -33,6 +39,9 @@ Position = Mapping[int, int]
 class TopicSource(Protocol):
     """Topics that can be read in batch or followed as a stream. An unknown topic has no records."""
 
+    # False if a batch that was cut short is published again in full.
+    delivers_once: bool
+
     def read(self, topic: str, start: Position | None = None) -> DataFrame: ...
 
     def stream(self, *topics: str) -> DataFrame: ...
@@ -55,9 +64,31 @@ def header(name: str, data_type: str = "string") -> Column:
     return F.try_element_at("headers", F.lit(name)).try_cast(data_type).alias(name)
 
 
+def message_identity(origin: Column) -> Column:
+    """What a record shares with its repeats only: its origin or, without one, its place in its topic."""
+    return F.concat_ws("/", "topic", F.coalesce(origin, F.concat_ws("@", "partition_id", "record_offset")))
+
+
+def without_repeats(records: DataFrame, origin: Column) -> DataFrame:
+    """The first record of each ``message_identity``."""
+    first = F.min_by(F.struct(*records.columns), F.struct("record_ts", "partition_id", "record_offset"))
+    return records.groupBy(message_identity(origin)).agg(first.alias("first")).select("first.*")
+
+
+def read_once(source: TopicSource, topic: str) -> DataFrame:
+    """A topic without the messages that a producer sent again after a stop."""
+    records = source.read(topic)
+    return records if source.delivers_once else without_repeats(records, header("origin"))
+
+
+def position_after(records: DataFrame) -> dict[int, int]:
+    """The position just after these records of one topic."""
+    return dict(records.groupBy("partition_id").agg(F.max("record_offset") + 1).collect())
+
+
 def end_position(source: TopicSource, topic: str) -> dict[int, int]:
     """The position just after a topic's last records, from which to read only what comes next."""
-    return dict(source.read(topic).groupBy("partition_id").agg(F.max("record_offset") + 1).collect())
+    return position_after(source.read(topic))
 
 
 def _from_position(records: DataFrame, start: Position | None) -> DataFrame:
@@ -69,21 +100,30 @@ def _from_position(records: DataFrame, start: Position | None) -> DataFrame:
 
 @dataclass(frozen=True)
 class RecordLog:
-    """A broker's log exported to one table of records. It can be read and replayed, but not published to."""
+    """A broker's log exported to one table of records. It can be read and replayed, but not published to.
+
+    With ``as_of``, batch reads see each partition as it stood then: up to its last record from before that time.
+    """
 
     table: ParquetTable
     stream_options: Mapping[str, str] = field(default_factory=dict)
+    as_of: datetime | None = None
+
+    delivers_once = True
+
+    def topics(self) -> list[str]:
+        return sorted(topic for (topic,) in self.table.read().select("topic").distinct().collect())
 
     def read(self, topic: str, start: Position | None = None) -> DataFrame:
-        return _from_position(self.table.read().where(F.col("topic") == topic), start).select("*", headers_from())
+        records = self.table.read().where(F.col("topic") == topic)
+        if self.as_of:
+            early = records.where(F.col("record_ts") < as_utc(self.as_of))
+            ends = early.groupBy("partition_id").agg(F.max("record_offset").alias("last"))
+            records = lookup(records, ends, ["partition_id"], "inner").where("record_offset <= last").drop("last")
+        return _from_position(records, start).select("*", headers_from())
 
     def stream(self, *topics: str) -> DataFrame:
-        records = self.table.stream(**self.stream_options).where(F.col("topic").isin(*topics))
-        if self.table.exists() and is_narrow(self.table.read()):
-            # Runs of offsets stay together, so that what is written from them is not scattered.
-            cores = records.sparkSession.sparkContext.defaultParallelism
-            records = records.repartition(cores, "topic", "partition_id", F.shiftright("record_offset", 12))
-        return records.select("*", headers_from())
+        return self.table.stream(**self.stream_options).where(F.col("topic").isin(*topics)).select("*", headers_from())
 
 
 @dataclass(frozen=True)
@@ -94,6 +134,8 @@ class FolderTopics:
     root: str
     stream_options: Mapping[str, str] = field(default_factory=dict)
 
+    delivers_once = True
+
     _STORED = schema_of(position=LONG, record_ts=TIMESTAMP, payload=TEXT, headers=MapType(TEXT, TEXT))
     # ``monotonically_increasing_id`` keeps the row number in this many bits, and the task above them.
     _ROW_BITS = 33
@@ -148,8 +190,8 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 class KafkaTopics:
     """Topics in Kafka, through Spark's ``spark-sql-kafka`` package. ``options`` are that connector's.
 
-    Spark's Kafka sink delivers at least once: a batch that was cut short is sent again. The headers
-    name each message's origin, which lets a consumer drop the copies.
+    Spark's Kafka sink delivers at least once: a batch that was cut short is sent again. The copies
+    share their ``origin``, by which ``read_once`` and the archive's compaction drop them.
     """
 
     spark: SparkSession = field(repr=False)
@@ -157,6 +199,8 @@ class KafkaTopics:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "kafka"
 
+    delivers_once = False
+
     def _options(self, **specific: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers, **specific, **self.options}
 

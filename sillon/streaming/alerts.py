@@ -17,7 +17,7 @@ from sillon.schemas import LONG, TEXT, TEXT_LIST, TOPIC_RECORDS, schema_of
 from sillon.session import cached, run_together
 from sillon.sources.segments import SegmentLog
 from sillon.sources.text_files import TextFolder
-from sillon.sources.topics import Broker, TopicSource, headers_from
+from sillon.sources.topics import Broker, TopicSource, header, headers_from, message_identity, read_once
 from sillon.streaming.archive import Archive
 from sillon.streaming.field_logs import start_field_log_ingest
 from sillon.streaming.jobs import StreamJob
@@ -38,16 +38,18 @@ def _is_alert() -> Column:
 def alert_messages(judged: DataFrame) -> DataFrame:
     """Wrap each offending record. Its text goes in as it is, so nulls and unknown members survive.
 
-    The headers are the record's own, plus its partition and offset.
+    The headers are the record's own, plus its partition and offset. The origin comes from the record's, so a
+    message that its producer sent again gives the same alert.
     """
     head = F.struct(
         F.col("topic").alias("source_topic"), iso_text(F.current_timestamp()).alias("detected_at"), "reasons"
     )
     envelope = F.concat(F.rtrim(F.to_json(head), F.lit("}")), F.lit(',"payload":'), "payload", F.lit("}"))
-    position = ("partition_id", "record_offset")
-    inherited = F.map_filter(F.coalesce("headers", headers_from()), lambda name, _: ~name.isin(*position))
-    headers = F.map_concat(inherited, headers_from(*position))
-    return judged.where(_is_alert()).select(envelope.alias("payload"), headers.alias("headers"))
+    marks = {"origin": F.concat_ws("/", message_identity(header("origin")), "reasons"), "is_object": F.lit(True)}
+    own = ("partition_id", "record_offset", *marks)
+    inherited = F.map_filter(F.coalesce("headers", headers_from()), lambda name, _: ~name.isin(*own))
+    headers = F.map_concat(inherited, headers_from(*own))
+    return judged.where(_is_alert()).withColumns(marks).select(envelope.alias("payload"), headers.alias("headers"))
 
 
 def read_alerts(source: TopicSource, topic: str, payload_schema: StructType = _IDENTITY) -> DataFrame:
@@ -56,7 +58,7 @@ def read_alerts(source: TopicSource, topic: str, payload_schema: StructType = _I
     # Envelopes from another producer may be laid out differently; their payload is written out anew.
     verbatim = F.regexp_extract("payload", r'(?s)^\{"source_topic":.*?"\],"payload":(.*)\}\z', 1)
     payload_text = F.coalesce(F.nullif(verbatim, F.lit("")), F.get_json_object("payload", "$.payload"))
-    return with_message(source.read(topic), "payload", envelope).select(
+    return with_message(read_once(source, topic), "payload", envelope).select(
         F.col("topic").alias("alert_topic"), "headers", "message.*", payload_text.alias("payload_text")
     )
 
@@ -119,11 +121,17 @@ def run_sensor_alerts(
 
 
 def run_field_alerts(
-    logs: TextFolder, broker: Broker, archive: Archive, job: StreamJob, detector: Detector = FIELD_DETECTOR
+    logs: TextFolder,
+    broker: Broker,
+    archive: Archive,
+    job: StreamJob,
+    detector: Detector = FIELD_DETECTOR,
+    *,
+    closed: bool = False,
 ) -> None:
     """Field logs to raw topic to alert topic, with both topics archived. Blocks until the job ends."""
     job.run(
-        lambda: start_field_log_ingest(logs, broker, job.step("ingest"), detector.source_topic),
+        lambda: start_field_log_ingest(logs, broker, job.step("ingest"), detector.source_topic, closed=closed),
         lambda: start_detector(detector, broker, broker, job.step("detector")),
         lambda: archive.start(broker, [detector.source_topic, detector.alert_topic], job.step("archiver")),
     )

@@ -1,4 +1,4 @@
-"""The JSON archive of the topics, and its compaction into a columnar table."""
+"""The JSON archive of the topics."""
 
 from __future__ import annotations
 
@@ -10,18 +10,24 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from sillon.functions.json_values import is_json_object
 from sillon.functions.times import ISO_MICROSECONDS
 from sillon.operators.layout import union_all
-from sillon.schemas import TOPIC_RECORDS
+from sillon.schemas import TEXT, TOPIC_RECORDS
 from sillon.session import cached, run_together
-from sillon.sources.folders import Location
+from sillon.sources.folders import Location, file_stream
 from sillon.sources.segments import SegmentLog
-from sillon.sources.tables import no_rows, store
-from sillon.sources.topics import FIELD_ALERTS, FIELD_RAW, SENSOR_ALERTS, SENSOR_RAW, TopicSource
+from sillon.sources.tables import conform, no_rows
+from sillon.sources.topics import FIELD_ALERTS, FIELD_RAW, SENSOR_ALERTS, SENSOR_RAW, TopicSource, header
 from sillon.streaming.jobs import StreamJob
 
+ARCHIVED = StructType([*TOPIC_RECORDS, StructField("origin", TEXT)])
+
+_FOLDER_COLUMNS = ("topic", "partition_id")
+_READ_OPTIONS = {"timestampFormat": ISO_MICROSECONDS, "mode": "FAILFAST"}
+
 
 class Shelf(NamedTuple):
     """A topic's place in the archive."""
@@ -39,10 +45,6 @@ SHELVES = {
 }
 
 
-class CompactionError(RuntimeError):
-    """The compacted table does not hold exactly the records of the archive."""
-
-
 @dataclass(frozen=True)
 class Archive:
     """JSON lines under ``<root>/<prefix>/topic=…/partition_id=…/batch=…``, with payload text unchanged.
@@ -62,7 +64,7 @@ class Archive:
     def _write(self, records: DataFrame, topic: str, token: str) -> None:
         shelf = self.shelves[topic]
         writer = records.where(F.col("topic") == topic).withColumn("batch", F.lit(token)).write
-        writer.partitionBy("topic", "partition_id", "batch").mode("overwrite").options(
+        writer.partitionBy(*_FOLDER_COLUMNS, "batch").mode("overwrite").options(
             partitionOverwriteMode="dynamic", maxRecordsPerFile=self.records_per_file or shelf.records_per_file
         ).json((self.root / shelf.prefix).path, timestampFormat=ISO_MICROSECONDS)
 
@@ -70,7 +72,8 @@ class Archive:
         """Archive ``topics``, flushing at the job's interval."""
 
         def handle(batch: DataFrame, token: str) -> None:
-            with cached(batch.select(*TOPIC_RECORDS.names, is_json_object("payload").alias("valid"))) as records:
+            is_valid = F.coalesce(header("is_object", "boolean"), is_json_object("payload")).alias("valid")
+            with cached(batch.select(*TOPIC_RECORDS.names, header("origin"), is_valid)) as records:
                 valid = records.where("valid").drop("valid")
                 run_together(
                     batch.sparkSession,
@@ -86,41 +89,17 @@ class Archive:
 
         def shelved(prefix: str) -> DataFrame:
             folder = self.root / prefix
-            reader = spark.read.schema(TOPIC_RECORDS).options(timestampFormat=ISO_MICROSECONDS, mode="FAILFAST")
+            reader = spark.read.schema(TOPIC_RECORDS).options(**_READ_OPTIONS)
             records = reader.json(folder.path) if folder.names() else no_rows(spark, TOPIC_RECORDS)
             return records.select(F.lit(prefix).alias("prefix"), *TOPIC_RECORDS.names)
 
         return union_all(map(shelved, dict.fromkeys(shelf.prefix for shelf in self.shelves.values())))
 
-
-def _fingerprint(digests: DataFrame) -> tuple[int, int | None]:
-    return tuple(digests.agg(F.count("*"), F.bit_xor("digest")).first())
-
-
-def compact(archive: Archive, path: str) -> DataFrame:
-    """Rewrite the archive as Parquet by topic and day, and check by count and checksum that nothing was lost.
-
-    A record that a replay has archived a second time is kept once.
-    """
-    records = archive.read().drop("prefix")
-    digest = ("partition_id", "record_offset", F.xxhash64(*TOPIC_RECORDS.names).alias("digest"))
-    dated = records.distinct().withColumn("record_date", F.to_date("record_ts"))
-    compacted, archived = run_together(
-        records.sparkSession,
-        lambda: store(dated, path, partition_by=("topic", "record_date")),
-        lambda: _fingerprint(records.select(*digest).distinct()),
-    )
-    if (stored := _fingerprint(compacted.select(*digest))) != archived:
-        raise CompactionError(f"count and checksum are {archived} in the archive, but {stored} in {path}")
-    return compacted
-
-
-def daily_volumes(compacted: DataFrame) -> DataFrame:
-    """Records, partitions and bytes of a compacted table, per topic and day."""
-    return compacted.groupBy("topic", "record_date").agg(
-        F.count("*").alias("record_count"),
-        F.count_distinct("partition_id").alias("partition_count"),
-        F.sum(F.octet_length("payload")).alias("payload_bytes"),
-        F.min("record_ts").alias("first_ts"),
-        F.max("record_ts").alias("last_ts"),
-    )
+    def stream(self) -> DataFrame:
+        """The ``ARCHIVED`` records of each file that appears on any shelf."""
+        self.root.make_folder()
+        in_files = StructType([column for column in ARCHIVED if column.name not in _FOLDER_COLUMNS])
+        reader = file_stream(self.root.spark, {}).schema(in_files).options(**_READ_OPTIONS)
+        records = reader.json(self.root.path, recursiveFileLookup=True, pathGlobFilter="*.json")
+        folders = {name: F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]+)/", 1) for name in _FOLDER_COLUMNS}
+        return conform(records.withColumns(folders), ARCHIVED)

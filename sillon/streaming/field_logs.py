@@ -1,8 +1,9 @@
-"""The field producer: NDJSON logs of the field app become messages on the raw topic."""
+"""The field producer: NDJSON logs of the field app become messages on the raw topic, while they grow."""
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,38 +12,36 @@ from pyspark.sql.streaming import StreamingQuery
 from sillon.functions.json_values import is_json_object, with_message
 from sillon.operators.keys import lookup
 from sillon.operators.ordering import top_k
-from sillon.schemas import LONG, TEXT, schema_of
+from sillon.schemas import BOOLEAN, INT, LONG, TEXT, schema_of
 from sillon.session import cached, run_together
-from sillon.sources.segments import SegmentLog
+from sillon.sources.log_files import BLOCK_BYTES, RANGES, read_ranges, unread_ranges
+from sillon.sources.segments import FoldedTable, SegmentLog, newest_per_key
 from sillon.sources.text_files import TextFolder
-from sillon.sources.topics import FIELD_RAW, Broker, headers_from
+from sillon.sources.topics import FIELD_RAW, Broker, TopicSource, header, headers_from
 from sillon.streaming.jobs import StreamJob
 
-LINES = schema_of(file_name=TEXT, line_no=LONG, line_text=TEXT)
+LINES = schema_of(file_name=TEXT, line_no=LONG, run_no=INT, line_text=TEXT)
 EVENT_ID = schema_of(event_id=TEXT)
 
+_POSITIONS = schema_of(file_name=TEXT, start=LONG, lines_before=LONG, is_old=BOOLEAN)
 _BLOCK = ("file_name", "block")
 
 
 def _filled_lines(raw_lines: DataFrame) -> DataFrame:
-    """Stripped, non-blank lines, whose ``position`` counts up by one within each block of a file.
-
-    Old logs hold no line feed, and end each record with a backslash and ``n`` instead.
-    """
-    pieces = F.when(F.col("is_whole_file"), F.split("text", r"\\n")).otherwise(F.array("text"))
+    """Stripped, non-blank lines, whose ``position`` counts up by one within each block of a file."""
     return (
-        raw_lines.select("file_name", "block", F.explode(pieces).alias("line_text"))
-        .withColumn("line_text", F.btrim("line_text", F.lit(" \t\r")))
+        raw_lines.select(*_BLOCK, F.btrim("text", F.lit(" \t\r")).alias("line_text"))
         .where(F.col("line_text") != "")
         .withColumn("position", F.monotonically_increasing_id())
     )
 
 
-def _block_shifts(lines: DataFrame) -> DataFrame:
-    """Per block of a file, the ``shift`` that turns positions into line numbers from 1. No text is shuffled."""
+def _block_shifts(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per block, its ``last_line`` and the ``shift`` that turns positions into line numbers. No text is shuffled."""
     blocks = lines.groupBy(*_BLOCK).agg(F.count("*").alias("size"), F.max("position").alias("last"))
-    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
-    return blocks.select(*_BLOCK, (lines_so_far - F.col("last")).alias("shift"))
+    last_line = F.col("lines_before") + F.sum("size").over(Window.partitionBy("file_name").orderBy("block"))
+    shift = (last_line - F.col("last")).alias("shift")
+    return blocks.join(ranges, "file_name").select(*_BLOCK, last_line.alias("last_line"), shift)
 
 
 def read_end_of_logs(raw_lines: DataFrame, limit: int, *, from_start: bool) -> DataFrame:
@@ -59,16 +58,19 @@ def read_end_of_logs(raw_lines: DataFrame, limit: int, *, from_start: bool) -> D
     return events.select("file_name", "read_mode", "line_no", "message.event_id", "line_text")
 
 
-def _as_messages(events: DataFrame) -> DataFrame:
-    return events.select(F.col("line_text").alias("payload"), headers_from("file_name", "line_no"))
+def _as_messages(events: DataFrame, token: str, *more_headers: str) -> DataFrame:
+    marks = {"origin": F.concat_ws("/", F.lit(token), "file_name", "line_no"), "is_object": F.lit(True)}
+    headers = headers_from("file_name", "line_no", *marks, *more_headers)
+    return events.withColumns(marks).select(F.col("line_text").alias("payload"), headers)
 
 
 def publish_end_of_logs(
     logs: TextFolder, broker: Broker, limit: int = 50, *, from_start: bool = False, topic: str = FIELD_RAW
 ) -> None:
-    """Publish the last or first events of logs that are still growing. A second call sends them again."""
-    events = read_end_of_logs(logs.lines(), limit, from_start=from_start)
-    broker.publish(_as_messages(events.sortWithinPartitions("file_name", "line_no")), topic, uuid.uuid4().hex)
+    """Publish the last or first events of the logs as they are now. A second call sends them again."""
+    events = read_end_of_logs(read_ranges(unread_ranges(logs, closed=True)), limit, from_start=from_start)
+    token = uuid.uuid4().hex
+    broker.publish(_as_messages(events.sortWithinPartitions("file_name", "line_no"), token), topic, token)
 
 
 def bad_lines(job: StreamJob) -> SegmentLog:
@@ -76,20 +78,80 @@ def bad_lines(job: StreamJob) -> SegmentLog:
     return SegmentLog(job.folder / "bad_lines", LINES)
 
 
-def start_field_log_ingest(logs: TextFolder, broker: Broker, job: StreamJob, topic: str = FIELD_RAW) -> StreamingQuery:
-    """Publish each line that is one JSON object, with its file and line number as headers.
+@dataclass(frozen=True)
+class _Follower:
+    """Each run first stores the ranges that it will deliver, and last the positions after them.
 
-    A file is read once, so it must be complete when it appears in the folder.
+    A run that stops in between is finished by the next one, from the same ranges and under the same token.
     """
 
-    def handle(batch: DataFrame, token: str) -> None:
-        judged = _filled_lines(batch).withColumn("accepted", is_json_object("line_text"))
-        with cached(judged), cached(_block_shifts(judged)) as shifts:
-            lines = lookup(judged, shifts, _BLOCK).withColumn("line_no", F.col("position") + F.col("shift"))
+    logs: TextFolder
+    broker: Broker
+    topic: str
+    job: StreamJob
+    block_bytes: int
+
+    @property
+    def plans(self) -> SegmentLog:
+        return SegmentLog(self.job.folder / "ranges", RANGES)
+
+    @property
+    def positions(self) -> FoldedTable:
+        return FoldedTable(SegmentLog(self.job.folder / "positions", _POSITIONS), newest_per_key(["file_name"]))
+
+    def poll(self, closed: bool) -> None:
+        if (stopped := self.plans.tokens.last()) and self.plans.has(stopped) and not self.positions.log.has(stopped):
+            self._deliver(stopped)
+        token = uuid.uuid4().hex
+        self.plans.append(unread_ranges(self.logs, self.positions.read(), closed=closed), token)
+        self._deliver(token)
+
+    def _deliver(self, token: str) -> None:
+        ranges, run_no = self.plans.read([token]), self.plans.tokens.count()
+        (total_bytes,) = ranges.agg(F.zeroifnull(F.sum(F.col("end") - F.col("start")))).first()
+        raw_lines = read_ranges(ranges, self.block_bytes, total_bytes)
+        judged = _filled_lines(raw_lines).withColumn("accepted", is_json_object("line_text"))
+        with cached(judged), cached(_block_shifts(judged, ranges)) as shifts:
+            numbers = {"line_no": F.col("position") + F.col("shift"), "run_no": F.lit(run_no)}
+            lines = lookup(judged, shifts, _BLOCK).withColumns(numbers)
             run_together(
-                batch.sparkSession,
-                lambda: broker.publish(_as_messages(lines.where("accepted")), topic, token),
-                lambda: bad_lines(job).append(lines.where("NOT accepted").hint("rebalance"), token),
+                self.logs.spark,
+                lambda: self.broker.publish(_as_messages(lines.where("accepted"), token, "run_no"), self.topic, token),
+                lambda: bad_lines(self.job).append(lines.where("NOT accepted").hint("rebalance"), token),
             )
-
-    return job.start(logs.stream_lines(), handle)
+            reached = ranges.join(shifts.groupBy("file_name").agg(F.max("last_line").alias("lines")), "file_name", "left")
+            moved = reached.withColumns({"start": F.col("end"), "lines_before": F.coalesce("lines", "lines_before")})
+            self.positions.merge(moved, token)
+
+
+def start_field_log_ingest(
+    logs: TextFolder,
+    broker: Broker,
+    job: StreamJob,
+    topic: str = FIELD_RAW,
+    *,
+    closed: bool = False,
+    block_bytes: int = BLOCK_BYTES,
+) -> StreamingQuery:
+    """Follow new and growing logs, and publish once each line that is one JSON object.
+
+    A line goes out when its line feed is there. If the files are ``closed``, so do unended last lines and the
+    lines of old logs. Headers give ``file_name``, ``line_no`` and ``run_no``, the job's batch from 1. Files are
+    known by name and may only grow; ``block_bytes`` of one are read by a task at a time.
+    """
+    follower = _Follower(logs, broker, topic, job, block_bytes)
+    return job.start_polling(lambda: follower.poll(closed))
+
+
+def delivered_lines(source: TopicSource, job: StreamJob, topic: str = FIELD_RAW) -> DataFrame:
+    """Every line that an ingestion job has published or kept apart, read back from its outputs."""
+    published = with_message(source.read(topic), "payload", EVENT_ID).select(
+        header("file_name"),
+        header("line_no", "long"),
+        header("run_no", "int"),
+        F.col("payload").alias("line_text"),
+        F.lit(True).alias("accepted"),
+        "message.event_id",
+    )
+    kept_apart = bad_lines(job).read().select(*LINES.names, F.lit(False).alias("accepted"))
+    return published.unionByName(kept_apart, allowMissingColumns=True)

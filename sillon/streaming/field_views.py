@@ -12,10 +12,10 @@ from sillon.functions.numbers import share_of
 from sillon.functions.regions import region_key
 from sillon.schemas import LONG, TEXT, TIMESTAMP, schema_of
 from sillon.session import cached, run_together
-from sillon.sources.segments import SegmentLog
+from sillon.sources.segments import FoldedTable, SegmentLog
 from sillon.streaming.field_logs import EVENT_ID
 from sillon.streaming.jobs import StreamJob
-from sillon.streaming.views import LiveView, event_window, maintain, view_table, without_resends
+from sillon.streaming.views import LiveView, event_window, maintain, without_resends
 
 _RECORD_FIELDS = dict(partition_id=LONG, record_offset=LONG, record_ts=TIMESTAMP, payload=TEXT)
 
@@ -62,28 +62,30 @@ def unusable_records(job: StreamJob) -> SegmentLog:
     return SegmentLog(job.folder / "unusable", schema_of(**_RECORD_FIELDS))
 
 
+def _first_copies(counted: DataFrame) -> DataFrame:
+    """One row per event id: its first record, and the sum of its ``copies``."""
+    first = F.min(F.struct("record_ts", "partition_id", "record_offset", "payload", "segment")).alias("first")
+    groups = counted.groupBy("event_id").agg(first, F.sum("copies").alias("copies"))
+    return groups.select("event_id", *(f"first.{name}" for name in _RECORD_FIELDS), "copies", "first.segment")
+
+
 def unique_events(records: DataFrame, job: StreamJob) -> LiveView:
-    """The first record of each event id on the raw field topic, and the number of its ``copies``."""
+    """The first record of each event id on the raw field topic, and the number of its ``copies``.
+
+    The stream keeps no state: each batch stores its own first copies, and the table folds them.
+    """
     event_id = F.col("event_id")
     identified = with_message(records, "payload", EVENT_ID).selectExpr("*", "nullif(message.event_id, '') AS event_id")
-    # A record without an id forms a group of its own, so that one parse serves both outputs.
-    own_group = F.when(event_id.isNull(), F.concat_ws(":", "partition_id", "record_offset")).alias("position")
-    groups = (
-        identified.groupBy("event_id", own_group)
-        .agg(
-            F.min(F.struct("record_ts", "partition_id", "record_offset", "payload")).alias("first"),
-            F.count("*").alias("copies"),
-        )
-        .select("event_id", *(f"first.{name}" for name in _RECORD_FIELDS), "copies")
-    )
-    table = view_table(job, groups.schema, ["event_id"])
+    stored = SegmentLog(job.folder / "table", schema_of(event_id=TEXT, **_RECORD_FIELDS, copies=LONG))
+    table = FoldedTable(stored, _first_copies)
 
     def handle(batch: DataFrame, token: str) -> None:
         with cached(batch):
+            counted = batch.where(event_id.isNotNull()).withColumns({"copies": F.lit(1), "segment": F.lit(0)})
             run_together(
                 batch.sparkSession,
-                lambda: table.merge(batch.where(event_id.isNotNull()), token),
+                lambda: table.merge(_first_copies(counted), token),
                 lambda: unusable_records(job).append(batch.where(event_id.isNull()).hint("rebalance"), token),
             )
 
-    return LiveView(job.start(groups, handle, "update"), table)
+    return LiveView(job.start(identified.select("event_id", *_RECORD_FIELDS), handle), table)

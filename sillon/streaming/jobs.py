@@ -7,10 +7,11 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from sillon.sources.folders import Location
+from sillon.sources.folders import Location, work_folder
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -58,6 +59,13 @@ class StreamJob:
             .start()
         )
 
+    def start_polling(self, poll: Callable[[], None]) -> StreamingQuery:
+        """Call ``poll`` once per micro-batch, for a source that Spark cannot follow and that keeps its own position."""
+        spark = self.folder.spark
+        beats = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        # The beats carry nothing that must be resumed, so their checkpoint is a new one each time.
+        return replace(self, folder=Location(spark, work_folder(spark, "beats"))).start(beats, lambda *_: poll())
+
     def run(self, *stages: Callable[[], StreamingQuery]) -> None:
         """Start queries that feed one another, and block. When one fails or is stopped, all stop.
 
@@ -74,3 +82,23 @@ class StreamJob:
         finally:
             for query in queries:
                 query.stop()
+
+
+class RehearsedStop(StreamJob):
+    """A job that stops at the worst moment: its first batch is written, but the checkpoint does not know it yet."""
+
+    _REASON = "rehearsed stop"
+
+    def start(self, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
+        def handle_and_stop(batch: DataFrame, token: str) -> None:
+            handle(batch, token)
+            raise InterruptedError(self._REASON)
+
+        return super().start(stream, handle_and_stop, output_mode)
+
+    def run(self, *stages: Callable[[], StreamingQuery]) -> None:
+        try:
+            super().run(*stages)
+        except StreamingQueryException as error:
+            if f"InterruptedError: {self._REASON}" not in str(error):
+                raise

@@ -6,20 +6,20 @@ batch can affect is then worked out again from that history and merged into the
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from sillon.functions.numbers import any_of, finite
 from sillon.functions.regions import region_key
 from sillon.operators.keys import lookup
 from sillon.operators.running import trailing_count
 from sillon.operators.throttle import throttle
-from sillon.schemas import LONG, READING_KEY, TEXT, TIMESTAMP, schema_of
-from sillon.sources.folders import passing_work
-from sillon.sources.segments import SegmentLog
+from sillon.schemas import DATE, LONG, READING_KEY, TEXT, TIMESTAMP, schema_of
+from sillon.sources.folders import materialize, passing_work
+from sillon.sources.tables import ParquetTable
 from sillon.streaming.jobs import StreamJob
 from sillon.streaming.rules import DISEASE_RULES, DRY_BELOW, FIELD_RULES
 from sillon.streaming.views import LiveView, view_table
@@ -30,21 +30,25 @@ _CONFIRMED = schema_of(
 )
 
 
-@dataclass(frozen=True)
 class _History:
-    """All rows of a stream so far. Reads are bounded in time, so Parquet statistics skip most of them."""
+    """All rows of a stream so far, in a folder per event day. A batch that is added twice does no harm."""
 
-    log: SegmentLog
+    def __init__(self, job: StreamJob, schema: StructType):
+        stored = StructType([*schema, StructField("day", DATE)])
+        self.table = ParquetTable(job.folder.spark, (job.folder / "history").path, stored, ("day",))
 
-    def add(self, batch: DataFrame, token: str) -> tuple[DataFrame, datetime | None, datetime | None]:
-        """Store a batch; return it as stored, with its first and last event time."""
-        added = self.log.read([self.log.append(batch, token)])
-        self.log.compact_if_long(lambda: self.log.read().drop("segment").distinct().sort("event_ts"))
+    def add(self, batch: DataFrame) -> tuple[DataFrame, datetime | None, datetime | None]:
+        """Store a batch; return it with its first and last event time."""
+        added = materialize(batch.dropna(subset="event_ts"))
+        self.table.append(added.withColumn("day", F.to_date("event_ts")))
         (span,) = added.agg(F.min("event_ts"), F.max("event_ts")).toArrow().to_pylist()
         return added, *span.values()
 
-    def distinct_rows(self, condition: Column) -> DataFrame:
-        return self.log.read().where(condition).drop("segment").distinct()
+    def distinct_rows(self, first: datetime, last: datetime | None = None) -> DataFrame:
+        """The rows from ``first`` through ``last``. Other days are not listed."""
+        days = (day for day in self.table.days() if first.date() <= day <= (last or datetime.max).date())
+        rows = self.table.read_days(days).where(F.col("event_ts") >= first)
+        return (rows.where(F.col("event_ts") <= last) if last else rows).drop("day").distinct()
 
 
 def disease_notifications(events: DataFrame, job: StreamJob, cooldown: timedelta = timedelta(hours=24)) -> LiveView:
@@ -55,7 +59,7 @@ def disease_notifications(events: DataFrame, job: StreamJob, cooldown: timedelta
     """
     time, alert_key = F.col("event_ts"), ["event_id", "parcelle_id", "event_ts"]
     alerts = events.where(any_of(map(F.expr, DISEASE_RULES.values()))).dropna(subset="parcelle_id").select(alert_key)
-    history = _History(SegmentLog(job.folder / "history", alerts.schema))
+    history = _History(job, alerts.schema)
     table = view_table(job, _NOTIFIED, alert_key)
 
     def standing(notifications: DataFrame) -> DataFrame:
@@ -65,23 +69,17 @@ def disease_notifications(events: DataFrame, job: StreamJob, cooldown: timedelta
         earliest = of.groupBy("parcelle_id").agg(F.min(time).alias("earliest"))
         return lookup(rows, earliest, ["parcelle_id"], "inner")
 
+    @passing_work(job.folder.spark)
     def handle(batch: DataFrame, token: str) -> None:
-        added, first, _ = history.add(batch, token)
+        added, first, _ = history.add(batch)
         if first is None:
             return
-        is_recent = time > first - cooldown
-        reopened = with_earliest(standing(table.read().where(is_recent)), added)
+        reopened = with_earliest(standing(table.read().where(time > first - cooldown)), added)
         reopened = reopened.where(time + cooldown > F.col("earliest")).select(alert_key)
-        pending = with_earliest(history.distinct_rows(is_recent), added.select(alert_key).union(reopened))
-        with passing_work(batch.sparkSession):
-            notified = throttle(
-                pending.where(time >= F.col("earliest")),
-                key="parcelle_id",
-                time="event_ts",
-                event_id="event_id",
-                wait=cooldown,
-            )
-            table.merge(notified.join(reopened, alert_key, "full"), token)
+        pending = with_earliest(history.distinct_rows(first - cooldown), added.select(alert_key).union(reopened))
+        pending = pending.where(time >= F.col("earliest"))
+        notified = throttle(pending, key="parcelle_id", time="event_ts", event_id="event_id", wait=cooldown)
+        table.merge(notified.join(reopened, alert_key, "full"), token)
 
     return LiveView(job.start(alerts, handle), table, standing)
 
@@ -105,15 +103,16 @@ def confirmed_water_stress(
         .unionByName(dry, allowMissingColumns=True)
         .where(F.col("region").isNotNull())
     )
-    history = _History(SegmentLog(job.folder / "history", both.schema))
+    history = _History(job, both.schema)
     table = view_table(job, _CONFIRMED, ["event_id"])
 
+    @passing_work(job.folder.spark)
     def handle(batch: DataFrame, token: str) -> None:
-        _, first, last = history.add(batch, token)
+        _, first, last = history.add(batch)
         if first is None:
             return
         time, is_report = F.col("event_ts"), F.col("event_id").isNotNull()
-        nearby = history.distinct_rows(time.between(first - look_back, last + look_back)).select("*", region_key())
+        nearby = history.distinct_rows(first - look_back, last + look_back).select("*", region_key())
         reports, evidence = nearby.where(is_report & (time >= first)), nearby.where(~is_report)
         counted = trailing_count(reports, evidence, on=["region_key"], time="event_ts", span=look_back)
         confirmed = counted.withColumnsRenamed({"match_count": "dry_readings", "last_match_at": "last_dry_at"})

@@ -5,21 +5,26 @@ Topics, archives and checkpoints go to fresh work folders, and results are read
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillon.functions.json_values import with_message
+from sillon import season
 from sillon.operators.layout import union_all
 from sillon.plans.topics.consumers import consume, flatten_sensor_messages
-from sillon.schemas import SENSOR_MEASURES, SENSOR_MESSAGE, TOPIC_RECORDS
+from sillon.schemas import SENSOR_MEASURES, SENSOR_MESSAGE
+from sillon.session import run_together
 from sillon.sources.folders import Location, work_folder
 from sillon.sources.snapshot import read_table, snapshot_table
-from sillon.sources.tables import ParquetTable
 from sillon.sources.text_files import TextFolder, unpack
 from sillon.sources.topics import FIELD_ALERTS, FIELD_RAW, SENSOR_ALERTS, SENSOR_RAW, FolderTopics, RecordLog, header
 from sillon.streaming import alerts, field_logs, field_views, notifications, sensor_views
-from sillon.streaming.archive import SHELVES, Archive, compact, daily_volumes
-from sillon.streaming.jobs import StreamJob
+from sillon.streaming.archive import SHELVES, Archive
+from sillon.streaming.compaction import compact, daily_volumes
+from sillon.streaming.jobs import RehearsedStop, StreamJob
+from sillon.streaming.message_lake import MessageLake
 from sillon.streaming.rules import FIELD_DETECTOR, SENSOR_DETECTOR
 from sillon.streaming.sensor_feed import sensor_messages, start_sensor_feed
 
@@ -66,9 +71,8 @@ def _published_alerts(broker: FolderTopics, topic: str, **origin: str) -> DataFr
 
 
 def _run_both_detectors(source: RecordLog, broker: FolderTopics, job: StreamJob) -> None:
-    started = [alerts.start_detector(d, source, broker, job.step(d.source_topic)) for d in _DETECTORS]
-    for query in started:
-        query.awaitTermination()
+    starts = [partial(alerts.start_detector, d, source, broker, job.step(d.source_topic)) for d in _DETECTORS]
+    run_together(broker.spark, *(partial(job.run, start) for start in starts))
 
 
 def _archive_all_topics(spark: SparkSession, data_dir: str) -> Archive:
@@ -96,22 +100,14 @@ def sensor_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the events of a folder of field logs; return the published lines and those kept apart."""
     broker, job = _new_broker(spark), _new_job(spark)
-    field_logs.start_field_log_ingest(_log_folder(spark, data_dir), broker, job).awaitTermination()
-    published = with_message(broker.read(FIELD_RAW), "payload", field_logs.EVENT_ID).select(
-        header("file_name"),
-        header("line_no", "long"),
-        F.col("payload").alias("line_text"),
-        F.lit(True).alias("accepted"),
-        "message.event_id",
-    )
-    kept_apart = field_logs.bad_lines(job).read().select(*field_logs.LINES.names, F.lit(False).alias("accepted"))
-    return published.unionByName(kept_apart, allowMissingColumns=True)
+    field_logs.start_field_log_ingest(_log_folder(spark, data_dir), broker, job, closed=True).awaitTermination()
+    return field_logs.delivered_lines(broker, job).drop("run_no")
 
 
 def field_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry field logs through the raw topic and the six field rules; return the published alerts."""
     broker = _new_broker(spark)
-    alerts.run_field_alerts(_log_folder(spark, data_dir), broker, _new_archive(spark), _new_job(spark))
+    alerts.run_field_alerts(_log_folder(spark, data_dir), broker, _new_archive(spark), _new_job(spark), closed=True)
     return _published_alerts(broker, FIELD_ALERTS, file_name="string", line_no="long")
 
 
@@ -123,15 +119,11 @@ def alert_topics_consume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detector_restart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop both detectors after the older half of the log, restart them, and account for every message."""
-    records = read_table(spark, data_dir, "topic_records")
-    delivered = ParquetTable(spark, work_folder(spark, "delivered"), TOPIC_RECORDS)
-    broker, job = _new_broker(spark), _new_job(spark)
-    time = F.unix_micros("record_ts")
-    is_older = time <= F.lit(records.agg(F.avg(time)).first()[0])
-    for part in (is_older, ~is_older):
-        delivered.append(records.where(part))
-        _run_both_detectors(RecordLog(delivered), broker, job)
+    """Stop both detectors as they finish the log's first file, restart them, and account for every message."""
+    log, broker, job = _record_log(spark, data_dir), _new_broker(spark), _new_job(spark)
+    paced = replace(log, stream_options={"maxFilesPerTrigger": "1"})
+    _run_both_detectors(paced, broker, RehearsedStop(job.folder, job.interval))
+    _run_both_detectors(log, broker, job)
     return union_all(alerts.detector_counts(job.step(detector.source_topic)) for detector in _DETECTORS)
 
 
@@ -145,6 +137,15 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_volumes(compact(_archive_all_topics(spark, data_dir), f"{work_folder(spark, 'compacted')}/records"))
 
 
+def stream_lakehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry both raw topics through Bronze and Silver in two runs, and return the daily Gold indicators per region."""
+    log, regions = _record_log(spark, data_dir), read_table(spark, data_dir, "regions")
+    lake = MessageLake(Location(spark, work_folder(spark, "lake")))
+    for source in (replace(log, as_of=season.FIRST_TOPIC_READ), log):
+        lake.update(source, regions)
+    return lake.read()
+
+
 def sensor_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly weather and soil figures per region up to date from the sensor stream."""
     return sensor_views.hourly_conditions(_readings(spark, data_dir), _new_job(spark)).final()

@@ -27,7 +27,7 @@ def landed_messages(landing: TextFolder) -> DataFrame:
     stamp = F.format_string('"ingested_at":"%s"}', iso_text(F.current_timestamp()))
     stamped = F.concat(F.regexp_replace("text", r"\}\s*\z", ""), comma, stamp)
     payload = F.when(is_json_object("text"), stamped).otherwise(F.col("text"))
-    return lines.select(payload.alias("payload"), headers_from())
+    return lines.select(payload.alias("payload"))
 
 
 def sensor_messages(readings: DataFrame, *, stamp: bool = True) -> DataFrame:
@@ -40,9 +40,15 @@ def sensor_messages(readings: DataFrame, *, stamp: bool = True) -> DataFrame:
     if stamp:
         members.append(iso_text(F.current_timestamp()).alias("ingested_at"))
     payload = F.to_json(F.struct(*members), {"ignoreNullFields": "false"})
-    return readings.select(payload.alias("payload"), headers_from())
+    return readings.select(payload.alias("payload"))
 
 
 def start_sensor_feed(messages: DataFrame, broker: Broker, job: StreamJob, topic: str = SENSOR_RAW) -> StreamingQuery:
     """Publish a stream from ``sensor_messages`` or ``landed_messages``, resent readings included."""
-    return job.start(messages, lambda batch, token: broker.publish(batch, topic, token))
+
+    def publish(batch: DataFrame, token: str) -> None:
+        # With the digest, two messages cannot trade origins if a repeated batch is split among tasks differently.
+        origin = F.concat_ws("/", F.lit(token), F.monotonically_increasing_id(), F.xxhash64("payload"))
+        broker.publish(batch.withColumn("origin", origin).select("payload", headers_from("origin")), topic, token)
+
+    return job.start(messages, publish)

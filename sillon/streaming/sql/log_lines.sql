@@ -1,6 +1,7 @@
 -- The stripped, non-blank lines of the field logs, and whether each is one JSON object.
 WITH files AS (
-    SELECT file_name, string_split(file_text, if(contains(file_text, chr(10)), chr(10), '\n')) AS texts
+    SELECT file_name, string_split(regexp_replace(file_text, '^\x{FEFF}', ''),
+                                   if(contains(file_text, chr(10)), chr(10), '\n')) AS texts
     FROM field_log_files
 ), lines AS (
     SELECT file_name, place, trim(line, ' ' || chr(9) || chr(13)) AS line_text, try_cast(line_text AS JSON) AS doc

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from sillon.sources.segments import KeyedTable, SegmentLog
+from sillon.sources.segments import FoldedTable, SegmentLog, newest_per_key
 from sillon.streaming.jobs import StreamJob, interval_text
 
 
@@ -22,7 +22,7 @@ class LiveView:
     """A running query, the table that it keeps up to date, and the last step that turns it into a result."""
 
     query: StreamingQuery
-    table: KeyedTable
+    table: FoldedTable
     present: Callable[[DataFrame], DataFrame] | None = None
 
     def read(self) -> DataFrame:
@@ -36,9 +36,9 @@ class LiveView:
         return self.read()
 
 
-def view_table(job: StreamJob, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+def view_table(job: StreamJob, schema: StructType, keys: Sequence[str]) -> FoldedTable:
     """The table of a view, in its job's folder."""
-    return KeyedTable(SegmentLog(job.folder / "table", schema), keys)
+    return FoldedTable(SegmentLog(job.folder / "table", schema), newest_per_key(keys))
 
 
 def maintain(

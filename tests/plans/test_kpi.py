@@ -5,15 +5,17 @@ from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sillon.plans.kpi import load, merge
 from sillon.plans.kpi.coverage import score_with_last_price
-from sillon.plans.kpi.indicators import TABLE_SCHEMA, kpi_rows, scored_pairs
-from sillon.plans.kpi.load import KpiTargets, LoadValidationError, backfill_lake, run_daily_load
+from sillon.plans.kpi.indicators import kpi_rows, scored_pairs
+from sillon.plans.kpi.load import KpiTargets, LoadValidationError, backfill_lake, reload_outputs, run_daily_load
 from sillon.plans.kpi.recovery import reconcile
-from sillon.plans.kpi.summary import priority_summary, read_summaries, write_summary
+from sillon.plans.kpi.summary import priority_summary, read_summaries, run_stamp, write_summary
 from sillon.schemas import FARM, MARKET
+from sillon.sources.folders import Location
 from sillon.sources.tables import MissingSourceError, ParquetTable
 from tests.builders import at, day, farm_row, frame, market_row, stored
 from tests.comparison import assert_same_rows, tuples
@@ -52,6 +54,15 @@ def data_files(folder):
     return sorted(path for path in Path(folder).rglob("*") if path.is_file() and path.name[0] not in "._")
 
 
+def stored_totals(site):
+    """The rows of the lake, the table and the folder set aside, and the reports' total, read without Spark."""
+    out = site.root / "out"
+    tables = (data_files(out / name) for name in ("lake", "table", "set_aside"))
+    rows = [sum(pq.read_metadata(file).num_rows for file in files) for files in tables]
+    lines = [line for file in data_files(out / "reports") for line in csv.DictReader(file.read_text().splitlines())]
+    return *rows, sum(int(line["nb_parcelles"]) for line in lines)
+
+
 def test_priority_at_its_thresholds(spark):
     cases = [
         (5, 5, 0, 1, "critique"),
@@ -123,11 +134,37 @@ def test_a_retry_loses_and_doubles_nothing(site, monkeypatch, stop, retry_day):
             patch.setattr(load, "write_summary", crash)
             site.run(at(days=5))
         else:
-            site.run(at(days=5), table=NewestDayOnly(site.spark, site.targets.table.path, TABLE_SCHEMA))
+            site.run(at(days=5), table=NewestDayOnly(**vars(site.targets.table)))
     report = site.run(at(days=retry_day))
 
     assert (report.mark, report.rows_before, report.rows_after, report.status) == (None, 0, 2, "ok")
     assert_same_rows(reconcile(site.targets), [(day(1), 3, 1, 2, 3), (day(2), 3, 1, 2, 3)])
+    assert stored_totals(site) == (6, 2, 4, 6) and site.targets.reports.names() == ["daily_summary_20250806_000000"]
+
+
+def test_a_day_wholly_set_aside_is_stored_once_when_it_is_formed_again(site):
+    site.add([farm_row(on=n) for n in (1, 2, 2)], [market_row(on=n) for n in (1, 2, 3)])
+    site.run(at(days=2))
+    site.add([farm_row(on=3)], [])
+    assert site.run(at(days=3)).mark == day(1)
+    assert stored_totals(site) == (4, 2, 2, 4)
+
+
+def test_a_reload_replaces_its_days_everywhere_and_keeps_earlier_ids(site, monkeypatch):
+    odd_name = dict(region=' a,"b"\n', culture="")
+    site.add([farm_row(**odd_name), farm_row(on=2), farm_row(on=3)], [market_row(**odd_name), *map(market_row, (2, 3))])
+    site.run(at(days=3))
+    site.add([farm_row("late", **odd_name), farm_row("late", on=2), farm_row(on=3)], [])
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(load, "withdraw_days", crash)
+        reload_outputs(site.farm, site.market, site.targets, at(days=4), day(1))
+    reload_outputs(site.farm, site.market, site.targets, at(days=4, minutes=5), day(1))
+
+    assert stored_totals(site) == (5, 3, 2, 5)
+    ids = dict(tuples(site.targets.table.read().select("id", "date_obs")))
+    assert len(ids) == 3 and ids.pop(1) == day(1) and min(ids) > 3
+    lines = read_summaries(site.spark, site.targets.reports.path).select("run_stamp", "region", "culture")
+    assert_same_rows(lines, [("20250804_000000", *odd_name.values()), *[("20250805_000000", "Nord", "riz")] * 2])
 
 
 def test_a_table_that_shrinks_fails_the_run(site):
@@ -138,7 +175,7 @@ def test_a_table_that_shrinks_fails_the_run(site):
     site.run(at(days=1))
     site.add([farm_row(on=2)], [])
     with pytest.raises(LoadValidationError, match="from 2 to 1"):
-        site.run(at(days=2), table=Overwriting(site.spark, site.targets.table.path, TABLE_SCHEMA))
+        site.run(at(days=2), table=Overwriting(**vars(site.targets.table)))
 
 
 def test_a_backfill_rewrites_only_days_after_its_mark(site):
@@ -152,15 +189,18 @@ def test_a_backfill_rewrites_only_days_after_its_mark(site):
     assert data_files(f"{lake.path}/date_obs={day(1)}") == untouched
 
 
-@pytest.mark.parametrize(("lines_per_file", "files"), [(100, 1), (4, 2)])
-def test_the_report_is_ordered_and_keeps_odd_names(spark, tmp_path, lines_per_file, files):
+@pytest.mark.parametrize("tasks", [1, 5])
+def test_the_report_is_one_ordered_file_and_keeps_odd_names(spark, tmp_path, set_conf, tasks):
+    set_conf("spark.sql.shuffle.partitions", tasks)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     regions = [" Nord", 'A,"b"', "Z", "é"]
     farm = frame(spark, FARM, [farm_row(on=n, region=region) for n in (1, 2) for region in reversed(regions)])
     market = frame(spark, MARKET, [market_row(on=n, region=region) for n in (1, 2) for region in regions])
     summary = priority_summary(scored_pairs(farm, market))
-    path = write_summary(summary, str(tmp_path), at(hours=2), lines_per_file=lines_per_file)
-    lines = [line for file in data_files(path) for line in csv.DictReader(file.read_text("utf-8").splitlines())]
-    assert path.endswith("_20250801_020000") and len(data_files(path)) == files
+    numbered = write_summary(summary, Location(spark, str(tmp_path)), run_stamp(at(hours=2)))
+    (file,) = data_files(tmp_path)
+    lines = list(csv.DictReader(file.read_text("utf-8").splitlines()))
+    assert file.parent.name == "daily_summary_20250801_020000" and len(numbered.inputFiles()) == tasks
     assert [(line["date_obs"], line["region"]) for line in lines] == [(str(day(n)), r) for n in (2, 1) for r in regions]
 
 

@@ -56,11 +56,14 @@ def test_quotes_count_only_when_the_format_says_so(spark):
     assert facts_of(spark, files).first().region == '"A'
 
 
-def test_incomplete_sheets_are_reported_and_other_files_ignored(spark):
+def test_incomplete_sheets_are_reported_and_other_files_ignored(spark, tmp_path):
     files = [("a.csv", "region;superf_ha_2003;rdt_kg_ha_2003\nA;1;2"), ("b.csv", ""), ("c.csv", HEADER)]
     files += [("d.CSV", f"{HEADER}\nA;1;2;3"), ("e.csv.bak", "junk")]
-    assert facts_of(spark, files).isEmpty()
-    reported = crop_sheets.incomplete_sheets(frame(spark, schemas.TEXT_FILES, files), ONE_YEAR)
+    (tmp_path / "sheets").mkdir()
+    for name, text in files:
+        (tmp_path / "sheets" / name).write_text(text)
+    assert build.load_crop_facts(TextFolder(spark, f"{tmp_path}/sheets").read(), f"{tmp_path}/lake", ONE_YEAR).isEmpty()
+    reported = spark.read.parquet(f"{tmp_path}/lake/{build.REJECTED_SHEETS}")
     assert dict(tuples(reported)) == {"a.csv": ["prod_tonn_2003"], "b.csv": HEADER.split(";")}
 
 

@@ -3,13 +3,14 @@
 import re
 
 from sillon import season
-from sillon.plans.kpi.indicators import after_mark, kpi_rows
+from sillon.plans.kpi.indicators import kpi_rows
 from sillon.plans.lakehouse.direct import snapshot_facts
 from sillon.plans.quality.checks import RowCheck, count_failures
 from sillon.plans.quality.rules import ROW_LEVEL_CHECKS
 from sillon.plans.topics.queries import topic_bounded_replay
 from sillon.schemas import FARM_TABLE, MARKET_TABLE
 from sillon.sources.snapshot import read_daily, read_table
+from sillon.sources.tables import after_mark
 from sillon.streaming.alerts import alert_messages
 from sillon.streaming.rules import SENSOR_DETECTOR, judge
 from tests.comparison import plan_text

@@ -1,9 +1,11 @@
 """Folders of text files, segment stores and topics."""
 
-from sillon.plans.topics.consumers import consume
+import pytest
+
+from sillon.plans.topics.consumers import ConsumerGroup, consume
 from sillon.schemas import LONG, TEXT, TEXT_FILES, schema_of
 from sillon.sources.folders import Location
-from sillon.sources.segments import KeyedTable, SegmentLog
+from sillon.sources.segments import FoldedTable, SegmentLog, newest_per_key
 from sillon.sources.text_files import TextFolder, unpack
 from sillon.sources.topics import FolderTopics, end_position, from_kafka, header, headers_from, to_kafka
 from tests.builders import at, frame
@@ -13,8 +15,8 @@ PAIRS = schema_of(k=TEXT, v=LONG)
 
 
 def test_any_file_survives_unpacking(spark, tmp_path):
-    names = ["a b+c.csv", "é%20.csv", "_hidden", ".dot", "../outside", "c:d", "[x]*"]
-    files = [(name, f"{name}\r\nsecond line, no end") for name in names]
+    names = ["a b+c.csv", "é%20.csv", "_hidden", ".dot", "../outside", "c:d", "[x]*", "a.ndjson.gz", "é" * 99, "x" * 200]
+    files = [(name, f"{name}\r\nsecond line, no end") for name in names] + [("empty é", "")]
     assert_same_rows(unpack(frame(spark, TEXT_FILES, files), str(tmp_path / "files")).read(), files)
     assert [entry.name for entry in tmp_path.iterdir()] == ["files"]
 
@@ -24,7 +26,7 @@ def test_a_plain_folder_keeps_its_names_and_skips_subfolders(spark, tmp_path):
     (tmp_path / "old").mkdir()
     (tmp_path / "old" / "riz.csv").write_text("y")
     assert tuples(TextFolder(spark, str(tmp_path)).read()) == [("mil pluvial+bio 100%.csv", "x")]
-    assert TextFolder(spark, str(tmp_path / "missing")).lines().isEmpty()
+    assert TextFolder(spark, str(tmp_path / "missing")).listing().isEmpty()
 
 
 def test_a_token_is_stored_once(spark, tmp_path):
@@ -36,12 +38,39 @@ def test_a_token_is_stored_once(spark, tmp_path):
 
 
 def test_a_keyed_table_replaces_whole_keys_across_compaction(spark, tmp_path):
-    table = KeyedTable(SegmentLog(Location(spark, str(tmp_path)), PAIRS, max_segments=2), ["k"])
+    table = FoldedTable(SegmentLog(Location(spark, str(tmp_path)), PAIRS), newest_per_key(["k"]), fan_in=3)
     batches = [[("a", 1), ("a", 2), ("b", 3), (None, 4)], [("a", 5)], [(None, 6), (None, 7)], [("c", 8)]]
     for number in (0, 1, 2, 2, 0, 3):
         table.merge(frame(spark, PAIRS, batches[number]), f"job-{number}")
     assert_same_rows(table.read(), [("a", 5), ("b", 3), ("c", 8), (None, 6), (None, 7)])
-    assert len(table.log.live_segments()) == 2
+    assert len(table.live_segments()) == 2
+
+
+def test_a_batch_neither_lists_nor_rewrites_all_earlier_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Location, "names")
+    table = FoldedTable(SegmentLog(Location(spark, str(tmp_path)), PAIRS), newest_per_key(["k"]))
+    for number in range(67):
+        table.merge(spark.sql(f"SELECT '{number % 50}' AS k, {number} AS v"), f"job-{number}")
+    assert_same_rows(table.read(), [(str(number % 50), number) for number in range(17, 67)])
+    assert len(table.live_segments()) == 4 + 3
+    assert spark.read.parquet(f"{tmp_path}/folded-*").count() == 64
+
+
+def test_a_consumer_group_moves_on_only_after_a_delivery(spark, tmp_path):
+    broker = FolderTopics(spark, f"{tmp_path}/topics")
+
+    def read(name, **settings):
+        delivered = []
+        group = ConsumerGroup(Location(spark, f"{tmp_path}/groups"), name)
+        group.read(broker, ["t", "unknown"], lambda new: delivered.extend(tuples(new.select("payload"))), **settings)
+        return {payload for (payload,) in delivered}
+
+    broker.publish(spark.sql("SELECT 'first' AS payload").select("*", headers_from()), "t", "job-0")
+    assert (read("a"), read("a")) == ({"first"}, set())
+    broker.publish(spark.sql("SELECT string(NULL) AS payload").select("*", headers_from()), "t", "job-1")
+    with pytest.raises(ZeroDivisionError):
+        ConsumerGroup(Location(spark, f"{tmp_path}/groups"), "a").read(broker, ["t"], lambda _: 1 / 0)
+    assert read("a") == {None} and read("b") == read("a", rewind=True) == {"first", None}
 
 
 def test_reading_a_folder_topic_from_a_position(spark, tmp_path):

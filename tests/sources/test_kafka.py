@@ -5,14 +5,21 @@ import pickle
 import re
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from sillon.plans.topics.consumers import consume
-from sillon.schemas import TEXT, schema_of
-from sillon.sources.topics import KafkaTopics, end_position, header, headers_from
-from tests.builders import frame
+from sillon.schemas import TEXT, TOPIC_RECORDS, schema_of
+from sillon.sources.folders import Location
+from sillon.sources.topics import SENSOR_ALERTS, SENSOR_RAW, KafkaTopics, RecordLog, end_position, header, headers_from
+from sillon.streaming.alerts import read_alerts, start_detector
+from sillon.streaming.archive import Archive
+from sillon.streaming.compaction import compact
+from sillon.streaming.rules import SENSOR_DETECTOR
+from tests.builders import frame, stored, topic_records
 from tests.comparison import tuples
+from tests.streaming.helpers import CrashingJob, job_in, staged_crash
 
 
 def stand_in_connector():
@@ -67,3 +74,27 @@ def test_publish_then_read_from_the_start_or_a_position(spark, tmp_path):
 
     assert tuples(broker.read("sensor.raw").select(header("line", "int"))) == [(1,), (3,)]
     assert tuples(consume(broker, "sensor.raw", schema_of(region=TEXT), position).select("region")) == [("Sédhiou",)]
+
+
+def test_a_batch_sent_twice_is_read_and_compacted_once(spark, tmp_path):
+    class FromAnyThread(KafkaTopics):
+        """Spark looks for a Python connector in the active session of the calling thread."""
+
+        def publish(self, messages, topic, token):
+            spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+            super().publish(messages, topic, token)
+
+    spark.dataSource.register(stand_in_connector())
+    broker = FromAnyThread(spark, str(tmp_path / "log"), connector="StandIn")
+    raw = RecordLog(stored(spark, tmp_path / "raw", TOPIC_RECORDS, topic_records(SENSOR_RAW, ['{"ph_sol": 9}'] * 2)))
+    with staged_crash():
+        start_detector(SENSOR_DETECTOR, raw, broker, job_in(spark, tmp_path, CrashingJob)).awaitTermination()
+    start_detector(SENSOR_DETECTOR, raw, broker, job_in(spark, tmp_path)).awaitTermination()
+    assert sorted(tuples(read_alerts(broker, SENSOR_ALERTS).select(header("record_offset", "int")))) == [(0,), (1,)]
+
+    # The stand-in cannot stream, so its records reach the archive through a folder.
+    sent, archive = broker.read(SENSOR_ALERTS), Archive(Location(spark, f"{tmp_path}/archive"))
+    sent.write.parquet(f"{tmp_path}/sent")
+    relay = SimpleNamespace(stream=lambda *_: spark.readStream.schema(sent.schema).parquet(f"{tmp_path}/sent"))
+    archive.start(relay, [SENSOR_ALERTS], job_in(spark, tmp_path / "archiver")).awaitTermination()
+    assert (archive.read().count(), compact(archive, f"{tmp_path}/compacted").count()) == (4, 2)

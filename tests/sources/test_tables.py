@@ -8,12 +8,13 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from sillon import schemas
-from sillon.plans.kpi.indicators import TABLE_SCHEMA, after_mark
+from sillon.plans.kpi.indicators import TABLE_SCHEMA
 from sillon.plans.kpi.load import KpiTargets, run_daily_load
 from sillon.plans.kpi.recovery import rehearse_restart
 from sillon.schemas import DATE, LONG, schema_of
+from sillon.sources.databases import CatalogTable, JdbcTable
 from sillon.sources.folders import Location, passing_work, work_folder
-from sillon.sources.tables import CatalogTable, JdbcTable, MissingSourceError, ParquetTable, require_sources
+from sillon.sources.tables import MissingSourceError, ParquetTable, require_sources
 from tests.builders import at, day, farm_row, frame, market_row
 from tests.comparison import assert_same_rows, plan_text
 
@@ -34,6 +35,17 @@ def test_replacing_days_leaves_the_others(spark, tmp_path):
     assert_same_rows(table.read(), [(day(1), 1), (day(2), 20), (day(4), 40)])
 
 
+def test_the_newest_day_needs_no_older_file(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), DATED, ("d",))
+    table.append(frame(spark, DATED, [(day(1), 9), (day(2), 2), (day(3), 3)]))
+    table.replace_days(frame(spark, DATED, []), also_replace=[day(3)])
+    assert table.highest("v") == 9
+    # A made-up broken file, which would fail any read of its day.
+    (tmp_path / f"d={day(1)}" / "broken.parquet").write_text("not Parquet")
+    assert table.highest("d") == day(2)
+    assert_same_rows(table.read_after("d", day(1)), [(day(2), 2)])
+
+
 def test_all_missing_sources_are_named(spark, tmp_path, database):
     sources = {"here": ParquetTable(spark, str(tmp_path), DATED), "file": ParquetTable(spark, f"{tmp_path}/x", DATED)}
     with pytest.raises(MissingSourceError, match=": file, table$"):
@@ -44,11 +56,13 @@ def test_database_reads_are_split_and_filtered_at_the_source(spark, database):
     table = database("numbers", DATED, split_on="v", splits=3)
     table.create_if_absent()
     assert table.exists() and table.read().isEmpty()
-    rows = [(day(n), n) for n in range(1, 10)] + [(day(10), None)]
+    rows = [(day(n), n + 1000 * (n > 7)) for n in range(1, 20)] + [(day(20), None)]
     table.append(frame(spark, DATED, rows))
     table.create_if_absent()
-    increment = after_mark(table.read(), day(7), "d")
+    increment = table.read_after("d", day(7))
     assert_same_rows(increment, rows[7:])
+    assert increment.selectExpr("spark_partition_id()").distinct().count() == 3
+    assert (table.highest("d"), table.count()) == (day(20), 20)
     assert "numPartitions=3" in plan_text(increment) and "*GreaterThan(d,2025-08-07)" in plan_text(increment)
 
 
@@ -71,7 +85,8 @@ def test_daily_load_between_other_kinds_of_table(spark, tmp_path, database, kind
     market.append(frame(spark, schemas.MARKET, [market_row(on=n, niveau_risque_marche="faible") for n in (1, 2)]))
     for number, load in ((1, run_daily_load), (2, rehearse_restart)):
         farm.append(frame(spark, schemas.FARM, [farm_row(on=number, statut_culture="normal")]))
-        assert load(farm, market, targets, at(days=number)).rows_after == number
+        report = load(farm, market, targets, at(days=number))
+        assert (report.rows_after, report.loaded_today) == (number, 1)
     loaded = targets.table.read().select("date_obs", "marge_estimee_fcfa", "created_at")
     assert_same_rows(loaded, [(day(1), 350, at(days=1)), (day(2), 350, at(days=2))])
 

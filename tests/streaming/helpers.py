@@ -1,5 +1,6 @@
 """Running streaming jobs in tests, with or without a crash."""
 
+import time
 from contextlib import contextmanager
 
 import pytest
@@ -28,3 +29,10 @@ def job_in(spark, folder, kind=StreamJob, **settings):
 def staged_crash():
     with pytest.raises(StreamingQueryException, match="staged crash"):
         yield
+
+
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.3)

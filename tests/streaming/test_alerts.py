@@ -1,21 +1,21 @@
 """Rules, producers, detectors and the archive. The broken messages and logs are made up for the test."""
 
 import json
+import shutil
 import time
-from contextlib import nullcontext
 from datetime import timedelta
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from sillon.schemas import READINGS, TEXT_FILES, TOPIC_RECORDS
-from sillon.session import cached
+from sillon.schemas import READINGS, TOPIC_RECORDS
 from sillon.sources.folders import Location
-from sillon.sources.text_files import TextFolder, packed_lines
+from sillon.sources.text_files import TextFolder
 from sillon.sources.topics import FIELD_ALERTS, FIELD_RAW, SENSOR_ALERTS, SENSOR_RAW, FolderTopics, RecordLog, header
 from sillon.streaming import alerts, field_logs
-from sillon.streaming.archive import SHELVES, Archive, compact
+from sillon.streaming.archive import SHELVES, Archive
+from sillon.streaming.compaction import compact
 from sillon.streaming.rules import FIELD_DETECTOR, FIELD_RULES, SENSOR_DETECTOR, SENSOR_RULES, judge, reasons
 from sillon.streaming.sensor_feed import landed_messages, sensor_messages, start_sensor_feed
 from tests.builders import at, frame, reading, stored, topic_records
@@ -153,8 +153,8 @@ def test_field_logs_reach_the_archive_once_across_a_crash(spark, tmp_path):
     for name, text in files.items():
         (tmp_path / "logs" / name).write_bytes(text.encode())
     with staged_crash():
-        alerts.run_field_alerts(logs, broker, archive, job_in(spark, tmp_path, CrashingJob))
-    alerts.run_field_alerts(logs, broker, archive, job)
+        alerts.run_field_alerts(logs, broker, archive, job_in(spark, tmp_path, CrashingJob), closed=True)
+    alerts.run_field_alerts(logs, broker, archive, job, closed=True)
 
     origin = header("file_name"), header("line_no", "int")
     raised = alerts.read_alerts(broker, FIELD_ALERTS).select(*origin, "payload_text")
@@ -164,30 +164,6 @@ def test_field_logs_reach_the_archive_once_across_a_crash(spark, tmp_path):
     assert_same_rows(archive.read().groupBy("prefix").count(), [("field/raw", 4), ("field/anomalies", 2)])
 
 
-@pytest.mark.parametrize("cache", [cached, nullcontext], ids=["cache kept", "cache lost"])
-def test_a_log_split_among_tasks_is_numbered_in_order(spark, tmp_path, set_conf, monkeypatch, cache):
-    monkeypatch.setattr(field_logs, "cached", cache)
-    set_conf("spark.sql.files.maxPartitionBytes", "1000")
-    lines = [json.dumps({"event_id": str(n)}) for n in range(1, 301)]
-    (tmp_path / "logs").mkdir()
-    (tmp_path / "logs" / "large").write_text("\n \n".join(lines))
-    logs, broker = TextFolder(spark, f"{tmp_path}/logs"), FolderTopics(spark, f"{tmp_path}/topics")
-    assert logs.lines().select("block").distinct().count() > 5
-
-    field_logs.start_field_log_ingest(logs, broker, job_in(spark, tmp_path)).awaitTermination()
-    published = broker.read(FIELD_RAW).select(header("line_no", "int"), "payload")
-    assert_same_rows(published, list(enumerate(lines, start=1)))
-    tail = field_logs.read_end_of_logs(logs.lines(), 70, from_start=False)
-    assert_same_rows(tail.select("line_no", "event_id"), [(n, str(n)) for n in range(231, 301)])
-
-
-def test_bad_lines_use_up_the_limit(spark):
-    lines = packed_lines(frame(spark, TEXT_FILES, [("log", '{"event_id": "a"}\n\n{"event_id": 2}\nbroken\n')]))
-    tail = field_logs.read_end_of_logs(lines, 2, from_start=False)
-    assert tuples(tail.select("read_mode", "line_no", "event_id")) == [("tail", 2, None)]
-    assert field_logs.read_end_of_logs(lines, 0, from_start=False).isEmpty()
-
-
 def test_the_archive_caps_its_files_and_compacts_replays(spark, tmp_path):
     kept = topic_records(SENSOR_RAW, [HOT] * 25, partition=3) + topic_records(FIELD_ALERTS, ["{}"] * 6)
     others = topic_records(SENSOR_RAW, [None, "[]"]) + topic_records("other", ["{}"])
@@ -209,3 +185,21 @@ def test_the_archive_caps_its_files_and_compacts_replays(spark, tmp_path):
     for _ in range(2):
         assert_same_rows(compact(archive, f"{tmp_path}/compacted").drop("record_date"), kept)
     assert len(list((tmp_path / "compacted").rglob("*.parquet"))) == 2
+
+
+def test_compacted_days_outlive_their_json_and_keep_their_files(spark, tmp_path):
+    archive, records = Archive(Location(spark, f"{tmp_path}/archive")), []
+
+    def archive_and_compact(*days):
+        new = [(SENSOR_RAW, 0, len(records) + n, at(days=number), "{}") for n, number in enumerate(days)]
+        records.extend(new)
+        log = RecordLog(stored(spark, tmp_path / "log", TOPIC_RECORDS, new))
+        archive.start(log, [SENSOR_RAW], job_in(spark, tmp_path)).awaitTermination()
+        assert_same_rows(compact(archive, f"{tmp_path}/compacted").drop("record_date"), records)
+        return set((tmp_path / "compacted").rglob("*.parquet"))
+
+    first = archive_and_compact(0, 1)
+    shutil.rmtree(tmp_path / "archive")
+    second = archive_and_compact(1, 2)
+    assert first < second == archive_and_compact()
+    assert {path.parent.name for path in second - first} == {"record_date=2025-08-02", "record_date=2025-08-03"}

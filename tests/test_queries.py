@@ -32,6 +32,7 @@ DEFINITIONS = {
     "daily_kpi_incremental_load": "kpi_table_after_two_loads",
     "daily_kpi_restart": "reconciled_outputs",
     "daily_kpi_backfill": "backfilled_lake",
+    "daily_kpi_table_backfill": "reloaded_outputs",
     "daily_kpi_upsert": "merged_kpi_table",
     "daily_priority_summary": "priority_summary",
     "daily_load_control": "load_profiles",
@@ -48,6 +49,8 @@ DEFINITIONS = {
     "unpriced_farm_rows": "unpriced_rows",
     "daily_quality_score": "quality_scores",
     "field_log_ingest": "log_lines",
+    "stream_lakehouse_build": "daily_region_indicators",
+    "topic_consume_from_position": "records_of_two_reads",
     "topic_archive_stream": "archived_records",
     "alert_topics_consume": "alert_reasons",
     "detector_restart_counts": "detector_counts",
@@ -116,6 +119,7 @@ FIXED_SIZES = {
     "custom_quality_checks": 6,
     "daily_load_control": 3,
     "dimension_bronze_load": 16,
+    "quality_audit_history": 30,
     "quality_audit_run": 10,
     "quality_gated_load": 2,
     "sensor_buffer_stats": 1,
