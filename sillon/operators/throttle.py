@@ -22,13 +22,14 @@ def throttle(events: DataFrame, *, key: str, time: str, event_id: str, wait: tim
     """
     if wait <= timedelta(0):
         raise ValueError("the wait must be positive")
+    # Inside a struct, a null key joins like any other.
     instants = materialize(
-        events.groupBy(F.col(key).alias("key"), F.col(time).alias("at")).agg(
+        events.groupBy(F.struct(key).alias("key"), F.col(time).alias("at")).agg(
             F.min(event_id).alias("id"), F.count("*").alias("events")
         )
     )
     owned = as_of_join(instants, _passing(instants, wait), on=["key"], left_time="at", right_time="at", name="owner")
-    waits = owned.groupBy(F.col("key").alias(key), F.col("owner.at").alias(time))
+    waits = owned.groupBy(F.col("key")[key].alias(key), F.col("owner.at").alias(time))
     passed = waits.agg(F.min_by("id", "at").alias(event_id), (F.sum("events") - 1).alias("held_back"))
     return passed.select(event_id, key, time, "held_back")
 
