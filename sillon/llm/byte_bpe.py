@@ -76,8 +76,8 @@ class ByteBpe:
         """Each process remembers its own merges."""
         return {name: value for name, value in vars(self).items() if name != "_remembered_merge"}
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        matches = list(map(regex.compile(SPLIT_PATTERN).findall, words))
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        matches = list(map(regex.compile(SPLIT_PATTERN).findall, words.to_numpy(zero_copy_only=False)))
         pre_tokens = list(map(str.encode, chain.from_iterable(matches)))
         slots = self.whole_tokens.find(pre_tokens)
         misses = np.flatnonzero(slots < 0)

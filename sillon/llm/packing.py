@@ -8,6 +8,7 @@ drawn from one bucket needs no padding.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Sequence
 from functools import cached_property
 from itertools import accumulate
@@ -19,13 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sillon.llm.batches import binary_array, map_batches, offsets_of
+from sillon.llm.batches import binary_array, flat_bytes, map_batches, offsets_of, slices
 from sillon.llm.frames import DOC_ID, bundle, indexes, let, unbundle, whole_text
-from sillon.llm.vocabulary import encode_by_words
+from sillon.llm.vocabulary import encode_by_words, sure_cuts
 from sillon.sources.folders import materialize
 
 _ID_BYTES = 4
-_WORDS_PER_CALL = 512
+_WORDS_PER_TEXT = 256
+_BYTES_PER_CALL = 2**13
 
 
 class _ByteLevelTokenizer:
@@ -36,7 +38,8 @@ class _ByteLevelTokenizer:
         settings = json.loads(self.definition)
         splitter = settings["pre_tokenizer"] or {}
         is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        if settings["normalizer"] or not is_plain or splitter["add_prefix_space"]:
+        alters_text = settings["normalizer"] or not all(token["special"] for token in settings["added_tokens"])
+        if alters_text or not is_plain or splitter["add_prefix_space"]:
             raise ValueError(f"{path} is not a byte-level tokenizer with the usual split pattern")
 
     @cached_property
@@ -47,14 +50,29 @@ class _ByteLevelTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
-    def encode_words(self, words: list[str]) -> pa.ListArray:
-        ids, lengths = [], [np.zeros(0, int)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            part = words[first : first + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths.append(np.bincount(encoding.word_ids, minlength=len(part)))
-        return pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), np.array(ids, np.uint32))
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The length of each token by id. A byte-level token is spelled with one character per byte."""
+        ids = self._tokenizer.get_vocab()
+        lengths = np.zeros(max(ids.values()) + 1, np.int64)
+        lengths[list(ids.values())] = list(map(len, ids))
+        return lengths
+
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The tokenizer is fastest on long texts and without offsets.
+
+        Words are therefore handed over joined wherever it is sure to part them again, and the lengths of
+        the tokens then tell where each word ends.
+        """
+        data, offsets = flat_bytes(words)
+        apart = ~sure_cuts(data)[offsets] | (np.arange(len(offsets)) % _WORDS_PER_TEXT == 0)
+        texts, ids = binary_array(data, offsets[apart]).cast(pa.string()), array("I")
+        for part in slices(texts, _BYTES_PER_CALL):
+            batch = [texts[part].to_pylist()]
+            (encoding,) = self._tokenizer.encode_batch_fast(batch, is_pretokenized=True, add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+        ids = np.array(ids, np.uint32)
+        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, *, carry: Sequence[str] = DOC_ID) -> DataFrame:

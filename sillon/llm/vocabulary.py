@@ -33,7 +33,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
+def sure_cuts(data: np.ndarray) -> np.ndarray:
     """Marks the positions where ``SPLIT_PATTERN`` is sure to cut, whatever stands around them.
 
     No pre-token goes on from a visible character into ASCII white space, or from an ASCII letter into any
@@ -49,17 +49,17 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
-def encode_by_words(texts: pa.Array, encode_words: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
+def encode_by_words(texts: pa.Array, encode_words: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
     """The ids of each text, for a tokenizer that splits by ``SPLIT_PATTERN``.
 
     Texts are cut where that pattern always cuts, and ``encode_words`` sees each distinct part only once.
     """
     data, offsets = flat_bytes(texts)
-    is_cut = _word_starts(data)
+    is_cut = sure_cuts(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = binary_array(data, cuts).dictionary_encode()
-    ids = encode_words(words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+    ids = encode_words(words.dictionary.cast(pa.string()))
     return join_lists(ids.take(words.indices), np.searchsorted(cuts, offsets))
 
 
