@@ -20,7 +20,8 @@ from sillon.llm.queries import TOXIC_SCORE, read_corpus_table, snapshot_toxicity
 from sillon.llm.simhash import near_duplicate_groups
 from sillon.llm.suffix_dedup import remove_repeated_passages
 from sillon.llm.toxicity import score_toxicity
-from sillon.sources.folders import materialize
+from sillon.sources.folders import passing_work, work_folder
+from sillon.sources.tables import store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,10 +79,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the snapshot's documents. Each result is written to the shared folder and read back."""
-    rows = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
+    """Apply the stages to the snapshot's documents.
+
+    Each result is written to the shared folder and read back, after which the stage's own work tables are freed.
+    """
+    rows, results = read_corpus_table(spark, sf_dir, "documents"), work_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with passing_work(spark):
+            rows = store(stage(spark, rows, sf_dir), f"{results}/{name}")
     return rows
 
 
