@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sillon.llm.queries import read_corpus_table
-from sillon.sources.folders import materialize
+from sillon.sources.tables import store
 from tests.comparison import records, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
@@ -18,7 +18,8 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, tiny_snapshot, name
     if name == "packing":
         assert set(ids) == {doc_id for doc_id, *_ in rows}
     else:
-        assert result.dtypes == docs.dtypes and {(row["score"], row["document"]) for row in found} == {("clash", "clash")}
+        assert result.dtypes == docs.dtypes
+        assert {(row["score"], row["document"]) for row in found} == {("clash", "clash")}
     if name == "toxicity":
         assert {0, 1, 2} <= set(ids)
     elif name == "quality_rules":
@@ -33,7 +34,7 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, tiny_snapshot, name
 
 def test_every_stage_takes_effect_on_a_snapshot(spark, snapshot, monkeypatch):
     results = []
-    monkeypatch.setattr(corpus_pipeline, "materialize", lambda rows: results.append(materialize(rows)) or results[-1])
+    monkeypatch.setattr(corpus_pipeline, "store", lambda *args: results.append(store(*args)) or results[-1])
     sequences = corpus_pipeline.run(spark, snapshot)
     harmless, sound, distinct, trimmed = (dict(tuples(rows.select("doc_id", "text"))) for rows in results[:4])
     labels = tuples(read_corpus_table(spark, snapshot, "labels").select("doc_id", "quality", "toxic"))

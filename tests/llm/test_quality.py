@@ -18,7 +18,8 @@ def tabular(seed):
 
 def test_counts_worked_by_hand(spark):
     counted = documents(spark, ["a b c d\n \n#é 1\na b c d\n \nx x x x"]).select(text_statistics().alias("counts"))
-    expected = dict(n_words=14, n_lines=4, word_chars=15, n_symbols=1, n_non_letters=2, n_dup_lines=1, n_repeat_words=12)
+    expected = dict(n_words=14, n_lines=4, word_chars=15, n_symbols=1, n_non_letters=2)
+    expected |= dict(n_dup_lines=1, n_repeat_words=12)
     assert records(counted) == [{"counts": expected}] and not runs_python(counted)
 
 
@@ -56,7 +57,8 @@ def test_estimates_withstand_a_third_of_outliers(spark):
     assert covariances["clean"] == pytest.approx(scatter, abs=45)
     assert means["mixed"] == pytest.approx([100, -50, 0], abs=2) and covariances["mixed"][0, 1] > 300
     assert covariances["single"] == pytest.approx(np.eye(3))
-    for group, vector, distance in tuples(vectors.join(estimates, "group").select("group", "vector", squared_distance(3))):
+    measured = vectors.join(estimates, "group").select("group", "vector", squared_distance(3))
+    for group, vector, distance in tuples(measured):
         centred = vector - means[group]
         assert distance == pytest.approx(centred @ np.linalg.solve(covariances[group], centred), abs=1e-9)
 

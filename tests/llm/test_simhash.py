@@ -48,7 +48,9 @@ def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize(("radius", "tile_size", "shard_size"), [(3, 4, 50), (3, 512, 16_384), (0, 8, 99), (6, 16, 200)])
+@pytest.mark.parametrize(
+    ("radius", "tile_size", "shard_size"), [(3, 4, 50), (3, 512, 16_384), (0, 8, 99), (6, 16, 200)]
+)
 def test_no_link_is_lost_between_tiles_or_shards(spark, radius, tile_size, shard_size):
     chance = random.Random(radius)
 

@@ -16,8 +16,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, snapshot_texts
 
 def brute_force(rows, length):
     """``doc_id, n_bytes, spans, kept, kept_text`` from a set of every window seen so far."""
-    seen = set()
-    for doc_id, data in sorted(((i, (t or "").encode()) for i, t in rows), key=lambda r: (r[0] is None, r[0] or 0, r[1])):
+    seen, encoded = set(), [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    for doc_id, data in sorted(encoded, key=lambda row: (row[0] is None, row[0] or 0, row[1])):
         marks = bytearray(b"-" * len(data))
         for start in range(len(data) - length + 1):
             if (window := data[start : start + length]) in seen:

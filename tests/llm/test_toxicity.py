@@ -59,7 +59,7 @@ def plain_log_ratio(text):
         return (kept + sum(min(n, 2) for n in seen) * lower) / sum(seen) if seen else lower
 
     pairs = [(probability(0, *pair), probability(1, *pair)) for pair in plain_bigrams(text)]
-    return sum(math.log(0.005 * toxic + 0.995 * ordinary) - math.log(ordinary) for ordinary, toxic in pairs) / len(pairs)
+    return sum(math.log((0.005 * toxic + 0.995 * ordinary) / ordinary) for ordinary, toxic in pairs) / len(pairs)
 
 
 def test_ratios_follow_the_definition(spark, model):

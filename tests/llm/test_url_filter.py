@@ -26,7 +26,8 @@ def invented_urls(seed, count):
     for _ in range(count):
         mark = chance.choice(["digits", "parameters", "extension", None, None, None])
         host = "".join(chance.choices("0123456789ab" if mark == "digits" else "aeilnorst", k=chance.randint(6, 12)))
-        query = "&".join(f"p{n}=1" for n in range(chance.randint(4, 7) if mark == "parameters" else chance.randint(0, 1)))
+        parameters = chance.randint(4, 7) if mark == "parameters" else chance.randint(0, 1)
+        query = "&".join(f"p{n}=1" for n in range(parameters))
         extension = "exe" if mark == "extension" else chance.choice(["php", "htm"])
         yield f"https://{host}.example/{'docs/' * chance.randint(0, 4)}page.{extension}?{query}", mark is not None
 
@@ -90,7 +91,7 @@ def test_an_empty_table(spark, model):
 
 
 def test_weak_labels_put_rules_before_spam_words(spark):
-    labels = {"a://casino.org/fr/": False, "a://my-casino.example/": True, "a://roads.example/": False, "a://b.net/": True}
+    labels = {"a://casino.org/fr/": False, "a://b.net/": True, "a://my-casino.test/": True, "a://roads.test/": False}
     assert dict(tuples(weak_labels(pages(spark, [*labels, None]), queries.URL_RULES))) == labels
 
 
