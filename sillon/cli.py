@@ -161,8 +161,8 @@ def peek(spark: SparkSession, args: Namespace) -> None:
 
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Append to a Parquet table the records that have come since a consumer group last read."""
-    group, output = ConsumerGroup(Location(spark, args.positions), args.group), args.output
-    group.read(_broker(spark, args), args.topic, lambda new: new.write.parquet(output, "append"), rewind=args.from_start)
+    group, broker = ConsumerGroup(Location(spark, args.positions), args.group), _broker(spark, args)
+    group.read(broker, args.topic, lambda new: new.write.parquet(args.output, "append"), rewind=args.from_start)
 
 
 def message_lake(spark: SparkSession, args: Namespace) -> None:

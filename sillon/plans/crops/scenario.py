@@ -39,15 +39,16 @@ def _conditions(regions: DataFrame, climate: DataFrame) -> DataFrame:
     """Each region's climate, under its own name or else under one that differs only by case, padding or accents."""
     names = regions.select("region", folded_name("region").alias("folded")).distinct()
     measures = F.struct(F.col("region").alias("name"), *(name for name in climate.columns if name != "region"))
-    candidates = names.join(climate.select(folded_name("region").alias("folded"), measures.alias("c")), "folded", "left")
-    best = F.min_by("c", F.struct(F.col("c.name") != F.col("region"), "c")).alias("c")
-    return candidates.groupBy("region").agg(best).select(
+    spellings = climate.select(folded_name("region").alias("folded"), measures.alias("found"))
+    best = F.min_by("found", F.struct(F.col("found.name") != F.col("region"), "found")).alias("found")
+    matched = names.join(spellings, "folded", "left").groupBy("region").agg(best).select("region", "found.*")
+    return matched.select(
         "region",
-        F.col("c.name").isNotNull().alias("has_climate"),
-        F.col("c.annual_avg_temp").alias("heat"),
-        F.log("c.annual_avg_precip").alias("rain"),
-        (F.col("c.projected_temp_2050") - F.col("c.annual_avg_temp")).alias("warming"),
-        F.col("c.projected_precip_change_2050").alias("rain_change_pct"),
+        F.col("name").isNotNull().alias("has_climate"),
+        F.col("annual_avg_temp").alias("heat"),
+        F.log("annual_avg_precip").alias("rain"),
+        (F.col("projected_temp_2050") - F.col("annual_avg_temp")).alias("warming"),
+        F.col("projected_precip_change_2050").alias("rain_change_pct"),
     )
 
 

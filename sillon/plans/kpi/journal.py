@@ -55,6 +55,6 @@ class Journal:
 
     def stamps_reaching_past(self, mark: date | None) -> set[str]:
         """The runs whose reports may hold a day after ``mark``."""
-        last_days = {attempt: self.folder.read_note(f"{attempt}.finished") for attempt in self._attempts(".finished")}
-        attempts = self._attempts(".started")
-        return {name.partition("-")[2] for name in attempts if last_days.get(name, str(date.max)) > str(mark or date.min)}
+        passed = str(mark or date.min)
+        settled = {name for name in self._attempts(".finished") if self.folder.read_note(f"{name}.finished") <= passed}
+        return {name.partition("-")[2] for name in self._attempts(".started") if name not in settled}

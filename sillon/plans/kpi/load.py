@@ -54,7 +54,7 @@ class KpiTargets:
             table=replace(
                 table or ParquetTable(spark, (folder / "table").path, TABLE_SCHEMA, gather=False), partition_by=_BY_DAY
             ),
-            set_aside=ParquetTable(spark, (folder / "set_aside").path, LAKE_SCHEMA, _BY_DAY),
+            set_aside=ParquetTable(spark, (folder / "set_aside").path, LAKE_SCHEMA, _BY_DAY, gather=False),
             reports=folder / "reports",
             journal=Journal(folder / "journal"),
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -49,8 +50,7 @@ def predict_yields(farm: DataFrame, start: date, prior_rows: int = 10) -> DataFr
     places = lookup(residuals, crops, ["culture"]).select("region", "culture", local_effect.alias("local_effect"))
 
     log_yield = base + F.zeroifnull("crop_effect") + F.zeroifnull("local_effect")
-    # The ceiling keeps a wild input from overflowing; no yield that the table can hold comes near it.
-    predicted = F.exp(F.least(log_yield, F.lit(20.0))).alias("predicted_yield")
+    predicted = F.least(F.exp(log_yield), F.lit(sys.float_info.max)).alias("predicted_yield")
     with_effects = lookup(lookup(later, crops, ["culture"]), places, ["region", "culture"])
     return with_effects.select("id", "actual_yield", predicted)
 

@@ -155,7 +155,7 @@ class ParquetTable(ScannedSource):
         """Some of the ``days``. The files of the others are not even listed."""
         if not (paths := [self._day_folder(day).path for day in days]):
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).select(self.schema.names)
+        return self.spark.read.load(paths, "parquet", self.schema, basePath=self.path).select(self.schema.names)
 
     def read_after(self, day_column: str, mark: date | None) -> DataFrame:
         if mark and self.partition_by == (day_column,):

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from sillon.operators.keys import lookup
 from sillon.schemas import DATE, TOPIC_RECORDS
 from sillon.sources.folders import materialize, passing_work
 from sillon.sources.tables import ParquetTable, no_rows
@@ -39,12 +38,13 @@ def _add_records(batch: DataFrame, table: ParquetTable, repeat_days: int) -> Non
     """Append the records that the table lacks, and check that each can then be read from it once."""
     records = materialize(without_repeats(batch, F.col("origin")).withColumn("record_date", F.to_date("record_ts")))
     touched = set(map(tuple, records.select(*_PARTS).distinct().collect()))
-    nearby = {(topic, day + timedelta(shift)) for topic, day in touched for shift in range(-repeat_days, repeat_days + 1)}
+    shifts = [timedelta(days) for days in range(-repeat_days, repeat_days + 1)]
+    nearby = {(topic, day + shift) for topic, day in touched for shift in shifts}
     identity = message_identity(F.col("origin")).alias("identity")
     known = _read_parts(table, nearby).select(identity)
     new = materialize(records.select("*", identity).join(known, "identity", "left_anti"))
     table.append(new)
-    stored = lookup(_read_parts(table, touched).select("*", identity), new.select("identity"), ["identity"], "left_semi")
+    stored = _read_parts(table, touched).select("*", identity).join(new, "identity", "left_semi")
     if (found := stored.agg(*_fingerprint()).first()) != (expected := new.agg(*_fingerprint()).first()):
         raise CompactionError(f"count and checksum are {expected[:]} in the archive, but {found[:]} in {table.path}")
 

@@ -109,6 +109,8 @@ class _Follower:
     def _deliver(self, token: str) -> None:
         ranges, run_no = self.plans.read([token]), self.plans.tokens.count()
         (total_bytes,) = ranges.agg(F.zeroifnull(F.sum(F.col("end") - F.col("start")))).first()
+        if not total_bytes:
+            return
         raw_lines = read_ranges(ranges, self.block_bytes, total_bytes)
         judged = _filled_lines(raw_lines).withColumn("accepted", is_json_object("line_text"))
         with cached(judged), cached(_block_shifts(judged, ranges)) as shifts:
@@ -119,7 +121,8 @@ class _Follower:
                 lambda: self.broker.publish(_as_messages(lines.where("accepted"), token, "run_no"), self.topic, token),
                 lambda: bad_lines(self.job).append(lines.where("NOT accepted").hint("rebalance"), token),
             )
-            reached = ranges.join(shifts.groupBy("file_name").agg(F.max("last_line").alias("lines")), "file_name", "left")
+            last_lines = shifts.groupBy("file_name").agg(F.max("last_line").alias("lines"))
+            reached = ranges.join(last_lines, "file_name", "left")
             moved = reached.withColumns({"start": F.col("end"), "lines_before": F.coalesce("lines", "lines_before")})
             self.positions.merge(moved, token)
 

@@ -74,7 +74,8 @@ def daily_indicators(readings: DataFrame, events: DataFrame, regions: DataFrame)
     sensed = readings.groupBy("region", "event_date").agg(
         F.count("*").alias("readings"),
         F.count_if("alerted").alias("sensor_alerts"),
-        *(F.struct(F.sum(value).alias("sum"), F.count(value).alias("n")).alias(name) for name, value in measures.items()),
+        *(F.sum(value).alias(f"{name}_sum") for name, value in measures.items()),
+        *(F.count(value).alias(f"{name}_count") for name, value in measures.items()),
     )
     reported = events.groupBy("region", "event_date").agg(
         F.count("*").alias("events"),
@@ -86,7 +87,7 @@ def daily_indicators(readings: DataFrame, events: DataFrame, regions: DataFrame)
     matched = with_region_match(union_all([sensed, reported], pad=True), regions)
     return matched.groupBy("region_id", "event_date").agg(
         *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
-        *(F.try_divide(F.sum(f"{name}.sum"), F.sum(f"{name}.n")).alias(name) for name in measures),
+        *(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in measures),
         F.sum("irrigation_mm").alias("irrigation_mm"),
     )
 
@@ -136,7 +137,8 @@ class MessageLake:
         """Take a topic's new messages to Bronze and Silver, note that in ``state``, and return the days touched."""
         topic, runs_by_day = feed.detector.source_topic, state["days"].setdefault(feed.silver, {})
         start = dict(state["positions"].get(topic, []))
-        records = materialize(source.read(topic, start).drop("headers").withColumn("is_object", is_json_object("payload")))
+        arrived = source.read(topic, start).drop("headers")
+        records = materialize(arrived.withColumn("is_object", is_json_object("payload")))
         state["positions"][topic] = list((start | position_after(records)).items())
 
         typed = materialize(typed_messages(self._load_bronze(records, topic, run), feed))

@@ -30,14 +30,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _snapshot_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the snapshots sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def snapshot():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _snapshot_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_snapshot():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _snapshot_folder("sf0.001")
 
 
 @pytest.fixture

@@ -65,16 +65,19 @@ def test_plot_priority_history(run):
 def test_plot_intervention_worklist(run):
     farm = [farm_row(f"P{n}", **LOSING) for n in range(2, 11)] + [farm_row("calm"), farm_row("P9", **RISKY)]
     farm += [farm_row("A", revenu_estime_fcfa=None, **RISKY), farm_row("B", risque_maladie_score=None, **LOSING)]
-    found = run("plot_intervention_worklist", farm, [market_row()]).select("visit_rank", "parcelle_id", "critical_plots")
+    found = run("plot_intervention_worklist", farm, [market_row()])
     order = ["P9", "A", "P10", "P2", "P3", "P4", "P5", "P6", "P7", "P8"]
-    assert_same_rows(found, [(rank, plot, 11) for rank, plot in enumerate(order, start=1)])
+    expected = [(rank, plot, 11) for rank, plot in enumerate(order, start=1)]
+    assert_same_rows(found.select("visit_rank", "parcelle_id", "critical_plots"), expected)
 
 
 def test_weekly_kpi_cube(run):
     sunday = [farm_row(on=3), farm_row(on=3, **LOSING), farm_row(on=3, culture="mil", revenu_estime_fcfa=None)]
     market = [market_row(on=3), market_row(on=3, culture="mil"), market_row(on=4)]
-    rice, millet, both, monday = (2, 1, 1, 150.0, 1.0), (1, 1, 0, None, 1.0), (3, 1, 1, 150.0, 1.0), (1, 1, 0, 350.0, 1.0)
-    levels = [("region_culture", "Nord", "riz"), ("culture", None, "riz"), ("region", "Nord", None), ("all", None, None)]
+    rice, millet = (2, 1, 1, 150.0, 1.0), (1, 1, 0, None, 1.0)
+    both, monday = (3, 1, 1, 150.0, 1.0), (1, 1, 0, 350.0, 1.0)
+    levels = [("region_culture", "Nord", "riz"), ("culture", None, "riz")]
+    levels += [("region", "Nord", None), ("all", None, None)]
     expected = [(day(-3), *level, *figures) for level, figures in zip(levels, (rice, rice, both, both))]
     expected += [(day(-3), *level[:2], "mil", *millet) for level in levels[:2]]
     expected += [(day(4), *level, *monday) for level in levels]
@@ -110,7 +113,8 @@ def test_quality_audit_history(run):
 
 def test_sensor_rule_evaluation(run):
     hot_fault = {"temperature_air": 39, "is_anomaly": True}
-    counted = [hot_fault, hot_fault, {"temperature_air": 38, "is_anomaly": True}, {"humidite_sol": 1, "is_anomaly": False}]
+    counted = [hot_fault, hot_fault, {"temperature_air": 38, "is_anomaly": True}]
+    counted += [{"humidite_sol": 1, "is_anomaly": False}]
     left_out = [hot_fault | {"is_anomaly": "oui"}, hot_fault | {"ph_sol": "7"}, {"temperature_air": 50}]
     records = messages("sensor.raw", *counted, *left_out) + messages("field.raw", hot_fault)
     expected = [
@@ -186,7 +190,9 @@ def test_yield_against_history(run):
 
 def test_market_price_spread(run):
     quotes = [("b", 99, 50), ("b", 10, -1), ("B", 10, 3), ("c", 15, None), ("c", 0, 70), ("a", 15, None)]
-    market = [market_row(region=name, prix_kg_fcfa=price, offre_disponible_tonnes=supply) for name, price, supply in quotes]
+    market = [
+        market_row(region=name, prix_kg_fcfa=price, offre_disponible_tonnes=supply) for name, price, supply in quotes
+    ]
     assert_same_rows(run("market_price_spread", market=market), [("riz", day(1), 4, 10, 15, "B", "a", 12.5, 2, None)])
 
 
@@ -214,7 +220,8 @@ def test_disease_treatment_delay(run):
     def sick(name, seconds, **values):
         return field_event(at(seconds=seconds), event_id=name, presence_maladie=True, **values)
 
-    events = [sick("a", 0.5), sick("a", 0.5), sick("b", 10, intervention_humaine="traitement_biologique"), sick("c", 11)]
+    events = [sick("a", 0.5), sick("a", 0.5), sick("c", 11)]
+    events += [sick("b", 10, intervention_humaine="traitement_biologique")]
     events += [field_event(at(seconds=5), intervention_humaine="Traitement_fongicide"), sick("d", 0, parcelle_id=None)]
     events += [field_event(at(seconds=20), parcelle_id="P2", intervention_humaine="traitement_fongicide")]
     found = run("disease_treatment_delay", field_events=events).select("event_id", "treated_at", "delay_seconds")
@@ -234,8 +241,9 @@ def test_payload_schema_drift(run):
 
 def test_alert_topics_consume(run):
     overdose = {"engrais_applique_kg": 23, "event_id": "e", "parcelle_id": 7, "sequence": 1.5}
-    records = messages("sensor.raw", {"ph_sol": 9, "temperature_air": 39, "region": " N", "sequence": 4, "timestamp": "x"})
-    found = run("alert_topics_consume", topic_records=records + messages("field.raw", overdose, overdose, {}))
+    hot_and_alkaline = {"ph_sol": 9, "temperature_air": 39, "region": " N", "sequence": 4, "timestamp": "x"}
+    records = messages("sensor.raw", hot_and_alkaline) + messages("field.raw", overdose, overdose, {})
+    found = run("alert_topics_consume", topic_records=records)
     sensor, field = ("sensor.anomalies", "sensor.raw"), ("field.anomalies", "field.raw")
     expected = [
         (*sensor, "temperature_air_gt_38", 1, " N", None, None, "x", 4),
@@ -253,10 +261,11 @@ def test_assign_plot_ids(run):
 
 
 def test_region_year_panel(run):
+    equipped = [(1, 2003), (1, 2003), (1, 2013), (7, 2003)]
     found = run(
         "region_year_panel",
         regions=REGIONS,
-        infrastructures=[(n, *key, None, None, None) for n, key in enumerate([(1, 2003), (1, 2003), (1, 2013), (7, 2003)])],
+        infrastructures=[(n, *key, None, None, None) for n, key in enumerate(equipped)],
         subventions_agricoles=[(1, 2, 2012, None, None, None), (2, 2, None, None, None, None)],
         crop_files=[sheet("riz", "Thiès;;;0", "Thiès;;;1", "Nord;1;1;"), sheet("mil", "Thiès;;;1", "nord;;;1")],
     )
@@ -282,7 +291,8 @@ def test_region_name_reconciliation(run):
 def test_region_risk_scorecard(run):
     weather = {"annual_avg_temp": 30, "annual_avg_precip": 400, "projected_precip_change_2050": -10}
     hot, sick = reading(at(), region="Thies", temperature_air=38.5), field_event(at(), presence_maladie=True)
-    calm = [reading(at(), region="Thiès", temperature_air=value, humidite_sol=20.0) for value in (38.0, float("inf"), None)]
+    harmless = (38.0, float("inf"), None)
+    calm = [reading(at(), region="Thiès", temperature_air=value, humidite_sol=20.0) for value in harmless]
     found = run(
         "region_risk_scorecard",
         [farm_row(), farm_row("P2", **LOSING)],
@@ -296,7 +306,7 @@ def test_region_risk_scorecard(run):
 
 
 def test_logs_with_a_byte_order_mark_or_a_misleading_name(run):
-    files = [("old", '﻿{"event_id": "a"}\\n{"event_id": "b"}\\n{}'), ("a.ndjson.gz", "{}\n"), ("é" * 120, "x")]
+    files = [("old", '\ufeff{"event_id": "a"}\\n{"event_id": "b"}\\n{}'), ("a.ndjson.gz", "{}\n"), ("é" * 120, "x")]
     found = run("field_log_ingest", field_log_files=files).drop("line_text")
     in_old = [("old", 1, True, "a"), ("old", 2, True, "b"), ("old", 3, True, None)]
     assert_same_rows(found, [*in_old, ("a.ndjson.gz", 1, True, None), ("é" * 120, 1, False, None)])

@@ -15,7 +15,8 @@ PAIRS = schema_of(k=TEXT, v=LONG)
 
 
 def test_any_file_survives_unpacking(spark, tmp_path):
-    names = ["a b+c.csv", "é%20.csv", "_hidden", ".dot", "../outside", "c:d", "[x]*", "a.ndjson.gz", "é" * 99, "x" * 200]
+    names = ["a b+c.csv", "é%20.csv", "_hidden", ".dot", "../outside", "c:d", "[x]*"]
+    names += ["a.ndjson.gz", "é" * 99, "x" * 200]
     files = [(name, f"{name}\r\nsecond line, no end") for name in names] + [("empty é", "")]
     assert_same_rows(unpack(frame(spark, TEXT_FILES, files), str(tmp_path / "files")).read(), files)
     assert [entry.name for entry in tmp_path.iterdir()] == ["files"]

@@ -6,13 +6,12 @@ import time
 from datetime import timedelta
 from functools import partial
 
-import pytest
 from pyspark.sql import functions as F
 
 from sillon.schemas import READINGS, TOPIC_RECORDS
 from sillon.sources.folders import Location
 from sillon.sources.text_files import TextFolder
-from sillon.sources.topics import FIELD_ALERTS, FIELD_RAW, SENSOR_ALERTS, SENSOR_RAW, FolderTopics, RecordLog, header
+from sillon.sources.topics import FIELD_ALERTS, SENSOR_ALERTS, SENSOR_RAW, FolderTopics, RecordLog, header
 from sillon.streaming import alerts, field_logs
 from sillon.streaming.archive import SHELVES, Archive
 from sillon.streaming.compaction import compact

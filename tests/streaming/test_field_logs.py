@@ -79,10 +79,11 @@ def test_a_running_follower_picks_up_appended_lines(spark, tmp_path):
 def test_a_log_split_among_tasks_is_numbered_in_order(spark, tmp_path, monkeypatch, cache, line_end):
     monkeypatch.setattr(field_logs, "cached", cache)
     lines = [json.dumps({"event_id": str(n), "note": "x" * 500 * (n == 7)}) for n in range(1, 301)]
-    append(tmp_path, large=("﻿" + line_end.join(lines)).encode())
+    append(tmp_path, large=("\ufeff" + line_end.join(lines)).encode())
     logs, broker = TextFolder(spark, f"{tmp_path}/logs"), FolderTopics(spark, f"{tmp_path}/topics")
 
-    field_logs.start_field_log_ingest(logs, broker, job_in(spark, tmp_path), closed=True, block_bytes=97).awaitTermination()
+    job = job_in(spark, tmp_path)
+    field_logs.start_field_log_ingest(logs, broker, job, closed=True, block_bytes=97).awaitTermination()
     published = broker.read(FIELD_RAW)
     assert_same_rows(published.select(header("line_no", "int"), "payload"), list(enumerate(lines, start=1)))
     raw_lines = read_ranges(unread_ranges(logs, closed=True), 1000)

@@ -6,7 +6,7 @@ import pytest
 
 from sillon.cli import main
 from sillon.plans.quality.audit import QualityGateError
-from sillon.schemas import FARM, MARKET
+from sillon.schemas import FARM, MARKET, REGIONS
 from tests.builders import farm_row, market_row, stored
 from tests.comparison import run_sql
 
@@ -50,10 +50,17 @@ def test_streaming_commands(spark, tmp_path, capsys):
     run("sensor-feed", "--once", **topics, landing=tmp_path / "landing", job_folder=tmp_path / "feed")
     run("sensor-alerts", "--once", **topics, **archive, job_folder=tmp_path / "sensor")
     run("publish-logs", **topics, logs=tmp_path / "logs", limit=1)
-    run("field-alerts", "--once", **topics, **archive, logs=tmp_path / "logs", job_folder=tmp_path / "field")
+    run("field-alerts", "--once", "--closed", **topics, **archive, logs=tmp_path / "logs", job_folder=tmp_path / "job")
     run("archive", "--once", **topics, **archive, job_folder=tmp_path / "raw", option="maxFilesPerTrigger=1")
     run("compact-archive", **archive, output=tmp_path / "compacted")
     run("peek", **topics, topic="sensor.anomalies")
     archived = sorted(row.topic for row in spark.read.parquet(f"{tmp_path}/compacted").collect())
     assert archived == ["field.anomalies"] * 2 + ["field.raw"] * 2 + ["sensor.anomalies", "sensor.raw"]
     assert "ph_sol_out_of_range" in capsys.readouterr().out
+
+    for _ in range(2):
+        run("consume", **topics, group="audit", positions=tmp_path / "groups", output=tmp_path / "consumed")
+    regions = stored(spark, tmp_path / "regions", REGIONS, []).path
+    run("message-lake", **topics, regions=regions, lake=tmp_path / "lake")
+    assert spark.read.parquet(f"{tmp_path}/consumed").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/lake/rejected/untimed").count() == 3
