@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 DOC_ID = ("doc_id",)
@@ -45,6 +45,11 @@ def group_count(rows: DataFrame, size: Column, group_size: int) -> int:
     return max(-(-total // group_size), rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def one_task_each(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by an int ``number`` below ``count``, with a task per group. Hashing would heap several on some tasks."""
+    return rows.repartitionById(count, F.col(number)).groupBy(number)
+
+
 def bounded_sample(
     rows: DataFrame, key: Column, size: Column, bound: int, by: str | None = None, max_groups: int = 1
 ) -> DataFrame:

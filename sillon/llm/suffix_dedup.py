@@ -28,11 +28,11 @@ from pyspark.sql.types import StructType
 
 from sillon.llm.anchors import MAX_WINDOW, anchored_runs, longest_run, substring_hashes
 from sillon.llm.batches import binary_array, expand, flat_bytes, offsets_of, run_starts
-from sillon.llm.frames import DOC_ID, bundle, group_count, unbundle, whole_text
+from sillon.llm.frames import DOC_ID, bundle, group_count, one_task_each, unbundle, whole_text
 from sillon.llm.suffix_sort import later_occurrences, whole_runs
 from sillon.shipping import ship_library
 
-_PACKS = "receiver long, records binary"
+_PACKS = "receiver int, records binary"
 _RESULTS = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary, kept_text string"
 
 # An address is a block number followed by the offset of a byte in that block.
@@ -55,7 +55,7 @@ def _records(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
 
 def _pack(receivers: np.ndarray, records: np.ndarray) -> pa.Table:
     order = np.argsort(receivers, kind="stable")
-    receivers = receivers[order].astype(np.int64)
+    receivers = receivers[order].astype(np.int32)
     firsts = np.flatnonzero(run_starts(receivers))
     packs = binary_array(records.take(order).view(np.uint8), np.append(firsts, len(order)) * records.itemsize)
     return pa.table({"receiver": receivers[firsts], "records": packs})
@@ -235,21 +235,23 @@ def remove_repeated_passages(
         raise ValueError(f"min_bytes must be from 8 to {MAX_WINDOW}")
     ship_library(docs.sparkSession)
     count = group_count(docs, F.octet_length(whole_text()) + _ROW_OVERHEAD_BYTES, block_bytes)
-    steps = _Steps(min_bytes, hot_anchor_count, counters=-(-count // 2), shards=2 * count)
+    steps = _Steps(min_bytes, hot_anchor_count, counters=-(-count // 2), shards=count)
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    block = F.pmod(F.xxhash64(doc_id), F.lit(count))
+    block = F.pmod(F.xxhash64(doc_id), F.lit(count)).cast("int")
     rows = docs.select(block.alias("block"), doc_id.alias("doc_id"), whole_text().alias("text"), bundle(carry))
     results = StructType.fromDDL(_RESULTS)
 
     # Spark shuffles the documents once and reads that shuffle in all three steps that need them.
-    blocks = rows.groupBy("block")
+    blocks = one_task_each(rows, "block", count)
     tallies = blocks.applyInArrow(lambda group: steps.count_anchors(group), _PACKS)
-    anchors = tallies.groupBy("receiver").applyInArrow(lambda packs: steps.find_repeated_anchors(packs), _PACKS)
-    excerpts = blocks.cogroup(anchors.groupBy("receiver")).applyInArrow(
+    counters = one_task_each(tallies, "receiver", steps.counters)
+    anchors = counters.applyInArrow(lambda packs: steps.find_repeated_anchors(packs), _PACKS)
+    excerpts = blocks.cogroup(one_task_each(anchors, "receiver", count)).applyInArrow(
         lambda group, packs: steps.cut_excerpts(group, packs), f"{_PACKS}, is_settled boolean"
     )
-    repeats = excerpts.groupBy("receiver").applyInArrow(lambda packs: steps.sort_shard(packs), _PACKS)
-    cleaned = blocks.cogroup(repeats.groupBy("receiver")).applyInArrow(
+    shards = one_task_each(excerpts, "receiver", steps.shards)
+    repeats = shards.applyInArrow(lambda packs: steps.sort_shard(packs), _PACKS)
+    cleaned = blocks.cogroup(one_task_each(repeats, "receiver", count)).applyInArrow(
         lambda group, packs: steps.remove_repeats(group, packs), StructType([rows.schema["carried"], *results])
     )
     return unbundle(cleaned, *results.names)
