@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from sillon.llm import warc_format
-from sillon.llm.frames import group_count, whole_text
+from sillon.llm.frames import group_count, one_task_each, whole_text
 from sillon.operators.keys import lookup
 from sillon.shipping import ship_library
 from sillon.sources.folders import Location, materialize, task_file_system
@@ -118,10 +118,9 @@ def write_archives(
     ship_library(pages.sparkSession)
     folder_uri, date = folder.uri(), captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     page_id, payload = F.col("page_id").cast("long"), whole_text("html").cast("binary")
-    number = F.pmod(F.xxhash64(page_id), F.lit(group_count(pages, F.length(payload) + _HEADER_BYTES, archive_bytes)))
-    rows = pages.select(
-        number.alias("number"), page_id.alias("page_id"), whole_text("url").alias("url"), payload.alias("payload")
-    )
+    count = group_count(pages, F.length(payload) + _HEADER_BYTES, archive_bytes)
+    number = F.pmod(F.xxhash64(page_id), F.lit(count)).cast("int").alias("number")
+    rows = pages.select(number, page_id.alias("page_id"), whole_text("url").alias("url"), payload.alias("payload"))
     large = rows.where(F.length("payload") >= min_revisit_bytes)
     digests = materialize(large.select("number", "page_id", F.unhex(F.sha1("payload")).alias("sha1")))
     responses = digests.groupBy("sha1").agg(F.max("page_id").alias("response_id"), F.count("*").alias("pages"))
@@ -131,7 +130,7 @@ def write_archives(
         name = f"pages-{group['number'][0].as_py():08d}.warc.zst"
         return _write_archive(folder_uri, name, list(_page_records(group, its_revisits, date)))
 
-    archives = rows.groupBy("number").cogroup(revisits.groupBy("number"))
+    archives = one_task_each(rows, "number", count).cogroup(one_task_each(revisits, "number", count))
     return materialize(archives.applyInArrow(write, "archive string, records long, bytes long"))
 
 
