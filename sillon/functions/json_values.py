@@ -112,6 +112,12 @@ def json_type(variant: str) -> Column:
     return F.expr(f"map({names})[regexp_substr(schema_of_variant({variant}), '[A-Z]+')]")
 
 
+def value_if_type(variant: str, data_type: T.StringType | T.BooleanType) -> Column:
+    """A VARIANT as a text or a flag; null unless it is one in the JSON."""
+    name = data_type.simpleString()
+    return F.expr(f"if(schema_of_variant({variant}) = '{name.upper()}', CAST({variant} AS {name}), NULL)")
+
+
 def number_member(variant: str, name: str) -> Column:
     """A member of a VARIANT object as a double; null unless it is a JSON number."""
     # Written out as JSON, a string keeps its quotes and so fails the cast.

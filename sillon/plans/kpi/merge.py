@@ -82,23 +82,19 @@ def merge_kpis(
         table.replace_days(fresh.withColumns({"inserted_at": now, "changed_at": now}))
         return
 
-    stored = table.read().select(*KPI_KEY, F.struct(*_VALUES).alias("old"), "inserted_at", "changed_at")
-    changed = ~F.col("new").eqNullSafe(F.col("old"))
-    # Stored first, because the table is both an input of the merge and its output.
-    merged = materialize(
+    stored = table.read().select(*KPI_KEY, F.struct(*_VALUES).alias("old"), "inserted_at")
+    stamps = F.coalesce("inserted_at", now).alias("inserted_at"), now.alias("changed_at")
+    changes = materialize(
         fresh.select(*KPI_KEY, F.struct(*_VALUES).alias("new"))
         .join(stored, list(KPI_KEY), "full")
-        .select(
-            *KPI_KEY,
-            "new.*",
-            F.coalesce("inserted_at", now).alias("inserted_at"),
-            F.when(changed, now).otherwise(F.col("changed_at")).alias("changed_at"),
-            changed.alias("changed"),
-        )
+        .where(~F.col("new").eqNullSafe(F.col("old")))
+        .select(*KPI_KEY, "new.*", *stamps)
     )
-    if changed_days := [day for (day,) in merged.where("changed").select("date_obs").distinct().collect()]:
-        kept = merged.where(F.col("farm_id").isNotNull() & F.col("date_obs").isin(changed_days))
-        table.replace_days(kept, also_replace=changed_days)
+    if days := {day for (day,) in changes.select("date_obs").distinct().collect()}:
+        unchanged = lookup(table.read_days(days.intersection(table.days())), changes, KPI_KEY, "left_anti")
+        # Stored first, because these days are both read and written.
+        kept = materialize(unchanged).unionByName(changes.where(F.col("farm_id").isNotNull()))
+        table.replace_days(kept, also_replace=days)
 
 
 def merge_action(run_ts: datetime) -> Column:

@@ -12,7 +12,7 @@ from sillon.functions.json_values import with_message
 from sillon.functions.numbers import finite
 from sillon.functions.regions import region_key
 from sillon.plans.sensors.readings import distinct_readings, with_water_stress
-from sillon.schemas import BOOLEAN, SENSOR_MESSAGE, schema_of
+from sillon.schemas import BOOLEAN, SENSOR_MESSAGE
 from sillon.streaming.rules import SENSOR_DETECTOR, STRESSED_ABOVE, Detector, judge
 
 
@@ -37,9 +37,8 @@ USUAL_RANGE = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 def score_rules(records: DataFrame, detector: Detector = SENSOR_DETECTOR) -> DataFrame:
     """How each rule, and ``any`` of them, agrees with the fault flag that stations put on their messages."""
-    judged = judge(records.where(F.col("topic") == detector.source_topic), detector)
-    flagged = with_message(judged.where(F.col("problem").isNull()), "payload", schema_of(is_anomaly=BOOLEAN))
-    outcomes = flagged.groupBy("reasons", F.col("message.is_anomaly").alias("faulty")).count()
+    judged = judge(records.where(F.col("topic") == detector.source_topic), detector, is_anomaly=BOOLEAN)
+    outcomes = judged.where(F.col("problem").isNull()).groupBy("reasons", F.col("is_anomaly").alias("faulty")).count()
     faulty = F.col("faulty")
     firings = {label: F.array_contains("reasons", label) for label in detector.rules} | {"any": F.size("reasons") > 0}
 

@@ -6,6 +6,7 @@ import io
 import threading
 import zipfile
 from pathlib import Path
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -33,5 +34,5 @@ def ship_library(spark: SparkSession) -> None:
                 archive.write(module, module.relative_to(_PACKAGE.parent))
         folder = Location(spark, lasting_folder(spark, "code"))
         folder.write_note("sillon-tasks.zip", content.getvalue())
-        context.addPyFile((folder / "sillon-tasks.zip").uri())
+        context.addPyFile(quote((folder / "sillon-tasks.zip").uri(), safe=":/@"))
         _served_applications.add(context.applicationId)

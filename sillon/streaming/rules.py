@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType, VariantType
 
-from sillon.functions.json_values import with_message
+from sillon.functions.json_values import value_if_type, with_message
 from sillon.functions.numbers import finite
 from sillon.schemas import BOOLEAN, DOUBLE, TEXT, schema_of
 from sillon.sources.topics import FIELD_ALERTS, FIELD_RAW, SENSOR_ALERTS, SENSOR_RAW
@@ -87,9 +87,15 @@ def with_reasons(rows: DataFrame, rules: Rules) -> DataFrame:
     return cleaned.withColumn("reasons", reasons(rules))
 
 
-def judge(records: DataFrame, detector: Detector) -> DataFrame:
-    """Add to topic records ``problem``, null unless one is rejected, and the ``reasons`` of an accepted one."""
+def judge(records: DataFrame, detector: Detector, **also: DataType) -> DataFrame:
+    """Add to topic records ``problem``, null unless one is rejected, and the ``reasons`` of an accepted one.
+
+    ``also`` names text or boolean members to add from the same parse. Their type rejects no record.
+    """
+    untyped = schema_of(**{name: VariantType() for name in also if name not in detector.members.names})
     problem = F.when(F.col("message").isNull(), "not one JSON object").when(F.col("mistyped"), "mistyped rule member")
-    decoded = with_message(records, "payload", detector.members).select("*", "message.*", problem.alias("problem"))
+    parsed = with_message(records, "payload", StructType([*detector.members, *untyped]))
+    decoded = parsed.select("*", "message.*", problem.alias("problem"))
     labels = F.when(F.col("problem").isNull(), reasons(detector.rules)).otherwise(F.array())
-    return decoded.select(*records.columns, "problem", labels.alias("reasons"))
+    others = (value_if_type(f"CAST(`{name}` AS VARIANT)", data_type).alias(name) for name, data_type in also.items())
+    return decoded.select(*records.columns, "problem", labels.alias("reasons"), *others)

@@ -7,11 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sillon.functions.json_values import with_message
 from sillon.functions.numbers import finite
 from sillon.functions.regions import region_key, restore_accents
 from sillon.operators.episodes import slot_bounds, with_episode_start
-from sillon.schemas import READING_KEY, TEXT, schema_of
+from sillon.schemas import READING_KEY, TEXT
 from sillon.streaming.jobs import StreamJob
 from sillon.streaming.rules import HOT_ABOVE, SENSOR_DETECTOR, judge
 from sillon.streaming.views import LiveView, event_window, maintain, without_resends
@@ -89,10 +88,11 @@ def silences(readings: DataFrame, job: StreamJob, longer_than: timedelta = timed
 
 def zone_alert_counts(records: DataFrame, regions: DataFrame, job: StreamJob) -> LiveView:
     """Alerts on the raw sensor topic per farming zone, day and rule. Unknown regions share a null zone."""
-    labels = judge(records, SENSOR_DETECTOR).select("record_ts", "payload", F.explode("reasons").alias("reason"))
+    judged = judge(records, SENSOR_DETECTOR, region=TEXT)
+    labels = judged.select("record_ts", "region", F.explode("reasons").alias("reason"))
     counts = (
-        job.with_watermark(with_message(labels, "payload", schema_of(region=TEXT)), "record_ts")
-        .withColumn("nom_region", restore_accents(F.col("message.region")))
+        job.with_watermark(labels, "record_ts")
+        .withColumn("nom_region", restore_accents(F.col("region")))
         .join(regions.select("nom_region", "zone_agro_ecologique"), "nom_region", "left")
         .groupBy("zone_agro_ecologique", event_window(timedelta(days=1), time="record_ts"), "reason")
         .agg(F.count("*").alias("alerts"), F.max("record_ts").alias("last_record_ts"))
