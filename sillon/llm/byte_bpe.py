@@ -8,10 +8,9 @@ of n bytes takes n log n steps. Both operators are one pass over the rows, witho
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Mapping, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +22,8 @@ from pyspark.sql import functions as F
 from sillon.llm.batches import map_batches, offsets_of
 from sillon.llm.frames import DOC_ID, whole_text
 from sillon.llm.perfect_hash import PerfectHash
-from sillon.llm.vocabulary import SPLIT_PATTERN, encode_by_words, join_lists
+from sillon.llm.vocabulary import SPLIT_PATTERN, WordEncoder, join_lists
 
-_REMEMBERED_MERGES = 2**18
-_LONGEST_REMEMBERED = 32
 _GONE = -1
 
 
@@ -39,52 +36,42 @@ class ByteBpe:
             raise ValueError("a byte-level vocabulary must hold every single byte")
         self.whole_tokens = PerfectHash(list(ranks))
         self.slot_ids = np.array([ranks[token] for token in self.whole_tokens.keys.to_pylist()], np.int32)
-        self.merges = {
-            (ranks[token[:cut]], ranks[token[cut:]]): rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
+        # ``merges[left][right]`` is the token that two neighbours make. The last entry, for ``_GONE``, stays empty.
+        self.merges = [{} for _ in range(max(ranks.values()) + 2)]
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in ranks and token[cut:] in ranks:
+                    self.merges[ranks[token[:cut]]][ranks[token[cut:]]] = rank
 
     def merge(self, pre_token: bytes) -> bytes:
         """The packed ids of a pre-token: the lowest rank is merged first, and of equal ranks the leftmost."""
-        rank_of = self.merges.get
         # The last entry closes the list at both ends, as it also has the index -1.
-        ids = [*map(self.byte_ids.__getitem__, pre_token), _GONE]
-        before, after = list(range(-1, len(ids))), list(range(1, len(ids) + 1))
-        heap = [(rank, at) for at, rank in enumerate(map(rank_of, pairwise(ids))) if rank is not None]
+        ids, merges = [*map(self.byte_ids.__getitem__, pre_token), _GONE], self.merges
+        size = len(ids)
+        before, after = list(range(-1, size)), list(range(1, size + 1))
+        # A heap entry is a rank and a position in one number.
+        heap = [rank * size + at for at in range(size - 2) if (rank := merges[ids[at]].get(ids[at + 1])) is not None]
         heapify(heap)
         while heap:
-            rank, at = heappop(heap)
+            rank, at = divmod(heappop(heap), size)
             right = after[at]
-            if rank_of((ids[at], ids[right])) != rank:
+            if merges[ids[at]].get(ids[right]) != rank:
                 continue
             ids[at], ids[right] = rank, _GONE
             left, right = before[at], after[right]
             after[at], before[right] = right, at
-            if (merged := rank_of((ids[left], rank))) is not None:
-                heappush(heap, (merged, left))
-            if (merged := rank_of((rank, ids[right]))) is not None:
-                heappush(heap, (merged, at))
+            if (merged := merges[ids[left]].get(rank)) is not None:
+                heappush(heap, merged * size + left)
+            if (merged := merges[rank].get(ids[right])) is not None:
+                heappush(heap, merged * size + at)
         return array("i", [token for token in ids if token != _GONE]).tobytes()
 
-    @cached_property
-    def _remembered_merge(self) -> Callable[[bytes], bytes]:
-        return lru_cache(_REMEMBERED_MERGES)(self.merge)
-
-    def __getstate__(self) -> dict:
-        """Each process remembers its own merges."""
-        return {name: value for name, value in vars(self).items() if name != "_remembered_merge"}
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        matches = list(map(regex.compile(SPLIT_PATTERN).findall, words.to_numpy(zero_copy_only=False)))
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        matches = list(map(tuple, map(regex.compile(SPLIT_PATTERN).findall, words.to_numpy(zero_copy_only=False))))
         pre_tokens = list(map(str.encode, chain.from_iterable(matches)))
         slots = self.whole_tokens.find(pre_tokens)
         misses = np.flatnonzero(slots < 0)
-        merged = [
-            self._remembered_merge(miss) if len(miss) <= _LONGEST_REMEMBERED else self.merge(miss)
-            for miss in map(pre_tokens.__getitem__, misses.tolist())
-        ]
+        merged = [self.merge(pre_tokens[miss]) for miss in misses.tolist()]
         # The ids of the misses take the slots after those of the vocabulary.
         slots[misses] = len(self.slot_ids) + np.arange(len(misses))
         lengths = np.append(np.ones_like(self.slot_ids), np.fromiter(map(len, merged), int) // 4)
@@ -92,9 +79,6 @@ class ByteBpe:
         by_pre_token = pa.ListArray.from_arrays(offsets_of(lengths), ids).take(slots)
         return join_lists(by_pre_token, offsets_of(np.fromiter(map(len, matches), int)))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        return encode_by_words(texts, self._encode_words)
-
     def decode(self, ids: pa.ListArray) -> pa.Array:
         tokens = self.whole_tokens.keys.take(pc.index_in(ids.flatten(), pa.array(self.slot_ids)))
         return pc.binary_join(pa.ListArray.from_arrays(offsets_of(ids.value_lengths().to_numpy()), tokens), b"")
@@ -106,7 +90,7 @@ def encode_texts(docs: DataFrame, codec: ByteBpe, *, carry: Sequence[str] = DOC_
     Null and empty texts have no ids. There are no special tokens: their strings are ordinary text. The
     broadcast tables are as large as the vocabulary, whatever the corpus.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(codec)
+    shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(codec.encode_words))
     return map_batches(docs, [whole_text()], lambda texts: [shared.value.encode(texts)], "ids array<int>", carry)
 
 

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from sillon.llm.batches import binary_array, flat_bytes, map_batches, offsets_of, slices
 from sillon.llm.frames import DOC_ID, bundle, indexes, let, unbundle, whole_text
-from sillon.llm.vocabulary import encode_by_words, sure_cuts
+from sillon.llm.vocabulary import WordEncoder, sure_cuts
 from sillon.sources.folders import materialize
 
 _ID_BYTES = 4
@@ -66,12 +66,12 @@ class _ByteLevelTokenizer:
         """
         data, offsets = flat_bytes(words)
         apart = ~sure_cuts(data)[offsets] | (np.arange(len(offsets)) % _WORDS_PER_TEXT == 0)
-        texts, ids = binary_array(data, offsets[apart]).cast(pa.string()), array("I")
+        texts, ids = binary_array(data, offsets[apart]).cast(pa.string()), array("i")
         for part in slices(texts, _BYTES_PER_CALL):
             batch = [texts[part].to_pylist()]
             (encoding,) = self._tokenizer.encode_batch_fast(batch, is_pretokenized=True, add_special_tokens=False)
             ids.fromlist(encoding.ids)
-        ids = np.array(ids, np.uint32)
+        ids = np.array(ids, np.int32)
         return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
 
@@ -81,15 +81,15 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, *, carry: Sequen
     ``tokenizer_path`` is the JSON file of a byte-level tokenizer. A null or empty text has only ``end_id``.
     Strings of special tokens are ordinary text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_ByteLevelTokenizer(tokenizer_path))
+    shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(_ByteLevelTokenizer(tokenizer_path).encode_words))
 
     def packed_ids(texts: pa.Array) -> list[pa.Array]:
-        lists = encode_by_words(texts, shared.value.encode_words)
+        lists = shared.value.encode(texts)
         offsets = lists.offsets.to_numpy()
-        ids = np.insert(lists.values.to_numpy(), offsets[1:], end_id).astype("<u4", copy=False)
+        ids = np.insert(lists.values.to_numpy(), offsets[1:], end_id).astype("<i4", copy=False)
         return [binary_array(ids.view(np.uint8), (offsets + np.arange(len(offsets))) * _ID_BYTES)]
 
-    return map_batches(docs, [whole_text()], packed_ids, "ids binary", carry, slice_bytes=12 * 2**20)
+    return map_batches(docs, [whole_text()], packed_ids, "ids binary", carry)
 
 
 def _pieces(ids: Column, max_length: int) -> Column:

@@ -49,18 +49,33 @@ def sure_cuts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
-def encode_by_words(texts: pa.Array, encode_words: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """The ids of each text, for a tokenizer that splits by ``SPLIT_PATTERN``.
+class WordEncoder:
+    """Encodes texts for a tokenizer that splits by ``SPLIT_PATTERN``, by way of their distinct words.
 
-    Texts are cut where that pattern always cuts, and ``encode_words`` sees each distinct part only once.
+    Texts are cut where that pattern always cuts. ``encode_words`` sees only the parts that are new since the
+    encoder's memory, of about ``memory_bytes``, was last full.
     """
-    data, offsets = flat_bytes(texts)
-    is_cut = sure_cuts(data)
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    words = binary_array(data, cuts).dictionary_encode()
-    ids = encode_words(words.dictionary.cast(pa.string()))
-    return join_lists(ids.take(words.indices), np.searchsorted(cuts, offsets))
+
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], memory_bytes: int = 16 * 2**20):
+        self.encode_words, self.memory_bytes = encode_words, memory_bytes
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words, self.ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        data, offsets = flat_bytes(texts)
+        is_cut = sure_cuts(data)
+        is_cut[offsets] = True
+        cuts, known = np.flatnonzero(is_cut), len(self.words)
+        # Entries are numbered as they first appear, so the known words keep their numbers.
+        words = pa.concat_arrays([self.words, binary_array(data, cuts)]).dictionary_encode()
+        self.ids = pa.concat_arrays([self.ids, self.encode_words(words.dictionary[known:].cast(pa.string()))])
+        self.words = words.dictionary
+        encoded = join_lists(self.ids.take(words.indices[known:]), np.searchsorted(cuts, offsets))
+        if self.words.nbytes + self.ids.nbytes > self.memory_bytes:
+            self._forget()
+        return encoded
 
 
 def join_lists(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:

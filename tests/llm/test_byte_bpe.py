@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from sillon.llm import queries
 from sillon.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
 from sillon.llm.perfect_hash import PerfectHash
-from sillon.llm.vocabulary import SPLIT_PATTERN, read_ranks, vocabulary_path
+from sillon.llm.vocabulary import SPLIT_PATTERN, WordEncoder, read_ranks, vocabulary_path
 from tests.builders import frame
 from tests.comparison import assert_same_rows, plan_text
 from tests.llm.corpus import ODD_TEXTS, documents, prose, snapshot_texts
@@ -23,6 +23,10 @@ def codec_and_library(name):
     return ByteBpe(ranks), tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode(codec, texts):
+    return WordEncoder(codec.encode_words).encode(pa.array(texts, pa.string())).to_pylist()
+
+
 @pytest.fixture(scope="module")
 def codecs():
     return codec_and_library("byte_bpe_50k.tiktoken")
@@ -38,21 +42,30 @@ def test_the_hash_is_minimal_and_perfect(size):
 
 def test_a_whole_pre_token_needs_no_path_of_merges():
     codec = ByteBpe({bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"xyz": 257})
-    assert codec.encode(pa.array(["xyz", "xyzz", "aaa"])).to_pylist() == [[257], [120, 121, 122, 122], [256, 97]]
+    assert encode(codec, ["xyz", "xyzz", "aaa"]) == [[257], [120, 121, 122, 122], [256, 97]]
 
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(texts=st.lists(st.lists(st.sampled_from(_AWKWARD), max_size=14).map("".join), max_size=8))
 def test_awkward_texts_encode_as_in_tiktoken(codecs, texts):
     codec, library = codecs
-    assert codec.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library.encode_ordinary, texts))
+    assert encode(codec, texts) == list(map(library.encode_ordinary, texts))
 
 
 def test_every_assigned_character_of_the_first_planes_in_another_vocabulary():
     codec, library = codec_and_library("byte_bpe_multi_50k.tiktoken")
     characters = [c for c in map(chr, range(0x20000)) if unicodedata.category(c) not in ("Cn", "Cs", "Co")]
     text = "".join(f"a{character}  " for character in characters)
-    assert codec.encode(pa.array([text]))[0].as_py() == library.encode_ordinary(text)
+    assert encode(codec, [text]) == [library.encode_ordinary(text)]
+
+
+def test_remembered_and_forgotten_words_encode_alike(codecs):
+    codec, library = codecs
+    encoder, sizes = WordEncoder(codec.encode_words, memory_bytes=10_000), []
+    for texts in ([prose(seed), "", prose(seed + 1)] for seed in range(12)):
+        assert encoder.encode(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
+        sizes.append(len(encoder.words))
+    assert min(sizes) == 0 < max(sizes)
 
 
 def test_odd_long_and_repeated_rows_make_the_round_trip(spark, codecs):
@@ -65,7 +78,8 @@ def test_odd_long_and_repeated_rows_make_the_round_trip(spark, codecs):
 
 
 def test_unknown_ids_decode_to_null(spark, codecs):
-    rows = frame(spark, "doc_id long, ids array<int>", [(1, None), (2, [64, 50_256]), (3, [None]), (4, [-1]), (5, [64])])
+    lists = [None, [64, 50_256], [None], [-1], [64]]
+    rows = frame(spark, "doc_id long, ids array<int>", list(enumerate(lists, start=1)))
     assert_same_rows(decode_ids(rows, codecs[0]), [(1, b""), (2, None), (3, None), (4, None), (5, b"a")])
 
 
