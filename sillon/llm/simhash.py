@@ -29,6 +29,8 @@ from sillon.shipping import ship_library
 from sillon.sources.folders import materialize
 
 _SHINGLES_PER_COUNT = 2**15
+# Tiles are large, to be sent to few partners, and are compared in strips that fit a processor's cache.
+_PAIRS_PER_STRIP = 2**17
 
 
 def _fingerprint(text: bytes, shingle_words: int, seed: int) -> bytes:
@@ -105,14 +107,16 @@ def _compare_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         found = [np.zeros((0, 2), np.uint64)]
         for pair in zip(batch["left"], batch["right"]):
             left, right = (tile.values.to_numpy().view(np.uint64) for tile in pair)
-            rows, columns = np.divmod(np.flatnonzero(np.bitwise_count(left[:, None] ^ right) <= radius), len(right))
-            found.append(_spanning_links(np.column_stack((left[rows], right[columns]))))
+            for strip in np.array_split(left, 1 + len(left) * len(right) // _PAIRS_PER_STRIP):
+                if len(close := np.flatnonzero(np.bitwise_count(strip[:, None] ^ right) <= radius)):
+                    rows, columns = np.divmod(close, len(right))
+                    found.append(_spanning_links(np.column_stack((strip[rows], right[columns]))))
         links = _spanning_links(np.concatenate(found).view(np.int64))
         yield pa.record_batch([links[:, 0], links[:, 1]], ["one", "other"])
 
 
 def group_fingerprints(
-    fingerprints: DataFrame, radius: int = 3, *, tile_size: int = 512, shard_size: int = 16_384
+    fingerprints: DataFrame, radius: int = 3, *, tile_size: int = 8192, shard_size: int = 16_384
 ) -> DataFrame:
     """Add ``component_id`` to ``doc_id, fingerprint``: the smallest id reachable in steps of ``radius`` bits.
 
