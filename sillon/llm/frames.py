@@ -14,7 +14,8 @@ _LOTS_PER_HALVING = 16
 
 def whole_text(column: str | Column = "text") -> Column:
     """A text as the operators see it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
+    text = F.col(column) if isinstance(column, str) else column
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def bundle(names: Sequence[str], alias: str = "carried") -> Column:

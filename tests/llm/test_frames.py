@@ -28,3 +28,7 @@ def test_a_result_replaces_a_carried_column_of_its_name(spark):
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     # Deliberately corrupted text, made up for this test.
     assert tuples(spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text").select(whole_text())) == [("a\ufffdb",)]
+
+
+def test_a_column_of_nulls_is_empty_whatever_its_type(spark):
+    assert tuples(spark.sql("SELECT int(NULL) AS text").select(whole_text())) == [("",)]
