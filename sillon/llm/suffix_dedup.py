@@ -44,6 +44,7 @@ _REPEAT = np.dtype([("address", "i8"), ("windows", "i4")])
 _ROW_OVERHEAD_BYTES = 64
 _EXCERPTS_PER_SORT = 1024
 _LAST_ID = 2**63 - 1
+_LOT_BITS = 31
 
 
 def _records(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
@@ -90,7 +91,7 @@ class _Block:
     """The documents of one block, in the order that decides which occurrence is the earlier."""
 
     def __init__(self, rows: pa.Table):
-        self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "lot", "text")])
         self.number = rows["block"][0].as_py()
         self.base = self.number << _OFFSET_BITS
         self.data, self.offsets = flat_bytes(self.rows["text"].combine_chunks())
@@ -212,6 +213,19 @@ class _Steps:
         )
 
 
+def _dealt_into_blocks(docs: DataFrame, count: int, carry: Sequence[str]) -> DataFrame:
+    """Each row with its ``lot``, a hash of id and text, and its ``block``, which is a range of lots.
+
+    Texts that share an id are thus spread, and their addresses follow their lots for any number of blocks.
+    """
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
+    return (
+        docs.select(doc_id.alias("doc_id"), whole_text().alias("text"), bundle(carry))
+        .withColumn("lot", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - _LOT_BITS))
+        .withColumn("block", F.shiftright(F.col("lot") * count, _LOT_BITS).cast("int"))
+    )
+
+
 def remove_repeated_passages(
     docs: DataFrame,
     min_bytes: int = 100,
@@ -228,17 +242,16 @@ def remove_repeated_passages(
     also lacks the remains of characters that a span cuts.
 
     A null text is empty, and a text under ``min_bytes`` stays whole. Rows that share an id follow each other in
-    the order of their texts, so a repeated row is a later copy; a null id comes after all others. A very long
-    text makes its block larger. ``block_bytes`` and ``hot_anchor_count`` shape the tasks, never the result.
+    the order of a hash of id and text, and a repeated row is a later copy; a null id comes after all others.
+    A very long text, or a row repeated with both its id and its text, makes its block larger. ``block_bytes``
+    and ``hot_anchor_count`` shape the tasks, never the result.
     """
     if not 8 <= min_bytes <= MAX_WINDOW:
         raise ValueError(f"min_bytes must be from 8 to {MAX_WINDOW}")
     ship_library(docs.sparkSession)
     count = group_count(docs, F.octet_length(whole_text()) + _ROW_OVERHEAD_BYTES, block_bytes)
     steps = _Steps(min_bytes, hot_anchor_count, counters=-(-count // 2), shards=count)
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    block = F.pmod(F.xxhash64(doc_id), F.lit(count)).cast("int")
-    rows = docs.select(block.alias("block"), doc_id.alias("doc_id"), whole_text().alias("text"), bundle(carry))
+    rows = _dealt_into_blocks(docs, count, carry)
     results = StructType.fromDDL(_RESULTS)
 
     # Spark shuffles the documents once and reads that shuffle in all three steps that need them.

@@ -6,18 +6,25 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from sillon.llm import queries, suffix_sort
 from sillon.llm.anchors import anchored_runs, longest_run
 from sillon.llm.suffix_dedup import remove_repeated_passages
-from tests.comparison import assert_same_rows, plan_text, records
+from tests.comparison import assert_same_rows, plan_text, records, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, snapshot_texts
 
 
+def reading_order(row):
+    doc_id, data = 2**63 - 1 if row[0] is None else row[0], row[1]
+    return doc_id, xxh64_intdigest(data, xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42)) >> 33, data
+
+
 def brute_force(rows, length):
     """``doc_id, n_bytes, spans, kept, kept_text`` from a set of every window seen so far."""
     seen, encoded = set(), [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    for doc_id, data in sorted(encoded, key=lambda row: (row[0] is None, row[0] or 0, row[1])):
+    for doc_id, data in sorted(encoded, key=reading_order):
         marks = bytearray(b"-" * len(data))
         for start in range(len(data) - length + 1):
             if (window := data[start : start + length]) in seen:
@@ -91,6 +98,14 @@ def test_overlapping_repeats_whatever_the_blocks_and_hot_anchors(spark, length,
     assert_like_brute_force(spark, rows, length, block_bytes=6000, hot_anchor_count=hot_anchor_count)
 
 
+@pytest.mark.parametrize(("doc_id", "block_bytes"), [(None, 5000), (7, 2**20)])
+def test_texts_that_share_an_id_are_spread_over_the_blocks(spark, doc_id, block_bytes):
+    rows = [(doc_id, f"{prose(n, 10)} {prose(n % 7, 30)}") for n in range(240)] + [(8, prose(3, 30))]
+    cleaned = remove_repeated_passages(documents(spark, rows), block_bytes=block_bytes)
+    assert max(size for _, size in tuples(cleaned.groupBy(F.spark_partition_id()).count())) < len(rows) / 4
+    assert_like_brute_force(spark, rows, 100, block_bytes=block_bytes)
+
+
 def test_very_long_texts(spark):
     long = prose(7, 60_000)
     assert_like_brute_force(spark, [(2, long + long[5000:90_000]), (1, long[-70_000:]), (3, "a" * 300_000)], 100)
