@@ -108,8 +108,9 @@ def write_archives(
     response and the others are revisits of it, as is a repeat of its row. A null id is the smallest, null html
     is empty, and a null URL is ``about:blank``. An empty table gives an empty folder.
 
-    Pages are shuffled once, into archives of about ``archive_bytes`` before compression. Responses are found
-    from digests alone, aggregated before their shuffle.
+    Pages are shuffled once, into archives of about ``archive_bytes`` before compression. They are dealt by id
+    and payload, so only rows equal in both must share an archive. Responses are found from digests alone,
+    aggregated before their shuffle.
     """
     folder = Location(pages.sparkSession, path)
     if folder.names():
@@ -119,7 +120,7 @@ def write_archives(
     folder_uri, date = folder.uri(), captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     page_id, payload = F.col("page_id").cast("long"), whole_text("html").cast("binary")
     count = group_count(pages, F.length(payload) + _HEADER_BYTES, archive_bytes)
-    number = F.pmod(F.xxhash64(page_id), F.lit(count)).cast("int").alias("number")
+    number = F.pmod(F.xxhash64(page_id, payload), F.lit(count)).cast("int").alias("number")
     rows = pages.select(number, page_id.alias("page_id"), whole_text("url").alias("url"), payload.alias("payload"))
     large = rows.where(F.length("payload") >= min_revisit_bytes)
     digests = materialize(large.select("number", "page_id", F.unhex(F.sha1("payload")).alias("sha1")))

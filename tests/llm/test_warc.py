@@ -135,3 +135,13 @@ def test_the_archived_pages_of_a_snapshot(spark, snapshot):
     targets = [(row["page_id"], row["html"], last[row["html"] or ""]) for row in rows]
     expected = [(n, *described(html), *(("response", None) if n == to else ("revisit", to))) for n, html, to in targets]
     assert_same_rows(queries.archived_pages(spark, snapshot), expected)
+
+
+@pytest.mark.parametrize("page_id", [None, 7])
+def test_pages_that_share_an_id_are_spread_over_the_archives(spark, tmp_path, page_id):
+    rows = [(page_id, f"http://a.example/{n}", prose(n % 200, 20)) for n in range(240)]
+    written = write_archives(pages(spark, rows), str(tmp_path), at())
+    assert max(size for _, size, _ in tuples(written)) < len(rows) / 4
+    found = read_archives(spark, str(tmp_path))
+    assert dict(tuples(found.groupBy("record_type").count())) == {"response": 200, "revisit": 40}
+    assert found.select("record_id").distinct().count() == len(rows)
