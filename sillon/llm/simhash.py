@@ -17,12 +17,12 @@ from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sillon.llm.batches import map_batches
-from sillon.llm.frames import DOC_ID, whole_text
+from sillon.llm.frames import DOC_ID, bundle, whole_text
 from sillon.operators.components import connected_components
 from sillon.operators.keys import lookup
 from sillon.shipping import ship_library
@@ -144,3 +144,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     Repeated rows are each returned. A null id never names a group; a group with no other has a null name.
     """
     return group_fingerprints(materialize(simhash_fingerprints(docs, shingle_words, seed)), radius)
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, seed: int = 42) -> DataFrame:
+    """Exactly one row of each of the ``near_duplicate_groups``, with all its columns: that with the smallest id.
+
+    Rows are told apart by id and text, so a text with a null or shared id stays if its group has no earlier one.
+    Null ids come last, and ties go by a hash of the text, then by the other columns. Null and blank texts are
+    one group. An empty table stays empty.
+    """
+    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(whole_text()).alias("text_hash"))
+    groups = near_duplicate_groups(docs.select(identity.alias("doc_id"), "text"), shingle_words, radius, seed)
+    firsts = groups.where(F.col("doc_id") == F.col("component_id"))
+    rest = bundle([name for name in docs.columns if name != "text"]).cast("string")
+    rows = docs.select(identity.alias("doc_id"), rest.alias("rest"), bundle(docs.columns))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("rest", "carried.text"))
+    return rows.join(firsts, "doc_id", "left_semi").withColumn("place", place).where("place = 1").select("carried.*")

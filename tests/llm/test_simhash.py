@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from sillon.llm import queries
-from sillon.llm.simhash import group_fingerprints, near_duplicate_groups, tile_pairs
+from sillon.llm.simhash import group_fingerprints, near_duplicate_groups, tile_pairs, without_near_duplicates
 from tests.builders import frame
 from tests.comparison import assert_same_rows, plan_text, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, snapshot_texts
@@ -76,6 +76,15 @@ def test_tiles_are_small_and_never_paired_beyond_the_radius(spark):
     assert not re.search("Cartesian|NestedLoop", plan_text(pairs))
 
 
+def test_every_group_keeps_one_row_whatever_the_ids(spark):
+    firsts = [(1, prose(1), "xx", "a"), (2, None, None, None), (2, prose(2), "xx", "a"), (None, prose(3), "xx", "a")]
+    later = [(1, prose(1), "xx", "b"), (2, "", None, None), (3, " ", "xx", "a"), (None, prose(2), "xx", "a")]
+    docs = documents(spark, later + firsts * 2)
+    kept = without_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert_same_rows(kept.select("doc_id", "text", "lang", "source"), firsts)
+
+
 def test_the_components_of_a_snapshot(spark, tiny_snapshot):
     expected = brute_force([(doc_id, plain_fingerprint(text)) for doc_id, text in snapshot_texts(tiny_snapshot)])
     found = queries.near_duplicate_components(spark, tiny_snapshot)
