@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sillon import build_session, configure
 from sillon.llm.frames import bundle
 from sillon.llm.quality import judge_quality
 from sillon.llm.queries import TOXIC_SCORE, read_corpus_table, snapshot_toxicity_model, training_sequences
-from sillon.llm.simhash import near_duplicate_groups
+from sillon.llm.simhash import without_near_duplicates
 from sillon.llm.suffix_dedup import remove_repeated_passages
 from sillon.llm.toxicity import score_toxicity
 from sillon.sources.folders import passing_work, work_folder
@@ -41,14 +41,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group within 3 bits on three-word shingles.
 
-    Null and blank texts are one group. Of rows that share an id only one stays; rows without an id go.
+    Null and blank texts are one group. Every group keeps exactly one row, even if ids are null or shared.
     """
     configure(spark)
-    groups = near_duplicate_groups(docs, shingle_words=3, radius=3)
-    keepers = groups.where(F.col("doc_id") == F.col("component_id"))
-    kept = docs.select("doc_id", bundle(docs.columns, "document")).join(keepers, "doc_id", "left_semi")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("document.text")))
-    return kept.withColumn("place", place).where("place = 1").select("document.*")
+    return without_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
