@@ -25,13 +25,20 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, tiny_snapshot, name
     elif name == "quality_rules":
         assert sorted(ids, key=str) == [11, 40, 40, None]
     elif name == "simhash_near_dedup":
-        assert sorted(ids) == [0, *range(3, 12), 40]
+        assert sorted(ids, key=str) == sorted([0, *range(3, 12), 40, None], key=str)
     elif name == "suffix_array_dedup":
         assert len(ids) == len(rows) and all(row["n_chars"] == len(row["text"]) for row in found)
         assert sorted(row["text"] for row in found if row["doc_id"] == 40) == ["", prose(2)]
     assert stage(spark, docs.limit(0), tiny_snapshot).count() == 0
 
 
+def test_near_duplicates_are_told_by_their_texts_when_ids_repeat(spark, tiny_snapshot):
+    originals = [(n, prose(n)) for n in range(8)] + [(50 + n, prose(50 + n)) for n in range(8)]
+    copies = [(50 + n, prose(n)) for n in range(8)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, copies + originals), tiny_snapshot)
+    assert sorted(tuples(kept.select("doc_id", "text"))) == originals
+
+
 def test_every_stage_takes_effect_on_a_snapshot(spark, snapshot, monkeypatch):
     results = []
     monkeypatch.setattr(corpus_pipeline, "store", lambda *args: results.append(store(*args)) or results[-1])
