@@ -11,6 +11,7 @@ from sillon.functions.numbers import exact_mean
 from sillon.functions.times import as_utc
 from sillon.operators.ordering import SortedRows
 from sillon.schemas import DATE, DOUBLE, LONG, TEXT, schema_of
+from sillon.sources.csv_files import read_csv_files
 from sillon.sources.folders import Location
 from sillon.sources.text_files import join_texts
 
@@ -65,10 +66,10 @@ def write_summary(summary: DataFrame, reports: Location, stamp: str) -> DataFram
 
 def read_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every report in or under ``folder``, each with the ``run_stamp`` of its report."""
-    reader = spark.read.schema(SUMMARY_SCHEMA).options(**_CSV_OPTIONS, multiLine=True, recursiveFileLookup=True)
-    stamp = F.regexp_extract("_metadata.file_path", r"daily_summary_(\d+_\d+)/[^/]+$", 1)
+    lines = read_csv_files(spark, folder, SUMMARY_SCHEMA)
+    stamp = F.regexp_extract("file_path", r"daily_summary_(\d+_\d+)/[^/]+$", 1)
     # Only a number is ever missing, so an empty name must not be read as null.
-    return reader.csv(folder, header=True).withColumn("run_stamp", stamp).fillna("")
+    return lines.withColumn("run_stamp", stamp).drop("file_path").fillna("")
 
 
 def withdraw_days(reports: Location, stamp: str, mark: date | None) -> None:

@@ -7,12 +7,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sillon.plans.kpi import load, merge
 from sillon.plans.kpi.coverage import score_with_last_price
 from sillon.plans.kpi.indicators import kpi_rows, scored_pairs
 from sillon.plans.kpi.load import KpiTargets, LoadValidationError, backfill_lake, reload_outputs, run_daily_load
-from sillon.plans.kpi.recovery import reconcile
+from sillon.plans.kpi.recovery import reconcile, reconcile_lines
 from sillon.plans.kpi.summary import priority_summary, read_summaries, run_stamp, write_summary
 from sillon.schemas import FARM, MARKET
 from sillon.sources.folders import Location
@@ -63,6 +64,17 @@ def stored_totals(site):
     return *rows, sum(int(line["nb_parcelles"]) for line in lines)
 
 
+def add_bulky_day(site, on):
+    """A thousand made-up crops, with names so long that the day takes 20 MB of a report."""
+    crops = [f'{n},"\n{"x" * 20_000}' for n in range(1000)]
+    site.add([farm_row(on=on, culture=crop) for crop in crops], [market_row(on, culture=crop) for crop in crops])
+
+
+def most_report_bytes_in_a_task(site):
+    lines = read_summaries(site.spark, site.targets.reports.path)
+    return max(size for _, size in lines.groupBy(F.spark_partition_id()).agg(F.sum(F.length("culture"))).collect())
+
+
 def test_priority_at_its_thresholds(spark):
     cases = [
         (5, 5, 0, 1, "critique"),
@@ -167,6 +179,17 @@ def test_a_reload_replaces_its_days_everywhere_and_keeps_earlier_ids(site, monke
     assert_same_rows(lines, [("20250804_000000", *odd_name.values()), *[("20250805_000000", "Nord", "riz")] * 2])
 
 
+def test_a_large_report_is_shared_among_tasks_after_a_reload(site):
+    add_bulky_day(site, on=1)
+    site.add([farm_row(on=2)], [market_row(on=2)])
+    site.run(at(days=2))
+    reload_outputs(site.farm, site.market, site.targets, at(days=3), day(1))
+
+    assert most_report_bytes_in_a_task(site) < 17_000_000
+    lines = reconcile_lines(site.targets).groupBy("lake_rows", "table_rows", "nb_parcelles", "summary_run_ts").count()
+    assert_same_rows(lines, [(1, 1, 1, at(days=2), 1000), (1, 1, 1, at(days=3), 1)])
+
+
 def test_a_table_that_shrinks_fails_the_run(site):
     class Overwriting(ParquetTable):
         append = ParquetTable.replace
