@@ -13,7 +13,7 @@ from sillon.plans.kpi import load, merge
 from sillon.plans.kpi.coverage import score_with_last_price
 from sillon.plans.kpi.indicators import kpi_rows, scored_pairs
 from sillon.plans.kpi.load import KpiTargets, LoadValidationError, backfill_lake, reload_outputs, run_daily_load
-from sillon.plans.kpi.recovery import reconcile, reconcile_lines
+from sillon.plans.kpi.recovery import reconcile, reconcile_lines, rehearse_restart
 from sillon.plans.kpi.summary import priority_summary, read_summaries, run_stamp, write_summary
 from sillon.schemas import FARM, MARKET
 from sillon.sources.folders import Location
@@ -190,6 +190,15 @@ def test_a_large_report_is_shared_among_tasks_after_a_reload(site):
     assert_same_rows(lines, [(1, 1, 1, at(days=2), 1000), (1, 1, 1, at(days=3), 1)])
 
 
+def test_a_large_report_is_shared_among_tasks_after_a_restart(site):
+    add_bulky_day(site, on=1)
+    site.add([farm_row(plot, on=2) for plot in ("A", "B", "B")], [market_row(on=2)])
+    rehearse_restart(site.farm, site.market, site.targets, at(days=2))
+
+    assert most_report_bytes_in_a_task(site) < 17_000_000
+    assert_same_rows(reconcile(site.targets), [(day(1), 1000, 1000, 0, 1000), (day(2), 3, 1, 2, 3)])
+
+
 def test_a_table_that_shrinks_fails_the_run(site):
     class Overwriting(ParquetTable):
         append = ParquetTable.replace
