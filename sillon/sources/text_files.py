@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,26 +104,76 @@ def unpack(files: DataFrame, path: str) -> TextFolder:
     return TextFolder(spark, path, escaped_names=True)
 
 
+def _text_bytes(parquet_file: str, column: str) -> Iterator[pa.Buffer]:
+    """The texts of a column end to end, a batch at a time."""
+    file_system, path = task_file_system(parquet_file)
+    with pq.ParquetFile(path, filesystem=file_system) as part:
+        for batch in part.iter_batches(columns=[column]):
+            texts = pa.ListArray.from_arrays([0, len(batch)], batch[column])
+            yield pc.binary_join(texts, "")[0].as_buffer()
+
+
+def _in_tasks(spark: SparkSession, tasks: int, work: Callable[[int], int | None]) -> list[int | None]:
+    """What ``work`` returns for each number below ``tasks``, each called in a task of its own."""
+
+    def run(batches):
+        for batch in batches:
+            yield pa.record_batch({"result": pa.array([work(n) for n in batch["id"].to_pylist()], pa.int64())})
+
+    results = spark.range(tasks, numPartitions=max(tasks, 1)).mapInArrow(run, schema_of(result=LONG))
+    return [row.result for row in results.collect()]
+
+
+@contextmanager
+def _draft(folder_uri: str, name: str) -> Iterator[tuple[fs.FileSystem, str]]:
+    """A hidden path to write to. The file takes its ``name`` if the block ends without an error."""
+    file_system, root = task_file_system(folder_uri)
+    draft = f"{root}/_staging-{uuid.uuid4().hex}"
+    yield file_system, draft
+    file_system.move(draft, f"{root}/{name}")
+
+
+def _join_side_by_side(parts: Sequence[str], column: str, folder: Location, name: str, header: bytes) -> None:
+    """A task per part writes it at its place in the file. A task that runs twice writes the same bytes again."""
+    sizes = _in_tasks(folder.spark, len(parts), lambda n: sum(map(len, _text_bytes(parts[n], column))))
+    *starts, length = accumulate(sizes, initial=len(header))
+
+    with _draft(folder.uri(), name) as (_, draft):
+        with open(draft, "xb") as file:
+            file.write(header)
+            file.truncate(length)
+
+        def write_part(n: int) -> None:
+            # Opened for reading too, a network mount may fetch a page and write it back over the next part's bytes.
+            with open(os.open(draft, os.O_WRONLY), "wb") as stream:
+                stream.seek(starts[n])
+                stream.writelines(_text_bytes(parts[n], column))
+
+        _in_tasks(folder.spark, len(parts), write_part)
+
+
+def _join_in_turn(parts: Sequence[str], column: str, folder: Location, name: str, header: bytes) -> None:
+    """One task streams all the parts."""
+    uri = folder.uri()
+
+    def write_parts(_: int) -> None:
+        with _draft(uri, name) as (store, draft), store.open_output_stream(draft, compression=None) as stream:
+            stream.write(header)
+            for part in parts:
+                stream.writelines(_text_bytes(part, column))
+
+    _in_tasks(folder.spark, 1, write_parts)
+
+
 def join_texts(parquet_files: Sequence[str], column: str, folder: Location, name: str, header: str) -> None:
-    """Write one file: ``header``, then the texts of a column end to end. A task streams them, a batch at a time.
+    """Write one file: ``header``, then the texts of a column end to end.
+
+    In a local or mounted folder, no task handles more than one of the Parquet files. HDFS and object stores cannot
+    be written at an offset, so there one task streams them all.
 
     The file takes its name, or the place of its earlier version, only when it is complete.
     """
     ship_library(folder.spark)
     folder.make_folder()
-    uri = folder.uri()
-
-    def write_file(_):
-        file_system, root = task_file_system(uri)
-        draft = f"{root}/_staging-{uuid.uuid4().hex}"
-        with file_system.open_output_stream(draft, compression=None) as stream:
-            stream.write(header.encode())
-            for source, path in map(task_file_system, parquet_files):
-                with pq.ParquetFile(path, filesystem=source) as part:
-                    for batch in part.iter_batches(columns=[column]):
-                        texts = pa.ListArray.from_arrays([0, len(batch)], batch[column])
-                        stream.write(pc.binary_join(texts, "")[0].as_buffer())
-        file_system.move(draft, f"{root}/{name}")
-        return iter(())
-
-    folder.spark.range(1, numPartitions=1).mapInArrow(write_file, "id long").write.format("noop").mode("append").save()
+    join = _join_side_by_side if folder.uri().startswith("file:") else _join_in_turn
+    join(parquet_files, column, folder, name, header.encode())

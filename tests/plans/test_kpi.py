@@ -1,9 +1,11 @@
 """KPI formulas, the nightly load with its retries, backfills and merges."""
 
 import csv
+import uuid
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -75,6 +77,24 @@ def most_report_bytes_in_a_task(site):
     return max(size for _, size in lines.groupBy(F.spark_partition_id()).agg(F.sum(F.length("culture"))).collect())
 
 
+def watch_python_tasks(spark, monkeypatch, notes):
+    """Make every Python task note in the folder ``notes`` how many Parquet rows it opens. Spark does not count them."""
+    frames = type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def watched(rows, function, schema):
+        def run(batches):
+            with mock.patch.object(pq, "ParquetFile", wraps=pq.ParquetFile) as opened:
+                yield from function(batches)
+            row_count = sum(pq.read_metadata(call.args[0]).num_rows for call in opened.call_args_list)
+            (notes / uuid.uuid4().hex).write_text(str(row_count))
+
+        return map_in_arrow(rows, run, schema)
+
+    notes.mkdir()
+    monkeypatch.setattr(frames, "mapInArrow", watched)
+
+
 def test_priority_at_its_thresholds(spark):
     cases = [
         (5, 5, 0, 1, "critique"),
@@ -199,6 +219,18 @@ def test_a_large_report_is_shared_among_tasks_after_a_restart(site):
     assert_same_rows(reconcile(site.targets), [(day(1), 1000, 1000, 0, 1000), (day(2), 3, 1, 2, 3)])
 
 
+def test_no_task_takes_in_a_whole_report_to_write_it(site, monkeypatch, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    crops = [f"riz_v{n}" for n in range(30)]
+    site.add([farm_row(culture=crop) for crop in crops], [market_row(culture=crop) for crop in crops])
+    watch_python_tasks(site.spark, monkeypatch, site.root / "notes")
+    rehearse_restart(site.farm, site.market, site.targets, at(days=1))
+
+    assert max(int(note.read_text()) for note in data_files(site.root / "notes")) == 10
+    (report,) = data_files(site.targets.reports.path)
+    assert [line["culture"] for line in csv.DictReader(report.read_text().splitlines())] == sorted(crops)
+
+
 def test_a_table_that_shrinks_fails_the_run(site):
     class Overwriting(ParquetTable):
         append = ParquetTable.replace
